@@ -1,27 +1,22 @@
 """Compare what Spark returns with what DuckDB computes from the same tables."""
 
-import math
+import json
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = (
-    "vaccinations",
-    "vaccination_revisions",
-    "vaccination_files",
-    "sites",
-    "population",
-    "region_register",
-)
+from tests.builders import SCHEMAS
 
 
 def run_in_duckdb(statement: str, data_dir: str) -> pa.Table:
     """The result of a statement over the tables that a data folder has."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in TABLES:
+        for name in SCHEMAS:
             path = Path(data_dir) / f"{name}.parquet"
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
@@ -29,42 +24,78 @@ def run_in_duckdb(statement: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def records_in_pandas(data_dir: str) -> pd.DataFrame:
+    """The fact table for brute-force checks, with ``people`` and ``week_start`` added."""
+    statement = """
+        SELECT *, greatest(males, 0)::BIGINT + greatest(females, 0) AS people,
+               date_trunc('week', administration_date)::DATE AS week_start
+        FROM vaccinations
+    """
+    return run_in_duckdb(statement, data_dir).to_pandas()
+
+
+def in_pandas(result: DataFrame) -> pd.DataFrame:
+    """A job's result for brute-force checks."""
+    return result.toArrow().to_pandas()
+
+
 def rows_of(table: pa.Table | DataFrame) -> list[tuple]:
     """The rows as plain tuples, in the order in which they come."""
-    if isinstance(table, DataFrame):
-        table = table.toArrow()
-    return list(zip(*[column.to_pylist() for column in table.columns]))
+    return list(zip(*[column.to_pylist() for column in _arrow(table).columns]))
+
 
+def documents_in(folder: Path) -> dict[str, list[dict]]:
+    """The collections of a target folder as they lie on disk, each in a fixed order."""
 
-def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
-    """The same rows equally often, in any order, with floats equal to nine digits."""
+    def lines(collection: Path) -> list[bytes]:
+        parts = collection.glob("*.json")
+        return [line for part in parts for line in part.read_bytes().splitlines()]
 
-    def order(row: tuple) -> tuple:
-        exact = [repr(value) for value in row if not isinstance(value, float)]
-        return exact, [value is None for value in row], [v for v in row if isinstance(v, float)]
+    return {child.name: list(map(json.loads, sorted(lines(child)))) for child in folder.iterdir()}
 
-    def same(a, b) -> bool:
-        if isinstance(a, float) and isinstance(b, float):
-            return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
-        return a == b
 
+def assert_same(actual: pa.Table | DataFrame, expected: pa.Table | DataFrame) -> None:
+    """The same columns and types, and the same rows equally often. Floats agree to nine digits."""
+    actual, expected = _arrow(actual), _arrow(expected)
+    assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
-    for got, wanted in zip(sorted(actual, key=order), sorted(expected, key=order)):
-        assert got == wanted or all(map(same, got, wanted)), f"{got} instead of {wanted}"
+    actual, expected = _sorted(actual), _sorted(expected)
+    for got, wanted in zip(actual.columns, expected.columns):
+        if pa.types.is_floating(got.type):
+            agree = np.isclose(got, wanted, rtol=1e-9, atol=1e-12)
+            agree |= np.logical_and(got.is_null(), wanted.is_null())
+        elif got.equals(wanted):
+            continue
+        else:
+            agree = np.array([a == b for a, b in zip(got.to_pylist(), wanted.to_pylist())])
+        wrong = np.flatnonzero(~agree)[:2]
+        assert not len(wrong), f"{rows_of(actual.take(wrong))} != {rows_of(expected.take(wrong))}"
 
 
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
-    """The same column names, column types and rows as the statement gives."""
+    """The result is what the statement gives on the data folder."""
+    assert_same(result, run_in_duckdb(statement, data_dir))
+
+
+def _arrow(table: pa.Table | DataFrame) -> pa.Table:
+    return table.toArrow() if isinstance(table, DataFrame) else table
+
+
+def _columns(table: pa.Table) -> list[tuple[str, str]]:
+    def plain(data_type: pa.DataType) -> str:
+        if pa.types.is_list(data_type):
+            return f"list of {data_type.value_type}"
+        return "timestamp" if pa.types.is_timestamp(data_type) else str(data_type)
 
-    def columns(table: pa.Table) -> list[tuple[str, str]]:
-        return [(field.name, _plain_type(field.type)) for field in table.schema]
+    return [(field.name, plain(field.type)) for field in table.schema]
 
-    actual, expected = result.toArrow(), run_in_duckdb(statement, data_dir)
-    assert columns(actual) == columns(expected), f"{columns(actual)} != {columns(expected)}"
-    assert_same_rows(rows_of(actual), rows_of(expected))
 
+def _sorted(table: pa.Table) -> pa.Table:
+    def sortable(column: pa.ChunkedArray):
+        if pa.types.is_list(column.type):
+            return pa.array(map(repr, column.to_pylist()), pa.string())
+        return column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column
 
-def _plain_type(data_type: pa.DataType) -> str:
-    if pa.types.is_list(data_type):
-        return f"list of {data_type.value_type}"
-    return "timestamp" if pa.types.is_timestamp(data_type) else str(data_type)
+    table = pa.table([sortable(column) for column in table.columns], table.column_names)
+    floats_last = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    return table.sort_by([(field.name, "ascending") for field in floats_last])

@@ -8,7 +8,7 @@ from vaxtally.functions.counts import total_doses
 from vaxtally.functions.labels import zone_of
 from vaxtally.operators.groups import most_frequent, varied_groups
 from vaxtally.operators.joins import semi_join
-from vaxtally.operators.ranking import top_k
+from vaxtally.operators.ranking import sort_evenly, top_k
 from vaxtally.reports import boosters, suppliers, zones
 from vaxtally.schema import RECORD_COLUMNS, YOUNG_AGES, YOUNGEST_AND_OLDEST
 from vaxtally.sources.tables import read_records, read_table
@@ -99,12 +99,10 @@ def records_of_site_type(spark: SparkSession, data_dir: str, site_type: str = "h
 
 def records_by_doses(spark: SparkSession, data_dir: str) -> DataFrame:
     """All records by descending first plus second doses, unknown sums last."""
-    return (
-        _records(spark, data_dir)
-        .withColumn("task", F.spark_partition_id())
-        .orderBy(total_doses().desc(), "record_id", "task")
-        .select("record_id", "administration_date", "region", "first_dose", "second_dose")
+    rows = _records(spark, data_dir).select(
+        "record_id", "administration_date", "region", "first_dose", "second_dose"
     )
+    return sort_evenly(rows, [total_doses().desc(), "record_id"])
 
 
 def top_booster_records(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:

@@ -3,7 +3,10 @@
 They go through Hadoop, so they work on every file system that the session can read tables from.
 """
 
+import re
 import uuid
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -19,12 +22,43 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def size_in_bytes(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of all files in a folder."""
+    system, path = _resolve(spark, location)
+    return system.getContentSummary(path).getLength()
+
+
+def escape_pattern(location: str) -> str:
+    """A glob pattern that matches only ``location``. Spark's readers take every path as one."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
+
+
 def names_matching(spark: SparkSession, pattern: str) -> list[str]:
     """The last path component of everything that matches a glob pattern, ascending."""
     system, path = _resolve(spark, pattern)
     return sorted(status.getPath().getName() for status in system.globStatus(path) or ())
 
 
+def first_lines(spark: SparkSession, locations: Sequence[str]) -> list[str | None]:
+    """The first line of each UTF-8 file, compressed or not; None for an empty file."""
+    java = spark._jvm.java
+    compression = spark._jvm.org.apache.hadoop.io.compress
+    codecs = compression.CompressionCodecFactory(spark._jsc.hadoopConfiguration())
+
+    def first_line(location: str) -> str | None:
+        system, path = _resolve(spark, location)
+        stream = system.open(path)
+        try:
+            if codec := codecs.getCodec(path):
+                stream = codec.createInputStream(stream)
+            return java.io.BufferedReader(java.io.InputStreamReader(stream, "UTF-8")).readLine()
+        finally:
+            stream.close()
+
+    with ThreadPoolExecutor() as pool:
+        return list(pool.map(first_line, locations))
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file."""
     system, path = _resolve(spark, location)

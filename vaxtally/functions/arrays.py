@@ -1,17 +1,31 @@
-"""Expressions over arrays of numbers."""
+"""Expressions built on arrays and maps."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def once(value: Column) -> Column:
+    """A costly value for ``withColumn``, which later filters will use instead of recomputing it.
+
+    The optimizer copies a plain expression into every filter that it pushes down. It cannot do
+    that with the output of a generator, here one that yields a single row.
+    """
+    return F.explode(F.array(value))
+
+
 def array_literal(numbers: Sequence[float], element_type: str) -> Column:
     """A constant array. Unlike with ``lit``, it is a single expression however long it is."""
     return F.from_json(F.lit(json.dumps(list(numbers))), f"array<{element_type}>")
 
 
+def map_literal(numbers: Mapping[str, float], value_type: str) -> Column:
+    """A constant map from text to numbers, as a single expression."""
+    return F.from_json(F.lit(json.dumps(numbers)), f"map<string, {value_type}>")
+
+
 def euclidean_distance(a: Column | str, b: Column | str) -> Column:
     """The distance between two arrays of the same length."""
     squares = F.zip_with(a, b, lambda x, y: (x - y) * (x - y))

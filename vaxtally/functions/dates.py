@@ -1,5 +1,8 @@
 """Calendar expressions. None of them depends on the session's time zone."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,6 +30,13 @@ def reporting_lag_days() -> Column:
     return F.datediff(utc_day("reported_at"), "administration_date")
 
 
+def is_one_of(column: str, days: Collection[date | None]) -> Column:
+    """Like ``isin``, but None matches null, and hundreds of dates are as quick to state as one."""
+    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(filter(None, days)))
+    dated = F.expr(f"`{column}` IN ({listed})") if listed else F.lit(False)
+    return dated | F.isnull(column) if None in days else dated
+
+
 def days_between(first: Column, last: Column, step: int = 1) -> Column:
     """Every ``step``-th date from ``first`` to ``last`` as an array; null if either is null."""
     numbers = F.sequence(F.unix_date(first), F.unix_date(last), F.lit(step))

@@ -1,5 +1,8 @@
 """Sites compared by the ages that they serve."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -43,15 +46,23 @@ def clusters(records: DataFrame, k: int = 6, starts: int = 3) -> DataFrame:
     if mixes.isEmpty():
         assigned = mixes.withColumn("cluster_id", F.lit(0))
     else:
-        features = mixes.withColumn("features", array_to_vector("mix"))
-        models = [
-            KMeans(k=k, seed=seed, maxIter=100, predictionCol="cluster_id").fit(features)
-            for seed in range(starts)
-        ]
-        assigned = min(models, key=lambda model: model.summary.trainingCost).transform(features)
+        assigned = _best_clustering(mixes.withColumn("features", array_to_vector("mix")), k, starts)
 
     centre = F.array(*[F.avg(F.col("mix")[index]) for index in range(len(AGE_BANDS))])
     k_centres = assigned.groupBy("cluster_id").agg(centre.alias("centre"))
     return assigned.join(F.broadcast(k_centres), "cluster_id").select(
         "site_id", "people", "cluster_id", euclidean_distance("mix", "centre").alias("distance")
     )
+
+
+def _best_clustering(features: DataFrame, k: int, starts: int) -> DataFrame:
+    """The starts run side by side, as each is a long series of short jobs."""
+
+    @inheritable_thread_target(features.sparkSession)
+    def fit(seed: int):
+        means = KMeans(k=k, seed=seed, maxIter=100, tol=5e-4, predictionCol="cluster_id")
+        return means.fit(features)
+
+    with ThreadPoolExecutor(starts) as pool:
+        best = min(pool.map(fit, range(starts)), key=lambda model: model.summary.trainingCost)
+    return best.transform(features)

@@ -1,61 +1,133 @@
-"""Each region's booster share beside what its mix of ages, suppliers and months would predict."""
+"""Each region's booster share beside what its mix of ages, suppliers and months would predict.
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+The prediction is a national logistic model with an intercept and a weight for each value of each
+factor. Rare labels make it badly conditioned, so that gradient methods need over a hundred passes.
+Newton's method needs about ten.
+"""
+
+from collections.abc import Callable
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vaxtally.functions.arrays import map_literal
 from vaxtally.functions.counts import percentage
 from vaxtally.functions.dates import month_start
+from vaxtally.operators.arrow import SparseVector, ship_with_tasks, sum_over_batches
 from vaxtally.reports.boosters import is_boosted, is_infected
 from vaxtally.workspace import materialize
 
+ship_with_tasks(__name__)
+
 FACTORS = ("age_range", "supplier", "month")
 
+_INTERCEPT = "(intercept)"
+_LARGEST_STEP = 3.0
+_SETTLED_STEP = 1e-5
+_MAX_PASSES = 100
+
 
 def adjusted_booster_share(records: DataFrame, penalty: float = 0.00005) -> DataFrame:
-    """Per region, the observed and expected percentage of previous-infection records with boosters.
+    """Per region, the observed and expected percentage of infection records with boosters.
 
-    The expectation is from a national logistic model with a weight for each value of each factor.
-    It minimises the mean log loss plus ``penalty`` times the squared weights. Records that agree
-    in all factors are fitted as one weighted row, so the iterations do not touch the records.
+    The model minimises the mean log loss plus ``penalty`` times the squared weights. It is fitted
+    on counts of records that agree in all factors, so the records are read only once.
     """
+    # One term for each value of each factor. As JSON, null and empty text are values like others.
+    terms = [F.lit(_INTERCEPT), *[F.to_json(F.create_map(F.lit(n), F.col(n))) for n in FACTORS]]
     cells = materialize(
         records.where(is_infected())
-        .withColumn("month", month_start().cast("string"))
-        .groupBy("region", *FACTORS, F.when(is_boosted(), 1.0).otherwise(0.0).alias("label"))
-        .agg(F.count("*").alias("records")),
+        .withColumn("month", month_start())
+        .groupBy("region", *FACTORS)
+        .agg(F.count("*").alias("records"), F.count_if(is_boosted()).alias("boosted"))
+        .select("region", F.array(*terms).alias("terms"), "records", "boosted"),
         "cells",
     )
-    total = F.sum("records")
-    return (
-        _with_chance(cells, penalty)
-        .groupBy("region")
-        .agg(
-            total.alias("records"),
-            percentage(F.sum(F.col("records") * F.col("label")), total).alias("observed_percentage"),
-            percentage(F.sum(F.col("records") * F.col("chance")), total).alias("expected_percentage"),
-        )
+    if weights := _fit(cells, penalty):
+        weight_of = map_literal(weights, "double")
+        log_odds = sum(weight_of[F.col("terms")[index]] for index in range(len(terms)))
+        expected = F.col("records") / (1 + F.exp(-log_odds))
+    else:
+        expected = F.col("boosted")
+    return cells.groupBy("region").agg(
+        F.sum("records").alias("records"),
+        percentage(F.sum("boosted"), F.sum("records")).alias("observed_percentage"),
+        percentage(F.sum(expected), F.sum("records")).alias("expected_percentage"),
     )
 
 
-def _with_chance(cells: DataFrame, penalty: float) -> DataFrame:
-    """Add the fitted ``chance`` of a booster. If only one outcome occurs, it is certain."""
-    if cells.select("label").distinct().count() < 2:
-        return cells.withColumn("chance", F.col("label"))
-
-    codes = [f"{name}_code" for name in FACTORS]
-    flags = [f"{name}_flags" for name in FACTORS]
-    stages = [
-        StringIndexer(inputCols=list(FACTORS), outputCols=codes, handleInvalid="keep"),
-        OneHotEncoder(inputCols=codes, outputCols=flags, dropLast=False),
-        VectorAssembler(inputCols=flags, outputCol="features"),
-        LogisticRegression(
-            weightCol="records", regParam=2 * penalty, standardization=False, maxIter=2000, tol=1e-12
-        ),
+def _fit(cells: DataFrame, penalty: float) -> dict[str, float]:
+    """The weight of each term; none if only one outcome occurs, which is then certain."""
+    margins = (
+        cells.select(F.explode("terms").alias("term"), "records", "boosted")
+        .groupBy("term")
+        .agg(F.sum("records"), F.sum("boosted"))
+    )
+    totals = {term: (records, boosted) for term, records, boosted in margins.collect()}
+    records, boosted = totals.get(_INTERCEPT, (0, 0))
+    if boosted in (0, records):
+        return {}
+
+    terms = sorted(totals)
+    size = len(terms)
+    is_intercept = np.array([term == _INTERCEPT for term in terms])
+    ridge = np.where(is_intercept, 0, 2 * penalty * records)
+    weights = np.where(is_intercept, np.log(boosted / (records - boosted)), 0)
+    for _ in range(_MAX_PASSES):
+        entries, values = sum_over_batches(cells, partial(_derivatives, terms, weights))
+        row, column = np.divmod(entries, size)
+        first_order = row == size
+        gradient = np.bincount(column[first_order], values[first_order], size) + ridge * weights
+        hessian = row[~first_order], column[~first_order], values[~first_order]
+        step = _solve(partial(_multiply, *hessian, ridge), -gradient, _diagonal(*hessian, ridge))
+        largest = np.abs(step).max()
+        weights = weights + step * _LARGEST_STEP / max(largest, _LARGEST_STEP)
+        if largest < _SETTLED_STEP:
+            return dict(zip(terms, weights.tolist()))
+    raise ArithmeticError(f"The logistic model did not settle in {_MAX_PASSES} passes")
+
+
+def _derivatives(terms: list[str], weights: np.ndarray, cells: pa.RecordBatch) -> SparseVector:
+    """The Hessian of the summed log loss row by row, with the gradient as one more row."""
+    size = len(terms)
+    found = pc.index_in(pc.list_flatten(cells["terms"]), pa.array(terms))
+    active = found.to_numpy().astype(np.int64).reshape(len(cells), -1)
+    width = active.shape[1]
+    records, boosted = cells["records"].to_numpy(), cells["boosted"].to_numpy()
+    chance = 1 / (1 + np.exp(-weights[active].sum(axis=1)))
+
+    places = [active[:, :, None] * size + active[:, None, :], size * size + active]
+    values = [
+        np.repeat(records * chance * (1 - chance), width * width),
+        np.repeat(records * chance - boosted, width),
     ]
-    national = cells.groupBy(*FACTORS, "label").agg(F.sum("records").alias("records"))
-    model = Pipeline(stages=stages).fit(national)
-    return model.transform(cells).withColumn("chance", vector_to_array("probability")[1])
+    entries, entry_of = np.unique(np.concatenate(places, axis=None), return_inverse=True)
+    return entries, np.bincount(entry_of, np.concatenate(values))
+
+
+def _multiply(row, column, values, ridge: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    return np.bincount(row, values * vector[column], len(vector)) + ridge * vector
+
+
+def _diagonal(row, column, values, ridge: np.ndarray) -> np.ndarray:
+    return np.bincount(row, values * (row == column), len(ridge)) + ridge
+
+
+def _solve(multiply: Callable, target: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
+    """Preconditioned conjugate gradients, which need no dense matrix however many labels occur."""
+    solution, residual = np.zeros(len(target)), target
+    direction = residual / diagonal
+    start = left = residual @ direction
+    for _ in range(10 * len(target)):
+        if left <= 1e-20 * start:
+            break
+        image = multiply(direction)
+        length = left / (direction @ image)
+        solution, residual = solution + length * direction, residual - length * image
+        before, left = left, residual @ (residual / diagonal)
+        direction = residual / diagonal + left / before * direction
+    return solution

@@ -36,20 +36,23 @@ def backtest(records: DataFrame, first_week: date, last_week: date) -> DataFrame
 def _predictors(records: DataFrame) -> DataFrame:
     """One row for each week that follows an active week of a site."""
     in_turn = Window.partitionBy("site_id").orderBy(F.unix_date("week_start"))
+
+    def of_weeks(aggregate: Column, first: int, last: int) -> Column:
+        return aggregate.over(in_turn.rangeBetween(7 * first, 7 * last))
+
     recent = F.col("recent")
     middle = (F.size(recent) - 1) / 2
     weeks = materialize(
         people_by_site_week(records)
         .select(
             "site_id",
-            F.date_add("week_start", 7).alias("next_week"),
-            F.coalesce(F.sum("people").over(in_turn.rangeBetween(7, 7)), F.lit(0)).alias("actual_people"),
+            F.date_add("week_start", 7).alias("week_start"),
+            F.coalesce(of_weeks(F.sum("people"), 1, 1), F.lit(0)).alias("actual_people"),
             F.col("people").alias("previous_people"),
-            F.min("people").over(in_turn.rangeBetween(-7, 0)).alias("recent_low"),
-            F.sort_array(F.collect_list("people").over(in_turn.rangeBetween(-21, 0))).alias("recent"),
+            of_weeks(F.min("people"), -1, 0).alias("recent_low"),
+            F.sort_array(of_weeks(F.collect_list("people"), -3, 0)).alias("recent"),
         )
         .withColumn("typical", (recent[F.floor(middle)] + recent[F.ceil(middle)]) / 2)
-        .withColumnRenamed("next_week", "week_start")
         .drop("recent"),
         "site_weeks",
     )
@@ -67,16 +70,15 @@ def _fit(training: DataFrame) -> np.ndarray:
     Rows are discounted by the root of their size, so that no single backlog decides the fit.
     Without training rows, the weights stay at an even blend.
     """
-    even = np.full(len(PREDICTORS), 1 / len(PREDICTORS))
-    weights = even
+    products = [
+        F.coalesce(F.sum(F.col("importance") * F.col(left) * F.col(right)), F.lit(0.0))
+        for left in PREDICTORS
+        for right in (*PREDICTORS, "actual_people")
+    ]
+    weights = even = np.full(len(PREDICTORS), 1 / len(PREDICTORS))
     for _ in range(_PASSES):
         error = F.abs(F.col("actual_people") - _blend(weights))
         importance = 1 / ((error + 1) * F.sqrt(F.greatest(*PREDICTORS) + 1))
-        products = [
-            F.coalesce(F.sum(F.col("importance") * F.col(left) * F.col(right)), F.lit(0.0))
-            for left in PREDICTORS
-            for right in (*PREDICTORS, "actual_people")
-        ]
         sums = training.withColumn("importance", importance).select(products).first()
         moments = np.reshape(sums, (len(PREDICTORS), -1))
         weights = np.linalg.solve(moments[:, :-1] + np.eye(len(even)), moments[:, -1] + even)

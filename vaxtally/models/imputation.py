@@ -25,24 +25,21 @@ def impute_suppliers(
     training records, and ``confidence`` is its smoothed share there. Held-out records are not
     trained on, so comparing their ``supplier`` with the prediction shows the accuracy.
     """
-    once = materialize(
-        records.select(
-            "record_id",
-            "supplier",
-            "site_id",
-            "age_range",
-            month_start().alias("month"),
-            F.equal_null("age_range", F.lit("0-12")).alias("child"),
-            F.when(F.dayofmonth("administration_date").isin(list(held_out_days)), False)
-            .otherwise(F.isnotnull("supplier"))
-            .alias("training"),
-        ).distinct(),
-        "records",
+    held_out = F.dayofmonth("administration_date").isin(list(held_out_days))
+    described = records.select(
+        "record_id",
+        "supplier",
+        "site_id",
+        "age_range",
+        month_start().alias("month"),
+        F.equal_null("age_range", F.lit("0-12")).alias("child"),
+        F.when(held_out, False).otherwise(F.isnotnull("supplier")).alias("training"),
     )
     features = sorted({name for context in CONTEXTS for name in context})
-    counts = materialize(once.where("training").groupBy(*features, "supplier").count(), "counts")
+    training = described.where("training").distinct()
+    counts = materialize(training.groupBy(*features, "supplier").count(), "counts")
 
-    wanted = once.where(~F.col("training"))
+    wanted = described.where(~F.col("training")).distinct()
     guesses = [f"guess_{level}" for level in range(len(CONTEXTS))]
     for guess, context in zip(guesses, CONTEXTS):
         known = _usual_supplier(counts, context, guess, min_records)

@@ -25,21 +25,23 @@ def record_scores(records: DataFrame, sites: DataFrame) -> DataFrame:
     offset. Departures are measured in the site's standard deviations, and the score is the root
     of their summed squares. Below 2 is ordinary; above 4 deserves a look.
     """
-    described = (
-        records.select("record_id", "site_id", "administration_date", "age_range", *COUNT_COLUMNS)
-        .distinct()
-        .withColumns(
-            {
-                "band": F.when(F.col("age_range").isin(*AGE_BANDS), F.col("age_range")),
-                "month": month_start(),
-                "people": people(),
-                "log_size": F.log1p(people()),
-            }
-        )
+    described = records.select(
+        "record_id",
+        "site_id",
+        "administration_date",
+        "age_range",
+        F.when(F.col("age_range").isin(*AGE_BANDS), F.col("age_range")).alias("band"),
+        month_start().alias("month"),
+        people().alias("people"),
+        sum(positive(name) for name in DOSE_COLUMNS).alias("doses"),
+        (F.least(*COUNT_COLUMNS) < 0).alias("has_negative"),
     )
+    expectations = _expectations(described.select("record_id", *_CELL, "people").distinct(), sites)
     departures = _departures()
-    largest = F.greatest(*[F.struct(size, F.lit(name)).cast("struct<size: double, name: string>") for name, size in departures.items()])
-    return join_matching_nulls(described, _expectations(described, sites), _CELL).select(
+    reasons = [
+        F.struct(size.alias("size"), F.lit(name).alias("name")) for name, size in departures.items()
+    ]
+    return join_matching_nulls(described.distinct(), expectations, _CELL).select(
         "record_id",
         "site_id",
         "administration_date",
@@ -47,18 +49,18 @@ def record_scores(records: DataFrame, sites: DataFrame) -> DataFrame:
         "people",
         F.greatest(F.expm1("expected"), F.lit(0.0)).alias("expected_people"),
         F.sqrt(sum(size * size for size in departures.values())).alias("score"),
-        largest["name"].alias("main_reason"),
+        F.greatest(*reasons)["name"].alias("main_reason"),
     )
 
 
 def _departures() -> dict[str, Column]:
-    doses = F.log1p(sum(positive(name) for name in DOSE_COLUMNS))
+    size = F.log1p("people")
     day = F.col("administration_date")
     out_of_period = (day < F.col("opened_on")) | (day > F.col("closed_on"))
     return {
-        "unusual_size": F.abs(F.col("log_size") - F.col("expected")) / F.col("spread"),
-        "doses_differ_from_people": F.abs(doses - F.col("log_size")) / F.col("spread"),
-        "negative_count": F.when(F.least(*COUNT_COLUMNS) < 0, _FAULT_SCORE).otherwise(0.0),
+        "unusual_size": F.abs(size - F.col("expected")) / F.col("spread"),
+        "doses_differ_from_people": F.abs(size - F.log1p("doses")) / F.col("spread"),
+        "negative_count": F.when(F.col("has_negative"), _FAULT_SCORE).otherwise(0.0),
         "site_not_open": F.when(out_of_period, _FAULT_SCORE).otherwise(0.0),
     }
 
@@ -69,8 +71,8 @@ def _expectations(described: DataFrame, sites: DataFrame) -> DataFrame:
         described.groupBy(*_CELL)
         .agg(
             F.count("*").alias("n"),
-            F.avg("log_size").alias("mean"),
-            F.var_pop("log_size").alias("variance"),
+            F.avg(F.log1p("people")).alias("mean"),
+            F.var_pop(F.log1p("people")).alias("variance"),
         )
         .join(sites.select("site_id", "site_type", "opened_on", "closed_on"), "site_id", "left"),
         "cells",

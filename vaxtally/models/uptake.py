@@ -26,7 +26,7 @@ _STEPS = 25
 
 
 def uptake_curves(records: DataFrame, min_weeks: int = 8) -> DataFrame:
-    """The least-squares curve and its ``rmse`` for each site with boosters in ``min_weeks`` weeks."""
+    """The least-squares curve and ``rmse`` of each site with boosters in enough weeks."""
     series = (
         where_present(records, "site_id", "administration_date")
         .where(F.col("additional_booster_dose") > 0)

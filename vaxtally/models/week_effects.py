@@ -5,16 +5,15 @@ per calendar week, have to be searched for. Newton's method finds them in a hand
 where scaling rows and columns in turn can take hundreds if sites work for short periods.
 """
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaxtally.functions.arrays import array_literal
-from vaxtally.operators.arrow import flatten, ship_with_tasks
+from vaxtally.operators.arrow import SparseVector, flatten, ship_with_tasks, sum_over_batches
 from vaxtally.trends.series import people_by_site_week
 from vaxtally.workspace import materialize
 
@@ -43,13 +42,12 @@ def site_week_effects(records: DataFrame, tolerance: float = 1e-7) -> DataFrame:
     first = int(mondays[0]) if len(mondays) else 0
     calendar = array_literal(np.bincount((mondays - first) // 7, factors).tolist(), "double")
 
-    def factor(monday):
+    def factor(monday: Column) -> Column:
         return calendar[((monday - first) / 7).cast("int")]
 
     tide = F.aggregate("cells", F.lit(0.0), lambda total, week: total + factor(week.monday))
-    return sites.select(
-        "site_id", (F.col("total") / tide).alias("size"), "cells"
-    ).select("site_id", "size", F.inline("cells")).select(
+    sized = sites.withColumn("size", F.col("total") / tide)
+    return sized.select("site_id", "size", F.inline("cells")).select(
         "site_id",
         F.date_from_unix_date("monday").alias("week_start"),
         "people",
@@ -75,7 +73,8 @@ def _fit_week_factors(sites: DataFrame, tolerance: float) -> tuple[np.ndarray, n
     step = np.zeros(len(mondays))
     for _ in range(_MAX_PASSES):
         factors = np.exp(accepted + step)
-        overlap = _overlap(worked, mondays, factors)
+        entries, values = sum_over_batches(worked, partial(_overlap, mondays, factors))
+        overlap = np.bincount(entries, values, len(mondays) ** 2).reshape(len(mondays), -1)
         expected = overlap.sum(axis=1)
         errors = np.log(actual / expected)
         if np.abs(errors).max() <= tolerance:
@@ -96,29 +95,12 @@ def _newton_step(overlap: np.ndarray, expected: np.ndarray, actual: np.ndarray)
     return step * min(1.0, _LARGEST_STEP / np.abs(step).max())
 
 
-def _overlap(worked: DataFrame, mondays: np.ndarray, factors: np.ndarray) -> np.ndarray:
+def _overlap(mondays: np.ndarray, factors: np.ndarray, sites: pa.RecordBatch) -> SparseVector:
     """For each two weeks, the sum over sites of the total times both weeks' shares of it."""
-    entries = (
-        worked.mapInArrow(partial(_task_overlap, mondays, factors), "entry long, value double")
-        .groupBy("entry")
-        .agg(F.sum("value").alias("value"))
-        .toArrow()
-    )
-    matrix = np.zeros(len(mondays) ** 2)
-    matrix[entries["entry"].to_numpy()] = entries["value"].to_numpy()
-    return matrix.reshape(len(mondays), -1)
-
-
-def _task_overlap(
-    mondays: np.ndarray, factors: np.ndarray, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    matrix = np.zeros((len(mondays), len(mondays)))
-    for batch in batches:
-        days, site = flatten(batch["monday"])
-        week = np.searchsorted(mondays, days)
-        shares = np.zeros((len(batch), len(mondays)))
-        shares[site, week] = factors[week]
-        shares /= shares.sum(axis=1, keepdims=True)
-        matrix += (shares.T * batch["total"].to_numpy()) @ shares
-    entries = np.flatnonzero(matrix)
-    yield pa.record_batch({"entry": entries, "value": matrix.ravel()[entries]})
+    days, site = flatten(sites["monday"])
+    week = np.searchsorted(mondays, days)
+    shares = np.zeros((len(sites), len(mondays)))
+    shares[site, week] = factors[week]
+    shares /= shares.sum(axis=1, keepdims=True)
+    matrix = (shares.T * sites["total"].to_numpy()) @ shares
+    return np.flatnonzero(matrix), matrix[matrix != 0]

@@ -1,11 +1,16 @@
 """Helpers for the few steps that run NumPy inside tasks."""
 
 import sys
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SparseVector = tuple[np.ndarray, np.ndarray]
 
 
 def ship_with_tasks(module_name: str) -> None:
@@ -13,10 +18,31 @@ def ship_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
+ship_with_tasks(__name__)
+
+
 def flatten(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The elements of a list column, and the row that each of them belongs to."""
     lengths = pc.list_value_length(lists).to_numpy()
     return pc.list_flatten(lists).to_numpy(), np.repeat(np.arange(len(lengths)), lengths)
 
 
-ship_with_tasks(__name__)
+def sum_over_batches(
+    rows: DataFrame, contribution: Callable[[pa.RecordBatch], SparseVector]
+) -> SparseVector:
+    """One pass of a model fit: add up the entry numbers and values that each batch contributes.
+
+    The sum is formed in Spark. Its length must depend on the model's size, not on the rows.
+    """
+
+    def contribute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch(list(contribution(batch)), names=["entry", "value"])
+
+    total = (
+        rows.mapInArrow(contribute, "entry long, value double")
+        .groupBy("entry")
+        .agg(F.sum("value").alias("value"))
+        .toArrow()
+    )
+    return total["entry"].to_numpy(), total["value"].to_numpy()

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaxtally.operators.joins import join_matching_nulls
@@ -10,50 +10,52 @@ from vaxtally.workspace import materialize
 
 
 def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int], bin_width: int
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    percents: Mapping[str, int],
+    bin_width: int,
+    count: Column | None = None,
 ) -> DataFrame:
     """Per group, its number of ``records`` and one column for each of ``percents``.
 
     A percentile is the smallest value that at least that share of the non-null values does not
-    exceed. Spark's own exact percentile holds all distinct values of a group in one task's
-    memory. Here a histogram finds the bin of each percentile, and only those bins are sorted,
-    so a task sees a group's bins or the at most ``bin_width`` distinct values of one of them.
+    exceed. ``count`` is the aggregate that counts them, by default one for each row.
+
+    Spark's own exact percentile holds all distinct values of a group in one task's memory. Here
+    one pass builds a histogram that finds the bin of each percentile, and a second looks only
+    into those bins. A task sees the bins of a group, or at most ``bin_width`` values of one bin.
     """
-    counts = materialize(
-        rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_rows")),
-        "value_counts",
-    ).withColumn("_bin", F.floor(F.col(value) / bin_width))
-    wanted = materialize(_bins_of_ranks(counts, keys, sorted(set(percents.values()))), "bins")
+    count = F.count("*") if count is None else count
+    binned = rows.where(F.isnotnull(value)).withColumn("_bin", F.floor(F.col(value) / bin_width))
+    histogram = binned.groupBy(*keys, "_bin").agg(count.alias("_size"))
+    wanted = materialize(_bins_of_ranks(histogram, keys, sorted(set(percents.values()))), "bins")
 
     up_to_value = Window.partitionBy(*keys, "_percent").orderBy(value)
-    reached = (
-        join_matching_nulls(counts, wanted, [*keys, "_bin"])
-        .withColumn("_up_to", F.sum("_rows").over(up_to_value))
+    smallest = [
+        F.min(F.when(F.col("_percent") == percent, F.col(value))).alias(name)
+        for name, percent in percents.items()
+    ]
+    return (
+        join_matching_nulls(binned, wanted, [*keys, "_bin"])
+        .groupBy(*wanted.columns, value)
+        .agg(count.alias("_size"))
+        .withColumn("_up_to", F.sum("_size").over(up_to_value))
         .where(F.col("_up_to") >= F.col("_rank_in_bin"))
-    )
-    return reached.groupBy(*keys).agg(
-        F.max("records").alias("records"),
-        *[
-            F.min(F.when(F.col("_percent") == percent, F.col(value))).alias(name)
-            for name, percent in percents.items()
-        ],
+        .groupBy(*keys)
+        .agg(F.max("_total").alias("records"), *smallest)
     )
 
 
-def _bins_of_ranks(counts: DataFrame, keys: Sequence[str], percents: list[int]) -> DataFrame:
+def _bins_of_ranks(histogram: DataFrame, keys: Sequence[str], percents: list[int]) -> DataFrame:
     """For each group and percent, the bin that holds the percentile and its rank in there."""
     group = Window.partitionBy(*keys)
+    rank = F.expr("greatest((_total * _percent + 99) div 100, 1)")
     return (
-        counts.groupBy(*keys, "_bin")
-        .agg(F.sum("_rows").alias("_size"))
-        .withColumns(
-            {
-                "records": F.sum("_size").over(group),
-                "_before": F.sum("_size").over(group.orderBy("_bin")) - F.col("_size"),
-            }
-        )
+        histogram.withColumn("_before", F.sum("_size").over(group.orderBy("_bin")) - F.col("_size"))
+        .withColumn("_total", F.sum("_size").over(group))
         .withColumn("_percent", F.explode(F.lit(percents)))
-        .withColumn("_rank_in_bin", F.expr("greatest((records * _percent + 99) div 100, 1) - _before"))
+        .withColumn("_rank_in_bin", rank - F.col("_before"))
         .where(F.col("_rank_in_bin").between(1, F.col("_size")))
-        .select(*keys, "_bin", "_percent", "_rank_in_bin", "records")
+        .select(*keys, "_bin", "_percent", "_rank_in_bin", "_total")
     )

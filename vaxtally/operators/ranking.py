@@ -33,20 +33,30 @@ def top_k_per_group(rows: DataFrame, keys: Sequence[str], order: Order, k: int)
     return leading(rows, *keys)
 
 
+def sort_evenly(rows: DataFrame, order: Order) -> DataFrame:
+    """Sort within and across partitions, letting a large run of equal rows span several of them.
+
+    The task that a row came from serves as the last sort key. The number of partitions is fixed,
+    because equal rows compress so well that adaptive execution would put them together again.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        rows.withColumn("_task", F.spark_partition_id())
+        .repartitionByRange(partitions, *order, "_task")
+        .drop("_task")
+        .sortWithinPartitions(*order)
+    )
+
+
 def with_position(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """Number all rows from 1. The result is in that order, within and across its partitions.
 
-    The rows are sorted into ranges and numbered within each; only the sizes of the ranges are
-    gathered, to shift those numbers. The task that a row came from is the last sort key, which
-    lets a large run of equal rows span several ranges.
+    The rows are sorted into ranges and numbered within each. Only the sizes of the ranges are
+    gathered, to shift those numbers.
     """
     ranges = freeze_partitions(
-        rows.withColumn("_task", F.spark_partition_id())
-        .orderBy(*order, "_task")
-        .select(
-            *rows.columns,
-            F.spark_partition_id().alias("_range"),
-            F.monotonically_increasing_id().alias("_serial"),
+        sort_evenly(rows, order).withColumns(
+            {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
         )
     )
     sizes = sorted(ranges.groupBy("_range").agg(F.count("*"), F.min("_serial")).collect())

@@ -9,20 +9,19 @@ from vaxtally.workspace import materialize
 
 ROWS_PER_KEY = 100_000
 
+_SIGHTINGS = 50
 
-def crowded_keys(rows: DataFrame, key: str, above: int = ROWS_PER_KEY) -> DataFrame:
-    """The values of ``key`` that are on more than ``above`` rows."""
-    return materialize(rows.groupBy(key).count().where(F.col("count") > above).select(key), "keys")
 
-
-def number_and_link(
-    rows: DataFrame, key: str, order: Order, linked: str, crowded: DataFrame
+def number_distinct_rows(
+    rows: DataFrame, key: str, order: Order, linked: str, crowded_above: int = ROWS_PER_KEY
 ) -> DataFrame:
-    """Add each row's ``number`` within its key, and the next row's ``linked`` as ``following``.
+    """The distinct rows, with their ``number`` in the key and the next ``linked`` in ``following``.
 
-    Ordinary keys take a window. Those in ``crowded`` are sorted across the cluster instead, with
-    the same result. The key must not be null.
+    An ordinary key is shuffled once to a task that removes its copies and numbers it. A key with
+    more than about ``crowded_above`` rows loses its copies before the shuffle and is sorted across
+    the cluster. Both ways give the same result. The key must not be null.
     """
+    crowded = _crowded_keys(rows, key, crowded_above)
     if crowded.isEmpty():
         return _within_tasks(rows, key, order, linked)
     ordinary = _within_tasks(rows.join(crowded, key, "left_anti"), key, order, linked)
@@ -30,15 +29,25 @@ def number_and_link(
     return ordinary.unionByName(spread)
 
 
+def _crowded_keys(rows: DataFrame, key: str, above: int) -> DataFrame:
+    """Estimated from a sample of the key column, as it only decides which way a key takes."""
+    rate = min(1.0, _SIGHTINGS / above)
+    sightings = rows.select(key).sample(rate, seed=0).groupBy(key).count()
+    return materialize(sightings.where(F.col("count") > above * rate).select(key), "crowded_keys")
+
+
 def _within_tasks(rows: DataFrame, key: str, order: Order, linked: str) -> DataFrame:
-    window = Window.partitionBy(key).orderBy(*order)
-    return rows.withColumns(
-        {"number": F.row_number().over(window).cast("long"), "following": F.lead(linked).over(window)}
+    in_turn = Window.partitionBy(key).orderBy(*order)
+    return (
+        rows.repartition(key)
+        .distinct()
+        .withColumn("number", F.row_number().over(in_turn).cast("long"))
+        .withColumn("following", F.lead(linked).over(in_turn))
     )
 
 
 def _across_tasks(rows: DataFrame, key: str, order: Order, linked: str) -> DataFrame:
-    placed = with_position(rows, [key, *order], "_position")
+    placed = with_position(rows.distinct(), [key, *order], "_position")
     starts = placed.groupBy(key).agg(F.min("_position").alias("_start"))
     successors = placed.select(
         key, (F.col("_position") - 1).alias("_position"), F.col(linked).alias("following")

@@ -14,7 +14,7 @@ from vaxtally.reports import boosters, peaks, suppliers, zones
 from vaxtally.sinks.documents import JsonLinesStore, MongoStore, Target, open_store
 from vaxtally.sources import deliveries
 from vaxtally.sources.bulk import load_records
-from vaxtally.workspace import scratch_path
+from vaxtally.workspace import materialize, scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -25,7 +25,7 @@ def zone_averages_job(
     """Store the zone report in ``zone_averages``, as a male and a female document per zone."""
     records = load_records(spark, source, zones.INPUT_COLUMNS, infer_types)
     store = open_store(spark, target)
-    publication.publish_zone_averages(zones.zone_averages(records), store)
+    publication.publish_zone_averages(materialize(zones.zone_averages(records)), store)
     return store.read(spark, "zone_averages", publication.COLLECTIONS["zone_averages"])
 
 

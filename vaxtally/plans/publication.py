@@ -33,8 +33,7 @@ COLLECTIONS = {
 
 
 def publish_zone_averages(averages: DataFrame, store: DocumentStore) -> None:
-    """Store each zone as two documents, one for each sex, from one evaluation of the report."""
-    averages = materialize(averages, "zone_averages")
+    """Store each zone as two documents, one for each sex. ``averages`` is read twice."""
     store.replace("zone_averages", averages.select("geo_region", "avg_males"))
     store.append("zone_averages", averages.select("geo_region", "avg_females"))
 

@@ -17,18 +17,16 @@ DELAY_PERCENTS = {"p50_seconds": 50, "p90_seconds": 90, "p99_seconds": 99, "max_
 def delay_percentiles(records: DataFrame) -> DataFrame:
     """Exact percentiles of the seconds from the start of a session's day (UTC) to its report."""
     day_start = F.unix_date("administration_date").cast("long") * SECONDS_PER_DAY
-    delays = (
-        where_present(records, "administration_date")
-        .select(
-            "record_id",
-            "region",
-            month_start().alias("month_start"),
-            (F.unix_seconds("reported_at") - day_start).alias("delay"),
-        )
-        .distinct()
+    delays = records.withColumns(
+        {"month_start": month_start(), "delay": F.unix_seconds("reported_at") - day_start}
     )
     return exact_percentiles(
-        delays, ["region", "month_start"], "delay", DELAY_PERCENTS, bin_width=SECONDS_PER_DAY // 24
+        delays,
+        ["region", "month_start"],
+        "delay",
+        DELAY_PERCENTS,
+        bin_width=SECONDS_PER_DAY // 24,
+        count=F.count_distinct("record_id"),
     )
 
 

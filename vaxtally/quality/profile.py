@@ -18,7 +18,7 @@ def column_profile(rows: DataFrame, columns: Sequence[str] = RECORD_COLUMNS) ->
     dates = [name for name in columns if isinstance(rows.schema[name].dataType, DateType)]
     integers = [name for name in columns if isinstance(rows.schema[name].dataType, IntegralType)]
 
-    def cell(index: int, name: str) -> Column:
+    def cell(index: int, name: str) -> list[Column]:
         number, text = F.lit(0), F.lit("")
         if name in dates:
             number = F.unix_date(name)
@@ -26,13 +26,12 @@ def column_profile(rows: DataFrame, columns: Sequence[str] = RECORD_COLUMNS) ->
             number = F.col(name)
         else:
             text = F.col(name).cast("string")
-        parts = F.lit(index).alias("index"), number.cast("long").alias("number"), text.alias("text")
-        return F.struct(*parts).alias(name)
+        return [F.lit(index), number.cast("long"), text]
 
+    cells = [part for index, name in enumerate(columns) for part in cell(index, name)]
     counts = (
-        rows.select(*[cell(index, name) for index, name in enumerate(columns)])
-        .unpivot([], list(columns), "name", "cell")
-        .groupBy("cell.index", "cell.number", "cell.text")
+        rows.select(F.stack(F.lit(len(columns)), *cells).alias("index", "number", "text"))
+        .groupBy("index", "number", "text")
         .agg(F.count("*").alias("rows"))
     )
     # One count of nothing per column keeps all of them in the profile of an empty table.

@@ -12,7 +12,7 @@ from vaxtally.quality.validation import REGION_COLUMNS
 
 
 def key_audit(records: DataFrame, register: DataFrame) -> DataFrame:
-    """Each combination of the three region columns, its zone, and how it departs from the register."""
+    """Each combination of the three region columns, its zone, and what the register says of it."""
     entries = register.select(
         "region",
         F.col("istat_regional_code").alias("proper_code"),

@@ -15,7 +15,7 @@ from vaxtally.trends.series import SITE_DAY, people_by_site_day
 
 
 def reconcile_with_register(records: DataFrame, sites: DataFrame) -> DataFrame:
-    """Per site in either table: where it is known, and its records that the register contradicts."""
+    """Per site in either table: where it is known, and the records that do not fit its entry."""
     reported = (
         where_present(records, "site_id")
         .groupBy(*SITE_DAY, "region")
@@ -73,7 +73,8 @@ def day_outliers(records: DataFrame, deviations: float = 10, min_days: int = 10)
     deviation = F.abs(F.col("people") - F.col("median_people"))
     return (
         people_by_site_day(records)
-        .withColumns({"days": F.count("*").over(site), "median_people": F.median("people").over(site)})
+        .withColumn("days", F.count("*").over(site))
+        .withColumn("median_people", F.median("people").over(site))
         .where(F.col("days") >= min_days)
         .withColumn("median_deviation", F.median(deviation).over(site))
         .where(F.col("median_deviation") > 0)

@@ -1,10 +1,11 @@
 WITH cells AS (
     SELECT unnest(${sources/record_column_names}) AS column_name,
-           unnest([administration_date::TEXT, supplier, region, age_range, males::TEXT, females::TEXT,
-                   first_dose::TEXT, second_dose::TEXT, previous_infection::TEXT,
+           unnest([administration_date::TEXT, supplier, region, age_range, males::TEXT,
+                   females::TEXT, first_dose::TEXT, second_dose::TEXT, previous_infection::TEXT,
                    additional_booster_dose::TEXT, istat_regional_code::TEXT, region_name]) AS text,
            unnest([NULL, NULL, NULL, NULL, males, females, first_dose, second_dose,
-                   previous_infection, additional_booster_dose, istat_regional_code, NULL]) AS number
+                   previous_infection, additional_booster_dose, istat_regional_code, NULL])
+               AS number
     FROM vaccinations
 ), counts AS (
     SELECT *, count(*) AS n FROM cells GROUP BY ALL

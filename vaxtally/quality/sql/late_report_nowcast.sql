@@ -13,8 +13,8 @@ WITH kept AS (
     SELECT region, lag_days, people FROM kept WHERE administration_date <= DATE '2021-12-03'
 )
 SELECT region, administration_date, known_people,
-       sum(if(lag_days <= DATE '2021-12-31' - administration_date, people, 0)) / nullif(sum(people), 0)
-           AS completeness,
+       sum(if(lag_days <= DATE '2021-12-31' - administration_date, people, 0))
+           / nullif(sum(people), 0) AS completeness,
        known_people / nullif(completeness, 0) AS estimated_people
 FROM recent LEFT JOIN settled USING (region)
 GROUP BY region, administration_date, known_people

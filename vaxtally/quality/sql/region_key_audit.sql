@@ -8,7 +8,8 @@ WITH seen AS (
 )
 SELECT seen.*, register_zone,
        CASE WHEN register.region IS NULL THEN 'unknown_region'
-            WHEN seen.istat_regional_code IS DISTINCT FROM register.istat_regional_code THEN 'wrong_code'
+            WHEN seen.istat_regional_code IS DISTINCT FROM register.istat_regional_code
+                THEN 'wrong_code'
             WHEN seen.region_name IS DISTINCT FROM register.region_name THEN 'wrong_name'
             ELSE 'ok' END AS finding
 FROM seen LEFT JOIN register ON seen.region = register.region

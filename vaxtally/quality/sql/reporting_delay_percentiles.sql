@@ -1,7 +1,9 @@
 WITH sorted AS (
-    SELECT region, date_trunc('month', administration_date)::DATE AS month_start, count(*) AS records,
-           list_sort(list(floor((epoch_us(reported_at) - epoch_us(administration_date)) / 1e6)::BIGINT))
-               AS delays
+    SELECT region, date_trunc('month', administration_date)::DATE AS month_start,
+           count(*) AS records,
+           list_sort(list(
+               floor((epoch_us(reported_at) - epoch_us(administration_date)) / 1e6)::BIGINT
+           )) AS delays
     FROM (${records/distinct_rows})
     WHERE administration_date IS NOT NULL
     GROUP BY ALL

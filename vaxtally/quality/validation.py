@@ -12,11 +12,11 @@ REGION_COLUMNS = ("region", "istat_regional_code", "region_name")
 def with_problems(records: DataFrame, register: DataFrame) -> DataFrame:
     """Each record once, with the names of the rules that it breaks in ``problems``."""
     registered = register.select(*REGION_COLUMNS, F.lit(True).alias("registered"))
-    broken = [F.when(is_broken, name) for name, is_broken in _rules().items()]
+    broken = [F.when(is_broken, name).otherwise("") for name, is_broken in _rules().items()]
     return (
         records.distinct()
         .join(registered, list(REGION_COLUMNS), "left")
-        .select(*records.columns, F.array_compact(F.array(*broken)).alias("problems"))
+        .select(*records.columns, F.array_remove(F.array(*broken), "").alias("problems"))
     )
 
 

@@ -2,24 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from vaxtally import filesystem
 from vaxtally.functions.counts import people
-from vaxtally.functions.dates import month_start
-from vaxtally.schema import RECORD_SCHEMA
-
-ARCHIVE_SCHEMA = StructType(
-    [
-        *StructType().add("record_id", "long"),
-        *RECORD_SCHEMA,
-        *StructType()
-        .add("site_id", "long")
-        .add("reported_at", "timestamp")
-        .add("load_id", "integer")
-        .add("month_start", "date"),
-    ]
-)
+from vaxtally.functions.dates import is_one_of, month_start
+from vaxtally.schema import TABLE_SCHEMAS
+
+ARCHIVE_SCHEMA = TABLE_SCHEMAS["vaccinations"] + ", load_id int, month_start date"
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -38,13 +27,10 @@ def load_into_archive(arrivals: DataFrame, path: str, load_id: int) -> None:
     fresh = arrivals.distinct()
     if filesystem.exists(spark, path):
         months = [month for (month,) in arrivals.select(month_start()).distinct().collect()]
-        concerned = F.col("month_start").isin(months)
-        if None in months:
-            concerned |= F.isnull("month_start")
-        fresh = fresh.join(read_archive(spark, path).where(concerned), "record_id", "left_anti")
+        archived = read_archive(spark, path).where(is_one_of("month_start", months))
+        fresh = fresh.join(archived, "record_id", "left_anti")
     (
         fresh.withColumns({"load_id": F.lit(load_id), "month_start": month_start()})
-        .select(*ARCHIVE_SCHEMA.names)
         .hint("rebalance", "month_start")
         .write.parquet(path, mode="append", partitionBy="month_start")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from vaxtally.functions.counts import people
 from vaxtally.functions.dates import month_start, utc_day
-from vaxtally.operators.sequences import ROWS_PER_KEY, crowded_keys, number_and_link
+from vaxtally.operators.sequences import ROWS_PER_KEY, number_distinct_rows
 from vaxtally.records.versions import (
     CONTENT_COLUMNS,
     VERSION_ORDER,
@@ -26,11 +26,11 @@ def record_history(
 ) -> DataFrame:
     """Every version of every record, numbered, with the period in which it held.
 
-    Records with more than ``crowded_above`` revisions are ordered by many tasks instead of one.
+    Records with more than ``crowded_above`` rows are ordered by many tasks instead of one.
     """
-    versions = first_versions(records.distinct()).unionByName(revised_versions(revisions.distinct()))
-    crowded = crowded_keys(revisions, "record_id", crowded_above)
-    return number_and_link(versions, "record_id", VERSION_ORDER, "changed_at", crowded).select(
+    versions = first_versions(records).unionByName(revised_versions(revisions))
+    linked = number_distinct_rows(versions, "record_id", VERSION_ORDER, "changed_at", crowded_above)
+    return linked.select(
         "record_id",
         F.col("number").cast("int").alias("version_number"),
         "revision_id",

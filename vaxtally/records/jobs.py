@@ -33,7 +33,9 @@ def records_ranked_by_doses(
     return write_table(ranking, output_path(spark, target, "ranking"))
 
 
-def monthly_archive_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def monthly_archive_load(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Archive what was reported up to 2021, then the rest twice; sum up each month.
 
     The second load puts late records into old months, and its repetition adds nothing.
@@ -57,7 +59,8 @@ def apply_revisions(spark: SparkSession, data_dir: str, target: str | None = Non
 
 def record_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write every version of every record with the period in which it held, for audits."""
-    versions = history.record_history(read_records(spark, data_dir), read_revisions(spark, data_dir))
+    records = read_records(spark, data_dir)
+    versions = history.record_history(records, read_revisions(spark, data_dir))
     return write_table(versions, output_path(spark, target, "history"))
 
 

@@ -6,6 +6,7 @@ WITH both_feeds AS (
            change_type = 'delete' AS deleted
     FROM vaccination_revisions
 )
-SELECT *, row_number() OVER in_turn::INT AS version_number, lead(changed_at) OVER in_turn AS valid_to
+SELECT *, row_number() OVER in_turn::INT AS version_number,
+       lead(changed_at) OVER in_turn AS valid_to
 FROM both_feeds
 WINDOW in_turn AS (PARTITION BY record_id ORDER BY changed_at, revision_id NULLS FIRST)

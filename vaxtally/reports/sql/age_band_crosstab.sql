@@ -14,8 +14,8 @@ FROM (
     SELECT region, age_range,
            unnest(['first_dose', 'second_dose', 'previous_infection', 'additional_booster_dose'])
                AS dose_kind,
-           greatest(unnest([first_dose, second_dose, previous_infection, additional_booster_dose]), 0)
-               AS doses
+           greatest(0, unnest([first_dose, second_dose, previous_infection,
+                               additional_booster_dose])) AS doses
     FROM vaccinations
 )
 GROUP BY region, dose_kind

@@ -1,4 +1,4 @@
-"""The columns of a vaccination record and the labels that the reports select by.
+"""The tables of a data folder, and the labels that the reports select by.
 
 A record is the tally of one session, not one person. Any of its columns may be null.
 """
@@ -25,6 +25,26 @@ RECORD_COLUMNS = tuple(RECORD_SCHEMA.names)
 DOSE_COLUMNS = ("first_dose", "second_dose", "previous_infection", "additional_booster_dose")
 COUNT_COLUMNS = ("males", "females", *DOSE_COLUMNS)
 
+_CONTENT = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in RECORD_SCHEMA)
+TABLE_SCHEMAS = {
+    "vaccinations": f"record_id bigint, {_CONTENT}, site_id bigint, reported_at timestamp_ltz",
+    "vaccination_revisions": (
+        "revision_id bigint, record_id bigint, revised_at timestamp_ltz, change_type string, "
+        f"{_CONTENT}, site_id bigint"
+    ),
+    "vaccination_files": (
+        "file_id bigint, file_name string, received_at timestamp_ltz, content string"
+    ),
+    "sites": (
+        "site_id bigint, site_name string, site_type string, region string, "
+        "opened_on date, closed_on date, successor_id bigint"
+    ),
+    "population": (
+        "district_id bigint, age_range string, region string, site_id bigint, residents int"
+    ),
+    "region_register": "region string, istat_regional_code int, region_name string",
+}
+
 # Age labels: all ten bands, then the selections of the zone, peak dose and supplier reports.
 # The published supplier report has never counted 70-79, so ADULT_AGES leaves it out.
 AGE_BANDS = ("0-12", "12-19", "20-29", "30-39", "40-49", "50-59", "60-69", "70-79", "80-89", "90+")

@@ -13,6 +13,6 @@ _SETTINGS = {
 
 
 def open_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Master, resources and the shared folder come from ``spark-submit``."""
+    """Start or join a session. Master, resources and shared folder come from ``spark-submit``."""
     options = {**_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName("vaxtally").config(map=options).getOrCreate()

@@ -16,7 +16,8 @@ def site_reach(records: DataFrame, precision: int = 14) -> DataFrame:
     Weekly HyperLogLog sketches are merged for the longer period. With ``2 ** precision``
     registers, the default has a standard error of 0.8%.
     """
-    four_weeks = Window.partitionBy("supplier").orderBy(F.unix_date("week_start")).rangeBetween(-21, 0)
+    in_turn = Window.partitionBy("supplier").orderBy(F.unix_date("week_start"))
+    four_weeks = in_turn.rangeBetween(-21, 0)
     return (
         where_present(records, "supplier", "site_id", "administration_date")
         .groupBy("supplier", week_start().alias("week_start"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vaxtally.operators.joins import join_matching_nulls
 from vaxtally.operators.ranking import top_k_per_group
+from vaxtally.workspace import materialize
 
 
 def stratified_sample(
@@ -17,12 +18,19 @@ def stratified_sample(
 ) -> DataFrame:
     """``size`` records from each stratum, each with the number of records that it stands for.
 
-    The records with the lowest hash of seed and id are drawn. So the sample depends on neither
-    the order nor the partitioning of the rows, and a retried task draws the same ones.
+    Every record gets a lot between 0 and 1 from a hash of seed and id, and the lowest lots are
+    drawn. So the sample depends on neither the order nor the partitioning of the rows. Only lots
+    low enough to have a chance are sorted: the bar lets through four times as many as are needed
+    plus a hundred, and the odds of too few passing it are below 1 in 10^40.
     """
-    once = records.select("record_id", *strata).distinct()
-    lot = F.xxhash64(F.lit(seed), "record_id")
-    drawn = top_k_per_group(once.withColumn("lot", lot), strata, ["lot", "record_id"], size)
-    weight = F.greatest(F.count("*") / size, F.lit(1.0))
-    weights = once.groupBy(*strata).agg(weight.alias("weight"))
-    return join_matching_nulls(drawn, weights, strata).select("record_id", *strata, "weight")
+    identified = records.select("record_id", *strata)
+    sizes = materialize(identified.distinct().groupBy(*strata).count(), "strata")
+    contenders = (
+        join_matching_nulls(identified, sizes, strata)
+        .withColumn("lot", F.xxhash64(F.lit(seed), "record_id") / 2.0**64 + 0.5)
+        .where(F.col("lot") * F.col("count") <= 4 * size + 100)
+        .distinct()
+    )
+    weight = F.greatest(F.col("count") / size, F.lit(1.0))
+    drawn = top_k_per_group(contenders, strata, ["lot", "record_id"], size)
+    return drawn.select("record_id", *strata, weight.alias("weight"))

@@ -1,14 +1,18 @@
 """Records from a bulk source: the fact table, or a CSV extract of any size."""
 
-from collections import Counter
+import csv
+import functools
+from collections import Counter, defaultdict
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import NumericType
 
+from vaxtally import filesystem
 from vaxtally.schema import RECORD_COLUMNS, RECORD_SCHEMA
-from vaxtally.sources.tables import has_table, read_records
+from vaxtally.sources.tables import has_table, table_path
 
 
 class ColumnError(ValueError):
@@ -24,7 +28,7 @@ def load_records(
     """Record ``columns`` from ``source``, which is a data folder or else a CSV extract."""
     if not has_table(spark, source, "vaccinations"):
         return read_csv_extract(spark, source, columns, infer_types)
-    records = read_records(spark, source)
+    records = spark.read.parquet(table_path(source, "vaccinations"))
     _require(columns, records.columns, source)
     return records.select(*columns)
 
@@ -35,31 +39,45 @@ def read_csv_extract(
     columns: Sequence[str] = RECORD_COLUMNS,
     infer_types: bool = False,
 ) -> DataFrame:
-    """Record ``columns`` from a CSV file, or from a folder of files that share one header.
+    """Record ``columns`` from a CSV file with a header, or from a folder of such files.
 
     Columns are found by name, in any order and case, and others are ignored. They get the types
     of the record schema, and a value that does not fit becomes null. ``infer_types`` spends one
-    more pass to take wider types, such as 64-bit or fractional counts, from the values.
+    more pass to take wider types for the numbers, such as 64-bit or fractional, from the values.
 
-    Large files are split over tasks. A file with another header fails the read; such folders
-    are for :mod:`vaxtally.sources.deliveries`.
+    Spark's CSV reader splits large files over tasks, but binds a whole folder by the positions in
+    one header. So the first line of each file is looked at, and each layout gets its own scan.
     """
-    first_lines = spark.read.csv(path, escape='"').head(1)
-    header = [name or "" for line in first_lines for name in line]
-    _require(columns, header, path)
-
-    rows = spark.read.csv(
-        path, header=True, escape='"', enforceSchema=False, inferSchema=infer_types
+    files = [unquote(uri) for uri in spark.read.text(path).inputFiles()]
+    layouts = defaultdict(list)
+    for file, line in zip(files, filesystem.first_lines(spark, files)):
+        if line is not None:
+            layouts[line.removeprefix("\ufeff")].append(file)
+    if not layouts:
+        _require(columns, [], path)
+    scans = [_read_layout(spark, *layout, columns, infer_types) for layout in layouts.items()]
+    return functools.reduce(lambda a, b: a.unionByName(b), scans)
+
+
+def _read_layout(
+    spark: SparkSession, header: str, files: list[str], columns: Sequence[str], infer_types: bool
+) -> DataFrame:
+    names = next(csv.reader([header.lower()]))
+    _require(columns, names, files[0])
+    patterns = [filesystem.escape_pattern(file) for file in files]
+    options = {"header": True, "escape": '"'}
+
+    types = {name: RECORD_SCHEMA[name].dataType for name in columns}
+    if infer_types:
+        inferred = spark.read.csv(patterns, inferSchema=True, **options).schema
+        for name, field in zip(names, inferred):
+            if isinstance(types.get(name), NumericType) and isinstance(field.dataType, NumericType):
+                types[name] = field.dataType
+
+    as_text = ", ".join(f"field_{place} string" for place in range(len(names)))
+    return spark.read.csv(patterns, as_text, **options).select(
+        [F.col(f"field_{names.index(name)}").try_cast(types[name]).alias(name) for name in columns]
     )
-    found = {field.name.lower(): field for field in rows.schema}
-
-    def typed(name: str):
-        value = F.col(found[name].name)
-        if isinstance(found[name].dataType, StringType):
-            value = value.try_cast(RECORD_SCHEMA[name].dataType)
-        return value.alias(name)
-
-    return rows.select(*map(typed, columns))
 
 
 def _require(columns: Sequence[str], present: Sequence[str], source: str) -> None:

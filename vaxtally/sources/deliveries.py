@@ -6,17 +6,21 @@ lines, so reading needs no join.
 """
 
 import logging
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from vaxtally import filesystem
 from vaxtally.functions import csv_text
+from vaxtally.functions.arrays import once
 from vaxtally.schema import RECORD_COLUMNS, RECORD_SCHEMA
 from vaxtally.sources.tables import has_table, read_table
 
 log = logging.getLogger(__name__)
 
+_BYTES_PER_CORE = 1024 * 1024
 _LINES_PER_CHUNK = 500
 
 
@@ -60,9 +64,8 @@ def check_headers(files: DataFrame) -> DataFrame:
         return F.size(header) - F.size(F.array_remove(header, name)) > 1
 
     names = csv_text.fields_of(F.lower(csv_text.header_of(F.col("content"))))
-    # Exploding one element keeps later filters from taking the header apart again for each test.
     return (
-        files.withColumn("header", F.explode(F.array(F.transform(names, csv_text.unescaped))))
+        files.withColumn("header", once(F.transform(names, csv_text.unescaped)))
         .withColumns(
             {
                 "missing_columns": F.array_except(required, header),
@@ -94,8 +97,8 @@ def report_rejected_files(files: DataFrame, path: str) -> None:
 def numbered_lines(files: DataFrame, *carried: Column | str) -> DataFrame:
     """Every ``line`` of every file with its ``line_number``, ``file_id`` and ``carried`` columns.
 
-    If the files come in fewer partitions than there are cores, the lines are dealt out in chunks
-    before anyone parses them. Larger inputs are not shuffled.
+    Input that is too small to give every core a part is dealt out in chunks of lines before
+    anyone parses them. Larger input is not shuffled.
     """
     per_file = files.select("file_id", *carried, "content")
     lines = per_file.select(
@@ -103,18 +106,24 @@ def numbered_lines(files: DataFrame, *carried: Column | str) -> DataFrame:
     ).select(*per_file.columns[:-1], (F.col("index") + 1).alias("line_number"), "line")
 
     cores = files.sparkSession.sparkContext.defaultParallelism
-    if len(files.inputFiles()) >= cores:
+    if not _is_too_small_for(files, cores):
         return lines
     return lines.repartition(cores, "file_id", F.floor(F.col("line_number") / _LINES_PER_CHUNK))
 
 
+def _is_too_small_for(files: DataFrame, cores: int) -> bool:
+    paths = files.inputFiles()
+    sizes = (filesystem.size_in_bytes(files.sparkSession, unquote(path)) for path in paths)
+    return 0 < len(paths) < cores and sum(sizes) < cores * _BYTES_PER_CORE
+
+
 def parsed_lines(files: DataFrame) -> DataFrame:
     """The non-empty data lines of the accepted files, each read into the record columns.
 
-    Empty, absent and unreadable fields are null. ``reason`` is null for a sound line, and else
-    ``too_few_fields``, ``too_many_fields`` or ``unreadable``; the last has its ``bad_columns``.
+    Empty, absent and unreadable fields are null. Each field is also kept as written, and
+    ``surplus`` is how many more fields the line has than its header.
     """
-    places = [F.array_position("header", name).cast("int") - 1 for name in RECORD_COLUMNS]
+    places = [F.array_position("header", name).cast("int") for name in RECORD_COLUMNS]
     lines = numbered_lines(
         check_headers(files).where("accepted"),
         F.array(*places).alias("places"),
@@ -122,38 +131,48 @@ def parsed_lines(files: DataFrame) -> DataFrame:
     ).where((F.col("line_number") > 1) & (F.col("line") != ""))
 
     texts = {
-        name: F.get("fields", F.col("places")[index]) for index, name in enumerate(RECORD_COLUMNS)
+        _as_written(name): F.expr(f"try_element_at(fields, places[{index}])")
+        for index, name in enumerate(RECORD_COLUMNS)
     }
     values = {
-        field.name: csv_text.read_as(texts[field.name], field.dataType) for field in RECORD_SCHEMA
+        field.name: csv_text.read_as(F.col(_as_written(field.name)), field.dataType)
+        for field in RECORD_SCHEMA
     }
+    return (
+        lines.withColumn("fields", once(csv_text.fields_of(F.col("line"))))
+        .withColumns({**texts, "surplus": F.size("fields") - F.col("width")})
+        .withColumns(values)
+    )
+
+
+def checked_lines(files: DataFrame) -> DataFrame:
+    """:func:`parsed_lines` with the ``raw_line`` and the ``reason`` why it is malformed, if any.
+
+    The reasons are ``too_few_fields``, ``too_many_fields`` and ``unreadable``. The last comes
+    with its ``bad_columns``.
+    """
+    surplus = F.col("surplus")
     unreadable = [
-        F.when((texts[name] != "") & F.isnull(name), name)
+        F.when((surplus == 0) & F.isnull(name) & (F.col(_as_written(name)) != ""), name)
         for name in sorted(RECORD_COLUMNS)
         if not isinstance(RECORD_SCHEMA[name].dataType, StringType)
     ]
-    surplus = F.size("fields") - F.col("width")
-    bad_names = F.when(surplus == 0, F.concat_ws(",", *unreadable)).otherwise("")
     reason = (
         F.when(surplus < 0, "too_few_fields")
         .when(surplus > 0, "too_many_fields")
-        .when(F.col("bad_names") != "", "unreadable")
+        .when(F.size("bad_columns") > 0, "unreadable")
     )
     return (
-        lines.withColumn("fields", csv_text.fields_of(F.col("line")))
-        .withColumns(values)
-        .withColumn("bad_names", bad_names)
-        .select(
-            "file_id",
-            "line_number",
-            *RECORD_COLUMNS,
-            F.col("line").alias("raw_line"),
-            reason.alias("reason"),
-            F.array_remove(F.split("bad_names", ","), "").alias("bad_columns"),
-        )
+        parsed_lines(files)
+        .withColumn("bad_columns", F.array_compact(F.array(*unreadable)))
+        .withColumns({"raw_line": F.col("line"), "reason": reason})
     )
 
 
+def _as_written(name: str) -> str:
+    return f"{name}_as_written"
+
+
 def delivered_records(files: DataFrame) -> DataFrame:
     """One record per non-empty data line of the accepted files, malformed lines included."""
     return parsed_lines(files).select("file_id", "line_number", *RECORD_COLUMNS)

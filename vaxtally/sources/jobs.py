@@ -36,7 +36,7 @@ def csv_quarantine(spark: SparkSession, source: str, target: str | None = None)
     """Load delivered CSV files strictly into ``target/lines``, and return the lines set aside."""
     position = ["file_id", "line_number"]
     return write_with_quarantine(
-        deliveries.parsed_lines(deliveries.load_deliveries(spark, source)),
+        deliveries.checked_lines(deliveries.load_deliveries(spark, source)),
         output_path(spark, target, "lines"),
         is_sound=F.isnull("reason"),
         sound_columns=[*position, *RECORD_COLUMNS],

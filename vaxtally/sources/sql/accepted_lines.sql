@@ -4,7 +4,8 @@ WITH bound AS (
                FOR name IN ${sources/record_column_names}] AS texts
     FROM (${sources/file_lines})
     WHERE line_number > 1 AND line <> ''
-      AND list_sort([name FOR name IN header IF list_contains(${sources/record_column_names}, name)])
+      AND list_sort([name FOR name IN header
+                     IF list_contains(${sources/record_column_names}, name)])
           = list_sort(${sources/record_column_names})
 )
 SELECT *,

@@ -1,7 +1,8 @@
 -- Every line of every delivered file, with its fields and those of the file's header.
 WITH files AS (
     SELECT file_id,
-           string_split_regex(regexp_replace(coalesce(content, ''), '^\x{FEFF}', ''), '\r?\n') AS lines
+           string_split_regex(regexp_replace(coalesce(content, ''), '^\x{FEFF}', ''), '\r?\n')
+               AS lines
     FROM vaccination_files
 ), numbered AS (
     SELECT file_id, generate_subscripts(lines, 1)::INT AS line_number, unnest(lines) AS line

@@ -5,10 +5,12 @@ WITH headers AS (
     GROUP BY file_id, header
 ), faults AS (
     SELECT file_id,
-           list_sort([name FOR name IN required IF NOT list_contains(header, name)]) AS missing_columns,
+           list_sort([name FOR name IN required IF NOT list_contains(header, name)])
+               AS missing_columns,
            list_sort([name FOR name IN required IF len([h FOR h IN header IF h = name]) > 1])
                AS repeated_columns,
-           list_sort(list_distinct([h FOR h IN header IF h <> '' AND NOT list_contains(required, h)]))
+           list_sort(list_distinct([h FOR h IN header
+                                    IF h <> '' AND NOT list_contains(required, h)]))
                AS extra_columns,
            data_lines
     FROM headers

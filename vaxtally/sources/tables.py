@@ -5,6 +5,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from vaxtally import filesystem
+from vaxtally.schema import TABLE_SCHEMAS
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -18,8 +19,8 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of the data folder."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """A table of the data folder, with its declared schema."""
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,10 +38,10 @@ def read_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 0
 ) -> DataFrame:
-    """A table as a stream of the files in it, present and future."""
-    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
+    """A table as a stream of the files in it, present and future. 0 sets no limit to a batch."""
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses the path of a single file, but takes a pattern that matches it.

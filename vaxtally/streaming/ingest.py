@@ -24,8 +24,8 @@ def ingest_deliveries(files: DataFrame, folder: str, every: str | None = None) -
 
     def handle_batch(arrived: DataFrame, batch: int) -> None:
         digest = deliveries.content_digest().alias("digest")
-        fresh = contents.admit(arrived.groupBy(digest).agg(F.min("file_id").alias("file_id")), batch)
-        unread = arrived.join(fresh, "file_id", "left_semi")
+        one_of_each = arrived.groupBy(digest).agg(F.min("file_id").alias("file_id"))
+        unread = arrived.join(contents.admit(one_of_each, batch), "file_id", "left_semi")
         records.append(deliveries.delivered_records(unread), batch)
         rejected.append(deliveries.rejected_files(arrived), batch)
 

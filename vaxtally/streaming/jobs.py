@@ -73,7 +73,7 @@ def stream_upload_sessions(
     folder = output_path(spark, target, "live_upload_sessions")
     records = stream_table(spark, data_dir, "vaccinations", files_per_batch)
     sessions = _result(spark, sites.upload_sessions(records, folder), folder)
-    return sessions.select(*sites.SESSION_COLUMNS)
+    return sessions.drop(*sites.SESSION_DAYS)
 
 
 def stream_quick_revisions(
@@ -89,7 +89,7 @@ def stream_quick_revisions(
 def stream_csv_ingest(
     spark: SparkSession, data_dir: str, target: str | None = None, files_per_batch: int = 0
 ) -> DataFrame:
-    """Load CSV files as they arrive, each content once; total the stored records by day and region."""
+    """Load CSV files as they arrive, each content once, and total them by day and region."""
     folder = output_path(spark, target, "live_deliveries")
     files = stream_table(spark, data_dir, "vaccination_files", files_per_batch)
     return (

@@ -8,8 +8,8 @@ removed within each task first.
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from vaxtally.functions.dates import is_one_of
 from vaxtally.sinks.versioned import VersionedTable
 
 
@@ -46,4 +46,4 @@ class Ledger:
             for offset in offsets
         }
         months = {wanted.replace(day=1).isoformat() for wanted in days}
-        return self.table.read(months, without_batch).where(F.col(day).isin(days))
+        return self.table.read(months, without_batch).where(is_one_of(day, days))

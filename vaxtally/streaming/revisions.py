@@ -68,4 +68,5 @@ def quick_revisions(
         found = pair(all_records, new_revisions).unionByName(pair(new_records, waiting))
         matches.append(found, batch)
 
-    return start(reported.unionByName(revised, allowMissingColumns=True), handle_batch, folder, every)
+    both_feeds = reported.unionByName(revised, allowMissingColumns=True)
+    return start(both_feeds, handle_batch, folder, every)

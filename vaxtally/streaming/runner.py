@@ -8,7 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 from vaxtally.sinks.versioned import VersionedTable
 
 
-def result_table(spark: SparkSession, folder: str, date_column: str | None = None) -> VersionedTable:
+def result_table(
+    spark: SparkSession, folder: str, date_column: str | None = None
+) -> VersionedTable:
     """The table that the stream in ``folder`` keeps current."""
     return VersionedTable(spark, f"{folder}/result", date_column)
 

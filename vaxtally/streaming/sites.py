@@ -14,7 +14,8 @@ from vaxtally.streaming.ledger import Ledger
 from vaxtally.streaming.runner import result_table, start
 from vaxtally.trends.series import SITE_DAY
 
-SESSION_COLUMNS = ("site_id", "session_start", "session_end", "records", "oldest_date", "newest_date")
+# Stored with each session, so that a batch can find the sessions around it.
+SESSION_DAYS = {"started_on": "session_start", "ended_on": "session_end"}
 
 
 def daily_totals(
@@ -112,9 +113,8 @@ def _join_up(spans: DataFrame, gap_seconds: int) -> DataFrame:
     labelled = spans.withColumn("reached", reached).withColumn(
         "opened_at", F.max(F.when(opens, F.col("session_start"))).over(in_turn)
     )
-    return _spans(labelled, F.col("opened_at")).withColumns(
-        {"started_on": utc_day("session_start"), "ended_on": utc_day("session_end")}
-    )
+    days = {day: utc_day(instant) for day, instant in SESSION_DAYS.items()}
+    return _spans(labelled, F.col("opened_at")).withColumns(days)
 
 
 def _months_in_reach(sessions: VersionedTable, arrived: DataFrame, gap_seconds: int) -> set[str]:

@@ -1,4 +1,4 @@
--- Each day holds a range of dose numbers. Ranges of first and second doses match where they overlap.
+-- Each day holds a range of dose numbers. First and second doses match where ranges overlap.
 WITH daily AS (
     SELECT region, age_range, administration_date AS day,
            sum(greatest(first_dose, 0)) AS firsts, sum(greatest(second_dose, 0)) AS seconds

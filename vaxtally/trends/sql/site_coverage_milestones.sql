@@ -5,7 +5,8 @@ WITH pairs AS (
     GROUP BY ALL
 ), doses AS (
     SELECT site_id, age_range, administration_date, first_dose,
-           sum(first_dose) OVER (PARTITION BY site_id, age_range ORDER BY administration_date) AS so_far
+           sum(first_dose) OVER (PARTITION BY site_id, age_range ORDER BY administration_date)
+               AS so_far
     FROM vaccinations
     WHERE first_dose > 0 AND administration_date IS NOT NULL
 )

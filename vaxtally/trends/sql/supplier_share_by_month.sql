@@ -11,6 +11,7 @@ WITH monthly AS (
 SELECT *, (
     SELECT sum(if(earlier.supplier = shares.supplier, earlier.share, 0))
     FROM shares AS earlier
-    WHERE earlier.region = shares.region AND earlier.month_start = shares.month_start - INTERVAL 1 MONTH
+    WHERE earlier.region = shares.region
+      AND earlier.month_start = shares.month_start - INTERVAL 1 MONTH
 ) AS previous_share
 FROM shares

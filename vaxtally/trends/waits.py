@@ -31,7 +31,9 @@ def second_dose_wait(records: DataFrame, overdue_after: int = 42) -> DataFrame:
     return (
         where_present(records, *group, "administration_date")
         .groupBy(*group, F.unix_date("administration_date").alias("day"))
-        .agg(sum_positive("first_dose").alias("firsts"), sum_positive("second_dose").alias("seconds"))
+        .agg(
+            sum_positive("first_dose").alias("firsts"), sum_positive("second_dose").alias("seconds")
+        )
         .withColumns(
             {
                 "firsts_to_date": F.sum("firsts").over(to_date),

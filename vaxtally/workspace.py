@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vaxtally import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+TINY_TABLE_BYTES = 128 * 1024
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder. What is written there lasts until the application ends."""
+    """An unused path in the shared folder. What is written there lasts as long as the JVM."""
     return f"{filesystem.make_temporary_folder(spark, shared_folder(spark), 'vaxtally')}/{label}"
 
 
@@ -40,10 +41,14 @@ def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
 
     Besides cutting the lineage, this tells Spark the true size of the result. A join against it
     is a broadcast if it is under ``spark.sql.autoBroadcastJoinThreshold`` and a shuffle if not.
+    A tiny table is marked as one partition, which spares the steps after it their shuffles.
     """
-    path = scratch_path(rows.sparkSession, label)
+    spark = rows.sparkSession
+    path = scratch_path(spark, label)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    is_tiny = filesystem.size_in_bytes(spark, path) <= TINY_TABLE_BYTES
+    return stored.coalesce(1) if is_tiny else stored
 
 
 def freeze_partitions(rows: DataFrame) -> DataFrame:
