@@ -55,7 +55,7 @@ def test_only_a_later_upsert_brings_a_withdrawn_record_back(spark, tmp_path, rev
 def test_a_merge_leaves_other_months_alone_and_a_repeat_writes_nothing(spark, tmp_path, revisions):
     table = RecordTable(spark, str(tmp_path))
     table.add_records(frame(spark, [record(1), record(2, reported_at=at("2021-01-05"))]))
-    [january] = [folder for folder in table.stored.folders() if "2021-01" in folder]
+    [january] = [folder for folder in table.stored.folders() if "month=202101" in folder]
 
     for _ in range(2):
         table.apply_revisions(revisions(upsert(1, 1, JULY, males=8)))

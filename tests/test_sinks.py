@@ -130,7 +130,16 @@ def test_a_merge_rewrites_only_the_months_that_it_touches(table, rows):
     table.merge(rows((FEBRUARY, 10)), lambda both: both.groupBy("day").agg(F.sum("n").alias("n")))
 
     assert numbers(reopened(table).read()) == [1, 4, 12]
-    assert [Path(folder).name for folder in before - set(table.folders())] == ["month=2021-02-01"]
+    assert [Path(folder).name for folder in before - set(table.folders())] == ["month=202102"]
+
+
+@pytest.mark.parametrize("broadcast_keys", [0, 10])
+def test_an_upsert_can_move_a_row_to_another_month(table, rows, monkeypatch, broadcast_keys):
+    monkeypatch.setattr("vaxtally.sinks.versioned._BROADCAST_KEYS", broadcast_keys)
+    table.replace(rows((JANUARY, 1), (JANUARY, 2), (None, 3)))
+    table.upsert(rows((FEBRUARY, 1), (FEBRUARY, 4)), "n", months=[202101, 202102])
+    stored = reopened(table).read().select("n", "day")
+    assert dict(rows_of(stored)) == {1: FEBRUARY, 2: JANUARY, 3: None, 4: FEBRUARY}
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(table, rows):

@@ -35,9 +35,3 @@ def is_one_of(column: str, days: Collection[date | None]) -> Column:
     listed = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(filter(None, days)))
     dated = F.expr(f"`{column}` IN ({listed})") if listed else F.lit(False)
     return dated | F.isnull(column) if None in days else dated
-
-
-def days_between(first: Column, last: Column, step: int = 1) -> Column:
-    """Every ``step``-th date from ``first`` to ``last`` as an array; null if either is null."""
-    numbers = F.sequence(F.unix_date(first), F.unix_date(last), F.lit(step))
-    return F.transform(numbers, lambda number: F.date_from_unix_date(number))

@@ -1,8 +1,5 @@
 """Sites compared by the ages that they serve."""
 
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -37,32 +34,31 @@ def similar_sites(records: DataFrame, peers: int = 5) -> DataFrame:
     return nearest.withColumnRenamed("neighbour", "peer_id")
 
 
-def clusters(records: DataFrame, k: int = 6, starts: int = 3) -> DataFrame:
+def clusters(
+    records: DataFrame, k: int = 6, good_enough: float = 0.3, max_starts: int = 5
+) -> DataFrame:
     """Each site's k-means cluster, and its distance from the mean mix of that cluster.
 
-    A single start can end in a poor local optimum, so the best of ``starts`` is taken.
+    A start can end in a poor local optimum. Further ones are tried until the clusters leave no
+    more than the share ``good_enough`` of the sites' spread, and the best is taken.
     """
     mixes = materialize(age_mixes(records), "age_mixes")
-    if mixes.isEmpty():
-        assigned = mixes.withColumn("cluster_id", F.lit(0))
+    shares = [F.col("mix")[index] for index in range(len(AGE_BANDS))]
+    [spread] = mixes.select(F.count("*") * sum(map(F.var_pop, shares))).first()
+
+    if spread:
+        features = mixes.withColumn("features", array_to_vector("mix"))
+        fits = []
+        for seed in range(max_starts):
+            means = KMeans(k=k, seed=seed, maxIter=100, tol=5e-4, predictionCol="cluster_id")
+            fits.append(means.fit(features))
+            if fits[-1].summary.trainingCost <= good_enough * spread:
+                break
+        assigned = min(fits, key=lambda fit: fit.summary.trainingCost).transform(features)
     else:
-        assigned = _best_clustering(mixes.withColumn("features", array_to_vector("mix")), k, starts)
+        assigned = mixes.withColumn("cluster_id", F.lit(0))
 
-    centre = F.array(*[F.avg(F.col("mix")[index]) for index in range(len(AGE_BANDS))])
-    k_centres = assigned.groupBy("cluster_id").agg(centre.alias("centre"))
+    k_centres = assigned.groupBy("cluster_id").agg(F.array(*map(F.avg, shares)).alias("centre"))
     return assigned.join(F.broadcast(k_centres), "cluster_id").select(
         "site_id", "people", "cluster_id", euclidean_distance("mix", "centre").alias("distance")
     )
-
-
-def _best_clustering(features: DataFrame, k: int, starts: int) -> DataFrame:
-    """The starts run side by side, as each is a long series of short jobs."""
-
-    @inheritable_thread_target(features.sparkSession)
-    def fit(seed: int):
-        means = KMeans(k=k, seed=seed, maxIter=100, tol=5e-4, predictionCol="cluster_id")
-        return means.fit(features)
-
-    with ThreadPoolExecutor(starts) as pool:
-        best = min(pool.map(fit, range(starts)), key=lambda model: model.summary.trainingCost)
-    return best.transform(features)

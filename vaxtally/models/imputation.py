@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaxtally.functions.aggregates import heaviest
@@ -15,6 +15,8 @@ from vaxtally.workspace import materialize
 CONTEXTS = (("site_id", "month", "child"), ("site_id", "child"), ("age_range", "month"))
 HELD_OUT_DAYS = (10, 20, 30)
 
+_FEATURES = sorted({name for context in CONTEXTS for name in context})
+
 
 def impute_suppliers(
     records: DataFrame, held_out_days: Sequence[int] = HELD_OUT_DAYS, min_records: int = 5
@@ -35,33 +37,36 @@ def impute_suppliers(
         F.equal_null("age_range", F.lit("0-12")).alias("child"),
         F.when(held_out, False).otherwise(F.isnotnull("supplier")).alias("training"),
     )
-    features = sorted({name for context in CONTEXTS for name in context})
-    training = described.where("training").distinct()
-    counts = materialize(training.groupBy(*features, "supplier").count(), "counts")
+    usual = materialize(_usual_suppliers(described.where("training").distinct()), "suppliers")
 
     wanted = described.where(~F.col("training")).distinct()
-    guesses = [f"guess_{level}" for level in range(len(CONTEXTS))]
+    guesses = [f"guess_{number}" for number in range(len(CONTEXTS))]
     for guess, context in zip(guesses, CONTEXTS):
-        known = _usual_supplier(counts, context, guess, min_records)
+        known = usual.where(_is_for(context) & (F.col("records") >= min_records))
+        known = known.select(*context, F.col("guess").alias(guess))
         wanted = join_matching_nulls(wanted, known, context, "left")
-    overall = _usual_supplier(counts, (), "guess", min_records=1).scalar()
+    overall = usual.where(_is_for(())).select("guess").scalar()
     return wanted.withColumn("guess", F.coalesce(*guesses, overall)).select(
         "record_id", "supplier", "guess.*"
     )
 
 
-def _usual_supplier(
-    counts: DataFrame, context: Sequence[str], name: str, min_records: int
-) -> DataFrame:
+def _usual_suppliers(training: DataFrame) -> DataFrame:
+    """The ``guess`` and its ``records`` in every group of every context, and over all records."""
     guess = F.struct(
-        heaviest("supplier", "count").alias("predicted_supplier"),
-        ((F.max("count") + 1) / (F.sum("count") + 2)).alias("confidence"),
+        heaviest("supplier", "records").alias("predicted_supplier"),
+        ((F.max("records") + 1) / (F.sum("records") + 2)).alias("confidence"),
     )
+    groupings = [[*context, "supplier"] for context in (*CONTEXTS, ())]
     return (
-        counts.groupBy(*context, "supplier")
-        .agg(F.sum("count").alias("count"))
-        .groupBy(*context)
-        .agg(guess.alias(name), F.sum("count").alias("records"))
-        .where(F.col("records") >= min_records)
-        .drop("records")
+        training.groupingSets(groupings, *_FEATURES, "supplier")
+        .agg(F.shiftright(F.grouping_id(), 1).alias("left_out"), F.count("*").alias("records"))
+        .groupBy("left_out", *_FEATURES)
+        .agg(guess.alias("guess"), F.sum("records").alias("records"))
     )
+
+
+def _is_for(context: Sequence[str]) -> Column:
+    """The rows of one context. ``left_out`` has a bit for each feature that it does not use."""
+    bits = "".join("0" if name in context else "1" for name in _FEATURES)
+    return F.col("left_out") == int(bits, 2)

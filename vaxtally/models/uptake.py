@@ -20,8 +20,9 @@ ship_with_tasks(__name__)
 RATE_RANGE = (0.01, 5.0)
 MIDPOINT_RANGE = (-52.0, 156.0)
 
-_START_RATES = (0.03, 0.1, 0.3, 1.0, 3.0)
-_START_LEVELS = (0.25, 0.5, 0.75, 1.0)
+# The error can have several valleys, so each site keeps the best of a few starts. A start is a
+# rate, and the share of the doses at whose week the midpoint lies.
+_STARTS = ((0.1, 0.5), (0.5, 0.25), (3.0, 0.75))
 _STEPS = 25
 
 
@@ -51,8 +52,7 @@ def uptake_curves(records: DataFrame, min_weeks: int = 8) -> DataFrame:
 def _fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         points = _Points(batch)
-        # The error surface can have several valleys, so each site keeps the best of a few starts.
-        fits = np.array([points.descend(points.time_of(level)) for level in _START_LEVELS])
+        fits = np.array([points.descend(*start) for start in _STARTS])
         error, plateau, rate, midpoint = fits[fits[:, 0].argmin(axis=0), :, range(len(batch))].T
         boosters = batch["boosters"].to_numpy()
         yield pa.record_batch(
@@ -92,20 +92,21 @@ class _Points:
         plateau = self.total(unit * self.y) / self.total(unit * unit)
         return self.total((plateau[self.site] * unit - self.y) ** 2), plateau, unit
 
-    def descend(self, midpoint: np.ndarray):
+    def descend(self, start_rate: float, start_level: float):
         """Levenberg-Marquardt steps in log rate and midpoint: error, plateau, rate, midpoint."""
         last = self.time_of(1.0)
-        midpoint = np.clip(midpoint - 0.5, *MIDPOINT_RANGE)
-        errors = [self.curve(np.full(len(last), start), midpoint)[0] for start in _START_RATES]
-        rate = np.take(_START_RATES, np.argmin(errors, axis=0))
+        midpoint = np.clip(self.time_of(start_level) - 0.5, *MIDPOINT_RANGE)
+        rate = np.full(len(last), start_rate)
         damping = np.full(len(last), 0.01)
         error, plateau, unit = self.curve(rate, midpoint)
         for _ in range(_STEPS):
             rate_step, midpoint_step = self._step(rate, midpoint, plateau, unit, damping)
+            # A long step could land where the error is flat, and never find its way back.
+            shift = np.clip(midpoint_step, -1 / rate, 1 / rate)
             new_rate = np.clip(rate * np.exp(np.clip(rate_step, -1, 1)), *RATE_RANGE)
             # Far beyond the last point, a later midpoint would only inflate the plateau.
             latest = np.minimum(MIDPOINT_RANGE[1], last + 20 / new_rate)
-            new_midpoint = np.clip(midpoint + midpoint_step, MIDPOINT_RANGE[0], latest)
+            new_midpoint = np.clip(midpoint + shift, MIDPOINT_RANGE[0], latest)
             better = self.curve(new_rate, new_midpoint)[0] < error
             rate = np.where(better, new_rate, rate)
             midpoint = np.where(better, new_midpoint, midpoint)

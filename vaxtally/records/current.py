@@ -49,8 +49,7 @@ class RecordTable:
         )
         days = F.explode(F.array("changed_on", F.coalesce("replaced_on", "changed_on")))
         if months := self.stored.months_of(changes.select(days.alias("changed_on"))):
-            unchanged = self.stored.read(months).join(changes, "record_id", "left_anti")
-            self.stored.replace(unchanged.unionByName(changes.drop("replaced_on")), months)
+            self.stored.upsert(changes.drop("replaced_on"), "record_id", months)
 
 
 def _with_day(versions: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from vaxtally.functions.aggregates import sum_where
 from vaxtally.functions.counts import people
+from vaxtally.operators.joins import semi_join
 from vaxtally.records.versions import (
     VERSION_ORDER,
     first_versions,
@@ -44,7 +45,7 @@ class SupplierTotals:
         counted = _contributions(first_versions(records))
         if self.journal.exists:
             counted = counted.unionByName(self.journal.read().where("enters").drop("enters"))
-        current = latest(counted.join(revisions, "record_id", "left_semi"))
+        current = latest(semi_join(counted, revisions, ["record_id"]))
 
         incoming = _contributions(revised_versions(revisions))
         movements = F.posexplode(F.array(F.col("replaced"), F.struct(*current.columns)))

@@ -15,15 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vaxtally import filesystem
-from vaxtally.functions.dates import month_start
 from vaxtally.workspace import materialize
 
-_UNDATED = "undated"
+_UNDATED = 0
+_BROADCAST_KEYS = 2_000_000
 
 
 class _Folder(NamedTuple):
     name: str
-    month: str
+    month: int
     batch: int | None
 
 
@@ -55,14 +55,14 @@ class VersionedTable:
         """The folders in use. Other folders under ``data`` hold only earlier versions."""
         return [f"{self.path}/{folder.name}" for folder in self._folders]
 
-    def months_of(self, rows: DataFrame) -> set[str]:
-        """The months in which ``rows`` would be stored."""
+    def months_of(self, rows: DataFrame) -> set[int]:
+        """The months in which ``rows`` would be stored, as numbers such as 202106."""
         if not self.date_column:
             return {_UNDATED}
         return {month for (month,) in rows.select(self._month()).distinct().collect()}
 
     def read(
-        self, months: Collection[str] | None = None, without_batch: int | None = None
+        self, months: Collection[int] | None = None, without_batch: int | None = None
     ) -> DataFrame:
         """The rows of the table or of some months, optionally without those of one batch."""
         folders = [folder for folder in self._folders if months is None or folder.month in months]
@@ -79,12 +79,11 @@ class VersionedTable:
         return batch is not None and batch <= self.last_batch
 
     def replace(
-        self, rows: DataFrame, months: Collection[str] | None = None, batch: int | None = None
+        self, rows: DataFrame, months: Collection[int] | None = None, batch: int | None = None
     ) -> None:
         """Put ``rows`` in the place of the whole table, or of some months."""
         if not self.has_batch(batch):
-            kept = [] if months is None else [f for f in self._folders if f.month not in months]
-            self._commit(rows, kept, batch)
+            self._commit(self._arrange(rows), self._folders_outside(months), batch)
 
     def append(self, rows: DataFrame, batch: int | None = None, compact_at: int = 64) -> None:
         """Add rows. Whenever ``compact_at`` batches have piled up, they are first made one."""
@@ -92,17 +91,18 @@ class VersionedTable:
             return
         pieces = [folder for folder in self._folders if folder.batch is not None]
         if len({piece.batch for piece in pieces}) >= compact_at:
-            self._commit(self._scan(pieces), [f for f in self._folders if f.batch is None], None)
-        self._commit(rows, self._folders, batch)
+            others = [folder for folder in self._folders if folder.batch is None]
+            self._commit(self._arrange(self._scan(pieces)), others, None)
+        self._commit(self._arrange(rows), self._folders, batch)
 
     def merge(
         self,
         rows: DataFrame,
         combine: Callable[[DataFrame], DataFrame],
         batch: int | None = None,
-        also_months: Collection[str] = (),
+        also_months: Collection[int] = (),
     ) -> None:
-        """Upsert: store what ``combine`` makes of ``rows`` and the stored rows of their months.
+        """Store what ``combine`` makes of ``rows`` and the stored rows of their months.
 
         ``rows`` must already be combined among themselves. ``also_months`` names further months
         whose stored rows take part.
@@ -110,15 +110,39 @@ class VersionedTable:
         if self.has_batch(batch):
             return
         if not self.exists:
-            self._commit(rows, [], batch)
+            self.replace(rows, batch=batch)
             return
         if self.date_column:
             rows = materialize(rows, "changes")
         months = self.months_of(rows).union(also_months)
         self.replace(combine(self.read(months).unionByName(rows)), months, batch)
 
+    def upsert(self, rows: DataFrame, key: str, months: Collection[int]) -> None:
+        """Put ``rows`` in the place of the stored rows with their integer ``key``.
+
+        ``months`` must cover both. Up to ``_BROADCAST_KEYS`` keys are broadcast, and the stored
+        rows that stay are then copied without a shuffle.
+        """
+        stored, keys = self.read(months), rows.select(key)
+        if keys.count() <= _BROADCAST_KEYS:
+            staying = stored.join(F.broadcast(keys), key, "left_anti")
+            arranged = staying.withColumn("month", self._month()).unionByName(self._arrange(rows))
+        else:
+            arranged = self._arrange(stored.join(keys, key, "left_anti").unionByName(rows))
+        self._commit(arranged, self._folders_outside(months), None)
+
+    def _folders_outside(self, months: Collection[int] | None) -> list[_Folder]:
+        return [] if months is None else [f for f in self._folders if f.month not in months]
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        """Bring the rows of each ``month`` together, in as many tasks as its size calls for."""
+        if not self.date_column:
+            return rows
+        return rows.withColumn("month", self._month()).hint("rebalance", "month")
+
     def _month(self) -> Column:
-        return F.coalesce(month_start(self.date_column).cast("string"), F.lit(_UNDATED))
+        day = self.date_column
+        return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(_UNDATED))
 
     def _scan(self, folders: list[_Folder]) -> DataFrame:
         if not self.exists:
@@ -128,32 +152,29 @@ class VersionedTable:
             return self.spark.createDataFrame([], self._schema).limit(0)
         return self.spark.read.schema(self._schema).parquet(*paths)
 
-    def _commit(self, rows: DataFrame, kept: list[_Folder], batch: int | None) -> None:
+    def _commit(self, arranged: DataFrame, kept: list[_Folder], batch: int | None) -> None:
         version = self.version + 1
+        rows = arranged.drop("month") if self.date_column else arranged
         commit = {
             "version": version,
             "last_batch": self.last_batch if batch is None else batch,
             "schema": rows.schema.jsonValue(),
-            "folders": kept + self._write(rows, f"data/{version}-{uuid.uuid4().hex}", batch),
+            "folders": kept + self._write(arranged, f"data/{version}-{uuid.uuid4().hex}", batch),
         }
         location = f"{self.path}/_commits/{version:012d}.json"
         filesystem.publish_text(self.spark, location, json.dumps(commit))
         self._adopt(commit)
 
-    def _write(self, rows: DataFrame, name: str, batch: int | None) -> list[_Folder]:
+    def _write(self, arranged: DataFrame, name: str, batch: int | None) -> list[_Folder]:
         location = f"{self.path}/{name}"
         if not self.date_column:
-            rows.write.parquet(location)
+            arranged.write.parquet(location)
             return [_Folder(name, _UNDATED, batch)]
-        # Rebalancing splits a busy month over many tasks. Sorting lets readers skip other days.
-        (
-            rows.withColumn("month", self._month())
-            .hint("rebalance", "month")
-            .sortWithinPartitions("month", self.date_column)
-            .write.parquet(location, partitionBy="month")
-        )
+        # Sorting lets a reader of a few days skip the others.
+        by_day = arranged.sortWithinPartitions("month", self.date_column)
+        by_day.write.parquet(location, partitionBy="month")
         return [
-            _Folder(f"{name}/{child}", child.removeprefix("month="), batch)
+            _Folder(f"{name}/{child}", int(child.removeprefix("month=")), batch)
             for child in filesystem.names_matching(self.spark, f"{location}/month=*")
         ]
 

@@ -63,13 +63,14 @@ def check_headers(files: DataFrame) -> DataFrame:
     def is_repeated(name: Column) -> Column:
         return F.size(header) - F.size(F.array_remove(header, name)) > 1
 
+    suspects = F.when(F.array_distinct(header) == header, F.array()).otherwise(required)
     names = csv_text.fields_of(F.lower(csv_text.header_of(F.col("content"))))
     return (
         files.withColumn("header", once(F.transform(names, csv_text.unescaped)))
         .withColumns(
             {
                 "missing_columns": F.array_except(required, header),
-                "repeated_columns": F.filter(required, is_repeated),
+                "repeated_columns": F.filter(suspects, is_repeated),
             }
         )
         .withColumn("accepted", F.size(F.concat("missing_columns", "repeated_columns")) == 0)

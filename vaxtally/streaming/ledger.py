@@ -45,5 +45,5 @@ class Ledger:
             for (own,) in rows.select(day).distinct().collect()
             for offset in offsets
         }
-        months = {wanted.replace(day=1).isoformat() for wanted in days}
+        months = {wanted.year * 100 + wanted.month for wanted in days}
         return self.table.read(months, without_batch).where(is_one_of(day, days))

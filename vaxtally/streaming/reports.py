@@ -11,6 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from vaxtally.reports import boosters, peaks, suppliers, zones
 from vaxtally.streaming.runner import result_table, start
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_MAX_STATE_PARTITIONS = 64
+
 
 def zone_averages(records: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep the zone report current. The state is one row per zone."""
@@ -45,10 +48,19 @@ def peak_doses(records: DataFrame, folder: str, every: str | None = None) -> Str
 def _from_state(
     state: DataFrame, finish: Callable[[DataFrame], DataFrame], folder: str, every: str | None
 ) -> StreamingQuery:
-    report = result_table(state.sparkSession, folder)
+    spark = state.sparkSession
+    report = result_table(spark, folder)
 
     def handle_batch(tallies: DataFrame, _batch: int) -> None:
         # A replayed batch is stored again, as it is reading the tallies that saves the state.
         report.replace(finish(tallies))
 
-    return start(state, handle_batch, folder, every, output_mode="complete")
+    # A query keeps the number of partitions that it starts with, and saves each in every batch.
+    # A setting that suits the records would mean thousands of files for a few thousand tallies.
+    usual = spark.conf.get(_PARTITIONS)
+    few = min(int(usual), spark.sparkContext.defaultParallelism, _MAX_STATE_PARTITIONS)
+    spark.conf.set(_PARTITIONS, few)
+    try:
+        return start(state, handle_batch, folder, every, output_mode="complete")
+    finally:
+        spark.conf.set(_PARTITIONS, usual)

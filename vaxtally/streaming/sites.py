@@ -117,7 +117,7 @@ def _join_up(spans: DataFrame, gap_seconds: int) -> DataFrame:
     return _spans(labelled, F.col("opened_at")).withColumns(days)
 
 
-def _months_in_reach(sessions: VersionedTable, arrived: DataFrame, gap_seconds: int) -> set[str]:
+def _months_in_reach(sessions: VersionedTable, arrived: DataFrame, gap_seconds: int) -> set[int]:
     """The months in which those stored sessions began that the batch could touch."""
 
     def day_of(instant: Column, shift: int) -> Column:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaxtally.functions.aggregates import sum_positive
-from vaxtally.functions.dates import days_between, week_start
+from vaxtally.functions.dates import week_start
 from vaxtally.operators.filters import where_present
+from vaxtally.workspace import materialize
 
 _COVERED_DOSES = {
     "first_coverage": "first_dose",
@@ -19,13 +20,15 @@ _COVERED_DOSES = {
 def regional_curve(records: DataFrame, population: DataFrame) -> DataFrame:
     """Cumulative coverage per region and age band, for every week of the campaign."""
     group = ["region", "age_range"]
-    weekly = (
-        where_present(records, *group, "administration_date")
+    weekly = materialize(
+        where_present(records, "administration_date")
         .groupBy(*group, week_start().alias("week_start"))
-        .agg(*[sum_positive(dose).alias(dose) for dose in _COVERED_DOSES.values()])
+        .agg(*[sum_positive(dose).alias(dose) for dose in _COVERED_DOSES.values()]),
+        "weekly_doses",
     )
-    first, last = F.min("administration_date"), F.max("administration_date")
-    campaign_weeks = records.select(days_between(week_start(first), week_start(last), 7)).scalar()
+    monday = F.unix_date("week_start")
+    first, last = weekly.select(F.min(monday), F.max(monday)).first()
+    mondays = F.sequence(F.lit(first).cast("int"), F.lit(last).cast("int"), F.lit(7))
 
     to_date = Window.partitionBy(*group).orderBy("week_start")
     coverages = [
@@ -34,8 +37,8 @@ def regional_curve(records: DataFrame, population: DataFrame) -> DataFrame:
     ]
     return (
         _residents(population, group)
-        .withColumn("weeks", campaign_weeks)
-        .select(*group, "residents", F.explode("weeks").alias("week_start"))
+        .withColumn("monday", F.explode(mondays))
+        .withColumn("week_start", F.date_from_unix_date("monday"))
         .join(weekly, [*group, "week_start"], "left")
         .select(*group, "week_start", "residents", *coverages)
     )
@@ -63,9 +66,10 @@ def site_milestones(
         ).alias(f"reached_{percent}")
         for percent in percents
     ]
+    # Both sides grow with the sites and are partitioned alike already, so neither is broadcast.
     return (
         _residents(population, group)
-        .join(progress, group, "left")
+        .join(progress.hint("merge"), group, "left")
         .groupBy(*group, "residents")
         .agg(sum_positive("doses").alias("first_doses"), *reached)
     )
