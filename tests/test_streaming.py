@@ -1,5 +1,6 @@
 """Streams fed in random order over several runs, with failures in between."""
 
+import os
 import time
 from datetime import timedelta
 
@@ -98,6 +99,16 @@ def test_a_file_sent_again_is_skipped_and_a_faulty_one_is_set_aside(spark, tmp_p
     assert rows_of(rejected) == [(2, "2.csv", ["supplier"], [])]
 
 
+def test_an_inbox_of_csv_files_is_followed_however_old_a_file_is(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for name, lines, stored in [("a.csv", 1, 1), ("again.csv", 1, 1), ("old.csv", 2, 3)]:
+        (inbox / name).write_text("\n".join([CSV_HEADER] + [CSV_LINE] * lines))
+        if name == "old.csv":
+            os.utime(inbox / name, (1, 1))
+        assert jobs.stream_csv_ingest(spark, str(inbox), str(tmp_path)).first().records == stored
+
+
 def test_the_result_is_stored_after_every_batch(spark, tmp_path):
     for number in range(3):
         data_dir = add_files(tmp_path / "data", vaccinations=[record(number)])

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from vaxtally.operators.arrow import flatten, ship_with_tasks
 from vaxtally.operators.ranking import top_k_per_group
-from vaxtally.workspace import materialize
+from vaxtally.workspace import materialize_and_count
 
 ship_with_tasks(__name__)
 
@@ -43,10 +43,10 @@ def nearest_neighbours(
     the order of 1.
     """
     nudge = F.xxhash64(key) * (_NUDGE / 2**63)
-    points = materialize(
+    points, count = materialize_and_count(
         rows.select(F.col(key).cast("long"), vector, nudge).toDF("id", "vector", "nudge"), "vectors"
     )
-    count = max(points.count(), 1)
+    count = max(count, 1)
     per_core = count / rows.sparkSession.sparkContext.defaultParallelism
     depth = min(_depth_for(count, min(cell_size, max(per_core, _LEAF_SIZE))), _MAX_DEPTH)
     sample = points.sample(min(1.0, 2**depth * _SAMPLE_PER_CELL / count), seed=0)

@@ -17,8 +17,9 @@ from pyspark.sql.types import StructType
 from vaxtally import filesystem
 from vaxtally.workspace import materialize
 
+BROADCAST_KEYS = 2_000_000
+
 _UNDATED = 0
-_BROADCAST_KEYS = 2_000_000
 
 
 class _Folder(NamedTuple):
@@ -120,11 +121,11 @@ class VersionedTable:
     def upsert(self, rows: DataFrame, key: str, months: Collection[int]) -> None:
         """Put ``rows`` in the place of the stored rows with their integer ``key``.
 
-        ``months`` must cover both. Up to ``_BROADCAST_KEYS`` keys are broadcast, and the stored
+        ``months`` must cover both. Up to ``BROADCAST_KEYS`` keys are broadcast, and the stored
         rows that stay are then copied without a shuffle.
         """
         stored, keys = self.read(months), rows.select(key)
-        if keys.count() <= _BROADCAST_KEYS:
+        if keys.count() <= BROADCAST_KEYS:
             staying = stored.join(F.broadcast(keys), key, "left_anti")
             arranged = staying.withColumn("month", self._month()).unionByName(self._arrange(rows))
         else:

@@ -1,4 +1,4 @@
-"""Estimates for which a task sends one small sketch per group instead of its rows."""
+"""Estimates for which a task sends one small summary per group instead of its rows."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from vaxtally.functions.counts import people
 from vaxtally.functions.dates import week_start
 from vaxtally.operators.filters import where_present
+from vaxtally.operators.percentiles import exact_percentiles
+from vaxtally.workspace import materialize
 
-SIZE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+SIZE_PERCENTS = {"p50": 50, "p90": 90, "p99": 99}
 
 
 def site_reach(records: DataFrame, precision: int = 14) -> DataFrame:
@@ -31,15 +33,15 @@ def site_reach(records: DataFrame, precision: int = 14) -> DataFrame:
     )
 
 
-def session_size_quantiles(records: DataFrame, accuracy: int = 2000) -> DataFrame:
-    """Median and tail of the people per record, within ``1 / accuracy`` in rank."""
-    quantiles = F.percentile_approx(people(), list(SIZE_QUANTILES.values()), accuracy)
-    return (
-        records.groupBy("region", "age_range")
-        .agg(F.count("*").alias("records"), quantiles.alias("quantiles"))
-        .withColumns({name: F.col("quantiles")[i] for i, name in enumerate(SIZE_QUANTILES)})
-        .drop("quantiles")
-    )
+def session_size_quantiles(records: DataFrame) -> DataFrame:
+    """Median and tail of the people per record, by region and age.
+
+    Sizes are small whole numbers that repeat. A count of each is therefore a smaller and quicker
+    summary than a quantile sketch, and it has no error.
+    """
+    group = ["region", "age_range"]
+    sizes = materialize(records.groupBy(*group, people().alias("people")).count(), "sizes")
+    return exact_percentiles(sizes, group, "people", SIZE_PERCENTS, 2**16, count=F.sum("count"))
 
 
 def busiest_sites(records: DataFrame, share: float = 0.01) -> DataFrame:

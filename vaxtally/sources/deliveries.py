@@ -16,12 +16,17 @@ from vaxtally import filesystem
 from vaxtally.functions import csv_text
 from vaxtally.functions.arrays import once
 from vaxtally.schema import RECORD_COLUMNS, RECORD_SCHEMA
-from vaxtally.sources.tables import has_table, read_table
+from vaxtally.sources.tables import has_table, read_table, stream_reader, stream_table
 
 log = logging.getLogger(__name__)
 
 _BYTES_PER_CORE = 1024 * 1024
 _LINES_PER_CHUNK = 500
+_WHOLE_CSV_FILES = {
+    "format": "binaryFile",
+    "schema": "path string, modificationTime timestamp, length bigint, content binary",
+    "pathGlobFilter": "*.[cC][sS][vV]",
+}
 
 
 def load_deliveries(spark: SparkSession, source: str) -> DataFrame:
@@ -33,17 +38,26 @@ def load_deliveries(spark: SparkSession, source: str) -> DataFrame:
 
 def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The ``.csv`` files of a folder, named by their path, with a hash of it for an id."""
-    files = spark.read.load(folder, format="binaryFile", pathGlobFilter="*.[cC][sS][vV]")
+    files = spark.read.load(folder, **_WHOLE_CSV_FILES)
+    filled = _as_deliveries(files, "_metadata.file_path")
+    # The reader passes over files of no bytes, which must still be named as rejected.
+    paths = [(uri, "") for uri in files.inputFiles()]
+    listed = _as_deliveries(spark.createDataFrame(paths, "uri string, content string"), "uri")
+    return filled.unionByName(listed.join(filled, "file_name", "left_anti"))
 
-    def file_name(uri: str) -> Column:
-        return F.regexp_replace(uri, ":///", ":/").alias("file_name")
 
-    filled = files.select(file_name("_metadata.file_path"), F.col("content").cast("string"))
-    # The reader passes over files of no bytes, which must still be named as rejected.
-    listed = spark.createDataFrame([(uri,) for uri in files.inputFiles()], "uri string")
-    empty = listed.select(file_name("uri")).join(filled, "file_name", "left_anti")
-    return filled.unionByName(empty.withColumn("content", F.lit(""))).select(
-        F.xxhash64("file_name").alias("file_id"), "file_name", "content"
+def stream_deliveries(spark: SparkSession, source: str, files_per_batch: int = 0) -> DataFrame:
+    """:func:`load_deliveries` as a stream. In a folder, files of no bytes go unnoticed."""
+    if has_table(spark, source, "vaccination_files"):
+        return stream_table(spark, source, "vaccination_files", files_per_batch)
+    files = stream_reader(spark, files_per_batch).load(source, **_WHOLE_CSV_FILES)
+    return _as_deliveries(files, "_metadata.file_path")
+
+
+def _as_deliveries(files: DataFrame, uri: str) -> DataFrame:
+    name = F.regexp_replace(uri, ":///", ":/")
+    return files.select(
+        F.xxhash64(name).alias("file_id"), name.alias("file_name"), F.col("content").cast("string")
     )
 
 
@@ -112,12 +126,6 @@ def numbered_lines(files: DataFrame, *carried: Column | str) -> DataFrame:
     return lines.repartition(cores, "file_id", F.floor(F.col("line_number") / _LINES_PER_CHUNK))
 
 
-def _is_too_small_for(files: DataFrame, cores: int) -> bool:
-    paths = files.inputFiles()
-    sizes = (filesystem.size_in_bytes(files.sparkSession, unquote(path)) for path in paths)
-    return 0 < len(paths) < cores and sum(sizes) < cores * _BYTES_PER_CORE
-
-
 def parsed_lines(files: DataFrame) -> DataFrame:
     """The non-empty data lines of the accepted files, each read into the record columns.
 
@@ -170,10 +178,16 @@ def checked_lines(files: DataFrame) -> DataFrame:
     )
 
 
+def delivered_records(files: DataFrame) -> DataFrame:
+    """One record per non-empty data line of the accepted files, malformed lines included."""
+    return parsed_lines(files).select("file_id", "line_number", *RECORD_COLUMNS)
+
+
 def _as_written(name: str) -> str:
     return f"{name}_as_written"
 
 
-def delivered_records(files: DataFrame) -> DataFrame:
-    """One record per non-empty data line of the accepted files, malformed lines included."""
-    return parsed_lines(files).select("file_id", "line_number", *RECORD_COLUMNS)
+def _is_too_small_for(files: DataFrame, cores: int) -> bool:
+    paths = files.inputFiles()
+    sizes = (filesystem.size_in_bytes(files.sparkSession, unquote(path)) for path in paths)
+    return 0 < len(paths) < cores and sum(sizes) < cores * _BYTES_PER_CORE

@@ -3,6 +3,7 @@
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from vaxtally import filesystem
 from vaxtally.schema import TABLE_SCHEMAS
@@ -37,12 +38,17 @@ def read_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "vaccination_revisions")
 
 
+def stream_reader(spark: SparkSession, files_per_batch: int = 0) -> DataStreamReader:
+    """A reader of file streams. 0 sets no limit to the size of a batch."""
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    # By default, the file source ignores files that are stamped a week before the newest one.
+    return spark.readStream.options(maxFileAge="36500d", **limit)
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 0
 ) -> DataFrame:
-    """A table as a stream of the files in it, present and future. 0 sets no limit to a batch."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """A table as a stream of the files in it, present and future."""
     # The file source refuses the path of a single file, but takes a pattern that matches it.
-    return reader.parquet(re.sub(r"(.)$", r"[\1]", table_path(data_dir, name)))
+    pattern = re.sub(r"(.)$", r"[\1]", table_path(data_dir, name))
+    return stream_reader(spark, files_per_batch).schema(TABLE_SCHEMAS[name]).parquet(pattern)

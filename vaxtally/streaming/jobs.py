@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vaxtally.functions.counts import people
+from vaxtally.sources.deliveries import stream_deliveries
 from vaxtally.sources.tables import read_table, stream_table
 from vaxtally.streaming import ingest, reports, revisions, sites
 from vaxtally.streaming.runner import result_table
@@ -87,11 +88,14 @@ def stream_quick_revisions(
 
 
 def stream_csv_ingest(
-    spark: SparkSession, data_dir: str, target: str | None = None, files_per_batch: int = 0
+    spark: SparkSession, source: str, target: str | None = None, files_per_batch: int = 0
 ) -> DataFrame:
-    """Load CSV files as they arrive, each content once, and total them by day and region."""
+    """Load CSV files as they arrive, each content once, and total them by day and region.
+
+    ``source`` is a data folder or a folder of CSV files.
+    """
     folder = output_path(spark, target, "live_deliveries")
-    files = stream_table(spark, data_dir, "vaccination_files", files_per_batch)
+    files = stream_deliveries(spark, source, files_per_batch)
     return (
         _result(spark, ingest.ingest_deliveries(files, folder), folder)
         .groupBy("administration_date", "region")

@@ -8,7 +8,7 @@ from vaxtally.functions.aggregates import heaviest
 from vaxtally.functions.counts import people
 from vaxtally.functions.dates import month_start, week_start
 from vaxtally.operators.filters import where_present
-from vaxtally.workspace import materialize
+from vaxtally.workspace import materialize_and_count
 
 
 def share_by_month(records: DataFrame) -> DataFrame:
@@ -64,14 +64,14 @@ def combinations(records: DataFrame, one_in: int = 1000) -> DataFrame:
 
     FP-growth drops rare labels first and never lists all subsets of a site-week.
     """
-    baskets = materialize(
+    baskets, site_weeks = materialize_and_count(
         _weekly_use(records)
         .groupBy("site_id", "week_start")
         .agg(F.collect_list("supplier").alias("items"))
         .select("items"),
         "site_weeks",
     )
-    site_weeks = max(baskets.count(), 1)
+    site_weeks = max(site_weeks, 1)
     # Half a site-week below the whole number, so floating point cannot move the threshold.
     needed = -(-site_weeks // one_in)
     frequent = FPGrowth(minSupport=(needed - 0.5) / site_weeks).fit(baskets).freqItemsets

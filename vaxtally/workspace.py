@@ -5,7 +5,8 @@ Intermediate results are kept there instead of on executors, so losing an execut
 
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from vaxtally import filesystem
 
@@ -51,6 +52,13 @@ def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     return stored.coalesce(1) if is_tiny else stored
 
 
+def materialize_and_count(rows: DataFrame, label: str = "rows") -> tuple[DataFrame, int]:
+    """:func:`materialize`, and the number of rows as counted during the write."""
+    seen = Observation()
+    stored = materialize(rows.observe(seen, F.count("*").alias("rows")), label)
+    return stored, seen.get["rows"]
+
+
 def freeze_partitions(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows`` so that each later read sees the same partitions in the same order."""
     shared_folder(rows.sparkSession)
