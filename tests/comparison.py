@@ -72,7 +72,7 @@ def assert_same(actual: pa.Table | DataFrame, expected: pa.Table | DataFrame) ->
         assert not len(wrong), f"{rows_of(actual.take(wrong))} != {rows_of(expected.take(wrong))}"
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
+def assert_matches_sql(result: pa.Table | DataFrame, statement: str, data_dir: str) -> None:
     """The result is what the statement gives on the data folder."""
     assert_same(result, run_in_duckdb(statement, data_dir))
 

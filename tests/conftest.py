@@ -19,6 +19,7 @@ def spark():
     session = open_session(
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.ui.showConsoleProgress": "false",
@@ -82,7 +83,7 @@ def empty_dir(tmp_path_factory) -> str:
     return add_files(tmp_path_factory.mktemp("empty"), **{name: [] for name in SCHEMAS})
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def data_dir(request) -> str:
     """Each of the three data folders in turn."""
     return request.getfixturevalue(f"{request.param}_dir")

@@ -23,6 +23,7 @@ DEFINITIONS = {
     plans.booster_share_job: "reports/booster_share",
     plans.supplier_profile_job: "reports/supplier_profile",
     plans.all_reports_job: "plans/delivered_report_documents",
+    plans.corrected_reports_job: "plans/corrected_report_documents",
     plans.reports_restart: "plans/document_counts",
     plans.document_database_publish: "plans/dry_run_counts",
     reports.zone_averages_sweep: "reports/zone_averages_sweep",

@@ -75,10 +75,10 @@ def test_percentiles_are_exact_for_any_bin_width(skewed, bin_width):
         assert percentiles == [values[key][rank - 1] for rank in ranks]
 
 
-def test_a_crowded_key_of_a_semi_join_is_split(skewed, configure):
+def test_a_lookup_too_large_to_broadcast_has_its_crowded_key_split(skewed, configure, monkeypatch):
+    monkeypatch.setattr("vaxtally.operators.joins.BROADCAST_ROWS", 100)
     configure(
         {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",

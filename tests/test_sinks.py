@@ -135,7 +135,7 @@ def test_a_merge_rewrites_only_the_months_that_it_touches(table, rows):
 
 @pytest.mark.parametrize("broadcast_keys", [0, 10])
 def test_an_upsert_can_move_a_row_to_another_month(table, rows, monkeypatch, broadcast_keys):
-    monkeypatch.setattr("vaxtally.sinks.versioned.BROADCAST_KEYS", broadcast_keys)
+    monkeypatch.setattr("vaxtally.sinks.versioned.BROADCAST_ROWS", broadcast_keys)
     table.replace(rows((JANUARY, 1), (JANUARY, 2), (None, 3)))
     table.upsert(rows((FEBRUARY, 1), (FEBRUARY, 4)), "n", months=[202101, 202102])
     stored = reopened(table).read().select("n", "day")

@@ -39,6 +39,13 @@ def names_matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.globStatus(path) or ())
 
 
+def last_matching(spark: SparkSession, pattern: str) -> str | None:
+    """The location that comes last by name among those that match a glob pattern."""
+    system, path = _resolve(spark, pattern)
+    in_order = system.globStatus(path)
+    return in_order[-1].getPath().toString() if in_order else None
+
+
 def first_lines(spark: SparkSession, locations: Sequence[str]) -> list[str | None]:
     """The first line of each UTF-8 file, compressed or not; None for an empty file."""
     java = spark._jvm.java

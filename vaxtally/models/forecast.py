@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaxtally.operators.joins import join_summary
+from vaxtally.operators.joins import as_lookup
 from vaxtally.trends.series import people_by_site_week
 from vaxtally.workspace import materialize
 
@@ -15,6 +15,8 @@ from vaxtally.workspace import materialize
 PREDICTORS = ("previous_people", "recent_low", "typical", "typical_with_tide")
 
 _PASSES = 5
+# Fitted numbers keep this many digits, so that the order of summation cannot show in a forecast.
+_DIGITS = 5
 
 
 def backtest(records: DataFrame, first_week: date, last_week: date) -> DataFrame:
@@ -58,8 +60,8 @@ def _predictors(records: DataFrame) -> DataFrame:
     )
     # Square roots keep one very large site or backlog from setting the tide for everyone.
     tide = ((F.sum(F.sqrt("previous_people")) + 1) / (F.sum(F.sqrt("typical")) + 1)) ** 2
-    tides = weeks.groupBy("week_start").agg(tide.alias("tide"))
-    return join_summary(weeks, tides, ["week_start"], "inner").withColumn(
+    tides = weeks.groupBy("week_start").agg(F.round(tide, _DIGITS).alias("tide"))
+    return weeks.join(as_lookup(tides), "week_start").withColumn(
         "typical_with_tide", F.col("typical") * F.least(F.col("tide"), F.lit(2.0))
     )
 
@@ -81,8 +83,8 @@ def _fit(training: DataFrame) -> np.ndarray:
         importance = 1 / ((error + 1) * F.sqrt(F.greatest(*PREDICTORS) + 1))
         sums = training.withColumn("importance", importance).select(products).first()
         moments = np.reshape(sums, (len(PREDICTORS), -1))
-        weights = np.linalg.solve(moments[:, :-1] + np.eye(len(even)), moments[:, -1] + even)
-    return weights
+        weights = np.linalg.pinv(moments[:, :-1] + np.eye(len(even))) @ (moments[:, -1] + even)
+    return weights.round(_DIGITS)
 
 
 def _blend(weights: np.ndarray) -> Column:

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from vaxtally.functions.aggregates import heaviest
 from vaxtally.functions.dates import month_start
-from vaxtally.operators.joins import join_matching_nulls
-from vaxtally.workspace import materialize
+from vaxtally.operators.joins import as_lookup, join_matching_nulls
 
 # What a record is compared by, from the most telling to the most general. Sites keep to a
 # supplier for months, and children have vaccines of their own.
@@ -37,7 +36,7 @@ def impute_suppliers(
         F.equal_null("age_range", F.lit("0-12")).alias("child"),
         F.when(held_out, False).otherwise(F.isnotnull("supplier")).alias("training"),
     )
-    usual = materialize(_usual_suppliers(described.where("training").distinct()), "suppliers")
+    usual = as_lookup(_usual_suppliers(described.where("training").distinct()))
 
     wanted = described.where(~F.col("training")).distinct()
     guesses = [f"guess_{number}" for number in range(len(CONTEXTS))]

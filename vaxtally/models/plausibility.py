@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from vaxtally.functions.counts import people, positive
 from vaxtally.functions.dates import month_start
-from vaxtally.operators.joins import join_matching_nulls
+from vaxtally.operators.joins import as_lookup, join_matching_nulls
 from vaxtally.schema import AGE_BANDS, COUNT_COLUMNS, DOSE_COLUMNS
 from vaxtally.workspace import materialize
 
@@ -38,28 +38,34 @@ def record_scores(records: DataFrame, sites: DataFrame) -> DataFrame:
     )
     expectations = _expectations(described.select("record_id", *_CELL, "people").distinct(), sites)
     departures = _departures()
-    reasons = [
-        F.struct(size.alias("size"), F.lit(name).alias("name")) for name, size in departures.items()
-    ]
-    return join_matching_nulls(described.distinct(), expectations, _CELL).select(
-        "record_id",
-        "site_id",
-        "administration_date",
-        "age_range",
-        "people",
-        F.greatest(F.expm1("expected"), F.lit(0.0)).alias("expected_people"),
-        F.sqrt(sum(size * size for size in departures.values())).alias("score"),
-        F.greatest(*reasons)["name"].alias("main_reason"),
+    largest = F.greatest(*departures)
+    return (
+        join_matching_nulls(described.distinct(), expectations, _CELL)
+        .withColumns(departures)
+        .select(
+            "record_id",
+            "site_id",
+            "administration_date",
+            "age_range",
+            "people",
+            F.greatest(F.exp("expected") - 1, F.lit(0.0)).alias("expected_people"),
+            F.sqrt(sum(F.col(name) * F.col(name) for name in departures)).alias("score"),
+            F.coalesce(*[F.when(F.col(n) == largest, n) for n in departures]).alias("main_reason"),
+        )
     )
 
 
+def _log_size(count: str) -> Column:
+    return F.log(F.col(count) + 1)
+
+
 def _departures() -> dict[str, Column]:
-    size = F.log1p("people")
+    size = _log_size("people")
     day = F.col("administration_date")
     out_of_period = (day < F.col("opened_on")) | (day > F.col("closed_on"))
     return {
         "unusual_size": F.abs(size - F.col("expected")) / F.col("spread"),
-        "doses_differ_from_people": F.abs(size - F.log1p("doses")) / F.col("spread"),
+        "doses_differ_from_people": F.abs(size - _log_size("doses")) / F.col("spread"),
         "negative_count": F.when(F.col("has_negative"), _FAULT_SCORE).otherwise(0.0),
         "site_not_open": F.when(out_of_period, _FAULT_SCORE).otherwise(0.0),
     }
@@ -71,8 +77,8 @@ def _expectations(described: DataFrame, sites: DataFrame) -> DataFrame:
         described.groupBy(*_CELL)
         .agg(
             F.count("*").alias("n"),
-            F.avg(F.log1p("people")).alias("mean"),
-            F.var_pop(F.log1p("people")).alias("variance"),
+            F.avg(_log_size("people")).alias("mean"),
+            F.var_pop(_log_size("people")).alias("variance"),
         )
         .join(sites.select("site_id", "site_type", "opened_on", "closed_on"), "site_id", "left"),
         "cells",
@@ -85,10 +91,9 @@ def _expectations(described: DataFrame, sites: DataFrame) -> DataFrame:
     evidence = F.sum(n).over(site) + _PRIOR_RECORDS
     offset = F.sum(n * (mean - F.col("peer_mean"))).over(site) / evidence
     squares = F.sum(n * (F.col("variance") + (mean - F.col("expected")) ** 2)).over(site)
-    return materialize(
-        join_matching_nulls(cells, peers, peer_group)
+    return as_lookup(
+        join_matching_nulls(cells, as_lookup(peers), peer_group)
         .withColumn("expected", F.col("peer_mean") + offset)
         .withColumn("spread", F.sqrt((squares + _PRIOR_RECORDS * _PRIOR_SPREAD**2) / evidence))
-        .select(*_CELL, "expected", "spread", "opened_on", "closed_on"),
-        "expectations",
+        .select(*_CELL, "expected", "spread", "opened_on", "closed_on")
     )

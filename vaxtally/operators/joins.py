@@ -5,24 +5,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaxtally.workspace import materialize
+from vaxtally.workspace import materialize_and_count
 
+BROADCAST_ROWS = 2_000_000
 
-def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join ``rows`` with an aggregate that has one row per key. Null keys match nothing.
+
+def as_lookup(summary: DataFrame) -> DataFrame:
+    """Store an aggregate that a large table is to be joined with.
 
     Joined directly, the aggregate would share its shuffle with the join, and adaptive execution
-    cannot split a crowded key of such a join. So it is stored first. A small one is then
-    broadcast and ``rows`` stay where they are; a large one gets a shuffle that can be split.
+    cannot split a crowded key of such a join. Once stored, its size is known. Within both
+    ``BROADCAST_ROWS`` and Spark's limit in bytes it is broadcast, and the large table stays where
+    it is. Beyond them, the join gets a shuffle of its own, in which crowded keys are split.
     """
-    return rows.join(materialize(summary, "summary"), list(keys), how)
+    stored, count = materialize_and_count(summary, "lookup")
+    return stored if count <= BROADCAST_ROWS else stored.hint("merge")
 
 
 def semi_join(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``wanted``, each as often as before. Null keys are dropped."""
-    return join_summary(rows, wanted.select(*keys).distinct(), keys, "left_semi").select(
-        *rows.columns
-    )
+    lookup = as_lookup(wanted.select(*keys).distinct())
+    return rows.join(lookup, list(keys), "left_semi").select(*rows.columns)
 
 
 def join_matching_nulls(

@@ -5,8 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaxtally.operators.joins import join_matching_nulls
-from vaxtally.workspace import materialize
+from vaxtally.operators.joins import as_lookup, join_matching_nulls
 
 
 def exact_percentiles(
@@ -29,7 +28,7 @@ def exact_percentiles(
     count = F.count("*") if count is None else count
     binned = rows.where(F.isnotnull(value)).withColumn("_bin", F.floor(F.col(value) / bin_width))
     histogram = binned.groupBy(*keys, "_bin").agg(count.alias("_size"))
-    wanted = materialize(_bins_of_ranks(histogram, keys, sorted(set(percents.values()))), "bins")
+    wanted = as_lookup(_bins_of_ranks(histogram, keys, sorted(set(percents.values()))))
 
     up_to_value = Window.partitionBy(*keys, "_percent").orderBy(value)
     smallest = [

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaxtally.operators.joins import join_summary
+from vaxtally.operators.joins import as_lookup
 from vaxtally.operators.ranking import Order, with_position
 from vaxtally.workspace import materialize_and_count
 
@@ -53,7 +53,7 @@ def _across_tasks(rows: DataFrame, key: str, order: Order, linked: str) -> DataF
         key, (F.col("_position") - 1).alias("_position"), F.col(linked).alias("following")
     )
     return (
-        join_summary(placed, starts, [key], "inner")
+        placed.join(as_lookup(starts), key)
         .join(successors, [key, "_position"], "left")
         .withColumn("number", F.col("_position") - F.col("_start") + 1)
         .select(*rows.columns, "number", "following")

@@ -9,11 +9,15 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vaxtally.operators.joins import as_lookup
 from vaxtally.plans import publication, recovery
+from vaxtally.quality import regions
+from vaxtally.records.versions import standing_records
 from vaxtally.reports import boosters, peaks, suppliers, zones
 from vaxtally.sinks.documents import JsonLinesStore, MongoStore, Target, open_store
 from vaxtally.sources import deliveries
 from vaxtally.sources.bulk import load_records
+from vaxtally.sources.tables import read_records, read_revisions, read_table
 from vaxtally.workspace import materialize, scratch_path
 
 log = logging.getLogger(__name__)
@@ -89,6 +93,18 @@ def all_reports_job(
     return publication.stored_documents(spark, store)
 
 
+def corrected_reports_job(spark: SparkSession, data_dir: str, target: Target = None) -> DataFrame:
+    """Store all four reports with copies dropped, revisions applied and region names repaired."""
+    standing = materialize(
+        standing_records(read_records(spark, data_dir), read_revisions(spark, data_dir)), "standing"
+    )
+    register = read_table(spark, data_dir, "region_register")
+    corrected = regions.repair_names(standing, as_lookup(regions.match_names(standing, register)))
+    store = open_store(spark, target)
+    publication.publish_all_reports(corrected, store)
+    return publication.stored_documents(spark, store)
+
+
 def reports_restart(
     spark: SparkSession, source: str, target: Target = None, stop_after_writes: int = 1
 ) -> DataFrame:

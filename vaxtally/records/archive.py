@@ -24,7 +24,7 @@ def load_into_archive(arrivals: DataFrame, path: str, load_id: int) -> None:
     months that occur among the arrivals are read.
     """
     spark = arrivals.sparkSession
-    fresh = arrivals.distinct()
+    fresh = arrivals.dropDuplicates(["record_id"])
     if filesystem.exists(spark, path):
         months = [month for (month,) in arrivals.select(month_start()).distinct().collect()]
         archived = read_archive(spark, path).where(is_one_of("month_start", months))

@@ -47,6 +47,12 @@ def latest(versions: DataFrame, *also_by: str) -> DataFrame:
     )
 
 
+def standing_records(records: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The record columns of each record's last version, unless that withdraws it."""
+    versions = first_versions(records).unionByName(revised_versions(revisions))
+    return latest(versions).where(~F.col("deleted")).select(*RECORD_COLUMNS)
+
+
 def superseding(incoming: DataFrame, current: DataFrame) -> DataFrame:
     """The latest incoming version of each record, unless ``current`` has it or a later one.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from vaxtally.functions.aggregates import heaviest
 from vaxtally.functions.counts import positive, total_doses
 from vaxtally.operators.filters import where_present
-from vaxtally.operators.joins import join_summary
+from vaxtally.operators.joins import as_lookup
 from vaxtally.operators.ranking import top_k, top_k_per_group
 from vaxtally.schema import YOUNGEST_AND_OLDEST
 
@@ -125,7 +125,7 @@ def top_records_per_region_day(records: DataFrame, k: int = 3) -> DataFrame:
     )
     details = ["record_id", "site_id", "age_range", "first_dose"]
     candidates = (
-        join_summary(kept, floors, day, "inner")
+        kept.join(as_lookup(floors), day)
         .where(F.col("first_dose") >= F.col("floor"))
         .select(*day, *details)
         .distinct()

@@ -7,7 +7,7 @@ from vaxtally.functions.aggregates import heaviest, sorted_distinct
 from vaxtally.functions.counts import people
 from vaxtally.operators.chains import chain_ends
 from vaxtally.operators.filters import where_present
-from vaxtally.operators.joins import join_summary
+from vaxtally.operators.joins import as_lookup
 from vaxtally.reports import boosters, suppliers
 from vaxtally.workspace import materialize
 
@@ -48,6 +48,6 @@ def successor_totals(records: DataFrame, sites: DataFrame) -> DataFrame:
         "credited",
     )
     groups = credited.groupBy("final_site_id").agg(F.sum("own_people").alias("group_people"))
-    return join_summary(credited, groups, ["final_site_id"], "left").select(
+    return credited.join(as_lookup(groups), "final_site_id", "left").select(
         *credited.columns, "group_people"
     )

@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vaxtally import filesystem
+from vaxtally.operators.joins import BROADCAST_ROWS
 from vaxtally.workspace import materialize
 
-BROADCAST_KEYS = 2_000_000
-
 _UNDATED = 0
 
 
@@ -44,8 +43,8 @@ class VersionedTable:
         self.last_batch = -1
         self._schema: StructType | None = None
         self._folders: list[_Folder] = []
-        if commits := filesystem.names_matching(spark, f"{path}/_commits/*.json"):
-            self._adopt(json.loads(filesystem.read_text(spark, f"{path}/_commits/{commits[-1]}")))
+        if latest := filesystem.last_matching(spark, f"{path}/_commits/*.json"):
+            self._adopt(json.loads(filesystem.read_text(spark, latest)))
 
     @property
     def exists(self) -> bool:
@@ -121,11 +120,11 @@ class VersionedTable:
     def upsert(self, rows: DataFrame, key: str, months: Collection[int]) -> None:
         """Put ``rows`` in the place of the stored rows with their integer ``key``.
 
-        ``months`` must cover both. Up to ``BROADCAST_KEYS`` keys are broadcast, and the stored
+        ``months`` must cover both. Up to ``BROADCAST_ROWS`` keys are broadcast, and the stored
         rows that stay are then copied without a shuffle.
         """
         stored, keys = self.read(months), rows.select(key)
-        if keys.count() <= BROADCAST_KEYS:
+        if keys.count() <= BROADCAST_ROWS:
             staying = stored.join(F.broadcast(keys), key, "left_anti")
             arranged = staying.withColumn("month", self._month()).unionByName(self._arrange(rows))
         else:

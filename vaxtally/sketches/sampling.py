@@ -5,9 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaxtally.operators.joins import join_matching_nulls
+from vaxtally.operators.joins import as_lookup, join_matching_nulls
 from vaxtally.operators.ranking import top_k_per_group
-from vaxtally.workspace import materialize
 
 
 def stratified_sample(
@@ -24,7 +23,7 @@ def stratified_sample(
     plus a hundred, and the odds of too few passing it are below 1 in 10^40.
     """
     identified = records.select("record_id", *strata)
-    sizes = materialize(identified.distinct().groupBy(*strata).count(), "strata")
+    sizes = as_lookup(identified.distinct().groupBy(*strata).count())
     contenders = (
         join_matching_nulls(identified, sizes, strata)
         .withColumn("lot", F.xxhash64(F.lit(seed), "record_id") / 2.0**64 + 0.5)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaxtally.functions import csv_text
-from vaxtally.operators.joins import join_summary
+from vaxtally.operators.joins import as_lookup
 from vaxtally.schema import RECORD_COLUMNS
 from vaxtally.sources.deliveries import check_headers, content_digest, numbered_lines
 from vaxtally.workspace import materialize
@@ -42,7 +42,7 @@ def header_report(files: DataFrame) -> DataFrame:
         .drop("files")
     )
     return (
-        join_summary(checked, resent, ["digest"], "left")
+        checked.join(as_lookup(resent), "digest", "left")
         .withColumn("copy_of", F.nullif("copy_of", "file_id"))
         .drop("digest")
     )

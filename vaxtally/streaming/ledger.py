@@ -27,7 +27,7 @@ class Ledger:
     def admit(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store and return the rows not seen before. A replayed batch gets the same answer."""
         if not self.table.has_batch(batch):
-            fresh = rows.distinct()
+            fresh = rows.dropDuplicates([self.key])
             if self.table.exists:
                 fresh = fresh.join(self.near(rows), self.key, "left_anti").select(*rows.columns)
             self.table.append(fresh, batch)
