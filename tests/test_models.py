@@ -100,6 +100,15 @@ def test_week_effects_settle_for_brief_sites_and_separate_periods(spark):
     assert_margins_agree(in_pandas(week_effects.site_week_effects(frame(spark, rows))))
 
 
+def test_week_effects_settle_despite_absurd_counts(spark):
+    rows = [
+        in_week(site + step, 9 * site + step, site_id=site, males=2**31 - 1 if absurd else 50)
+        for site in range(40)
+        for step, absurd in enumerate([site % 13 == 0, False, False, site % 17 == 5])
+    ]
+    assert_margins_agree(in_pandas(week_effects.site_week_effects(frame(spark, rows))))
+
+
 def test_uptake_curves_are_as_good_as_a_grid_search(spark, data_dir):
     records = records_in_pandas(data_dir).query("additional_booster_dose > 0")
     weekly = records.groupby(["site_id", "week_start"]).additional_booster_dose.sum()

@@ -1,6 +1,7 @@
 """Reading CSV extracts, delivered files and SQL text."""
 
 import csv
+import gzip
 import io
 from datetime import date
 from pathlib import Path
@@ -43,6 +44,12 @@ def test_an_extract_may_begin_with_a_byte_order_mark(spark, example, tmp_path):
     assert_same(read_csv_extract(spark, str(tmp_path)), example)
 
 
+def test_an_extract_may_be_compressed_and_have_blank_lines_and_files(spark, example, tmp_path):
+    (tmp_path / "in.csv.gz").write_bytes(gzip.compress(f"\n{SEVENTEEN_RECORDS}\n".encode()))
+    (tmp_path / "nothing.csv").touch()
+    assert_same(read_csv_extract(spark, str(tmp_path)), example)
+
+
 def test_inference_keeps_a_count_that_the_declared_type_cannot_hold(spark, tmp_path):
     (tmp_path / "in.csv").write_text("males,supplier\n3000000000,007")
     columns = ["males", "supplier"]

@@ -30,6 +30,14 @@ PACKAGES = (
     "extracts",
 )
 
+_OPTION_HELP = {
+    "target": "the folder to store in; without it, nothing outlasts the run",
+    "rejected": "the folder for the list of rejected files",
+    "infer_types": "take the types of CSV numbers from their values",
+    "files_per_batch": "the most files in one batch; by default all that are new",
+    "statement": "the SQL text",
+}
+
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The jobs of all packages, by name."""
@@ -79,12 +87,13 @@ def _parser() -> argparse.ArgumentParser:
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
     if parameter.annotation == Target:
-        either = command.add_mutually_exclusive_group()
-        either.add_argument(flag, help="the folder of the collections")
-        either.add_argument("--mongodb", action="store_true", help="use the session's database")
-    elif isinstance(default, bool):
-        command.add_argument(flag, action="store_true")
+        command = command.add_mutually_exclusive_group()
+        command.add_argument("--mongodb", action="store_true", help="store in MongoDB instead")
+    if isinstance(default, bool):
+        reading = {"action": "store_true"}
     elif isinstance(default, date):
-        command.add_argument(flag, type=date.fromisoformat, default=default, metavar="YYYY-MM-DD")
+        reading = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
     else:
-        command.add_argument(flag, type=str if default is None else type(default), default=default)
+        reading = {"type": str if default is None else type(default)}
+    text = _OPTION_HELP.get(parameter.name, "default: %(default)s")
+    command.add_argument(flag, default=default, help=text, **reading)

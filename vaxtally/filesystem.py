@@ -47,7 +47,7 @@ def last_matching(spark: SparkSession, pattern: str) -> str | None:
 
 
 def first_lines(spark: SparkSession, locations: Sequence[str]) -> list[str | None]:
-    """The first line of each UTF-8 file, compressed or not; None for an empty file."""
+    """The first non-blank line of each UTF-8 file, compressed or not; None if it has none."""
     java = spark._jvm.java
     compression = spark._jvm.org.apache.hadoop.io.compress
     codecs = compression.CompressionCodecFactory(spark._jsc.hadoopConfiguration())
@@ -58,7 +58,8 @@ def first_lines(spark: SparkSession, locations: Sequence[str]) -> list[str | Non
         try:
             if codec := codecs.getCodec(path):
                 stream = codec.createInputStream(stream)
-            return java.io.BufferedReader(java.io.InputStreamReader(stream, "UTF-8")).readLine()
+            reader = java.io.BufferedReader(java.io.InputStreamReader(stream, "UTF-8"))
+            return next((line for line in iter(reader.readLine, None) if line.strip()), None)
         finally:
             stream.close()
 

@@ -19,7 +19,7 @@ from vaxtally.workspace import materialize
 
 ship_with_tasks(__name__)
 
-_LARGEST_STEP = 3.0
+_LARGEST_STEP = 8.0
 _MAX_PASSES = 200
 
 
@@ -69,30 +69,32 @@ def _fit_week_factors(sites: DataFrame, tolerance: float) -> tuple[np.ndarray, n
         return mondays, even
 
     worked = sites.select("cells.monday", "total")
-    accepted, least_misfit = np.log(actual / even), np.inf
-    step = np.zeros(len(mondays))
+    logs = np.log(actual / even)
+    step = shortfall = np.zeros(len(mondays))
     for _ in range(_MAX_PASSES):
-        factors = np.exp(accepted + step)
+        factors = np.exp(logs + step)
         entries, values = sum_over_batches(worked, partial(_overlap, mondays, factors))
         overlap = np.bincount(entries, values, len(mondays) ** 2).reshape(len(mondays), -1)
         expected = overlap.sum(axis=1)
-        errors = np.log(actual / expected)
-        if np.abs(errors).max() <= tolerance:
+        if np.abs(expected / actual - 1).max() <= tolerance:
             return mondays, factors
-        if errors @ errors < least_misfit:
-            accepted, least_misfit = accepted + step, errors @ errors
-            step = _newton_step(overlap, expected, actual)
+        # The shortfall is the slope of the log likelihood. A step must rise along it on average.
+        if (shortfall + actual - expected) @ step >= 0:
+            logs, shortfall = logs + step, actual - expected
+            step = _newton_step(overlap, expected, shortfall)
         else:
             step = step / 2
     raise ArithmeticError(f"The week factors did not settle in {_MAX_PASSES} passes")
 
 
-def _newton_step(overlap: np.ndarray, expected: np.ndarray, actual: np.ndarray) -> np.ndarray:
-    # Scaling all factors alike changes nothing, so the system needs a small ridge to be solvable.
-    scale = 1 / np.sqrt(expected)
-    hessian = (1 + 1e-11) * np.eye(len(scale)) - overlap * np.outer(scale, scale)
-    step = scale * np.linalg.solve(hessian, scale * (actual - expected))
-    return step * min(1.0, _LARGEST_STEP / np.abs(step).max())
+def _newton_step(overlap: np.ndarray, expected: np.ndarray, shortfall: np.ndarray) -> np.ndarray:
+    """A step in the log factors.
+
+    Damping each week by its own shortfall keeps all of them within ``_LARGEST_STEP``, and fades
+    as the fit closes in. A little always remains, since scaling all factors alike changes nothing.
+    """
+    damping = np.abs(shortfall) / _LARGEST_STEP + 1e-13 * expected
+    return np.linalg.solve(np.diag(expected + damping) - overlap, shortfall)
 
 
 def _overlap(mondays: np.ndarray, factors: np.ndarray, sites: pa.RecordBatch) -> SparseVector:

@@ -47,7 +47,8 @@ def one_list(lists: DataFrame, kind: str, k: int = LIST_LENGTH) -> DataFrame:
 
 def pair_lists(first: DataFrame, second: DataFrame) -> DataFrame:
     """The distinct pairs of a first-dose and a second-dose entry on one date, in any regions."""
-    return in_report_order(first.join(second, "administration_date").distinct())
+    # A top list is one partition already, so a merge join needs neither shuffle nor broadcast.
+    return in_report_order(first.join(second.hint("merge"), "administration_date").distinct())
 
 
 def in_report_order(pairs: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from vaxtally.workspace import scratch_path
+from vaxtally.workspace import scratch_path, unsplit_if_tiny
 
 
 class DocumentStore(ABC):
@@ -50,7 +50,8 @@ class JsonLinesStore(DocumentStore):
         documents.write.json(self._path(collection), mode=mode, ignoreNullFields=False)
 
     def read(self, spark: SparkSession, collection: str, schema: StructType | str) -> DataFrame:
-        return spark.read.json(self._path(collection), schema=schema, mode="FAILFAST")
+        path = self._path(collection)
+        return unsplit_if_tiny(spark.read.json(path, schema=schema, mode="FAILFAST"), path)
 
     def _path(self, collection: str) -> str:
         if not re.fullmatch(r"[A-Za-z][\w-]*", collection):

@@ -16,7 +16,6 @@ from pyspark.sql.types import StructType
 
 from vaxtally import filesystem
 from vaxtally.operators.joins import BROADCAST_ROWS
-from vaxtally.workspace import materialize
 
 _UNDATED = 0
 
@@ -100,22 +99,18 @@ class VersionedTable:
         rows: DataFrame,
         combine: Callable[[DataFrame], DataFrame],
         batch: int | None = None,
-        also_months: Collection[int] = (),
+        days: DataFrame | None = None,
     ) -> None:
         """Store what ``combine`` makes of ``rows`` and the stored rows of their months.
 
-        ``rows`` must already be combined among themselves. ``also_months`` names further months
-        whose stored rows take part.
+        ``rows`` must already be combined among themselves. The months are those of ``days``, if
+        given, which must have all the months of ``rows`` and may be cheaper to read or have more.
         """
-        if self.has_batch(batch):
-            return
         if not self.exists:
             self.replace(rows, batch=batch)
-            return
-        if self.date_column:
-            rows = materialize(rows, "changes")
-        months = self.months_of(rows).union(also_months)
-        self.replace(combine(self.read(months).unionByName(rows)), months, batch)
+        elif not self.has_batch(batch):
+            months = self.months_of(rows if days is None else days)
+            self.replace(combine(self.read(months).unionByName(rows)), months, batch)
 
     def upsert(self, rows: DataFrame, key: str, months: Collection[int]) -> None:
         """Put ``rows`` in the place of the stored rows with their integer ``key``.

@@ -74,10 +74,9 @@ def _read_layout(
             if isinstance(types.get(name), NumericType) and isinstance(field.dataType, NumericType):
                 types[name] = field.dataType
 
-    as_text = ", ".join(f"field_{place} string" for place in range(len(names)))
-    return spark.read.csv(patterns, as_text, **options).select(
-        [F.col(f"field_{names.index(name)}").try_cast(types[name]).alias(name) for name in columns]
-    )
+    fields = [name if name in types else f"unused_{place}" for place, name in enumerate(names)]
+    as_text = spark.read.csv(patterns, ", ".join(f"{name} string" for name in fields), **options)
+    return as_text.select([F.col(name).try_cast(types[name]).alias(name) for name in columns])
 
 
 def _require(columns: Sequence[str], present: Sequence[str], source: str) -> None:

@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from vaxtally.functions.counts import people
 from vaxtally.functions.dates import MICROS_PER_SECOND, reporting_lag_days, utc_day
 from vaxtally.operators.filters import where_present
-from vaxtally.sinks.versioned import VersionedTable
 from vaxtally.streaming.ledger import Ledger
 from vaxtally.streaming.runner import result_table, start
 from vaxtally.trends.series import SITE_DAY
@@ -43,7 +42,8 @@ def daily_totals(
         )
 
     def handle_batch(arrived: DataFrame, batch: int) -> None:
-        totals.merge(add_up(seen.admit(arrived, batch)), add_up, batch)
+        fresh = seen.admit(arrived, batch)
+        totals.merge(add_up(fresh), add_up, batch, days=fresh)
 
     contributions = records.select(
         "record_id",
@@ -75,8 +75,8 @@ def upload_sessions(
         # leaves even the busiest site a few dozen rows per day to be sorted.
         slot = F.floor(F.unix_seconds("session_start") / seconds)
         found = _join_up(_spans(arrived, slot), seconds)
-        months = _months_in_reach(sessions, arrived, seconds) if sessions.exists else ()
-        sessions.merge(found, lambda spans: _join_up(spans, seconds), batch, also_months=months)
+        days = _days_in_reach(sessions.read(), arrived, seconds) if sessions.exists else None
+        sessions.merge(found, lambda spans: _join_up(spans, seconds), batch, days)
 
     submissions = where_present(records, "site_id").select(
         "site_id",
@@ -117,8 +117,8 @@ def _join_up(spans: DataFrame, gap_seconds: int) -> DataFrame:
     return _spans(labelled, F.col("opened_at")).withColumns(days)
 
 
-def _months_in_reach(sessions: VersionedTable, arrived: DataFrame, gap_seconds: int) -> set[int]:
-    """The months in which those stored sessions began that the batch could touch."""
+def _days_in_reach(stored: DataFrame, arrived: DataFrame, gap_seconds: int) -> DataFrame:
+    """The days of a batch, and those on which the stored sessions began that it could touch."""
 
     def day_of(instant: Column, shift: int) -> Column:
         return utc_day(F.timestamp_seconds(F.unix_seconds(instant) + shift))
@@ -127,4 +127,5 @@ def _months_in_reach(sessions: VersionedTable, arrived: DataFrame, gap_seconds:
         day_of(F.min("session_start"), -gap_seconds), day_of(F.max("session_end"), gap_seconds)
     ).first()
     in_reach = (F.col("ended_on") >= first) & (F.col("started_on") <= last)
-    return sessions.months_of(sessions.read().where(in_reach))
+    own = arrived.select(utc_day("session_start").alias("started_on"))
+    return own.unionByName(stored.where(in_reach).select("started_on"))

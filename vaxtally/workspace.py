@@ -37,19 +37,22 @@ def output_path(spark: SparkSession, target: str | None, name: str) -> str:
     return f"{target}/{name}" if target else scratch_path(spark, name)
 
 
+def unsplit_if_tiny(stored: DataFrame, path: str) -> DataFrame:
+    """Mark a table of a few kilobytes as one partition, which spares later steps their shuffles."""
+    is_tiny = filesystem.size_in_bytes(stored.sparkSession, path) <= TINY_TABLE_BYTES
+    return stored.coalesce(1) if is_tiny else stored
+
+
 def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     """Compute ``rows`` once into a scratch table and read it back.
 
     Besides cutting the lineage, this tells Spark the true size of the result. A join against it
     is a broadcast if it is under ``spark.sql.autoBroadcastJoinThreshold`` and a shuffle if not.
-    A tiny table is marked as one partition, which spares the steps after it their shuffles.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, label)
     rows.write.parquet(path)
-    stored = spark.read.schema(rows.schema).parquet(path)
-    is_tiny = filesystem.size_in_bytes(spark, path) <= TINY_TABLE_BYTES
-    return stored.coalesce(1) if is_tiny else stored
+    return unsplit_if_tiny(spark.read.schema(rows.schema).parquet(path), path)
 
 
 def materialize_and_count(rows: DataFrame, label: str = "rows") -> tuple[DataFrame, int]:
