@@ -121,6 +121,13 @@ def test_the_archive_only_gains_files_in_months_with_new_records(spark, tmp_path
     assert sorted(rows_of(stored)) == [(0, 1), (1, 1), (2, 1), (3, 2)]
 
 
+def test_a_daily_archive_run_reports_what_it_added(spark, tmp_path):
+    for load_id in (1, 2):
+        data_dir = add_files(tmp_path / "data", vaccinations=[record(load_id)])
+        summary = jobs.archive_records(spark, data_dir, str(tmp_path), load_id)
+        assert rows_of(summary) == [(date(2021, 6, 1), load_id, 1, 10 * load_id)]
+
+
 def test_the_ranking_lies_in_its_files_in_order_of_place(spark, sample_dir, tmp_path):
     jobs.records_ranked_by_doses(spark, sample_dir, str(tmp_path))
     parts = sorted(tmp_path.rglob("*.parquet"))

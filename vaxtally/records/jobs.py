@@ -1,6 +1,6 @@
 """Record-keeping jobs. Those that store a table put it in ``target``, or else in scratch space."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +12,6 @@ from vaxtally.sinks.tables import write_table
 from vaxtally.sources.tables import read_records, read_revisions
 from vaxtally.workspace import output_path
 
-SECOND_LOAD_FROM = datetime(2022, 1, 1, tzinfo=UTC)
-
 
 def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table without redelivered copies."""
@@ -33,19 +31,28 @@ def records_ranked_by_doses(
     return write_table(ranking, output_path(spark, target, "ranking"))
 
 
+def archive_records(
+    spark: SparkSession, data_dir: str, target: str | None = None, load_id: int = 1
+) -> DataFrame:
+    """Add the records that the monthly archive lacks, as one numbered load; sum up each month."""
+    path = output_path(spark, target, "archive")
+    archive.load_into_archive(read_records(spark, data_dir), path, load_id)
+    return archive.month_summary(archive.read_archive(spark, path), since_load=load_id)
+
+
 def monthly_archive_load(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, split_on: date = date(2022, 1, 1)
 ) -> DataFrame:
-    """Archive what was reported up to 2021, then the rest twice; sum up each month.
+    """Build the archive in two loads and repeat the second, to show what late reports add.
 
-    The second load puts late records into old months, and its repetition adds nothing.
+    The second load has what was reported from 00:00 UTC of ``split_on``. It puts late records
+    into old months, and its repetition adds nothing.
     """
     records = read_records(spark, data_dir)
     path = output_path(spark, target, "archive")
-    earlier = records.where(F.col("reported_at") < SECOND_LOAD_FROM)
-    later = records.where(F.col("reported_at") >= SECOND_LOAD_FROM)
-    for load_id, arrivals in enumerate([earlier, later, later], start=1):
-        archive.load_into_archive(arrivals, path, load_id)
+    is_later = F.col("reported_at") >= datetime.combine(split_on, time(), UTC)
+    for load_id, arrived in enumerate([~is_later, is_later, is_later], start=1):
+        archive.load_into_archive(records.where(arrived), path, load_id)
     return archive.month_summary(archive.read_archive(spark, path), since_load=2)
 
 

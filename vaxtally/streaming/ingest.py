@@ -1,6 +1,8 @@
 """Load delivered CSV files as they arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,15 +20,22 @@ def rejected_table(spark: SparkSession, folder: str) -> VersionedTable:
 def ingest_deliveries(files: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Append the records of each distinct file content once, whatever its id and name."""
     spark = files.sparkSession
-    contents = Ledger(spark, f"{folder}/contents", key="digest")
+    contents = Ledger(spark, f"{folder}/contents", key="digest", date_column="first_date")
     records = result_table(spark, folder)
     rejected = rejected_table(spark, folder)
 
     def handle_batch(arrived: DataFrame, batch: int) -> None:
-        digest = deliveries.content_digest().alias("digest")
-        one_of_each = arrived.groupBy(digest).agg(F.min("file_id").alias("file_id"))
+        one_of_each = arrived.groupBy(
+            deliveries.content_digest().alias("digest"), _first_date().alias("first_date")
+        ).agg(F.min("file_id").alias("file_id"))
         unread = arrived.join(contents.admit(one_of_each, batch), "file_id", "left_semi")
         records.append(deliveries.delivered_records(unread), batch)
         rejected.append(deliveries.rejected_files(arrived), batch)
 
     return start(files.select("file_id", "file_name", "content"), handle_batch, folder, every)
+
+
+def _first_date() -> Column:
+    """The first date written in a file. Copies share it, so it tells where to look for one."""
+    written = F.regexp_substr("content", F.lit("20[0-9]{2}-[0-9]{2}-[0-9]{2}"))
+    return F.coalesce(written.try_cast("date"), F.lit(date(2000, 1, 1)))

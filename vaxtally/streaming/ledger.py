@@ -16,11 +16,11 @@ from vaxtally.sinks.versioned import VersionedTable
 class Ledger:
     """The rows that a stream has seen, one for each ``key``.
 
-    ``date_column`` must be non-null and the same in all copies of a row. With it, a batch is
+    ``date_column`` must be non-null and the same in all copies of a row, since a batch is
     compared only with the stored rows of its own days.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, date_column: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, key: str, date_column: str):
         self.key = key
         self.table = VersionedTable(spark, path, date_column)
 
@@ -38,8 +38,6 @@ class Ledger:
     ) -> DataFrame:
         """The stored rows that are dated one of ``offsets`` days after some row of ``rows``."""
         day = self.table.date_column
-        if day is None:
-            return self.table.read(without_batch=without_batch)
         days = {
             own + timedelta(offset)
             for (own,) in rows.select(day).distinct().collect()
