@@ -9,6 +9,7 @@ from tests.comparison import assert_same, documents_in
 from tests.worked_example import DOCUMENT_COUNTS
 from vaxtally import cli
 from vaxtally.quality.jobs import late_report_nowcast
+from vaxtally.sources.tables import ColumnError, read_records
 
 
 @pytest.fixture(autouse=True)
@@ -41,6 +42,12 @@ def test_options_reach_the_job_and_the_result_is_written(spark, awkward_dir, tmp
     assert_same(spark.read.parquet(output), expected)
 
 
+def test_a_table_that_lacks_a_column_stops_the_run(spark, awkward_dir, tmp_path):
+    read_records(spark, awkward_dir).drop("males").write.parquet(f"{tmp_path}/vaccinations.parquet")
+    with pytest.raises(ColumnError, match="males is missing"):
+        cli.main(["dose_cube", str(tmp_path)])
+
+
 def test_a_database_must_be_configured_to_be_used(example_csv):
     with pytest.raises(SystemExit, match="connection.uri"):
         cli.main(["zone_averages_job", example_csv, "--mongodb"])

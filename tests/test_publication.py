@@ -14,7 +14,7 @@ from vaxtally.plans import jobs
 from vaxtally.plans.publication import publish_all_reports
 from vaxtally.plans.recovery import RunStopped, StoppingStore
 from vaxtally.sinks.documents import JsonLinesStore
-from vaxtally.sources.bulk import ColumnError
+from vaxtally.sources.tables import ColumnError
 
 SINGLE_JOBS = {
     jobs.zone_averages_job: "region_name",

@@ -17,7 +17,8 @@ from tests.worked_example import SEVENTEEN_RECORDS
 from vaxtally.functions import csv_text
 from vaxtally.schema import RECORD_COLUMNS, RECORD_SCHEMA
 from vaxtally.sources import deliveries, inspection, jobs
-from vaxtally.sources.bulk import ColumnError, read_csv_extract
+from vaxtally.sources.bulk import read_csv_extract
+from vaxtally.sources.tables import ColumnError
 
 # The malformed CSV text in these tests is made up for them.
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from vaxtally.session import open_session
 from vaxtally.sinks.documents import MongoStore, Target
+from vaxtally.sources.tables import check_tables
 
 PACKAGES = (
     "plans",
@@ -61,6 +62,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         if options["target"] is None:
             raise SystemExit(f"--mongodb needs the Spark setting {MongoStore.URI_SETTING}")
 
+    check_tables(spark, source)
     result = job(spark, source, **options)
     if output:
         result.write.parquet(output)

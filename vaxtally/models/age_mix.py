@@ -1,6 +1,6 @@
 """Sites compared by the ages that they serve."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,7 +40,7 @@ def clusters(
     """Each site's k-means cluster, and its distance from the mean mix of that cluster.
 
     A start can end in a poor local optimum. Further ones are tried until the clusters leave no
-    more than the share ``good_enough`` of the sites' spread, and the best is taken.
+    more than the share ``good_enough`` of the sites' spread, or until two agree on the best.
     """
     mixes = materialize(age_mixes(records), "age_mixes")
     shares = [F.col("mix")[index] for index in range(len(AGE_BANDS))]
@@ -48,13 +48,7 @@ def clusters(
 
     if spread:
         features = mixes.withColumn("features", array_to_vector("mix"))
-        fits = []
-        for seed in range(max_starts):
-            means = KMeans(k=k, seed=seed, maxIter=100, tol=5e-4, predictionCol="cluster_id")
-            fits.append(means.fit(features))
-            if fits[-1].summary.trainingCost <= good_enough * spread:
-                break
-        assigned = min(fits, key=lambda fit: fit.summary.trainingCost).transform(features)
+        assigned = _best_fit(features, k, good_enough * spread, max_starts).transform(features)
     else:
         assigned = mixes.withColumn("cluster_id", F.lit(0))
 
@@ -62,3 +56,14 @@ def clusters(
     return assigned.join(F.broadcast(k_centres), "cluster_id").select(
         "site_id", "people", "cluster_id", euclidean_distance("mix", "centre").alias("distance")
     )
+
+
+def _best_fit(features: DataFrame, k: int, low_cost: float, max_starts: int) -> KMeansModel:
+    fits = []
+    for seed in range(max_starts):
+        means = KMeans(k=k, seed=seed, maxIter=100, tol=5e-4, predictionCol="cluster_id")
+        fits = sorted([*fits, means.fit(features)], key=lambda fit: fit.summary.trainingCost)
+        best, *others = [fit.summary.trainingCost for fit in fits]
+        if best <= low_cost or any(cost <= 1.01 * best for cost in others):
+            break
+    return fits[0]

@@ -24,11 +24,13 @@ def load_into_archive(arrivals: DataFrame, path: str, load_id: int) -> None:
     months that occur among the arrivals are read.
     """
     spark = arrivals.sparkSession
-    fresh = arrivals.dropDuplicates(["record_id"])
     if filesystem.exists(spark, path):
         months = [month for (month,) in arrivals.select(month_start()).distinct().collect()]
         archived = read_archive(spark, path).where(is_one_of("month_start", months))
-        fresh = fresh.join(archived, "record_id", "left_anti")
+        # Dropping copies by id leaves the rows partitioned as the join needs them.
+        fresh = arrivals.dropDuplicates(["record_id"]).join(archived, "record_id", "left_anti")
+    else:
+        fresh = arrivals.distinct()
     (
         fresh.withColumns({"load_id": F.lit(load_id), "month_start": month_start()})
         .hint("rebalance", "month_start")

@@ -2,7 +2,7 @@
 
 import csv
 import functools
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Sequence
 from urllib.parse import unquote
 
@@ -12,11 +12,7 @@ from pyspark.sql.types import NumericType
 
 from vaxtally import filesystem
 from vaxtally.schema import RECORD_COLUMNS, RECORD_SCHEMA
-from vaxtally.sources.tables import has_table, table_path
-
-
-class ColumnError(ValueError):
-    """A source lacks a column that is needed, or has it more than once."""
+from vaxtally.sources.tables import has_table, require_columns, table_path
 
 
 def load_records(
@@ -29,7 +25,7 @@ def load_records(
     if not has_table(spark, source, "vaccinations"):
         return read_csv_extract(spark, source, columns, infer_types)
     records = spark.read.parquet(table_path(source, "vaccinations"))
-    _require(columns, records.columns, source)
+    require_columns(columns, records.columns, source)
     return records.select(*columns)
 
 
@@ -54,7 +50,7 @@ def read_csv_extract(
         if line is not None:
             layouts[line.removeprefix("\ufeff")].append(file)
     if not layouts:
-        _require(columns, [], path)
+        require_columns(columns, [], path)
     scans = [_read_layout(spark, *layout, columns, infer_types) for layout in layouts.items()]
     return functools.reduce(lambda a, b: a.unionByName(b), scans)
 
@@ -63,7 +59,7 @@ def _read_layout(
     spark: SparkSession, header: str, files: list[str], columns: Sequence[str], infer_types: bool
 ) -> DataFrame:
     names = next(csv.reader([header.lower()]))
-    _require(columns, names, files[0])
+    require_columns(columns, names, files[0])
     patterns = [filesystem.escape_pattern(file) for file in files]
     options = {"header": True, "escape": '"'}
 
@@ -77,14 +73,3 @@ def _read_layout(
     fields = [name if name in types else f"unused_{place}" for place, name in enumerate(names)]
     as_text = spark.read.csv(patterns, ", ".join(f"{name} string" for name in fields), **options)
     return as_text.select([F.col(name).try_cast(types[name]).alias(name) for name in columns])
-
-
-def _require(columns: Sequence[str], present: Sequence[str], source: str) -> None:
-    times = Counter(name.lower() for name in present)
-    faults = [
-        f"{name} is {'repeated' if times[name] else 'missing'}"
-        for name in columns
-        if times[name] != 1
-    ]
-    if faults:
-        raise ColumnError(f"Cannot read {source}: {', '.join(faults)}")

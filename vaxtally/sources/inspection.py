@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaxtally.functions import csv_text
+from vaxtally.functions.arrays import once
 from vaxtally.operators.joins import as_lookup
 from vaxtally.schema import RECORD_COLUMNS
 from vaxtally.sources.deliveries import check_headers, content_digest, numbered_lines
@@ -59,7 +60,7 @@ def inferred_types(files: DataFrame) -> DataFrame:
     # The header line stays in without fields, so that a file without data keeps its columns.
     fields = F.when(F.col("line_number") > 1, csv_text.fields_of(F.col("line")))
     cells = (
-        numbered_lines(files.where(header != ""), names.alias("names"))
+        numbered_lines(files.where(header != "").withColumn("names", once(names)), "names")
         .withColumn("fields", fields)
         .select("file_id", "fields", F.posexplode("names").alias("place", "column_name"))
         .withColumn("value", F.get("fields", F.col("place")))
@@ -84,8 +85,10 @@ def _fitting_types(value: Column) -> Column:
         .otherwise(_DOUBLE)
     )
     is_date = value.rlike(csv_text.DATE_PATTERN) & value.try_cast("date").isNotNull()
+    sorts_after_digits = value >= ":"
     return (
-        F.when(value.rlike(csv_text.DECIMAL_PATTERN), number)
+        F.when(sorts_after_digits, 0)
+        .when(value.rlike(csv_text.DECIMAL_PATTERN), number)
         .when(is_date, _DATE)
         .when(value != "", 0)
     )

@@ -1,6 +1,8 @@
 """The Parquet tables of a data folder. Table ``name`` is the file or folder ``name.parquet``."""
 
 import re
+from collections import Counter
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -9,6 +11,22 @@ from vaxtally import filesystem
 from vaxtally.schema import TABLE_SCHEMAS
 
 
+class ColumnError(ValueError):
+    """A source lacks a column that is needed, or has it more than once."""
+
+
+def require_columns(columns: Sequence[str], present: Sequence[str], source: str) -> None:
+    """Raise a :class:`ColumnError` naming each column that is not present exactly once."""
+    times = Counter(name.lower() for name in present)
+    faults = [
+        f"{name} is {'repeated' if times[name] else 'missing'}"
+        for name in columns
+        if times[name] != 1
+    ]
+    if faults:
+        raise ColumnError(f"Cannot read {source}: {', '.join(faults)}")
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies in a data folder."""
     return f"{data_dir}/{name}.parquet"
@@ -20,10 +38,19 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of the data folder, with its declared schema."""
+    """A table with its declared schema. A column that it lacks reads as null."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def check_tables(spark: SparkSession, data_dir: str) -> None:
+    """Make sure that each table in the folder has all its declared columns."""
+    for name in TABLE_SCHEMAS:
+        if has_table(spark, data_dir, name):
+            path = table_path(data_dir, name)
+            declared = read_table(spark, data_dir, name).columns
+            require_columns(declared, spark.read.parquet(path).columns, path)
+
+
 def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table: the record columns, ``record_id``, ``site_id`` and ``reported_at``.
 
