@@ -16,6 +16,7 @@ from vaxtally.operators.neighbours import nearest_neighbours
 from vaxtally.operators.percentiles import exact_percentiles
 from vaxtally.operators.ranking import sort_evenly, top_k_per_group, with_position
 from vaxtally.operators.sequences import number_distinct_rows
+from vaxtally.operators.skew import distinct_in_ranges
 from vaxtally.workspace import SHARED_FOLDER_SETTING, materialize, shared_folder
 
 
@@ -59,6 +60,19 @@ def test_numbering_is_the_same_whichever_keys_count_as_crowded(skewed, crowded_a
     assert sorted(rows_of(numbered)) == expected
 
 
+@pytest.mark.parametrize("crowded_above", [1000, 10**6])
+def test_distinct_rows_come_in_ranges_that_do_not_overlap(skewed, configure, crowded_above):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = skewed.where(F.isnotnull("key")).select("value", "key")
+
+    ranged = distinct_in_ranges(rows, "value", "key", crowded_above)
+
+    assert_same(ranged, rows.distinct())
+    ranges = ranged.groupBy(F.spark_partition_id()).agg(F.min("value"), F.max("value"))
+    bounds = [bound for _, *pair in sorted(rows_of(ranges)) for bound in pair]
+    assert len(bounds) > 2 and bounds == sorted(bounds)
+
+
 @pytest.mark.parametrize("bin_width", [1, 64, 10**6])
 def test_percentiles_are_exact_for_any_bin_width(skewed, bin_width):
     values = {}

@@ -66,6 +66,17 @@ def test_a_job_does_without_the_columns_of_other_reports(spark, example_csv, tmp
     assert_same(*[jobs.zone_averages_job(spark, path) for path in (str(tmp_path), example_csv)])
 
 
+def test_inferred_types_carry_wide_and_fractional_counts_to_the_collections(spark, tmp_path):
+    lines = [",A,LOM,30-39,1.5,2,0,0,0,0,3,", "2021-06-01,A,LOM,90+,1,1,3000000000,1,0,0,3,"]
+    (tmp_path / "in.csv").write_text("\n".join([CSV_HEADER, *lines]))
+
+    jobs.publish_reports(spark, str(tmp_path / "in.csv"), str(tmp_path / "out"), True).collect()
+
+    stored = documents_in(tmp_path / "out")
+    assert stored["supplier_profile"][0]["total_males"] == 1.5
+    assert stored["top_dose_pairs"][0]["first_dose"] == 3000000000
+
+
 @pytest.mark.parametrize("writes", range(7))
 def test_a_restart_repairs_a_stop_anywhere(example, tmp_path, undisturbed, caplog, writes):
     for name in DOCUMENT_COUNTS:

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.builders import at, frame, record, upsert, withdrawal
+from tests.builders import add_files, at, frame, record, upsert, withdrawal
 from tests.comparison import assert_matches_sql, rows_of
 from vaxtally.definitions import sql_definition
 from vaxtally.records import archive, history, jobs

@@ -175,4 +175,12 @@ def test_small_batches_are_compacted_without_loss(table, rows):
     assert len(table.folders()) == 3
     assert numbers(table.read()) == list(range(7))
     assert numbers(table.read_last_batch()) == [6]
-    assert numbers(table.read(without_batch=6)) == list(range(6))
+    assert numbers(table.read_days(rows((JANUARY, 0)), without_batch=6)) == list(range(6))
+
+
+def test_reading_some_days_skips_other_months_and_filters_in_the_scan(table, rows):
+    table.replace(rows((JANUARY, 1), (JANUARY.replace(day=1), 2), (FEBRUARY, 3), (None, 4)))
+    found = table.read_days(rows((JANUARY, 0), (None, 0)))
+    assert numbers(found) == [1, 4]
+    assert len(found.inputFiles()) == 2
+    assert "EqualTo(day,2021-01-09)" in found._jdf.queryExecution().executedPlan().toString()

@@ -87,6 +87,16 @@ def test_a_revision_may_come_long_before_its_record(feed):
     assert feed(job, vaccinations=[reported], vaccination_revisions=changes) == [match]
 
 
+def test_placeholder_times_at_the_ends_of_the_calendar_are_matched(feed):
+    times = dict(enumerate([at("0001-01-01"), at("9999-12-31")]))
+    tables = {
+        "vaccinations": [record(number, reported_at=when) for number, when in times.items()],
+        "vaccination_revisions": [upsert(number, number, when) for number, when in times.items()],
+    }
+    for _ in range(2):
+        assert len(feed(jobs.stream_quick_revisions, **tables)) == 2
+
+
 def test_a_file_sent_again_is_skipped_and_a_faulty_one_is_set_aside(spark, tmp_path, feed):
     content = "\n".join([CSV_HEADER, CSV_LINE, CSV_LINE])
     loaded = feed(jobs.stream_csv_ingest, vaccination_files=[delivery(5, content)])

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 def positive(count: str) -> Column:
     """A count with nulls and reversals (negative values) taken as 0."""
-    return F.greatest(F.col(count), F.lit(0)).cast("long")
+    return F.greatest(F.col(count), F.lit(0).cast("long"))
 
 
 def people() -> Column:

@@ -1,7 +1,6 @@
 """Calendar expressions. None of them depends on the session's time zone."""
 
 from collections.abc import Collection
-from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,8 +29,11 @@ def reporting_lag_days() -> Column:
     return F.datediff(utc_day("reported_at"), "administration_date")
 
 
-def is_one_of(column: str, days: Collection[date | None]) -> Column:
-    """Like ``isin``, but None matches null, and hundreds of dates are as quick to state as one."""
-    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(filter(None, days)))
+def is_one_of(column: str, days: Collection[int | None]) -> Column:
+    """Whether a date is among ``days``, given as by ``unix_date``. None matches null.
+
+    The test is on the column itself, so a scan can use it to skip folders and row groups.
+    """
+    listed = ", ".join(f"date_from_unix_date({day:d})" for day in days if day is not None)
     dated = F.expr(f"`{column}` IN ({listed})") if listed else F.lit(False)
     return dated | F.isnull(column) if None in days else dated

@@ -5,11 +5,7 @@ from pyspark.sql import functions as F
 
 from vaxtally.operators.joins import as_lookup
 from vaxtally.operators.ranking import Order, with_position
-from vaxtally.workspace import materialize_and_count
-
-ROWS_PER_KEY = 100_000
-
-_SIGHTINGS = 50
+from vaxtally.operators.skew import ROWS_PER_KEY, split_off_crowded
 
 
 def number_distinct_rows(
@@ -21,19 +17,11 @@ def number_distinct_rows(
     more than about ``crowded_above`` rows loses its copies before the shuffle and is sorted across
     the cluster. Both ways give the same result. The key must not be null.
     """
-    crowded, count = materialize_and_count(_crowded_keys(rows, key, crowded_above), "crowded_keys")
-    if count == 0:
-        return _within_tasks(rows, key, order, linked)
-    ordinary = _within_tasks(rows.join(crowded, key, "left_anti"), key, order, linked)
-    spread = _across_tasks(rows.join(crowded, key, "left_semi"), key, order, linked)
-    return ordinary.unionByName(spread)
-
-
-def _crowded_keys(rows: DataFrame, key: str, above: int) -> DataFrame:
-    """Estimated from a sample of the key column, as it only decides which way a key takes."""
-    rate = min(1.0, _SIGHTINGS / above)
-    sightings = rows.select(key).sample(rate, seed=0).groupBy(key).count()
-    return sightings.where(F.col("count") > above * rate).select(key)
+    ordinary, crowded = split_off_crowded(rows, key, crowded_above)
+    numbered = _within_tasks(ordinary.select(*rows.columns), key, order, linked)
+    if crowded is None:
+        return numbered
+    return numbered.unionByName(_across_tasks(crowded, key, order, linked))
 
 
 def _within_tasks(rows: DataFrame, key: str, order: Order, linked: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from vaxtally import filesystem
 from vaxtally.functions.counts import people
 from vaxtally.functions.dates import is_one_of, month_start
+from vaxtally.operators.skew import distinct_in_ranges
 from vaxtally.schema import TABLE_SCHEMAS
 
 ARCHIVE_SCHEMA = TABLE_SCHEMAS["vaccinations"] + ", load_id int, month_start date"
@@ -20,21 +21,16 @@ def load_into_archive(arrivals: DataFrame, path: str, load_id: int) -> None:
     """Append the arrivals that the archive lacks, each to the month of its session.
 
     Stored files are never rewritten, and a load that is repeated, in whole or after a failure,
-    adds only what is still missing. Copies of a record share its month, so only the ids of the
-    months that occur among the arrivals are read.
+    adds only what is still missing.
     """
     spark = arrivals.sparkSession
+    arrivals = arrivals.withColumn("month_start", month_start())
     if filesystem.exists(spark, path):
-        months = [month for (month,) in arrivals.select(month_start()).distinct().collect()]
-        archived = read_archive(spark, path).where(is_one_of("month_start", months))
-        # Dropping copies by id leaves the rows partitioned as the join needs them.
-        fresh = arrivals.dropDuplicates(["record_id"]).join(archived, "record_id", "left_anti")
+        fresh = _not_archived(arrivals, read_archive(spark, path)).hint("rebalance", "month_start")
     else:
-        fresh = arrivals.distinct()
-    (
-        fresh.withColumns({"load_id": F.lit(load_id), "month_start": month_start()})
-        .hint("rebalance", "month_start")
-        .write.parquet(path, mode="append", partitionBy="month_start")
+        fresh = distinct_in_ranges(arrivals, "month_start", "record_id")
+    fresh.withColumn("load_id", F.lit(load_id)).write.parquet(
+        path, mode="append", partitionBy="month_start"
     )
 
 
@@ -45,3 +41,11 @@ def month_summary(archive: DataFrame, since_load: int) -> DataFrame:
         F.count_if(F.col("load_id") >= since_load).alias("added_records"),
         F.sum(people()).alias("people"),
     )
+
+
+def _not_archived(arrivals: DataFrame, archive: DataFrame) -> DataFrame:
+    """Copies of a record share its month, so only the ids of the arrivals' months are read."""
+    months = [day for (day,) in arrivals.select(F.unix_date("month_start")).distinct().collect()]
+    archived = archive.where(is_one_of("month_start", months))
+    # Dropping copies by id leaves the rows partitioned as the join needs them.
+    return arrivals.dropDuplicates(["record_id"]).join(archived, "record_id", "left_anti")

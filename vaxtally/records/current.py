@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaxtally.functions.dates import utc_day
+from vaxtally.operators.skew import distinct_in_ranges
 from vaxtally.records.versions import first_versions, latest, revised_versions, superseding
 from vaxtally.sinks.versioned import VersionedTable
 from vaxtally.workspace import materialize
@@ -26,10 +27,11 @@ class RecordTable:
 
     def add_records(self, records: DataFrame) -> None:
         """Merge rows of the fact table."""
+        versions = _with_day(first_versions(records))
         if self.stored.exists:
-            self._merge(_with_day(first_versions(records)))
+            self._merge(versions)
         else:
-            self.stored.replace(_with_day(first_versions(records.distinct())))
+            self.stored.load(distinct_in_ranges(versions, "changed_on", "record_id"))
 
     def apply_revisions(self, revisions: DataFrame) -> None:
         """Merge upserts and deletes."""

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from vaxtally.functions.counts import people
 from vaxtally.functions.dates import month_start, utc_day
-from vaxtally.operators.sequences import ROWS_PER_KEY, number_distinct_rows
+from vaxtally.operators.sequences import number_distinct_rows
+from vaxtally.operators.skew import ROWS_PER_KEY
 from vaxtally.records.versions import (
     CONTENT_COLUMNS,
     VERSION_ORDER,

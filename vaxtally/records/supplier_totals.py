@@ -40,7 +40,7 @@ class SupplierTotals:
             self.totals.replace(_add_up(_contributions(first_versions(records)).distinct()))
 
     def refresh(self, records: DataFrame, revisions: DataFrame) -> None:
-        """Apply revisions. ``records`` serves only to look up the ones that they name."""
+        """Apply revisions. ``records`` are those first counted; only the revised ones are used."""
         self._post_journal()
         counted = _contributions(first_versions(records))
         if self.journal.exists:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vaxtally import filesystem
+from vaxtally.functions.dates import is_one_of
 from vaxtally.operators.joins import BROADCAST_ROWS
 
 _UNDATED = 0
@@ -60,14 +61,18 @@ class VersionedTable:
             return {_UNDATED}
         return {month for (month,) in rows.select(self._month()).distinct().collect()}
 
-    def read(
-        self, months: Collection[int] | None = None, without_batch: int | None = None
-    ) -> DataFrame:
-        """The rows of the table or of some months, optionally without those of one batch."""
-        folders = [folder for folder in self._folders if months is None or folder.month in months]
+    def read(self, months: Collection[int] | None = None) -> DataFrame:
+        """The rows of the table, or of some months."""
+        return self._scan([f for f in self._folders if months is None or f.month in months])
+
+    def read_days(self, days: DataFrame, without_batch: int | None = None) -> DataFrame:
+        """The rows on the dates that occur in ``days``, optionally without those of one batch."""
+        wanted = days.select(F.unix_date(self.date_column), self._month()).distinct().collect()
+        months = {month for _, month in wanted}
+        folders = [folder for folder in self._folders if folder.month in months]
         if without_batch is not None:
             folders = [folder for folder in folders if folder.batch != without_batch]
-        return self._scan(folders)
+        return self._scan(folders).where(is_one_of(self.date_column, [day for day, _ in wanted]))
 
     def read_last_batch(self) -> DataFrame:
         """The rows that the latest numbered change wrote."""
@@ -77,6 +82,10 @@ class VersionedTable:
         """Whether the change with this number is already in the table."""
         return batch is not None and batch <= self.last_batch
 
+    def load(self, rows: DataFrame) -> None:
+        """Replace the whole table without a shuffle, by rows already partitioned by date."""
+        self._commit(rows.withColumn("month", self._month()), [], None)
+
     def replace(
         self, rows: DataFrame, months: Collection[int] | None = None, batch: int | None = None
     ) -> None:

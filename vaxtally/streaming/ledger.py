@@ -5,11 +5,9 @@ and send all copies of a row to one task. A ledger keeps the keys in a table, an
 removed within each task first.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vaxtally.functions.dates import is_one_of
 from vaxtally.sinks.versioned import VersionedTable
 
 
@@ -29,19 +27,14 @@ class Ledger:
         if not self.table.has_batch(batch):
             fresh = rows.dropDuplicates([self.key])
             if self.table.exists:
-                fresh = fresh.join(self.near(rows), self.key, "left_anti").select(*rows.columns)
+                seen = self.table.read_days(rows)
+                fresh = fresh.join(seen, self.key, "left_anti").select(*rows.columns)
             self.table.append(fresh, batch)
         return self.table.read_last_batch()
 
-    def near(
-        self, rows: DataFrame, offsets: range = range(1), without_batch: int | None = None
-    ) -> DataFrame:
+    def near(self, rows: DataFrame, offsets: range, without_batch: int | None = None) -> DataFrame:
         """The stored rows that are dated one of ``offsets`` days after some row of ``rows``."""
         day = self.table.date_column
-        days = {
-            own + timedelta(offset)
-            for (own,) in rows.select(day).distinct().collect()
-            for offset in offsets
-        }
-        months = {wanted.year * 100 + wanted.month for wanted in days}
-        return self.table.read(months, without_batch).where(is_one_of(day, days))
+        shifted = F.explode(F.array(*[F.date_add(day, offset) for offset in offsets]))
+        days = rows.select(day).distinct().select(shifted.alias(day))
+        return self.table.read_days(days, without_batch)
