@@ -28,6 +28,7 @@ def site_week_effects(records: DataFrame, tolerance: float = 1e-7) -> DataFrame:
 
     Expected and actual totals agree for every site, and for every week to within ``tolerance``.
     """
+    # A site becomes one row, with at most one cell per calendar week.
     cell = F.struct(F.unix_date("week_start").alias("monday"), "people")
     sites = materialize(
         people_by_site_week(records)

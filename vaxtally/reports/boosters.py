@@ -85,7 +85,10 @@ def booster_share_by_people(records: DataFrame, suppliers_above: int = 1) -> Dat
 
 
 def _with_choice_of_suppliers(tallied: DataFrame, suppliers_above: int) -> DataFrame:
-    """The tallies of the regions that show more than ``suppliers_above`` distinct suppliers."""
+    """The tallies of the regions that show more than ``suppliers_above`` distinct suppliers.
+
+    A region has one tally per combination of labels in use, however many records it has.
+    """
     region = Window.partitionBy("region")
     number = F.dense_rank().over(region.orderBy(F.asc_nulls_last("supplier")))
     return (

@@ -103,6 +103,7 @@ def top_dates(
         )
     )
     order = [F.desc("total_doses"), F.col("administration_date")]
+    # This window needs no partitions, as it sees only the k dates that are left.
     place = F.row_number().over(Window.orderBy(*order))
     return top_k(dates, order, k).select(
         "administration_date", place.alias("place"), "total_doses", "peak_doses", "peak_region"

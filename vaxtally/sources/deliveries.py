@@ -20,7 +20,7 @@ from vaxtally.sources.tables import has_table, read_table, stream_reader, stream
 
 log = logging.getLogger(__name__)
 
-_BYTES_PER_CORE = 1024 * 1024
+_BYTES_PER_CORE = 8 * 1024 * 1024
 _LINES_PER_CHUNK = 500
 _WHOLE_CSV_FILES = {
     "format": "binaryFile",
@@ -112,8 +112,8 @@ def report_rejected_files(files: DataFrame, path: str) -> None:
 def numbered_lines(files: DataFrame, *carried: Column | str) -> DataFrame:
     """Every ``line`` of every file with its ``line_number``, ``file_id`` and ``carried`` columns.
 
-    Input that is too small to give every core a part is dealt out in chunks of lines before
-    anyone parses them. Larger input is not shuffled.
+    In small input, one file can be much of the work and cores can go without any, so its lines are
+    dealt out in chunks before they are parsed. Large input is spread enough and is not shuffled.
     """
     per_file = files.select("file_id", *carried, "content")
     lines = per_file.select(

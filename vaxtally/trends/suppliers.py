@@ -62,7 +62,8 @@ def leading_spells(records: DataFrame) -> DataFrame:
 def combinations(records: DataFrame, one_in: int = 1000) -> DataFrame:
     """Sets of two or more suppliers that occur together in at least 1 in ``one_in`` site-weeks.
 
-    FP-growth drops rare labels first and never lists all subsets of a site-week.
+    A site-week lists each of its suppliers once. FP-growth then drops the rare ones first, and
+    never goes through all subsets of a list.
     """
     baskets, site_weeks = materialize_and_count(
         _weekly_use(records)
