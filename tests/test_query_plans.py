@@ -7,7 +7,6 @@ import pytest
 from vaxtally.quality import jobs as quality
 from vaxtally.reports import jobs as reports
 from vaxtally.sketches import jobs as sketches
-from vaxtally.sources import deliveries
 from vaxtally.sources.jobs import csv_load
 from vaxtally.trends import jobs as trends
 
@@ -72,6 +71,7 @@ def test_lists_by_site_are_cut_down_before_the_shuffle(plan_of):
     assert re.search("WindowGroupLimit.*Partial", before_shuffle)
 
 
-def test_large_deliveries_are_parsed_without_a_shuffle(plan_of, monkeypatch):
-    monkeypatch.setattr(deliveries, "_BYTES_PER_CORE", 1)
+def test_only_small_deliveries_are_shuffled_for_parsing(spark, plan_of, monkeypatch):
+    assert ("Exchange" in plan_of(csv_load)) == (spark.sparkContext.defaultParallelism > 1)
+    monkeypatch.setattr("vaxtally.sizes.SMALL_BYTES_PER_CORE", 1)
     assert not re.search("Exchange|Python|Join", plan_of(csv_load))

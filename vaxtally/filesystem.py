@@ -8,7 +8,7 @@ import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession, location: str):
@@ -22,6 +22,11 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def count_input_files(rows: DataFrame) -> int:
+    """The length of ``rows.inputFiles()``, without fetching each name from the JVM."""
+    return len(rows._jdf.inputFiles())
+
+
 def size_in_bytes(spark: SparkSession, location: str) -> int:
     """The size of a file, or of all files in a folder."""
     system, path = _resolve(spark, location)

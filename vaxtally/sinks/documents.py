@@ -12,7 +12,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from vaxtally.workspace import scratch_path, unsplit_if_tiny
+from vaxtally.sizes import unsplit_if_tiny
+from vaxtally.workspace import scratch_path
 
 
 class DocumentStore(ABC):

@@ -1,0 +1,32 @@
+"""Size checks that let small inputs skip what only large ones need."""
+
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame
+
+from vaxtally import filesystem
+
+TINY_TABLE_BYTES = 128 * 1024
+SMALL_BYTES_PER_CORE = 8 * 1024 * 1024
+
+_MOST_FILES_MEASURED = 100
+
+
+def cores(rows: DataFrame) -> int:
+    """How many tasks the application can run at once."""
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
+def has_small_input(rows: DataFrame) -> bool:
+    """Whether ``rows`` come from too few and too small files to give every core its share."""
+    if not 0 < filesystem.count_input_files(rows) < min(cores(rows), _MOST_FILES_MEASURED):
+        return False
+    spark = rows.sparkSession
+    size = sum(filesystem.size_in_bytes(spark, unquote(uri)) for uri in rows.inputFiles())
+    return size < cores(rows) * SMALL_BYTES_PER_CORE
+
+
+def unsplit_if_tiny(stored: DataFrame, path: str) -> DataFrame:
+    """Mark a table of a few kilobytes as one partition, which spares later steps their shuffles."""
+    is_tiny = filesystem.size_in_bytes(stored.sparkSession, path) <= TINY_TABLE_BYTES
+    return stored.coalesce(1) if is_tiny else stored

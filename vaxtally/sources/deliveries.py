@@ -6,21 +6,20 @@ lines, so reading needs no join.
 """
 
 import logging
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from vaxtally import filesystem
 from vaxtally.functions import csv_text
 from vaxtally.functions.arrays import once
 from vaxtally.schema import RECORD_COLUMNS, RECORD_SCHEMA
+from vaxtally.sizes import cores, has_small_input
 from vaxtally.sources.tables import has_table, read_table, stream_reader, stream_table
+from vaxtally.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-_BYTES_PER_CORE = 8 * 1024 * 1024
 _LINES_PER_CHUNK = 500
 _WHOLE_CSV_FILES = {
     "format": "binaryFile",
@@ -43,7 +42,7 @@ def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
     # The reader passes over files of no bytes, which must still be named as rejected.
     paths = [(uri, "") for uri in files.inputFiles()]
     listed = _as_deliveries(spark.createDataFrame(paths, "uri string, content string"), "uri")
-    return filled.unionByName(listed.join(filled, "file_name", "left_anti"))
+    return filled.unionByName(materialize(listed.join(filled, "file_name", "left_anti"), "empty"))
 
 
 def stream_deliveries(spark: SparkSession, source: str, files_per_batch: int = 0) -> DataFrame:
@@ -120,10 +119,8 @@ def numbered_lines(files: DataFrame, *carried: Column | str) -> DataFrame:
         "*", F.posexplode(csv_text.lines_of(F.col("content"))).alias("index", "line")
     ).select(*per_file.columns[:-1], (F.col("index") + 1).alias("line_number"), "line")
 
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if not _is_too_small_for(files, cores):
-        return lines
-    return lines.repartition(cores, "file_id", F.floor(F.col("line_number") / _LINES_PER_CHUNK))
+    chunk = F.floor(F.col("line_number") / _LINES_PER_CHUNK)
+    return lines.repartition(cores(files), "file_id", chunk) if has_small_input(files) else lines
 
 
 def parsed_lines(files: DataFrame) -> DataFrame:
@@ -185,9 +182,3 @@ def delivered_records(files: DataFrame) -> DataFrame:
 
 def _as_written(name: str) -> str:
     return f"{name}_as_written"
-
-
-def _is_too_small_for(files: DataFrame, cores: int) -> bool:
-    paths = files.inputFiles()
-    sizes = (filesystem.size_in_bytes(files.sparkSession, unquote(path)) for path in paths)
-    return 0 < len(paths) < cores and sum(sizes) < cores * _BYTES_PER_CORE

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from vaxtally import filesystem
+from vaxtally.sizes import unsplit_if_tiny
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-TINY_TABLE_BYTES = 128 * 1024
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,12 +37,6 @@ def output_path(spark: SparkSession, target: str | None, name: str) -> str:
     return f"{target}/{name}" if target else scratch_path(spark, name)
 
 
-def unsplit_if_tiny(stored: DataFrame, path: str) -> DataFrame:
-    """Mark a table of a few kilobytes as one partition, which spares later steps their shuffles."""
-    is_tiny = filesystem.size_in_bytes(stored.sparkSession, path) <= TINY_TABLE_BYTES
-    return stored.coalesce(1) if is_tiny else stored
-
-
 def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     """Compute ``rows`` once into a scratch table and read it back.
 
