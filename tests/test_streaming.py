@@ -76,6 +76,16 @@ def test_a_late_row_joins_two_sessions_across_the_end_of_a_month(feed):
     assert session[1:4] == (start, end, 3)
 
 
+def test_a_late_row_does_not_rewrite_the_months_after_it(spark, tmp_path, feed):
+    january, march, may = [record(n, reported_at=at(f"2021-0{n}-15")) for n in (1, 3, 5)]
+    folders = []
+    for arrivals in ([january, march], [january, may]):
+        feed(jobs.stream_upload_sessions, vaccinations=arrivals)
+        folders.append(set(result_table(spark, str(tmp_path / "live_upload_sessions")).folders()))
+    [kept] = folders[0] & folders[1]
+    assert kept.endswith("month=202103")
+
+
 def test_a_revision_may_come_long_before_its_record(feed):
     reported = record(1, reported_at=at("2021-06-28T23:00"))
     last_moment = reported["reported_at"] + timedelta(hours=168)

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from vaxtally.functions.arrays import array_literal
 from vaxtally.functions.counts import people
-from vaxtally.functions.dates import MICROS_PER_SECOND, reporting_lag_days, utc_day
+from vaxtally.functions.dates import MICROS_PER_SECOND, SECONDS_PER_DAY, reporting_lag_days, utc_day
 from vaxtally.operators.filters import where_present
 from vaxtally.streaming.ledger import Ledger
 from vaxtally.streaming.runner import result_table, start
@@ -119,13 +120,12 @@ def _join_up(spans: DataFrame, gap_seconds: int) -> DataFrame:
 
 def _days_in_reach(stored: DataFrame, arrived: DataFrame, gap_seconds: int) -> DataFrame:
     """The days of a batch, and those on which the stored sessions began that it could touch."""
-
-    def day_of(instant: Column, shift: int) -> Column:
-        return utc_day(F.timestamp_seconds(F.unix_seconds(instant) + shift))
-
-    first, last = arrived.select(
-        day_of(F.min("session_start"), -gap_seconds), day_of(F.max("session_end"), gap_seconds)
-    ).first()
-    in_reach = (F.col("ended_on") >= first) & (F.col("started_on") <= last)
     own = arrived.select(utc_day("session_start").alias("started_on"))
-    return own.unionByName(stored.where(in_reach).select("started_on"))
+    days = [day for (day,) in own.select(F.unix_date("started_on")).distinct().collect()]
+    if not days:
+        return own
+    margin = gap_seconds // SECONDS_PER_DAY + 1
+    first, last = F.unix_date("started_on") - margin, F.unix_date("ended_on") + margin
+    recent = stored.where(F.col("ended_on") >= F.date_from_unix_date(F.lit(min(days) - margin)))
+    touched = recent.where(F.exists(array_literal(days, "int"), lambda d: d.between(first, last)))
+    return own.unionByName(touched.select("started_on"))
