@@ -40,9 +40,9 @@ _OPTION_HELP = {
 }
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The jobs of all packages, by name."""
-    modules = [importlib.import_module(f"vaxtally.{package}.jobs") for package in PACKAGES]
+def all_jobs(packages: Sequence[str] = PACKAGES) -> dict[str, Callable[..., DataFrame]]:
+    """The jobs of the packages, by name."""
+    modules = [importlib.import_module(f"vaxtally.{package}.jobs") for package in packages]
     return {
         name: function
         for module in modules
@@ -51,9 +51,9 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, packages: Sequence[str] = PACKAGES) -> None:
     """Run one job. Errors are not caught, so a failed run ends with a non-zero status."""
-    options = vars(_parser().parse_args(argv))
+    options = vars(_parser(packages).parse_args(argv))
     job, source, output, show = (options.pop(name) for name in ("job", "source", "output", "show"))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     spark = open_session()
@@ -70,10 +70,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(show, truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="vaxtally", description="Run a job on vaccination data.")
+def _parser(packages: Sequence[str]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="vaxtally", description="Run a job on a data folder.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in all_jobs(packages).items():
         text = inspect.getdoc(job)
         summary = text.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=text)

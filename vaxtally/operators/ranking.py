@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaxtally.functions.arrays import array_literal
-from vaxtally.sizes import cores, has_small_input
 from vaxtally.workspace import freeze_partitions
 
 Order = Sequence[Column | str]
@@ -41,8 +40,6 @@ def sort_evenly(rows: DataFrame, order: Order) -> DataFrame:
     because equal rows compress so well that adaptive execution would put them together again.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if has_small_input(rows):
-        partitions = min(partitions, 2 * cores(rows))
     return (
         rows.withColumn("_task", F.spark_partition_id())
         .repartitionByRange(partitions, *order, "_task")

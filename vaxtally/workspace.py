@@ -5,11 +5,10 @@ Intermediate results are kept there instead of on executors, so losing an execut
 
 import tempfile
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from vaxtally import filesystem
-from vaxtally.sizes import unsplit_if_tiny
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -46,14 +45,19 @@ def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, label)
     rows.write.parquet(path)
-    return unsplit_if_tiny(spark.read.schema(rows.schema).parquet(path), path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_and_count(rows: DataFrame, label: str = "rows") -> tuple[DataFrame, int]:
-    """:func:`materialize`, and the number of rows as counted during the write."""
+def materialize_and_measure(rows: DataFrame, total: Column, label: str) -> tuple[DataFrame, int]:
+    """:func:`materialize`, and a count or sum that is taken during the write; 0 without rows."""
     seen = Observation()
-    stored = materialize(rows.observe(seen, F.count("*").alias("rows")), label)
-    return stored, seen.get["rows"]
+    stored = materialize(rows.observe(seen, total.alias("total")), label)
+    return stored, seen.get["total"] or 0
+
+
+def materialize_and_count(rows: DataFrame, label: str = "rows") -> tuple[DataFrame, int]:
+    """:func:`materialize`, and the number of rows."""
+    return materialize_and_measure(rows, F.count("*"), label)
 
 
 def freeze_partitions(rows: DataFrame) -> DataFrame:
