@@ -1,14 +1,14 @@
 """Quality filtering: two counting rules, and a likelihood ratio against trusted documents.
 
-Words and word pairs are hashed into a fixed number of buckets. The bucket counts of the trusted
-documents and of the whole corpus are two multinomials, and a document scores the mean logarithm
-of their ratio over its own words and pairs (Xie et al., 2023). Text that resembles the trusted
-documents scores about zero or more. Everything runs in the JVM, and no text is shuffled unless
-the trusted ids are too many to broadcast.
+Tokens, which are words and runs of punctuation, and their pairs are hashed into a fixed number of
+buckets. The bucket counts of the trusted documents and of the whole corpus are two multinomials,
+and a document scores the mean logarithm of their ratio over its own tokens and pairs (Xie et al.,
+2023). Text that resembles the trusted documents scores about zero. Everything runs in the JVM, and
+no text is shuffled unless the trusted ids are too many to broadcast.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,11 +17,12 @@ from vaxtally.functions.arrays import array_literal, once
 from vaxtally.llm.corpus import WORD, sized_lookup, text_or_empty, with_fields, words
 
 BUCKETS = 2**16
-LEAST_SCORE = -0.15
+LEAST_SCORE = -0.5
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 
 _REPEAT_WINDOW = 3
+_TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
 _SYMBOLS = r"[#*$%&|<>]"
 _PSEUDO_COUNT = 2
 
@@ -39,8 +40,8 @@ def fit(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> list[int
     listed = trusted.select("doc_id").distinct().withColumn("trusted", F.lit(True))
     marked = docs.select("doc_id", "text").join(sized_lookup(listed, 32), "doc_id", "left")
     counts = (
-        marked.select("trusted", once(_hashes(words(text_or_empty()))).alias("hashes"))
-        .select("trusted", F.explode(_features(F.col("hashes"))).alias("feature"))
+        marked.select("trusted", once(_features(text_or_empty())).alias("features"))
+        .select("trusted", F.explode("features").alias("feature"))
         .groupBy(F.pmod("feature", F.lit(buckets)).alias("bucket"))
         .agg(F.count("trusted").alias("target"), F.count("*").alias("raw"))
         .collect()
@@ -70,23 +71,25 @@ def judge(
     """
     text, weights = text_or_empty(), array_literal(log_ratios, "int")
 
-    def measures(found: Column, hashes: Column) -> Column:
+    def mean_log_ratio(features: Column) -> Column:
         total = F.aggregate(
-            _features(hashes),
+            features,
             F.lit(0).cast("long"),
             lambda so_far, feature: so_far + weights[F.pmod(feature, F.lit(len(log_ratios)))],
         )
-        n_words = F.size(hashes).cast("long")
+        return total / F.greatest(F.size(features), F.lit(1)) / _UNITS_PER_NAT
+
+    def measures(found: Column) -> Column:
         return F.struct(
-            n_words.alias("n_words"),
+            F.size(found).cast("long").alias("n_words"),
             F.length(F.array_join(found, "")).cast("long").alias("word_chars"),
-            _repeated_words(hashes).cast("long").alias("n_repeat_words"),
-            (total / F.greatest(2 * n_words - 1, F.lit(1)) / _UNITS_PER_NAT).alias("log_ratio"),
+            _let(_hashes(found), _repeated_words).cast("long").alias("n_repeat_words"),
+            _let(_features(text), mean_log_ratio).alias("log_ratio"),
         )
 
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     repeated_lines = _let(lines, lambda filled: F.size(filled) - F.size(F.array_distinct(filled)))
-    of_words = _let(words(text), lambda found: _let(_hashes(found), lambda h: measures(found, h)))
+    of_words = _let(words(text), measures)
     failed = (F.col("n_words") < LEAST_WORDS) | (
         100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")
     )
@@ -107,7 +110,7 @@ def keep_good(docs: DataFrame, trusted: DataFrame, least_score: float = LEAST_SC
     return judge(wrapped, fit(docs, trusted), least_score).where("kept").select("document.*")
 
 
-def _let(value: Column, use) -> Column:
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with the value computed once, even if ``use`` refers to it in a loop."""
     return F.transform(F.array(value), use)[0]
 
@@ -122,8 +125,11 @@ def _shifted(hashes: Column, width: int) -> list[Column]:
     return [F.slice(hashes, first, runs) for first in range(1, width + 1)]
 
 
-def _features(hashes: Column) -> Column:
-    return F.concat(hashes, F.zip_with(*_shifted(hashes, 2), lambda a, b: F.xxhash64(a, b)))
+def _features(text: Column) -> Column:
+    def with_pairs(hashes: Column) -> Column:
+        return F.concat(hashes, F.zip_with(*_shifted(hashes, 2), lambda a, b: F.xxhash64(a, b)))
+
+    return _let(_hashes(F.regexp_extract_all(text, F.lit(_TOKEN), 0)), with_pairs)
 
 
 def _repeated_words(hashes: Column) -> Column:
