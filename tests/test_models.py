@@ -9,8 +9,17 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame, record
 from tests.comparison import assert_same, in_pandas, records_in_pandas, rows_of
-from vaxtally.models import case_mix, forecast, imputation, jobs, plausibility, uptake, week_effects
-from vaxtally.schema import AGE_BANDS
+from vaxtally.models import (
+    age_mix,
+    case_mix,
+    forecast,
+    imputation,
+    jobs,
+    plausibility,
+    uptake,
+    week_effects,
+)
+from vaxtally.schema import AGE_BANDS, COUNT_COLUMNS
 from vaxtally.sources.tables import read_records, read_table
 
 MONDAY = date(2021, 1, 4)
@@ -77,6 +86,12 @@ def test_clusters_explain_most_of_the_spread(spark, sample_dir):
     assert (found.distance**2).sum() <= 0.35 * ((mixes - mixes.mean()) ** 2).to_numpy().sum()
 
 
+def test_clusters_that_explain_little_come_with_a_warning(spark, caplog):
+    rows = [record(site, site_id=site, age_range=band) for site, band in enumerate(AGE_BANDS)]
+    age_mix.clusters(frame(spark, rows))
+    assert "clusters leave 44% of the spread" in caplog.text
+
+
 def test_week_effects_are_a_product_that_meets_all_totals(spark, data_dir):
     actual = weekly_people(data_dir)
 
@@ -141,6 +156,37 @@ def test_uptake_curve_recovers_known_parameters(spark):
     assert (fit.plateau, fit.rate, fit.midpoint) == pytest.approx((90_000, 0.4, 12), rel=1e-3)
 
 
+def test_further_steps_gain_nothing_for_the_uptake_curves(spark, sample_dir, caplog):
+    def errors(**limits) -> pd.Series:
+        fits = in_pandas(uptake.uptake_curves(read_records(spark, sample_dir), **limits))
+        return (fits.rmse / fits.boosters).set_axis(fits.site_id)
+
+    settled = errors()
+    assert "did not settle" not in caplog.text
+    assert (settled - errors(tolerance=0)).max() < 1e-7
+    errors(max_steps=3)
+    assert "did not settle in 3 steps" in caplog.text
+
+
+def test_no_nearby_forecast_weights_do_better(spark, sample_dir, caplog):
+    weeks = forecast.predictors(read_records(spark, sample_dir))
+    training = weeks.where(F.col("week_start") < FIRST_WEEK)
+    rows = in_pandas(training)
+    x = rows[list(forecast.PREDICTORS)].to_numpy(float)
+
+    def loss(weights: np.ndarray) -> float:
+        error = np.abs(rows.actual_people - x @ weights)
+        of_rows = (error - np.log1p(error)) / np.sqrt(x.max(axis=1) + 1)
+        return of_rows.sum() + ((weights - 0.25) ** 2).sum() / 2
+
+    fitted = forecast.fit_weights(training)
+    assert "did not settle" not in caplog.text
+    nudges = np.random.default_rng(0).normal(0, 1e-3, (200, 4))
+    assert loss(fitted) < min(loss(fitted + nudge) for nudge in nudges)
+    forecast.fit_weights(training, max_passes=1)
+    assert "did not settle in 1 passes" in caplog.text
+
+
 def test_forecast_covers_every_week_after_an_active_one(spark, data_dir):
     people = weekly_people(data_dir).to_dict()
     following = {(site, week + timedelta(7)): count for (site, week), count in people.items()}
@@ -249,3 +295,31 @@ def test_planted_entry_errors_rise_to_the_top(spark, sample_dir):
     is_planted = scores.record_id.isin(in_pandas(records.where(planted)).record_id)
     assert (scores.score[is_planted] > scores.score.quantile(0.98)).mean() >= 0.95
     assert scores.score[~is_planted].median() < 1
+
+
+def test_counts_that_balance_but_are_far_too_large_rise_to_the_top(spark, sample_dir):
+    # Made up for the test: two extra zeros in all six counts, so that only the size is wrong.
+    planted = (F.col("record_id") % 200 == 0) & (F.col("males") > 0) & (F.col("females") > 0)
+    records = read_records(spark, sample_dir)
+    factor = F.when(planted, 100).otherwise(1).cast("long")
+    scaled = records.withColumns({name: F.col(name) * factor for name in COUNT_COLUMNS})
+
+    scores = in_pandas(plausibility.record_scores(scaled, read_table(spark, sample_dir, "sites")))
+
+    found = scores[scores.record_id.isin(in_pandas(records.where(planted)).record_id)]
+    assert (found.score > scores.score.quantile(0.95)).mean() >= 0.9
+    assert (found.main_reason == "unusual_size").mean() >= 0.95
+
+
+def test_a_size_is_judged_by_its_site_age_band_and_month(spark):
+    usual = {"site_id": 1, "age_range": "20-29", "administration_date": date(2021, 6, 1)}
+    quiet = [{"site_id": 2}, {"age_range": "90+"}, {"administration_date": date(2021, 8, 1)}]
+    large = {"males": 500, "females": 500, "first_dose": 997}
+    rows = [record(n, **usual | {"site_id": 1 + 10 * (n % 9)}, **large) for n in range(900)]
+    for number, change in enumerate(quiet, 1):
+        rows += [record(1000 * number + n, **usual | change) for n in range(100)]
+        rows.append(record(-number, **usual | change, **large))
+
+    scores = plausibility.record_scores(frame(spark, rows), frame(spark, [], "sites"))
+
+    assert sorted(row.record_id for row in scores.where("score > 4").collect()) == [-3, -2, -1]

@@ -1,5 +1,7 @@
 """Sites compared by the ages that they serve."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -13,6 +15,8 @@ from vaxtally.operators.neighbours import nearest_neighbours
 from vaxtally.schema import AGE_BANDS
 from vaxtally.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 
 def age_mixes(records: DataFrame) -> DataFrame:
     """Per site with ``people`` in the ten bands, each band's share of them as the array ``mix``."""
@@ -35,12 +39,17 @@ def similar_sites(records: DataFrame, peers: int = 5) -> DataFrame:
 
 
 def clusters(
-    records: DataFrame, k: int = 6, good_enough: float = 0.3, max_starts: int = 5
+    records: DataFrame,
+    k: int = 6,
+    good_enough: float = 0.3,
+    max_starts: int = 5,
+    warn_above: float = 0.35,
 ) -> DataFrame:
     """Each site's k-means cluster, and its distance from the mean mix of that cluster.
 
     A start can end in a poor local optimum. Further ones are tried until the clusters leave no
-    more than the share ``good_enough`` of the sites' spread, or until two agree on the best.
+    more than the share ``good_enough`` of the sites' spread, or until two agree on the best. If
+    the best leaves more than ``warn_above``, the segments mean little and a warning says so.
     """
     mixes = materialize(age_mixes(records), "age_mixes")
     shares = [F.col("mix")[index] for index in range(len(AGE_BANDS))]
@@ -48,7 +57,10 @@ def clusters(
 
     if spread:
         features = mixes.withColumn("features", array_to_vector("mix"))
-        assigned = _best_fit(features, k, good_enough * spread, max_starts).transform(features)
+        best = _best_fit(features, k, good_enough * spread, max_starts)
+        if (left := best.summary.trainingCost / spread) > warn_above:
+            log.warning("The %d clusters leave %.0f%% of the spread of age mixes", k, 100 * left)
+        assigned = best.transform(features)
     else:
         assigned = mixes.withColumn("cluster_id", F.lit(0))
 

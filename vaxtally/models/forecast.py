@@ -1,5 +1,6 @@
 """A forecast of each working site's people for the coming week."""
 
+import logging
 from datetime import date
 
 import numpy as np
@@ -10,11 +11,14 @@ from vaxtally.operators.joins import as_lookup
 from vaxtally.trends.series import people_by_site_week
 from vaxtally.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 # Last week; the lower of the last two, which ignores a backlog; the median of the last four; and
 # that median moved by how far all sites together stood above or below theirs last week.
 PREDICTORS = ("previous_people", "recent_low", "typical", "typical_with_tide")
 
-_PASSES = 5
+# Two sums of the same terms can differ by this share.
+_ROUNDING = 1e-12
 # Fitted numbers keep this many digits, so that the order of summation cannot show in a forecast.
 _DIGITS = 5
 
@@ -24,8 +28,8 @@ def backtest(records: DataFrame, first_week: date, last_week: date) -> DataFrame
 
     The weights are fitted on earlier weeks only, and a forecast uses only the weeks before it.
     """
-    weeks = _predictors(records).where(F.col("week_start") <= last_week)
-    weights = _fit(weeks.where(F.col("week_start") < first_week))
+    weeks = predictors(records).where(F.col("week_start") <= last_week)
+    weights = fit_weights(weeks.where(F.col("week_start") < first_week))
     return weeks.where(F.col("week_start") >= first_week).select(
         "site_id",
         "week_start",
@@ -35,7 +39,7 @@ def backtest(records: DataFrame, first_week: date, last_week: date) -> DataFrame
     )
 
 
-def _predictors(records: DataFrame) -> DataFrame:
+def predictors(records: DataFrame) -> DataFrame:
     """One row for each week that follows an active week of a site."""
     in_turn = Window.partitionBy("site_id").orderBy(F.unix_date("week_start"))
 
@@ -66,26 +70,49 @@ def _predictors(records: DataFrame) -> DataFrame:
     )
 
 
-def _fit(training: DataFrame) -> np.ndarray:
-    """The weights with the least absolute error, by iteratively reweighted least squares.
+def fit_weights(training: DataFrame, tolerance: float = 1e-7, max_passes: int = 100) -> np.ndarray:
+    """The weights with the least absolute error, rounded off within about one person of zero.
 
-    Rows are discounted by the root of their size, so that no single backlog decides the fit.
+    Rows are discounted by the root of their size, so that no single backlog decides the fit. Each
+    pass takes a Newton step, damped towards reweighted least squares, which is slow but never
+    overshoots. It ends when no weight would move by ``tolerance``, or else with a warning.
     Without training rows, the weights stay at an even blend.
     """
-    products = [
-        F.coalesce(F.sum(F.col("importance") * F.col(left) * F.col(right)), F.lit(0.0))
-        for left in PREDICTORS
-        for right in (*PREDICTORS, "actual_people")
-    ]
-    weights = even = np.full(len(PREDICTORS), 1 / len(PREDICTORS))
-    for _ in range(_PASSES):
-        error = F.abs(F.col("actual_people") - _blend(weights))
-        importance = 1 / ((error + 1) * F.sqrt(F.greatest(*PREDICTORS) + 1))
-        sums = training.withColumn("importance", importance).select(products).first()
-        moments = np.reshape(sums, (len(PREDICTORS), -1))
-        weights = np.linalg.pinv(moments[:, :-1] + np.eye(len(even))) @ (moments[:, -1] + even)
+    weights, damping = np.full(len(PREDICTORS), 1 / len(PREDICTORS)), 0.1
+    loss, slope, curvature, safe_curvature = _measure(training, weights)
+    for _ in range(max_passes):
+        if np.abs(np.linalg.solve(curvature, slope)).max() < tolerance:
+            break
+        step = np.linalg.solve(curvature + damping * safe_curvature, slope)
+        trial = _measure(training, weights + step)
+        if trial[0] <= loss * (1 + _ROUNDING):
+            weights, damping = weights + step, damping / 10
+            loss, slope, curvature, safe_curvature = trial
+        else:
+            damping = max(10 * damping, 0.01)
+    else:
+        log.warning("The forecast weights did not settle in %d passes", max_passes)
     return weights.round(_DIGITS)
 
 
+def _measure(training: DataFrame, weights: np.ndarray) -> tuple:
+    """The loss, its downhill slope, its curvature, and a curvature that bounds it from above."""
+    error = F.col("actual_people") - _blend(weights)
+    rows = training.withColumns(
+        {"error": error, "size": F.abs(error) + 1, "share": 1 / F.sqrt(F.greatest(*PREDICTORS) + 1)}
+    )
+    pairs = [f"{left} * {right}" for left in PREDICTORS for right in PREDICTORS]
+    terms = [
+        "share * (size - 1 - ln(size))",
+        *(f"share * error / size * {name}" for name in PREDICTORS),
+        *(f"share / size / size * {pair}" for pair in pairs),
+        *(f"share / size * {pair}" for pair in pairs),
+    ]
+    loss, *sums = rows.selectExpr(*(f"coalesce(sum({term}), 0)" for term in terms)).first()
+    n, pull = len(PREDICTORS), 1 / len(PREDICTORS) - weights
+    curvature, safe_curvature = np.reshape(sums[n:], (2, n, n))
+    return loss + pull @ pull / 2, sums[:n] + pull, curvature + np.eye(n), safe_curvature
+
+
 def _blend(weights: np.ndarray) -> Column:
     return sum(F.col(name) * float(weight) for name, weight in zip(PREDICTORS, weights))

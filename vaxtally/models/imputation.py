@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vaxtally.functions.aggregates import heaviest
 from vaxtally.functions.dates import month_start
 from vaxtally.operators.joins import as_lookup, join_matching_nulls
+from vaxtally.workspace import materialize
 
 # What a record is compared by, from the most telling to the most general. Sites keep to a
 # supplier for months, and children have vaccines of their own.
@@ -36,13 +37,14 @@ def impute_suppliers(
         F.equal_null("age_range", F.lit("0-12")).alias("child"),
         F.when(held_out, False).otherwise(F.isnotnull("supplier")).alias("training"),
     )
-    usual = as_lookup(_usual_suppliers(described.where("training").distinct()))
+    usual = materialize(_usual_suppliers(described.where("training").distinct()), "usual")
 
     wanted = described.where(~F.col("training")).distinct()
     guesses = [f"guess_{number}" for number in range(len(CONTEXTS))]
     for guess, context in zip(guesses, CONTEXTS):
         known = usual.where(_is_for(context) & (F.col("records") >= min_records))
-        known = known.select(*context, F.col("guess").alias(guess))
+        # Each context is sized by itself, so the small ones are broadcast however many sites exist.
+        known = as_lookup(known.select(*context, F.col("guess").alias(guess)))
         wanted = join_matching_nulls(wanted, known, context, "left")
     overall = usual.where(_is_for(())).select("guess").scalar()
     return wanted.withColumn("guess", F.coalesce(*guesses, overall)).select(

@@ -4,7 +4,7 @@ The curve is ``plateau / (1 + exp(-rate * (t - midpoint)))``, with ``t`` in week
 first booster. Spark reduces each site to its weekly points, and tasks fit many sites at a time.
 """
 
-from collections.abc import Iterator
+import logging
 
 import numpy as np
 import pyarrow as pa
@@ -14,20 +14,30 @@ from pyspark.sql import functions as F
 from vaxtally.functions.dates import week_start
 from vaxtally.operators.arrow import flatten, ship_with_tasks
 from vaxtally.operators.filters import where_present
+from vaxtally.workspace import materialize_and_measure
 
 ship_with_tasks(__name__)
 
+log = logging.getLogger(__name__)
+
 RATE_RANGE = (0.01, 5.0)
 MIDPOINT_RANGE = (-52.0, 156.0)
 
 # The error can have several valleys, so each site keeps the best of a few starts. A start is a
 # rate, and the share of the doses at whose week the midpoint lies.
 _STARTS = ((0.1, 0.5), (0.5, 0.25), (3.0, 0.75))
-_STEPS = 25
+# A fit has settled after so many steps in a row, ever shorter ones, without a gain.
+_PATIENCE = 12
+
 
+def uptake_curves(
+    records: DataFrame, min_weeks: int = 8, tolerance: float = 1e-9, max_steps: int = 5000
+) -> DataFrame:
+    """The least-squares curve and ``rmse`` of each site with boosters in enough weeks.
 
-def uptake_curves(records: DataFrame, min_weeks: int = 8) -> DataFrame:
-    """The least-squares curve and ``rmse`` of each site with boosters in enough weeks."""
+    A fit goes on until no step sheds more than the share ``tolerance`` of its error. A warning
+    counts the sites that have not got there in ``max_steps``.
+    """
     series = (
         where_present(records, "site_id", "administration_date")
         .where(F.col("additional_booster_dose") > 0)
@@ -42,28 +52,53 @@ def uptake_curves(records: DataFrame, min_weeks: int = 8) -> DataFrame:
         .where(F.col("active_weeks") >= min_weeks)
         .select("site_id", "active_weeks", "boosters", "weeks.monday", "weeks.doses")
     )
-    return series.mapInArrow(
-        _fit_batches,
+    fits = series.mapInArrow(
+        lambda batches: (_fit_batch(batch, tolerance, max_steps) for batch in batches),
         "site_id long, active_weeks int, boosters long, "
-        "plateau double, rate double, midpoint double, rmse double",
+        "plateau double, rate double, midpoint double, rmse double, moving boolean",
+    )
+    fits, unsettled = materialize_and_measure(fits, F.count_if("moving"), "curves")
+    if unsettled:
+        log.warning("The curves of %d sites did not settle in %d steps", unsettled, max_steps)
+    return fits.drop("moving")
+
+
+def _fit_batch(batch: pa.RecordBatch, tolerance: float, max_steps: int) -> pa.RecordBatch:
+    fits = np.array([_descend(batch, *start, tolerance, max_steps) for start in _STARTS])
+    error, plateau, rate, midpoint, moving = fits[fits[:, 0].argmin(axis=0), :, range(len(batch))].T
+    boosters = batch["boosters"].to_numpy()
+    return pa.record_batch(
+        {
+            **{name: batch[name] for name in ("site_id", "active_weeks", "boosters")},
+            "plateau": plateau * boosters,
+            "rate": rate,
+            "midpoint": midpoint,
+            "rmse": np.sqrt(error / batch["active_weeks"].to_numpy()) * boosters,
+            "moving": moving > 0,
+        }
     )
 
 
-def _fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        points = _Points(batch)
-        fits = np.array([points.descend(*start) for start in _STARTS])
-        error, plateau, rate, midpoint = fits[fits[:, 0].argmin(axis=0), :, range(len(batch))].T
-        boosters = batch["boosters"].to_numpy()
-        yield pa.record_batch(
-            {
-                **{name: batch[name] for name in ("site_id", "active_weeks", "boosters")},
-                "plateau": plateau * boosters,
-                "rate": rate,
-                "midpoint": midpoint,
-                "rmse": np.sqrt(error / batch["active_weeks"].to_numpy()) * boosters,
-            }
+def _descend(
+    batch: pa.RecordBatch, start_rate: float, start_level: float, tolerance: float, max_steps: int
+) -> tuple[np.ndarray, ...]:
+    """Error, plateau, rate, midpoint, and whether a site was still moving at the last step."""
+    points = everyone = _Points(batch)
+    midpoint = np.clip(points.time_of(start_level) - 0.5, *MIDPOINT_RANGE)
+    rate, damping = np.full(len(batch), start_rate), np.full(len(batch), 0.01)
+    idle, sites = np.zeros(len(batch), int), np.arange(len(batch))
+    for _ in range(max_steps):
+        rate[sites], midpoint[sites], gain = points.improve(
+            rate[sites], midpoint[sites], damping[sites]
         )
+        damping[sites] = np.maximum(damping[sites] * np.where(gain > 0, 1 / 4, 6), 1e-6)
+        idle[sites] = np.where(gain > tolerance, 0, idle[sites] + 1)
+        if (idle[sites] >= _PATIENCE).any():
+            sites = np.flatnonzero(idle < _PATIENCE)
+            if not len(sites):
+                break
+            points = _Points(batch.take(sites))
+    return *everyone.curve(rate, midpoint)[:2], rate, midpoint, idle < _PATIENCE
 
 
 class _Points:
@@ -92,29 +127,23 @@ class _Points:
         plateau = self.total(unit * self.y) / self.total(unit * unit)
         return self.total((plateau[self.site] * unit - self.y) ** 2), plateau, unit
 
-    def descend(self, start_rate: float, start_level: float):
-        """Levenberg-Marquardt steps in log rate and midpoint: error, plateau, rate, midpoint."""
-        last = self.time_of(1.0)
-        midpoint = np.clip(self.time_of(start_level) - 0.5, *MIDPOINT_RANGE)
-        rate = np.full(len(last), start_rate)
-        damping = np.full(len(last), 0.01)
-        error, plateau, unit = self.curve(rate, midpoint)
-        for _ in range(_STEPS):
-            rate_step, midpoint_step = self._step(rate, midpoint, plateau, unit, damping)
+    def improve(self, rate: np.ndarray, midpoint: np.ndarray, damping: np.ndarray):
+        """One Levenberg-Marquardt step: the new rate and midpoint, and the share of error shed."""
+        before, plateau, unit = self.curve(rate, midpoint)
+        best = np.array([before, rate, midpoint])
+        for rate_step, midpoint_step in self._steps(rate, midpoint, plateau, unit, damping):
             # A long step could land where the error is flat, and never find its way back.
-            shift = np.clip(midpoint_step, -1 / rate, 1 / rate)
-            new_rate = np.clip(rate * np.exp(np.clip(rate_step, -1, 1)), *RATE_RANGE)
+            length = np.maximum(np.maximum(np.abs(rate_step), np.abs(midpoint_step) * rate), 1)
+            new_rate = np.clip(rate * np.exp(rate_step / length), *RATE_RANGE)
             # Far beyond the last point, a later midpoint would only inflate the plateau.
-            latest = np.minimum(MIDPOINT_RANGE[1], last + 20 / new_rate)
-            new_midpoint = np.clip(midpoint + shift, MIDPOINT_RANGE[0], latest)
-            better = self.curve(new_rate, new_midpoint)[0] < error
-            rate = np.where(better, new_rate, rate)
-            midpoint = np.where(better, new_midpoint, midpoint)
-            damping = np.where(better, np.maximum(damping / 4, 1e-9), damping * 6)
-            error, plateau, unit = self.curve(rate, midpoint)
-        return error, plateau, rate, midpoint
-
-    def _step(self, rate, midpoint, plateau, unit, damping) -> tuple[np.ndarray, np.ndarray]:
+            latest = np.minimum(MIDPOINT_RANGE[1], self.time_of(1.0) + 20 / new_rate)
+            new_midpoint = np.clip(midpoint + midpoint_step / length, MIDPOINT_RANGE[0], latest)
+            error = self.curve(new_rate, new_midpoint)[0]
+            best = np.where(error < best[0], [error, new_rate, new_midpoint], best)
+        return best[1], best[2], (before - best[0]) / (before + 1e-30)
+
+    def _steps(self, rate, midpoint, plateau, unit, damping) -> list[tuple]:
+        """A step in log rate and midpoint, and one in each alone for a fit that lies on a bound."""
         slope = (plateau * rate)[self.site] * unit * (1 - unit)
         # The part of each derivative that a change of plateau would absorb is taken out.
         u, v = (
@@ -125,4 +154,5 @@ class _Points:
         uu, vv = (self.total(change**2) * (1 + damping) + 1e-30 for change in (u, v))
         uv, ur, vr = self.total(u * v), self.total(u * residual), self.total(v * residual)
         determinant = uu * vv - uv * uv
-        return (vv * ur - uv * vr) / determinant, (uu * vr - uv * ur) / determinant
+        joint = (vv * ur - uv * vr) / determinant, (uu * vr - uv * ur) / determinant
+        return [joint, (ur / uu, 0), (0, vr / vv)]
