@@ -1,5 +1,6 @@
 """Small data folders for tests. Every record, site and file in them is made up."""
 
+import gzip
 import uuid
 from datetime import UTC, date, datetime
 from pathlib import Path
@@ -61,6 +62,15 @@ SCHEMAS = {
 CSV_HEADER = ",".join(RECORD_COLUMNS)
 CSV_LINE = "2021-06-01,A,LOM,20-29,4,6,7,3,0,0,3,Lombardia"
 
+MIXED_INBOX_FAULTS = [
+    ("_upload.csv", "hidden"),
+    ("empty.csv", "no_header"),
+    ("hollow.csv.gz", "no_header"),
+    ("molise", "no_header"),
+    ("notes.txt", "faulty_header"),
+    ("short.csv", "faulty_header"),
+]
+
 
 def at(text: str) -> datetime:
     """The UTC instant that an ISO text names."""
@@ -109,3 +119,27 @@ def add_files(data_dir: Path, **tables: list[dict]) -> str:
         pq.write_table(pa.Table.from_pylist(rows, SCHEMAS[name]), draft)
         draft.rename(folder / f"{uuid.uuid4()}.parquet")
     return str(data_dir)
+
+
+def mixed_inbox(inbox: Path) -> str:
+    """Four sound deliveries with the suppliers A to D, and those of ``MIXED_INBOX_FAULTS``."""
+
+    def sound(supplier: str) -> bytes:
+        return f"{CSV_HEADER}\n{CSV_LINE.replace(',A,', f',{supplier},')}".encode()
+
+    contents = {
+        "a[1].CSV": "\ufeff".encode() + sound("A"),
+        "b.csv.gz": gzip.compress(sound("B")),
+        "c 100%.txt": sound("C"),
+        "lazio/d.csv": sound("D"),
+        "lazio/empty.csv": b"",
+        "_upload.csv": sound("E"),
+        "hollow.csv.gz": gzip.compress(b""),
+        "notes.txt": b"not a delivery",
+        "short.csv": CSV_HEADER.replace("supplier,", "").encode(),
+    }
+    for folder in ("lazio", "molise"):
+        (inbox / folder).mkdir(parents=True)
+    for name, content in contents.items():
+        (inbox / name).write_bytes(content)
+    return str(inbox)

@@ -7,20 +7,17 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from tests.builders import SCHEMAS
-
 
 def run_in_duckdb(statement: str, data_dir: str) -> pa.Table:
     """The result of a statement over the tables that a data folder has."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return pa.table(connection.sql(statement))
 
 
@@ -44,6 +41,16 @@ def rows_of(table: pa.Table | DataFrame) -> list[tuple]:
     return list(zip(*[column.to_pylist() for column in _arrow(table).columns]))
 
 
+def plan_text(result: DataFrame) -> str:
+    """The physical plan as Spark prints it."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def stored_rows(folder: Path) -> int:
+    """The rows in all Parquet files below a folder, whatever version they belong to."""
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))
+
+
 def documents_in(folder: Path) -> dict[str, list[dict]]:
     """The collections of a target folder as they lie on disk, each in a fixed order."""
 

@@ -1,5 +1,6 @@
 """Report jobs: what reaches the target, also after failures and repeated runs."""
 
+import gzip
 import logging
 from pathlib import Path
 
@@ -7,13 +8,15 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 
-from tests.builders import CSV_HEADER
+from tests.builders import CSV_HEADER, add_files, record
 from tests.comparison import assert_same, documents_in, rows_of
 from tests.worked_example import DOCUMENT_COUNTS, SEVENTEEN_RECORDS
 from vaxtally.plans import jobs
 from vaxtally.plans.publication import publish_all_reports
 from vaxtally.plans.recovery import RunStopped, StoppingStore
 from vaxtally.sinks.documents import JsonLinesStore
+from vaxtally.sinks.jobs import record_documents_export, site_totals_export
+from vaxtally.sources import deliveries
 from vaxtally.sources.tables import ColumnError
 
 SINGLE_JOBS = {
@@ -124,3 +127,39 @@ def test_load_and_save_errors_reach_the_caller(spark, example_csv, tmp_path):
     (tmp_path / "file").touch()
     with pytest.raises(Py4JJavaError):
         jobs.supplier_profile_job(spark, example_csv, str(tmp_path / "file"))
+
+
+@pytest.mark.parametrize("job", [*SINGLE_JOBS, record_documents_export, site_totals_export])
+def test_a_corrupt_input_file_leaves_the_earlier_documents_in_place(spark, tmp_path, job):
+    boosted = {"previous_infection": 1, "additional_booster_dose": 2}
+    rows = [record(1, age_range="90+"), record(2, supplier="B", **boosted)]
+    data_dir, target = add_files(tmp_path / "data", vaccinations=rows), tmp_path / "target"
+    job(spark, data_dir, str(target))
+    published = documents_in(target)
+
+    # This file is corrupted on purpose.
+    (tmp_path / "data/vaccinations.parquet/z.parquet").write_text("not Parquet")
+    with pytest.raises(Py4JJavaError, match="FAILED_READ_FILE"):
+        job(spark, data_dir, str(target))
+
+    assert documents_in(target) == published and all(published.values())
+
+
+def test_a_compressed_delivery_is_parsed_once(spark, tmp_path, undisturbed, monkeypatch):
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(SEVENTEEN_RECORDS.encode()))
+    parsed, parse = spark.sparkContext.accumulator(0), deliveries.delivered_records
+
+    def count(batches):
+        for batch in batches:
+            parsed.add(len(batch))
+            yield batch
+
+    def counting(files):
+        records = parse(files)
+        return records.mapInArrow(count, records.schema)
+
+    monkeypatch.setattr(deliveries, "delivered_records", counting)
+    jobs.all_reports_job(spark, str(tmp_path / "b.csv.gz"), str(tmp_path / "target"))
+
+    assert documents_in(tmp_path / "target") == {**undisturbed, "rejected_files": []}
+    assert parsed.value == 17

@@ -4,10 +4,14 @@ import re
 
 import pytest
 
+from tests.comparison import plan_text
+from vaxtally.models.jobs import missing_supplier_imputation
 from vaxtally.quality import jobs as quality
 from vaxtally.reports import jobs as reports
 from vaxtally.sketches import jobs as sketches
+from vaxtally.sources.deliveries import load_deliveries
 from vaxtally.sources.jobs import csv_load
+from vaxtally.streaming.ingest import unread_records
 from vaxtally.trends import jobs as trends
 
 # Jobs that read the records once and aggregate them before anything is shuffled, with the
@@ -38,7 +42,7 @@ AGGREGATING_JOBS = {
 @pytest.fixture
 def plan_of(spark, configure, sample_dir):
     configure({"spark.sql.maxMetadataStringLength": "2000"})
-    return lambda job: job(spark, sample_dir)._jdf.queryExecution().executedPlan().toString()
+    return lambda job: plan_text(job(spark, sample_dir))
 
 
 @pytest.mark.parametrize("job, shuffles", AGGREGATING_JOBS.items())
@@ -71,7 +75,21 @@ def test_lists_by_site_are_cut_down_before_the_shuffle(plan_of):
     assert re.search("WindowGroupLimit.*Partial", before_shuffle)
 
 
-def test_only_small_deliveries_are_shuffled_for_parsing(spark, plan_of, monkeypatch):
-    assert ("Exchange" in plan_of(csv_load)) == (spark.sparkContext.defaultParallelism > 1)
-    monkeypatch.setattr("vaxtally.sizes.SMALL_BYTES_PER_CORE", 1)
+def test_stored_deliveries_are_parsed_where_they_are_read(plan_of):
     assert not re.search("Exchange|Python|Join", plan_of(csv_load))
+
+
+def test_the_age_month_lookup_is_broadcast_when_those_by_site_are_too_large(plan_of, monkeypatch):
+    monkeypatch.setattr("vaxtally.operators.joins.BROADCAST_ROWS", 1000)
+    joins = re.findall(r"(\w+Join) \[coalesce\((\w+)", plan_of(missing_supplier_imputation))
+    assert ("SortMergeJoin", "site_id") in joins
+    assert ("BroadcastHashJoin", "age_range") in joins
+
+
+def test_no_content_is_shuffled_to_skip_a_few_repeated_files(spark, configure, sample_dir):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "4k"})
+    source = load_deliveries(spark, sample_dir)
+    accepted = source.files.select("file_id")
+    admitted = spark.range(3, 1_000_000).toDF("file_id")
+    plan = plan_text(unread_records(source, accepted, admitted))
+    assert "BroadcastHashJoin" in plan and " Exchange " not in plan

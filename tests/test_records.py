@@ -5,10 +5,11 @@ from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from tests.awkward import awkward_tables
 from tests.builders import add_files, at, frame, record, upsert, withdrawal
-from tests.comparison import assert_matches_sql, rows_of
+from tests.comparison import assert_matches_sql, rows_of, stored_rows
 from vaxtally.definitions import sql_definition
 from vaxtally.records import archive, history, jobs
 from vaxtally.records.current import RecordTable
@@ -82,7 +83,7 @@ def test_refreshed_totals_equal_a_recount_despite_a_stop(
 ):
     records = read_records(spark, awkward_dir)
     totals = SupplierTotals(spark, str(tmp_path))
-    totals.initialize(records)
+    totals.add_records(records)
     before = totals.read()
 
     totals.refresh(records, shuffled_batches[0])
@@ -98,6 +99,39 @@ def test_refreshed_totals_equal_a_recount_despite_a_stop(
     assert totals.journal.read_last_batch().isEmpty()
 
 
+def test_totals_on_a_kept_target_follow_new_records_and_revisions(spark, tmp_path):
+    tables = awkward_tables(seed=2)
+    recount = sql_definition("records/supplier_totals_before_and_after")
+    for part in (0, None, 1):
+        if part is not None:
+            data_dir = add_files(tmp_path / "data", **{k: v[part::2] for k, v in tables.items()})
+        result = jobs.supplier_totals_refresh(spark, data_dir, str(tmp_path))
+        assert_matches_sql(result, recount, data_dir)
+
+
+def test_a_negative_total_stops_the_refresh(spark, tmp_path, revisions):
+    totals = SupplierTotals(spark, str(tmp_path))
+    totals.add_records(frame(spark, [record(1)]))
+    totals.totals.replace(totals.read().limit(0))
+    with pytest.raises(SparkRuntimeException, match="would be negative"):
+        totals.apply_revisions(revisions(withdrawal(1, 1, JULY)))
+
+
+def test_a_few_revisions_across_all_months_write_only_their_own_rows(
+    spark, sample_dir, tmp_path, revisions
+):
+    table = RecordTable(spark, str(tmp_path))
+    table.add_records(read_records(spark, sample_dir))
+    before = stored_rows(tmp_path)
+    ids = [row.record_id for row in table.read().where("record_id % 1000 = 0").collect()]
+
+    table.apply_revisions(revisions(*[upsert(n, n, at("2024-01-01"), males=-77) for n in ids]))
+
+    assert stored_rows(tmp_path) - before == len(ids) > 24
+    assert table.read().count() == before
+    assert table.read().where("males = -77 AND revision_id IS NOT NULL").count() == len(ids)
+
+
 def test_the_history_of_much_revised_records_is_the_same(spark, awkward_dir):
     feeds = read_records(spark, awkward_dir), read_revisions(spark, awkward_dir)
     versions = history.record_history(*feeds, crowded_above=3)

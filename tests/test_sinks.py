@@ -15,7 +15,7 @@ from pyspark.sql.datasource import (
     WriterCommitMessage,
 )
 
-from tests.comparison import documents_in, rows_of
+from tests.comparison import documents_in, rows_of, stored_rows
 from tests.worked_example import DOCUMENT_COUNTS
 from vaxtally.operators.arrow import ship_with_tasks
 from vaxtally.plans.jobs import document_database_publish
@@ -133,13 +133,47 @@ def test_a_merge_rewrites_only_the_months_that_it_touches(table, rows):
     assert [Path(folder).name for folder in before - set(table.folders())] == ["month=202102"]
 
 
-@pytest.mark.parametrize("broadcast_keys", [0, 10])
-def test_an_upsert_can_move_a_row_to_another_month(table, rows, monkeypatch, broadcast_keys):
-    monkeypatch.setattr("vaxtally.sinks.versioned.BROADCAST_ROWS", broadcast_keys)
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "10m"])
+def test_an_upsert_can_move_a_row_to_another_month(table, rows, configure, broadcast_bytes):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes})
     table.replace(rows((JANUARY, 1), (JANUARY, 2), (None, 3)))
-    table.upsert(rows((FEBRUARY, 1), (FEBRUARY, 4)), "n", months=[202101, 202102])
-    stored = reopened(table).read().select("n", "day")
-    assert dict(rows_of(stored)) == {1: FEBRUARY, 2: JANUARY, 3: None, 4: FEBRUARY}
+    [undated] = [folder for folder in table.folders() if folder.endswith("month=0")]
+    table.upsert(rows((FEBRUARY, 1), (FEBRUARY, 4)), ["n"])
+    for _ in range(2):
+        stored = reopened(table).read().select("n", "day")
+        assert sorted(rows_of(stored)) == [(1, FEBRUARY), (2, JANUARY), (3, None), (4, FEBRUARY)]
+        assert numbers(table.read_days(rows((JANUARY, 0)))) == [2]
+        table.compact()
+    assert undated in table.folders() and len(table.folders()) == 3
+
+
+def test_upserts_are_gathered_and_then_folded_in_without_loss(table, rows):
+    table.replace(rows(*[(JANUARY, n) for n in range(33)]))
+    in_use = []
+    for batch in range(6):
+        table.upsert(rows((None, batch + 1)), ["n"], batch, rows((None, batch)), compact_at=4)
+        assert numbers(reopened(table).read()) == list(range(batch + 1, 33))
+        in_use.append(len(table.folders()))
+    table.upsert(rows((FEBRUARY, 0)), ["n"])
+    assert in_use == [2, 3, 4, 5, 3, 4]
+    assert [Path(folder).name for folder in table.folders()][:-1] == ["month=0", "month=202101"]
+    assert numbers(table.read()) == [0, *range(6, 33)]
+
+
+def test_old_versions_are_reclaimed_and_strange_folders_only_named(table, rows, tmp_path):
+    table.replace(rows((JANUARY, 1), (FEBRUARY, 2)))
+    for number in (3, 4):
+        reading = table.read()
+        table.merge(rows((FEBRUARY, number)), lambda both: both)
+    from_earlier_run, being_written = tmp_path / "data/1-earlier", tmp_path / "data/4-running"
+    for folder in (from_earlier_run, being_written):
+        folder.mkdir()
+
+    assert table.reclaim(keep_versions=2) == [str(from_earlier_run)]
+    assert (stored_rows(tmp_path), numbers(reading)) == (6, [1, 2, 3])
+    table.reclaim(keep_versions=1)
+    assert (stored_rows(tmp_path), numbers(reopened(table).read())) == (4, [1, 2, 3, 4])
+    assert from_earlier_run.exists() and being_written.exists()
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(table, rows):

@@ -11,13 +11,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.builders import CSV_HEADER, CSV_LINE, delivery, frame
-from tests.comparison import assert_same, documents_in, rows_of
+from tests.awkward import awkward_tables
+from tests.builders import CSV_HEADER, CSV_LINE, MIXED_INBOX_FAULTS, delivery, frame, mixed_inbox
+from tests.comparison import assert_same, documents_in, plan_text, rows_of
 from tests.worked_example import SEVENTEEN_RECORDS
 from vaxtally.functions import csv_text
 from vaxtally.schema import RECORD_COLUMNS, RECORD_SCHEMA
 from vaxtally.sources import deliveries, inspection, jobs
 from vaxtally.sources.bulk import read_csv_extract
+from vaxtally.sources.csv_files import StoredFiles
 from vaxtally.sources.tables import ColumnError
 
 # The malformed CSV text in these tests is made up for them.
@@ -25,7 +27,7 @@ from vaxtally.sources.tables import ColumnError
 
 def files(spark, *contents):
     rows = [delivery(*numbered) for numbered in enumerate(contents)]
-    return frame(spark, rows, "vaccination_files")
+    return StoredFiles(frame(spark, rows, "vaccination_files"))
 
 
 def reversed_columns(text: str) -> str:
@@ -110,22 +112,71 @@ def test_every_line_is_stored_on_exactly_one_side(spark, awkward_dir, tmp_path):
     assert_same(sound.select(*position, *RECORD_COLUMNS), others)
 
 
-def test_a_folder_of_deliveries_names_its_rejected_files(spark, example, tmp_path):
-    inbox = tmp_path / "in box"
-    inbox.mkdir()
-    (inbox / "good.CSV").write_text(SEVENTEEN_RECORDS, encoding="utf-8-sig")
-    (inbox / "short.csv").write_text(CSV_HEADER.replace("supplier,", ""))
-    (inbox / "empty.csv").touch()
-    (inbox / "notes.txt").write_text("not a delivery")
+def test_every_entry_of_an_inbox_is_loaded_or_named(spark, tmp_path):
+    records = jobs.csv_load(spark, mixed_inbox(tmp_path / "in box+"), str(tmp_path / "out"))
 
-    records = jobs.csv_load(spark, str(inbox), str(tmp_path / "out"))
-
-    assert_same(records.select(*RECORD_COLUMNS), example)
+    assert sorted(row.supplier for row in records.collect()) == ["A", "B", "C", "D"]
     rejected = documents_in(tmp_path / "out")["rejected_files"]
-    assert {Path(file["file_name"]).name: file["missing_columns"] for file in rejected} == {
-        "short.csv": ["supplier"],
-        "empty.csv": sorted(RECORD_COLUMNS),
-    }
+    assert sorted((Path(f["file_name"]).name, f["reason"]) for f in rejected) == MIXED_INBOX_FAULTS
+    missing = {Path(file["file_name"]).name: file["missing_columns"] for file in rejected}
+    assert (missing["short.csv"], missing["empty.csv"]) == (["supplier"], sorted(RECORD_COLUMNS))
+
+
+def test_one_large_file_is_parsed_by_several_tasks_and_numbered_as_one(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "16k", "spark.sql.files.openCostInBytes": "1k"})
+    lines = ["" if n % 7 == 0 else CSV_LINE.replace(",4,", f",{n},") for n in range(2, 3000)]
+    (tmp_path / "large.csv").write_text("\r\n".join([CSV_HEADER, *lines]), "utf-8-sig")
+
+    records = jobs.csv_load(spark, str(tmp_path / "large.csv"))
+
+    found = records.select("line_number", "males", F.spark_partition_id()).collect()
+    numbers, written, tasks = zip(*found)
+    assert numbers == written and sorted(numbers) == [n for n in range(2, 3000) if n % 7]
+    assert len(set(tasks)) > 4
+    assert " Exchange " not in plan_text(records)
+
+
+@pytest.mark.parametrize(
+    "job", [jobs.csv_load, jobs.csv_quarantine, jobs.csv_header_check, jobs.csv_infer_types]
+)
+def test_files_in_a_folder_read_as_they_do_in_a_table(spark, configure, awkward_dir, tmp_path, job):
+    configure({"spark.sql.files.maxPartitionBytes": "2k", "spark.sql.files.openCostInBytes": "1"})
+    for file in awkward_tables()["vaccination_files"]:
+        (tmp_path / file["file_name"]).write_bytes((file["content"] or "").encode())
+    listed = deliveries.load_deliveries(spark, str(tmp_path)).files.collect()
+    ids = {row.file_id: int(Path(row.file_name).stem) for row in listed}
+
+    def plain(source: str) -> list[str]:
+        rows = [row.asDict() for row in job(spark, source).collect()]
+        copies = sum(row.pop("copy_of", None) is not None and row["accepted"] for row in rows)
+        renamed = [row | {"file_id": ids.get(row["file_id"], row["file_id"])} for row in rows]
+        return [copies, *sorted(map(repr, renamed))]
+
+    assert plain(str(tmp_path)) == plain(awkward_dir)
+
+
+def test_both_readers_give_the_same_records_for_a_dirty_file(spark, tmp_path):
+    dirty = '2021-6,"A, B", LOM,20-29, 7,+5,1.0,n/a,"3",,3000000000'
+    lines = [CSV_HEADER, dirty, "", CSV_HEADER, " ", CSV_LINE + ",more"]
+    (tmp_path / "in.csv").write_text("\n".join(lines))
+    records = read_csv_extract(spark, str(tmp_path))
+    assert_same(records, jobs.csv_load(spark, str(tmp_path)).select(*RECORD_COLUMNS))
+    assert (None, "A, B", " LOM", "20-29", *[None] * 4, 3, *[None] * 3) in rows_of(records)
+
+
+def test_an_unreadable_value_does_not_narrow_the_inferred_type(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("males,females\n3000000000,3000000000\nn/a,1.5\n1,n/a")
+    records = read_csv_extract(spark, str(tmp_path), ["males", "females"], infer_types=True)
+    assert records.dtypes == [("males", "bigint"), ("females", "double")]
+    assert set(rows_of(records)) == {(3000000000, 3e9), (None, 1.5), (1, None)}
+
+
+def test_an_extract_is_one_scan_however_many_headers_it_has(spark, tmp_path):
+    for number in range(30):
+        (tmp_path / f"{number}.csv").write_text(f"note_{number},males\nx,{number}")
+    records = read_csv_extract(spark, str(tmp_path), ["males"])
+    assert plan_text(records).count("FileScan text") == 1
+    assert sorted(rows_of(records)) == [(number,) for number in range(30)]
 
 
 def test_a_column_gets_the_narrowest_type_that_fits_all_its_values(spark):
@@ -139,3 +190,10 @@ def test_a_column_gets_the_narrowest_type_that_fits_all_its_values(spark):
 def test_an_analyst_finds_the_records_under_the_name_dataset(spark, sample_dir):
     result = jobs.sql_over_records(spark, sample_dir, "SELECT count(*) FROM dataset")
     assert rows_of(result) == [(60_000,)]
+
+
+def test_an_analyst_finds_every_column_of_a_csv_extract(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(f"{CSV_HEADER},Cost.EUR,line\n{CSV_LINE},2.5,x\n{CSV_LINE},4,y")
+    (tmp_path / "b.csv").write_text("males\n1")
+    statement = "SELECT sum(males), sum(`cost.eur`), max(line) FROM dataset"
+    assert rows_of(jobs.sql_over_records(spark, str(tmp_path), statement)) == [(9, 6.5, "y")]

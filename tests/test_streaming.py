@@ -3,16 +3,27 @@
 import os
 import time
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_tables
-from tests.builders import CSV_HEADER, CSV_LINE, add_files, at, delivery, record, upsert
-from tests.comparison import assert_matches_sql, rows_of
+from tests.builders import (
+    CSV_HEADER,
+    CSV_LINE,
+    MIXED_INBOX_FAULTS,
+    add_files,
+    at,
+    delivery,
+    mixed_inbox,
+    record,
+    upsert,
+)
+from tests.comparison import assert_matches_sql, rows_of, stored_rows
 from tests.exact_jobs import DEFINITIONS
 from vaxtally.definitions import sql_definition
-from vaxtally.sources.tables import stream_table
+from vaxtally.sources.tables import read_table, stream_table, table_path
 from vaxtally.streaming import jobs, reports
 from vaxtally.streaming.ingest import rejected_table
 from vaxtally.streaming.runner import result_table
@@ -76,14 +87,54 @@ def test_a_late_row_joins_two_sessions_across_the_end_of_a_month(feed):
     assert session[1:4] == (start, end, 3)
 
 
-def test_a_late_row_does_not_rewrite_the_months_after_it(spark, tmp_path, feed):
-    january, march, may = [record(n, reported_at=at(f"2021-0{n}-15")) for n in (1, 3, 5)]
-    folders = []
-    for arrivals in ([january, march], [january, may]):
-        feed(jobs.stream_upload_sessions, vaccinations=arrivals)
-        folders.append(set(result_table(spark, str(tmp_path / "live_upload_sessions")).folders()))
-    [kept] = folders[0] & folders[1]
-    assert kept.endswith("month=202103")
+@pytest.mark.parametrize("name", ["daily_totals", "upload_sessions"])
+def test_a_small_batch_across_all_months_writes_only_what_it_changes(tmp_path, feed, name):
+    def monthly(first_id: int, site: int) -> list[dict]:
+        times = enumerate([at(f"2021-{month:02d}-15") for month in range(1, 13)], first_id)
+        return [
+            record(number, site_id=site, reported_at=when, administration_date=when.date())
+            for number, when in times
+        ]
+
+    job, result = getattr(jobs, f"stream_{name}"), tmp_path / f"live_{name}/result"
+    stored = [row for site in range(50) for row in monthly(100 * site, site)]
+    assert len(feed(job, vaccinations=stored, sites=[])) == stored_rows(result) == 600
+    assert len(feed(job, vaccinations=monthly(9000, site=7))) == 600
+    assert stored_rows(result) == 612
+
+
+@pytest.fixture(scope="module")
+def partitioned_dir(spark, awkward_dir, tmp_path_factory) -> str:
+    """The awkward tables, each in a folder per value of one of its columns."""
+    folder = str(tmp_path_factory.mktemp("partitioned"))
+    layouts = zip((*FEEDS, "sites"), ("istat_regional_code", "change_type", "file_name", "site_id"))
+    for name, column in layouts:
+        table = read_table(spark, awkward_dir, name)
+        table.write.parquet(table_path(folder, name), partitionBy=column)
+    return folder
+
+
+@pytest.mark.parametrize("job", [job for job in DEFINITIONS if job.__module__ == jobs.__name__])
+def test_a_stream_reads_partitioned_tables(spark, awkward_dir, partitioned_dir, job):
+    assert_matches_sql(job(spark, partitioned_dir), sql_definition(DEFINITIONS[job]), awkward_dir)
+
+
+def test_every_entry_of_an_inbox_is_loaded_or_named_once(spark, tmp_path):
+    inbox = mixed_inbox(tmp_path / "in box")
+    jobs.stream_csv_ingest(spark, inbox, str(tmp_path), files_per_batch=5)
+    (tmp_path / "in box/zero.csv").touch()
+
+    assert jobs.stream_csv_ingest(spark, inbox, str(tmp_path)).first().records == 4
+
+    rejected = rejected_table(spark, str(tmp_path / "live_deliveries")).read().collect()
+    named = sorted((Path(row.file_name).name, row.reason) for row in rejected)
+    assert named == [*MIXED_INBOX_FAULTS, ("zero.csv", "no_header")]
+
+
+def test_a_batch_leaves_no_scratch_tables_behind(tmp_path, feed, monkeypatch):
+    monkeypatch.setattr("vaxtally.workspace.shared_folder", lambda _: str(tmp_path / "shared"))
+    feed(jobs.stream_csv_ingest, vaccination_files=[delivery(1, CSV_HEADER)])
+    assert not list((tmp_path / "shared").iterdir())
 
 
 def test_a_revision_may_come_long_before_its_record(feed):
@@ -116,7 +167,7 @@ def test_a_file_sent_again_is_skipped_and_a_faulty_one_is_set_aside(spark, tmp_p
 
     assert loaded[0][2:] == (2, 20)
     rejected = rejected_table(spark, str(tmp_path / "live_deliveries")).read()
-    assert rows_of(rejected) == [(2, "2.csv", ["supplier"], [])]
+    assert rows_of(rejected) == [(2, "2.csv", ["supplier"], [], "faulty_header")]
 
 
 def test_an_inbox_of_csv_files_is_followed_however_old_a_file_is(spark, tmp_path):

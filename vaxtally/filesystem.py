@@ -3,12 +3,12 @@
 They go through Hadoop, so they work on every file system that the session can read tables from.
 """
 
+import functools
 import re
 import uuid
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _resolve(spark: SparkSession, location: str):
@@ -22,15 +22,10 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
-def count_input_files(rows: DataFrame) -> int:
-    """The length of ``rows.inputFiles()``, without fetching each name from the JVM."""
-    return len(rows._jdf.inputFiles())
-
-
-def size_in_bytes(spark: SparkSession, location: str) -> int:
-    """The size of a file, or of all files in a folder."""
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file, and not a folder, at ``location``."""
     system, path = _resolve(spark, location)
-    return system.getContentSummary(path).getLength()
+    return system.isFile(path)
 
 
 def escape_pattern(location: str) -> str:
@@ -51,25 +46,26 @@ def last_matching(spark: SparkSession, pattern: str) -> str | None:
     return in_order[-1].getPath().toString() if in_order else None
 
 
-def first_lines(spark: SparkSession, locations: Sequence[str]) -> list[str | None]:
-    """The first non-blank line of each UTF-8 file, compressed or not; None if it has none."""
-    java = spark._jvm.java
-    compression = spark._jvm.org.apache.hadoop.io.compress
-    codecs = compression.CompressionCodecFactory(spark._jsc.hadoopConfiguration())
+def leaves(spark: SparkSession, pattern: str) -> DataFrame:
+    """The ``path`` of each file and empty folder at or below a glob pattern, hidden ones too.
 
-    def first_line(location: str) -> str | None:
-        system, path = _resolve(spark, location)
-        stream = system.open(path)
-        try:
-            if codec := codecs.getCodec(path):
-                stream = codec.createInputStream(stream)
-            reader = java.io.BufferedReader(java.io.InputStreamReader(stream, "UTF-8"))
-            return next((line for line in iter(reader.readLine, None) if line.strip()), None)
-        finally:
-            stream.close()
-
-    with ThreadPoolExecutor() as pool:
-        return list(pool.map(first_line, locations))
+    The names are listed a level at a time, and pass from there to Spark within the JVM.
+    """
+    apache, levels = spark._jvm.org.apache, []
+    tools = apache.commons.collections4
+    to_text = tools.TransformerUtils.stringValueTransformer()
+    system, path = _resolve(spark, pattern)
+    if system.isDirectory(path):
+        path = path.suffix("/*")
+    while statuses := system.globStatus(path):
+        paths = tools.IteratorUtils.getIterator(apache.hadoop.fs.FileUtil.stat2Paths(statuses))
+        names = tools.CollectionUtils.collect(paths, to_text)
+        level = spark._jsparkSession.createDataset(names, apache.spark.sql.Encoders.STRING())
+        levels.append(DataFrame(level.toDF(), spark))
+        path = path.suffix("/*")
+    nothing = spark.range(0).select(F.lit("").alias("path"))
+    listed = functools.reduce(DataFrame.union, levels, nothing)
+    return listed.subtract(listed.select(F.regexp_replace("path", r"/[^/]*\z", "")))
 
 
 def read_text(spark: SparkSession, location: str) -> str:
@@ -95,6 +91,13 @@ def publish_text(spark: SparkSession, location: str, text: str) -> None:
         raise FileExistsError(f"{location} was written by someone else")
 
 
+def remove_folder(spark: SparkSession, location: str) -> None:
+    """Remove a folder that this run has made, with all that is in it."""
+    system, path = _resolve(spark, location)
+    system.cancelDeleteOnExit(path)
+    system.delete(path, True)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a uniquely named folder in ``parent`` that goes away when the application ends."""
     location = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"

@@ -6,13 +6,24 @@ commas and are removed. Nothing is trimmed.
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, IntegerType
+from pyspark.sql.types import DataType, DateType, DoubleType, IntegerType, LongType
 
 # The only spellings accepted. A cast alone would also take " 7", "+7" and "2021-1".
 INTEGER_PATTERN = r"\A-?[0-9]+\z"
 DECIMAL_PATTERN = r"\A-?[0-9]+(\.[0-9]+)?\z"
 DATE_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
+# One bit per type that a value can fit, from the narrowest type to the widest.
+INT, BIGINT, DOUBLE, DATE = 1, 2, 4, 8
+TYPES = {INT: IntegerType(), BIGINT: LongType(), DOUBLE: DoubleType(), DATE: DateType()}
+
+_SPELLINGS = {
+    IntegerType(): INTEGER_PATTERN,
+    LongType(): INTEGER_PATTERN,
+    DoubleType(): DECIMAL_PATTERN,
+    DateType(): DATE_PATTERN,
+}
+
 # After a comma: the inside of a field that quotes enclose, or else all up to the next comma.
 _FIELD = r',"?((?<=")(?:[^"]++|"")*+(?="(?:,|\z))|(?<=,)[^,]*+)'
 
@@ -41,9 +52,25 @@ def unescaped(field: Column) -> Column:
 
 
 def read_as(field: Column, data_type: DataType) -> Column:
-    """A field as a date, an integer or text; null if it is empty or unreadable."""
-    if isinstance(data_type, DateType):
-        return F.when(field.rlike(DATE_PATTERN), field.try_cast(data_type))
-    if isinstance(data_type, IntegerType):
-        return F.when(field.rlike(INTEGER_PATTERN), field.try_cast(data_type))
+    """A field as a date, a number or text; null if it is empty or unreadable."""
+    if data_type in _SPELLINGS:
+        return F.when(field.rlike(_SPELLINGS[data_type]), field.try_cast(data_type))
     return F.when(field != "", unescaped(field))
+
+
+def fitting_types(value: Column) -> Column:
+    """The bits of all ``TYPES`` that a value fits; null for no value."""
+    number = (
+        F.when(value.contains("."), DOUBLE)
+        .when(value.try_cast("int").isNotNull(), INT | BIGINT | DOUBLE)
+        .when(value.try_cast("bigint").isNotNull(), BIGINT | DOUBLE)
+        .otherwise(DOUBLE)
+    )
+    is_date = value.rlike(DATE_PATTERN) & value.try_cast("date").isNotNull()
+    sorts_after_digits = value >= ":"
+    return (
+        F.when(sorts_after_digits, 0)
+        .when(value.rlike(DECIMAL_PATTERN), number)
+        .when(is_date, DATE)
+        .when(value != "", 0)
+    )

@@ -31,7 +31,7 @@ def semi_join(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
 def join_matching_nulls(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join in which null is a key like any other. The keys appear once."""
+    """An inner, left, semi or anti join in which null is a key like any other; keys appear once."""
     twins = {key: f"_right_{key}" for key in keys}
     same = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
     return left.join(right.withColumnsRenamed(twins), same, how).drop(*twins.values())

@@ -14,10 +14,11 @@ from vaxtally.plans import publication, recovery
 from vaxtally.quality import regions
 from vaxtally.records.versions import standing_records
 from vaxtally.reports import boosters, peaks, suppliers, zones
+from vaxtally.schema import RECORD_COLUMNS
 from vaxtally.sinks.documents import JsonLinesStore, MongoStore, Target, open_store
 from vaxtally.sources import deliveries
 from vaxtally.sources.bulk import load_records
-from vaxtally.sources.tables import read_records, read_revisions, read_table
+from vaxtally.sources.tables import has_table, read_records, read_revisions, read_table
 from vaxtally.workspace import materialize, scratch_path
 
 log = logging.getLogger(__name__)
@@ -38,7 +39,8 @@ def peak_doses_job(
 ) -> DataFrame:
     """Store the peak dose report in ``top_first_dose``, ``top_second_dose``, ``top_dose_pairs``."""
     records = load_records(spark, source, peaks.INPUT_COLUMNS, infer_types)
-    first, second = [peaks.top_doses(records, kind) for kind in peaks.DOSE_KINDS]
+    lists = materialize(peaks.both_lists(peaks.list_entries(records)), "top_lists")
+    first, second = [peaks.one_list(lists, kind) for kind in peaks.DOSE_KINDS]
     pairs = publication.publish_peak_doses(first, second, open_store(spark, target))
     return peaks.in_report_order(pairs)
 
@@ -48,7 +50,7 @@ def booster_share_job(
 ) -> DataFrame:
     """Store the booster report in ``booster_share``."""
     records = load_records(spark, source, boosters.INPUT_COLUMNS, infer_types)
-    report = boosters.booster_share(records)
+    report = materialize(boosters.from_tallies(boosters.tallies(records)))
     store = open_store(spark, target)
     store.replace("booster_share", report)
     return boosters.in_report_order(store.read(spark, "booster_share", report.schema))
@@ -59,7 +61,7 @@ def supplier_profile_job(
 ) -> DataFrame:
     """Store the supplier report in ``supplier_profile``."""
     records = load_records(spark, source, suppliers.INPUT_COLUMNS, infer_types)
-    report = suppliers.supplier_profile(records)
+    report = materialize(suppliers.from_tallies(suppliers.tallies(records)))
     store = open_store(spark, target)
     store.replace("supplier_profile", report)
     return suppliers.in_report_order(store.read(spark, "supplier_profile", report.schema))
@@ -69,8 +71,11 @@ def publish_reports(
     spark: SparkSession, source: str, target: Target = None, infer_types: bool = False
 ) -> DataFrame:
     """Store all four reports from the fact table or a CSV extract, and count the documents."""
+    records = load_records(spark, source, infer_types=infer_types)
+    if not has_table(spark, source, "vaccinations"):
+        records = materialize(records, "records")
     store = open_store(spark, target)
-    publication.publish_all_reports(load_records(spark, source, infer_types=infer_types), store)
+    publication.publish_all_reports(records, store)
     return publication.document_counts(spark, store)
 
 
@@ -79,17 +84,18 @@ def all_reports_job(
 ) -> DataFrame:
     """Go from delivered CSV files through all four reports to their six collections.
 
-    ``source`` is a data folder or a folder of CSV files. Files that cannot be loaded are listed,
-    with the columns at fault, at ``rejected``; by default that is ``rejected_files`` beside the
-    collections of a target folder.
+    ``source`` is a data folder, a CSV file or a folder of them. Each line is parsed once. Files
+    that cannot be loaded are listed, with the columns at fault, at ``rejected``; by default that
+    is ``rejected_files`` beside the collections of a target folder.
     """
     store = open_store(spark, target)
     if rejected is None:
         folder = store.folder if isinstance(store, JsonLinesStore) else scratch_path(spark, "run")
         rejected = f"{folder}/rejected_files"
     files = deliveries.load_deliveries(spark, source)
+    records = materialize(deliveries.delivered_records(files).select(*RECORD_COLUMNS), "records")
     deliveries.report_rejected_files(files, rejected)
-    publication.publish_all_reports(deliveries.delivered_records(files), store)
+    publication.publish_all_reports(records, store)
     return publication.stored_documents(spark, store)
 
 

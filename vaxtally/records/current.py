@@ -7,7 +7,7 @@ from vaxtally.functions.dates import utc_day
 from vaxtally.operators.skew import distinct_in_ranges
 from vaxtally.records.versions import first_versions, latest, revised_versions, superseding
 from vaxtally.sinks.versioned import VersionedTable
-from vaxtally.workspace import materialize
+from vaxtally.workspace import materialize_and_count
 
 
 class RecordTable:
@@ -42,16 +42,11 @@ class RecordTable:
             self.stored.replace(latest(versions))
 
     def _merge(self, versions: DataFrame) -> None:
-        """Find the changes from a few narrow columns, then rewrite only the months they touch."""
-        changes = materialize(
-            superseding(versions, self.stored.read()).select(
-                *versions.columns, F.col("replaced.changed_on").alias("replaced_on")
-            ),
-            "changes",
-        )
-        days = F.explode(F.array("changed_on", F.coalesce("replaced_on", "changed_on")))
-        if months := self.stored.months_of(changes.select(days.alias("changed_on"))):
-            self.stored.upsert(changes.drop("replaced_on"), "record_id", months)
+        """Find the changes from a few narrow columns, and write nothing else."""
+        newer = superseding(versions, self.stored.read()).select(*versions.columns)
+        changes, count = materialize_and_count(newer, "changes")
+        if count:
+            self.stored.upsert(changes, ["record_id"])
 
 
 def _with_day(versions: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from vaxtally.records.versions import (
     revised_versions,
 )
 
-# Figures were published on the first day of each quarter, from April 2021 to April 2023.
+# The default cut-off days: the first of each quarter, from April 2021 to April 2023.
 PUBLICATION_DAYS = tuple(date(2021 + q // 4, 1 + 3 * (q % 4), 1) for q in range(1, 10))
 
 

@@ -75,12 +75,9 @@ def supplier_totals_refresh(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Bring the stored supplier totals up to date from the revisions, and show what moved."""
-    records = read_records(spark, data_dir)
     totals = SupplierTotals(spark, output_path(spark, target, "supplier_totals"))
-    totals.initialize(records)
-    before = totals.read()
-    totals.refresh(records, read_revisions(spark, data_dir))
-    return compare_totals(before, totals.read())
+    totals.refresh(read_records(spark, data_dir), read_revisions(spark, data_dir))
+    return compare_totals(totals.read_unrevised(), totals.read())
 
 
 def totals_as_known(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,17 +16,20 @@ from vaxtally.records.versions import (
 from vaxtally.reports.suppliers import TALLY_KEYS
 from vaxtally.schema import ADULT_AGES
 from vaxtally.sinks.versioned import VersionedTable
+from vaxtally.workspace import materialize_and_count
 
 
 class SupplierTotals:
     """``records`` and ``adults`` by supplier and regional code, each record counted once.
 
-    A refresh first notes in a journal which version of a changed record leaves the totals and
-    which one enters. The journal is then added to the totals under its batch number. It tells a
-    later refresh which revisions are already counted, and lets one that stopped be completed.
+    There are two tables: the totals of the records as first reported, and those with revisions
+    applied. Every change is first noted in a journal, as versions that enter or leave, and then
+    added to both under its batch number. The journal tells a later refresh which records and
+    revisions are already counted, and lets one that stopped be completed.
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        self.reported = VersionedTable(spark, f"{path}/reported")
         self.totals = VersionedTable(spark, f"{path}/totals")
         self.journal = VersionedTable(spark, f"{path}/journal")
 
@@ -34,42 +37,65 @@ class SupplierTotals:
         """The totals as they are now. The DataFrame keeps showing them after a later refresh."""
         return self.totals.read()
 
-    def initialize(self, records: DataFrame) -> None:
-        """Count the records as first reported, unless totals are stored already."""
-        if not self.totals.exists:
-            self.totals.replace(_add_up(_contributions(first_versions(records)).distinct()))
+    def read_unrevised(self) -> DataFrame:
+        """The totals of the same records without any revision."""
+        return self.reported.read()
 
     def refresh(self, records: DataFrame, revisions: DataFrame) -> None:
-        """Apply revisions. ``records`` are those first counted; only the revised ones are used."""
+        """Count the records and then the revisions that are not counted yet."""
+        self.add_records(records)
+        self.apply_revisions(revisions)
+
+    def add_records(self, records: DataFrame) -> None:
+        """Count the records that have not been seen before."""
         self._post_journal()
-        counted = _contributions(first_versions(records))
-        if self.journal.exists:
-            counted = counted.unionByName(self.journal.read().where("enters").drop("enters"))
-        current = latest(semi_join(counted, revisions, ["record_id"]))
+        new = _contributions(first_versions(records)).distinct()
+        if not self.journal.exists:
+            self._note(new.withColumn("enters", F.lit(True)))
+            return
 
+        entered, is_report = self._entered(), F.isnull("revision_id")
+        unseen = new.join(entered.where(is_report), "record_id", "left_anti")
+        new, count = materialize_and_count(unseen, "new")
+        if count == 0:
+            return
+        # Where a revision came before its record, the earlier of the two versions leaves again.
+        revised = latest(semi_join(entered.where(~is_report), new, ["record_id"]))
+        rivals = revised.unionByName(new.join(revised, "record_id", "left_semi"))
+        leaving = rivals.subtract(latest(rivals)).withColumn("enters", F.lit(False))
+        self._note(new.withColumn("enters", F.lit(True)).unionByName(leaving))
+
+    def apply_revisions(self, revisions: DataFrame) -> None:
+        """Move each revised record from its counted version to its latest one."""
+        self._post_journal()
+        current = latest(semi_join(self._entered(), revisions, ["record_id"]))
         incoming = _contributions(revised_versions(revisions))
         movements = F.posexplode(F.array(F.col("replaced"), F.struct(*current.columns)))
-        entries = (
+        self._note(
             superseding(incoming, current)
             .select(movements.alias("side", "version"))
             .where(F.isnotnull("version"))
             .select("version.*", (F.col("side") == 1).alias("enters"))
         )
+
+    def _entered(self) -> DataFrame:
+        return self.journal.read().where("enters").drop("enters")
+
+    def _note(self, entries: DataFrame) -> None:
         self.journal.append(entries, batch=self.journal.last_batch + 1)
         self._post_journal()
 
     def _post_journal(self) -> None:
-        if self.totals.has_batch(self.journal.last_batch):
+        batch = self.journal.last_batch
+        if self.totals.has_batch(batch):
             return
+        entries = self.journal.read_last_batch()
+        reports = entries.where(F.col("enters") & F.isnull("revision_id"))
+        self.reported.merge(_add_up(reports), _add_up, batch)
+
         sign = F.when(F.col("enters"), 1).otherwise(-1)
-        signed = self.journal.read_last_batch().withColumns(
-            {"records": sign * F.col("records"), "adults": sign * F.col("adults")}
-        )
-        self.totals.merge(
-            signed.select(*TALLY_KEYS, "records", "adults"),
-            combine=lambda rows: _add_up(rows).where(F.col("records") > 0),
-            batch=self.journal.last_batch,
-        )
+        signed = entries.withColumns({name: sign * F.col(name) for name in ("records", "adults")})
+        self.totals.merge(_add_up(signed), _settle, batch)
 
 
 def compare_totals(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -103,3 +129,10 @@ def _add_up(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*TALLY_KEYS).agg(
         F.sum("records").alias("records"), F.sum("adults").alias("adults")
     )
+
+
+def _settle(rows: DataFrame) -> DataFrame:
+    """Add movements to totals. More cannot leave than has entered, unless a table is damaged."""
+    fault = F.raise_error("A supplier total would be negative; rebuild the totals in a new folder")
+    remains = F.when(F.least("records", "adults") < 0, fault).otherwise(F.col("records") > 0)
+    return _add_up(rows).where(remains)

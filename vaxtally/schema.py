@@ -46,7 +46,7 @@ TABLE_SCHEMAS = {
 }
 
 # Age labels: all ten bands, then the selections of the zone, peak dose and supplier reports.
-# The published supplier report has never counted 70-79, so ADULT_AGES leaves it out.
+# ADULT_AGES leaves out 70-79; AGES_30_TO_89 has it.
 AGE_BANDS = ("0-12", "12-19", "20-29", "30-39", "40-49", "50-59", "60-69", "70-79", "80-89", "90+")
 YOUNG_AGES = ("12-19", "20-29")
 YOUNGEST_AND_OLDEST = ("0-12", "90+")

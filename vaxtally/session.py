@@ -1,8 +1,9 @@
-"""A Spark session for the command line. The library itself works in any session it is given."""
+"""Spark sessions. The library works in any session it is given, and never changes its settings."""
 
+import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -16,3 +17,21 @@ def open_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, resources and shared folder come from ``spark-submit``."""
     options = {**_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName("vaxtally").config(map=options).getOrCreate()
+
+
+def with_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> SparkSession:
+    """A copy of the session in which some settings differ."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
+        copy.conf.set(name, value)
+    return copy
+
+
+def move_to(session: SparkSession, rows: DataFrame) -> DataFrame:
+    """The same rows as a DataFrame of another session of the application."""
+    name = f"moved_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(name)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        session.catalog.dropGlobalTempView(name)

@@ -12,7 +12,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from vaxtally.sizes import unsplit_if_tiny
 from vaxtally.workspace import scratch_path
 
 
@@ -28,7 +27,10 @@ class DocumentStore(ABC):
         """A collection in no particular order. Fields that a document lacks are null."""
 
     def replace(self, collection: str, documents: DataFrame) -> None:
-        """Make ``documents`` the whole content of a collection."""
+        """Make ``documents`` the whole content of a collection.
+
+        The old ones go before the new ones are read, so compute those first if that can fail.
+        """
         self.write(collection, documents, "overwrite")
 
     def append(self, collection: str, documents: DataFrame) -> None:
@@ -51,8 +53,7 @@ class JsonLinesStore(DocumentStore):
         documents.write.json(self._path(collection), mode=mode, ignoreNullFields=False)
 
     def read(self, spark: SparkSession, collection: str, schema: StructType | str) -> DataFrame:
-        path = self._path(collection)
-        return unsplit_if_tiny(spark.read.json(path, schema=schema, mode="FAILFAST"), path)
+        return spark.read.json(self._path(collection), schema=schema, mode="FAILFAST")
 
     def _path(self, collection: str) -> str:
         if not re.fullmatch(r"[A-Za-z][\w-]*", collection):

@@ -21,7 +21,7 @@ def record_documents_export(spark: SparkSession, data_dir: str, target: Target =
         "record_id", *RECORD_COLUMNS, zone_of().alias("geo_region")
     )
     store = open_store(spark, target)
-    store.replace("records", documents)
+    store.replace("records", materialize(documents))
     return store.read(spark, "records", documents.schema)
 
 
@@ -33,7 +33,7 @@ def site_totals_export(spark: SparkSession, data_dir: str, target: Target = None
         .agg(F.count("*").alias("records"), F.sum(people()).alias("people"))
     )
     store = open_store(spark, target)
-    store.replace("site_totals", totals)
+    store.replace("site_totals", materialize(totals))
     return store.read(spark, "site_totals", totals.schema)
 
 

@@ -2,24 +2,27 @@
 
 Spark's own overwrite deletes before it writes, so a job that stops midway loses the table. Here
 every change goes to a new folder under ``data``, and then a small numbered file under ``_commits``
-lists the folders that make up the table. Stored files are never changed or removed.
+lists the folders that make up the table. Stored files are never changed.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vaxtally import filesystem
 from vaxtally.functions.dates import is_one_of
-from vaxtally.operators.joins import BROADCAST_ROWS
+from vaxtally.operators.joins import join_matching_nulls
 
 _UNDATED = 0
 
+# The folders that this process has written. No other is ever removed.
+_written_here: set[str] = set()
+
 
 class _Folder(NamedTuple):
     name: str
@@ -27,116 +30,178 @@ class _Folder(NamedTuple):
     batch: int | None
 
 
+class _State(NamedTuple):
+    """What a commit file holds. ``overlays`` are folders of upserts that reads still resolve."""
+
+    version: int = 0
+    last_batch: int = -1
+    schema: dict | None = None
+    folders: Sequence[_Folder] = ()
+    key: Sequence[str] = ()
+    overlays: Sequence[str] = ()
+    overlay_rows: int = 0
+    base_rows: int = 0
+
+
 class VersionedTable:
     """A table at ``path`` for one writer and any number of readers.
 
-    With a ``date_column`` it is laid out by month, and a change rewrites only the months that it
-    touches. A change may carry a rising ``batch`` number; one whose number was committed before
-    is skipped, which makes it safe to repeat after a failure.
+    With a ``date_column`` it is laid out by month. A change may carry a rising ``batch`` number;
+    one whose number was committed before is skipped, which makes it safe to repeat after a failure.
     """
 
     def __init__(self, spark: SparkSession, path: str, date_column: str | None = None):
         self.spark = spark
         self.path = path
         self.date_column = date_column
-        self.version = 0
-        self.last_batch = -1
-        self._schema: StructType | None = None
-        self._folders: list[_Folder] = []
-        if latest := filesystem.last_matching(spark, f"{path}/_commits/*.json"):
-            self._adopt(json.loads(filesystem.read_text(spark, latest)))
+        latest = filesystem.last_matching(spark, f"{path}/_commits/*.json")
+        self._state = self._read_commit(latest) if latest else _State()
+
+    @property
+    def version(self) -> int:
+        """The number of commits so far."""
+        return self._state.version
+
+    @property
+    def last_batch(self) -> int:
+        """The number of the latest numbered change, or -1."""
+        return self._state.last_batch
 
     @property
     def exists(self) -> bool:
         """Whether anything was ever committed."""
         return self.version > 0
 
+    def has_batch(self, batch: int | None) -> bool:
+        """Whether the change with this number is already in the table."""
+        return batch is not None and batch <= self.last_batch
+
     def folders(self) -> list[str]:
         """The folders in use. Other folders under ``data`` hold only earlier versions."""
-        return [f"{self.path}/{folder.name}" for folder in self._folders]
-
-    def months_of(self, rows: DataFrame) -> set[int]:
-        """The months in which ``rows`` would be stored, as numbers such as 202106."""
-        if not self.date_column:
-            return {_UNDATED}
-        return {month for (month,) in rows.select(self._month()).distinct().collect()}
+        return self._folders_of(self._state)
 
-    def read(self, months: Collection[int] | None = None) -> DataFrame:
-        """The rows of the table, or of some months."""
-        return self._scan([f for f in self._folders if months is None or f.month in months])
+    def read(self) -> DataFrame:
+        """The rows of the table."""
+        return self._with_upserts(self._scan(self._state.folders))
 
     def read_days(self, days: DataFrame, without_batch: int | None = None) -> DataFrame:
-        """The rows on the dates that occur in ``days``, optionally without those of one batch."""
+        """The rows on the dates that occur in ``days``, optionally less those one batch appended."""
         wanted = days.select(F.unix_date(self.date_column), self._month()).distinct().collect()
         months = {month for _, month in wanted}
-        folders = [folder for folder in self._folders if folder.month in months]
+        folders = [folder for folder in self._state.folders if folder.month in months]
         if without_batch is not None:
             folders = [folder for folder in folders if folder.batch != without_batch]
-        return self._scan(folders).where(is_one_of(self.date_column, [day for day, _ in wanted]))
+        on_days = is_one_of(self.date_column, [day for day, _ in wanted])
+        return self._with_upserts(self._scan(folders)).where(on_days)
 
     def read_last_batch(self) -> DataFrame:
-        """The rows that the latest numbered change wrote."""
-        return self._scan([folder for folder in self._folders if folder.batch == self.last_batch])
-
-    def has_batch(self, batch: int | None) -> bool:
-        """Whether the change with this number is already in the table."""
-        return batch is not None and batch <= self.last_batch
+        """The rows that the latest numbered change appended."""
+        return self._scan([f for f in self._state.folders if f.batch == self.last_batch])
 
     def load(self, rows: DataFrame) -> None:
         """Replace the whole table without a shuffle, by rows already partitioned by date."""
-        self._commit(rows.withColumn("month", self._month()), [], None)
+        self._store(rows.withColumn("month", self._month()), [], None)
 
-    def replace(
-        self, rows: DataFrame, months: Collection[int] | None = None, batch: int | None = None
-    ) -> None:
-        """Put ``rows`` in the place of the whole table, or of some months."""
+    def replace(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Put ``rows`` in the place of the whole table."""
         if not self.has_batch(batch):
-            self._commit(self._arrange(rows), self._folders_outside(months), batch)
+            self._store(self._arrange(rows), [], batch)
 
     def append(self, rows: DataFrame, batch: int | None = None, compact_at: int = 64) -> None:
         """Add rows. Whenever ``compact_at`` batches have piled up, they are first made one."""
         if self.has_batch(batch):
             return
-        pieces = [folder for folder in self._folders if folder.batch is not None]
+        self.compact()
+        pieces = [folder for folder in self._state.folders if folder.batch is not None]
         if len({piece.batch for piece in pieces}) >= compact_at:
-            others = [folder for folder in self._folders if folder.batch is None]
-            self._commit(self._arrange(self._scan(pieces)), others, None)
-        self._commit(self._arrange(rows), self._folders, batch)
+            others = [folder for folder in self._state.folders if folder.batch is None]
+            self._store(self._arrange(self._scan(pieces)), others, None)
+        self._store(self._arrange(rows), self._state.folders, batch)
 
     def merge(
-        self,
-        rows: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        batch: int | None = None,
-        days: DataFrame | None = None,
+        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: int | None = None
     ) -> None:
         """Store what ``combine`` makes of ``rows`` and the stored rows of their months.
 
-        ``rows`` must already be combined among themselves. The months are those of ``days``, if
-        given, which must have all the months of ``rows`` and may be cheaper to read or have more.
+        This rewrites those months, so it suits small tables. ``rows`` must already be combined
+        among themselves.
         """
         if not self.exists:
-            self.replace(rows, batch=batch)
+            self.replace(rows, batch)
         elif not self.has_batch(batch):
-            months = self.months_of(rows if days is None else days)
-            self.replace(combine(self.read(months).unionByName(rows)), months, batch)
+            self.compact()
+            touched, others = self._split_by_months(rows)
+            merged = combine(self._scan(touched).unionByName(rows))
+            self._store(self._arrange(merged), others, batch)
 
-    def upsert(self, rows: DataFrame, key: str, months: Collection[int]) -> None:
-        """Put ``rows`` in the place of the stored rows with their integer ``key``.
+    def upsert(
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        batch: int | None = None,
+        removed: DataFrame | None = None,
+        compact_at: int = 64,
+    ) -> None:
+        """Put ``rows`` in the place of the stored rows with their ``key``, and drop ``removed``.
 
-        ``months`` must cover both. Up to ``BROADCAST_ROWS`` keys are broadcast, and the stored
-        rows that stay are then copied without a shuffle.
+        Each key may occur once in the two; null is a value like any other. Only these rows are
+        written, and reads lay them over the others. Once such rows amount to a quarter of the
+        table they are first folded in, and once they fill ``compact_at`` folders, made one.
         """
-        stored, keys = self.read(months), rows.select(key)
-        if keys.count() <= BROADCAST_ROWS:
-            staying = stored.join(F.broadcast(keys), key, "left_anti")
-            arranged = staying.withColumn("month", self._month()).unionByName(self._arrange(rows))
-        else:
-            arranged = self._arrange(stored.join(keys, key, "left_anti").unionByName(rows))
-        self._commit(arranged, self._folders_outside(months), None)
-
-    def _folders_outside(self, months: Collection[int] | None) -> list[_Folder]:
-        return [] if months is None else [f for f in self._folders if f.month not in months]
+        if not self.exists:
+            self.replace(rows, batch)
+        elif not self.has_batch(batch):
+            if 4 * self._state.overlay_rows > self._state.base_rows:
+                self.compact()
+            elif len(self._state.overlays) >= compact_at:
+                self._overlay(self._upserts(), key, None, [])
+            changes = rows.withColumn("_removed", F.lit(False))
+            if removed is not None:
+                changes = changes.unionByName(removed.withColumn("_removed", F.lit(True)))
+            self._overlay(changes, key, batch, self._state.overlays)
+
+    def compact(self) -> None:
+        """Fold the upserts into the months that they touch, so that reads need no join."""
+        if self._state.overlays:
+            upserts, stored = self._upserts(), self._scan(self._state.folders)
+            replaced = join_matching_nulls(stored, upserts, self._state.key, "left_semi")
+            touched, others = self._split_by_months(replaced.unionByName(upserts.drop("_removed")))
+            self._store(self._arrange(self._with_upserts(self._scan(touched))), others, None)
+
+    def reclaim(self, keep_versions: int = 10) -> list[str]:
+        """Free the space of all but the latest versions, which readers may still be using.
+
+        Only folders that this process wrote are removed. The other unused ones are returned, and
+        the owner of the table may remove them at any time.
+        """
+        if keep_versions < 1:
+            raise ValueError("The current version must be kept")
+        kept = range(max(self.version - keep_versions, 0) + 1, self.version + 1)
+        states = [self._read_commit(self._commit_path(version)) for version in kept]
+        in_use = {folder for state in states for folder in self._folders_of(state)}
+
+        left = []
+        for name in filesystem.names_matching(self.spark, f"{self.path}/data/[0-9]*-*"):
+            location = f"{self.path}/data/{name}"
+            if int(name.partition("-")[0]) > self.version:
+                continue
+            months = filesystem.names_matching(self.spark, f"{location}/month=*")
+            parts = {location, *(f"{location}/{month}" for month in months)}
+            unused = sorted(parts - in_use - {location}) if parts & in_use else [location]
+            for folder in unused:
+                if location in _written_here:
+                    filesystem.remove_folder(self.spark, folder)
+                else:
+                    left.append(folder)
+        return left
+
+    def _split_by_months(self, rows: DataFrame) -> tuple[list[_Folder], list[_Folder]]:
+        """The folders of the months in which ``rows`` would be stored, and the other folders."""
+        months = {_UNDATED}
+        if self.date_column:
+            months = {month for (month,) in rows.select(self._month()).distinct().collect()}
+        touched = [folder for folder in self._state.folders if folder.month in months]
+        return touched, [folder for folder in self._state.folders if folder.month not in months]
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """Bring the rows of each ``month`` together, in as many tasks as its size calls for."""
@@ -148,42 +213,87 @@ class VersionedTable:
         day = self.date_column
         return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(_UNDATED))
 
-    def _scan(self, folders: list[_Folder]) -> DataFrame:
+    def _scan(self, folders: Collection[_Folder]) -> DataFrame:
         if not self.exists:
             raise FileNotFoundError(f"Nothing was committed to {self.path}")
-        paths = [f"{self.path}/{folder.name}" for folder in folders]
-        if not paths:
-            return self.spark.createDataFrame([], self._schema).limit(0)
-        return self.spark.read.schema(self._schema).parquet(*paths)
-
-    def _commit(self, arranged: DataFrame, kept: list[_Folder], batch: int | None) -> None:
-        version = self.version + 1
-        rows = arranged.drop("month") if self.date_column else arranged
-        commit = {
-            "version": version,
-            "last_batch": self.last_batch if batch is None else batch,
-            "schema": rows.schema.jsonValue(),
-            "folders": kept + self._write(arranged, f"data/{version}-{uuid.uuid4().hex}", batch),
-        }
-        location = f"{self.path}/_commits/{version:012d}.json"
-        filesystem.publish_text(self.spark, location, json.dumps(commit))
-        self._adopt(commit)
-
-    def _write(self, arranged: DataFrame, name: str, batch: int | None) -> list[_Folder]:
+        schema = StructType.fromJson(self._state.schema)
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{f.name}" for f in folders])
+
+    def _scan_overlays(self) -> DataFrame:
+        schema = StructType.fromJson(self._state.schema)
+        reader = self.spark.read.schema(schema.add("_removed", "boolean").add("_version", "long"))
+        return reader.parquet(*[f"{self.path}/{name}" for name in self._state.overlays])
+
+    def _upserts(self) -> DataFrame:
+        """The latest change of each key in the overlays."""
+        changes, key = self._scan_overlays(), self._state.key
+        if len(self._state.overlays) == 1:
+            return changes.drop("_version")
+        values = F.struct(*[name for name in changes.columns if name not in (*key, "_version")])
+        latest = changes.groupBy(*key).agg(F.max_by(values, "_version").alias("_values"))
+        return latest.select(*key, "_values.*")
+
+    def _with_upserts(self, stored: DataFrame) -> DataFrame:
+        if not self._state.overlays:
+            return stored
+        key = self._state.key
+        staying = join_matching_nulls(stored, self._scan_overlays().select(*key), key, "left_anti")
+        return staying.unionByName(self._upserts().where(~F.col("_removed")).drop("_removed"))
+
+    def _store(self, arranged: DataFrame, kept: Sequence[_Folder], batch: int | None) -> None:
+        """Commit the ``kept`` folders and new ones with the rows, without any overlay."""
+        name = self._new_folder()
         location = f"{self.path}/{name}"
-        if not self.date_column:
+        if self.date_column:
+            # Sorting lets a reader of a few days skip the others.
+            by_day = arranged.sortWithinPartitions("month", self.date_column)
+            by_day.write.parquet(location, partitionBy="month")
+            schema = arranged.drop("month").schema
+            written = [
+                _Folder(f"{name}/{child}", int(child.removeprefix("month=")), batch)
+                for child in filesystem.names_matching(self.spark, f"{location}/month=*")
+            ]
+        else:
             arranged.write.parquet(location)
-            return [_Folder(name, _UNDATED, batch)]
-        # Sorting lets a reader of a few days skip the others.
-        by_day = arranged.sortWithinPartitions("month", self.date_column)
-        by_day.write.parquet(location, partitionBy="month")
-        return [
-            _Folder(f"{name}/{child}", int(child.removeprefix("month=")), batch)
-            for child in filesystem.names_matching(self.spark, f"{location}/month=*")
-        ]
-
-    def _adopt(self, commit: dict) -> None:
-        self.version = commit["version"]
-        self.last_batch = commit["last_batch"]
-        self._schema = StructType.fromJson(commit["schema"])
-        self._folders = [_Folder(*folder) for folder in commit["folders"]]
+            schema, written = arranged.schema, [_Folder(name, _UNDATED, batch)]
+        self._commit(_State(schema=schema.jsonValue(), folders=[*kept, *written]), batch)
+
+    def _overlay(
+        self, changes: DataFrame, key: Sequence[str], batch: int | None, kept: Sequence[str]
+    ) -> None:
+        """Commit the ``kept`` overlays and a new one with the changes."""
+        state, name, seen = self._state, self._new_folder(), Observation()
+        stamped = changes.hint("rebalance").withColumn("_version", F.lit(self.version).cast("long"))
+        stamped.observe(seen, F.count("*").alias("rows")).write.parquet(f"{self.path}/{name}")
+        overlaid = state._replace(
+            key=list(key),
+            overlays=[*kept, name],
+            overlay_rows=seen.get["rows"] + (state.overlay_rows if kept else 0),
+            base_rows=state.base_rows or self._scan(state.folders).count(),
+        )
+        self._commit(overlaid, batch)
+
+    def _new_folder(self) -> str:
+        name = f"data/{self.version + 1}-{uuid.uuid4().hex}"
+        _written_here.add(f"{self.path}/{name}")
+        return name
+
+    def _commit(self, state: _State, batch: int | None) -> None:
+        last_batch = self.last_batch if batch is None else batch
+        state = state._replace(version=self.version + 1, last_batch=last_batch)
+        text = json.dumps(state._asdict())
+        filesystem.publish_text(self.spark, self._commit_path(state.version), text)
+        self._state = state
+
+    def _commit_path(self, version: int) -> str:
+        return f"{self.path}/_commits/{version:012d}.json"
+
+    def _read_commit(self, location: str) -> _State:
+        state = _State(**json.loads(filesystem.read_text(self.spark, location)))
+        return state._replace(folders=[_Folder(*folder) for folder in state.folders])
+
+    def _folders_of(self, state: _State) -> list[str]:
+        names = [*(folder.name for folder in state.folders), *state.overlays]
+        return [f"{self.path}/{name}" for name in names]

@@ -1,18 +1,22 @@
-"""Records from a bulk source: the fact table, or a CSV extract of any size."""
+"""Records from a bulk source: the fact table, or a CSV extract of any size.
+
+An extract is read by the same rules as delivered files. But it is one data set, so a file that
+lacks a column fails the job; and blank lines before a header, and empty files, are no fault.
+"""
 
-import csv
-import functools
-from collections import defaultdict
 from collections.abc import Sequence
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import DataType, IntegerType, StringType
 
-from vaxtally import filesystem
+from vaxtally.functions import csv_text
 from vaxtally.schema import RECORD_COLUMNS, RECORD_SCHEMA
-from vaxtally.sources.tables import has_table, require_columns, table_path
+from vaxtally.sources.csv_files import FolderFiles
+from vaxtally.sources.deliveries import check_headers, field, header_names, split_lines
+from vaxtally.sources.tables import ColumnError, has_table, require_columns, table_path
+
+MOST_COLUMNS = 10_000
 
 
 def load_records(
@@ -32,44 +36,58 @@ def load_records(
 def read_csv_extract(
     spark: SparkSession,
     path: str,
-    columns: Sequence[str] = RECORD_COLUMNS,
+    columns: Sequence[str] | None = RECORD_COLUMNS,
     infer_types: bool = False,
 ) -> DataFrame:
-    """Record ``columns`` from a CSV file with a header, or from a folder of such files.
+    """``columns`` from a CSV file with a header, or from a folder of such files.
 
-    Columns are found by name, in any order and case, and others are ignored. They get the types
-    of the record schema, and a value that does not fit becomes null. ``infer_types`` spends one
-    more pass to take wider types for the numbers, such as 64-bit or fractional, from the values.
+    Columns are found by name, in any order and case. None stands for all that any file has, in
+    lower case and null where a file lacks them. Record columns get their declared types, in which
+    a value that does not fit is null, and other columns are text.
 
-    Spark's CSV reader splits large files over tasks, but binds a whole folder by the positions in
-    one header. So the first line of each file is looked at, and each layout gets its own scan.
+    ``infer_types`` spends one more pass. A record's numbers are then as wide as their readable
+    values need, and any other column gets the narrowest type that fits all its values.
     """
-    files = [unquote(uri) for uri in spark.read.text(path).inputFiles()]
-    layouts = defaultdict(list)
-    for file, line in zip(files, filesystem.first_lines(spark, files)):
-        if line is not None:
-            layouts[line.removeprefix("\ufeff")].append(file)
-    if not layouts:
-        require_columns(columns, [], path)
-    scans = [_read_layout(spark, *layout, columns, infer_types) for layout in layouts.items()]
-    return functools.reduce(lambda a, b: a.unionByName(b), scans)
-
-
-def _read_layout(
-    spark: SparkSession, header: str, files: list[str], columns: Sequence[str], infer_types: bool
-) -> DataFrame:
-    names = next(csv.reader([header.lower()]))
-    require_columns(columns, names, files[0])
-    patterns = [filesystem.escape_pattern(file) for file in files]
-    options = {"header": True, "escape": '"'}
+    source = FolderFiles(spark, [path])
+    files = source.files.where(F.isnotnull("filled_at"))
+    names = _all_names(files, path) if columns is None else list(columns)
+    checked = check_headers(files, names, "first_filled")
+
+    is_sound = F.size("repeated_columns") == 0 if columns is None else F.col("accepted")
+    worst = checked.orderBy(is_sound, "file_name").select("header", "file_name").first()
+    header, place = worst or ([], path)
+    require_columns([name for name in names if columns or name in header], header, place)
 
-    types = {name: RECORD_SCHEMA[name].dataType for name in columns}
+    lines = split_lines(source, checked, names, F.col("filled_at"))
+    fitting = [None] * len(names)
     if infer_types:
-        inferred = spark.read.csv(patterns, inferSchema=True, **options).schema
-        for name, field in zip(names, inferred):
-            if isinstance(types.get(name), NumericType) and isinstance(field.dataType, NumericType):
-                types[name] = field.dataType
-
-    fields = [name if name in types else f"unused_{place}" for place, name in enumerate(names)]
-    as_text = spark.read.csv(patterns, ", ".join(f"{name} string" for name in fields), **options)
-    return as_text.select([F.col(name).try_cast(types[name]).alias(name) for name in columns])
+        fitting = lines.select([_fitting(name, field(i)) for i, name in enumerate(names)]).first()
+    return lines.select(
+        [
+            csv_text.read_as(field(index), _type_of(name, bits)).alias(name)
+            for index, (name, bits) in enumerate(zip(names, fitting))
+        ]
+    )
+
+
+def _all_names(files: DataFrame, path: str) -> list[str]:
+    named = files.select(F.posexplode(header_names("first_filled")).alias("place", "name"))
+    in_order = named.where(F.col("name") != "").groupBy("name").agg(F.min("place").alias("place"))
+    names = [row.name for row in in_order.orderBy("place", "name").take(MOST_COLUMNS + 1)]
+    if not 0 < len(names) <= MOST_COLUMNS:
+        raise ColumnError(f"Cannot read {path}: it must have 1 to {MOST_COLUMNS} named columns")
+    return names
+
+
+def _fitting(name: str, value: Column) -> Column:
+    """In a record column, a value that is no number is unreadable and has no say in the type."""
+    bits = csv_text.fitting_types(value)
+    is_number = bits.bitwiseAND(csv_text.DOUBLE) != 0
+    return F.bit_and(F.when(is_number, bits) if name in RECORD_COLUMNS else bits)
+
+
+def _type_of(name: str, fitting: int | None) -> DataType:
+    declared = RECORD_SCHEMA[name].dataType if name in RECORD_COLUMNS else None
+    if fitting and declared in (None, IntegerType()):
+        return next(data_type for bit, data_type in csv_text.TYPES.items() if fitting & bit)
+    return declared or StringType()

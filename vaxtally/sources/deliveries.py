@@ -1,85 +1,53 @@
 """Records from the CSV files that regional offices deliver, each with a header of its own.
 
-Deliveries are many and small, so they are handled as a table with one file per row: ``file_id``,
-``file_name`` and ``content``. A header is interpreted once per file and travels with that file's
-lines, so reading needs no join.
+A delivery is loaded or it is named as rejected; none is passed over in silence.
 """
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from vaxtally import filesystem
 from vaxtally.functions import csv_text
 from vaxtally.functions.arrays import once
 from vaxtally.schema import RECORD_COLUMNS, RECORD_SCHEMA
-from vaxtally.sizes import cores, has_small_input
-from vaxtally.sources.tables import has_table, read_table, stream_reader, stream_table
-from vaxtally.workspace import materialize
+from vaxtally.sources.csv_files import CsvFiles, FolderFiles, StoredFiles
+from vaxtally.sources.tables import has_table, read_table
 
 log = logging.getLogger(__name__)
 
-_LINES_PER_CHUNK = 500
-_WHOLE_CSV_FILES = {
-    "format": "binaryFile",
-    "schema": "path string, modificationTime timestamp, length bigint, content binary",
-    "pathGlobFilter": "*.[cC][sS][vV]",
-}
 
-
-def load_deliveries(spark: SparkSession, source: str) -> DataFrame:
-    """The deliveries in ``source``, which is a data folder or else a folder of CSV files."""
-    if has_table(spark, source, "vaccination_files"):
-        return read_table(spark, source, "vaccination_files")
-    return read_delivery_folder(spark, source)
-
-
-def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``.csv`` files of a folder, named by their path, with a hash of it for an id."""
-    files = spark.read.load(folder, **_WHOLE_CSV_FILES)
-    filled = _as_deliveries(files, "_metadata.file_path")
-    # The reader passes over files of no bytes, which must still be named as rejected.
-    paths = [(uri, "") for uri in files.inputFiles()]
-    listed = _as_deliveries(spark.createDataFrame(paths, "uri string, content string"), "uri")
-    return filled.unionByName(materialize(listed.join(filled, "file_name", "left_anti"), "empty"))
-
-
-def stream_deliveries(spark: SparkSession, source: str, files_per_batch: int = 0) -> DataFrame:
-    """:func:`load_deliveries` as a stream. In a folder, files of no bytes go unnoticed."""
+def load_deliveries(spark: SparkSession, source: str) -> CsvFiles:
+    """The deliveries in ``source``: a data folder, or else a CSV file or a folder of them."""
     if has_table(spark, source, "vaccination_files"):
-        return stream_table(spark, source, "vaccination_files", files_per_batch)
-    files = stream_reader(spark, files_per_batch).load(source, **_WHOLE_CSV_FILES)
-    return _as_deliveries(files, "_metadata.file_path")
+        return StoredFiles(read_table(spark, source, "vaccination_files"))
+    return FolderFiles(spark, [source], filesystem.leaves(spark, source))
 
 
-def _as_deliveries(files: DataFrame, uri: str) -> DataFrame:
-    name = F.regexp_replace(uri, ":///", ":/")
-    return files.select(
-        F.xxhash64(name).alias("file_id"), name.alias("file_name"), F.col("content").cast("string")
-    )
-
-
-def content_digest() -> Column:
-    """A SHA-256 digest that stands in for a file's content in shuffles. Null counts as empty."""
-    return F.sha2(F.coalesce("content", F.lit("")), 256)
+def header_names(line: str = "first_line") -> Column:
+    """The names in a header line, in lower case."""
+    return F.transform(csv_text.fields_of(F.lower(line)), csv_text.unescaped)
 
 
-def check_headers(files: DataFrame) -> DataFrame:
-    """Add the lower-case ``header`` and what is wrong with it.
+def check_headers(
+    files: DataFrame, columns: Sequence[str] = RECORD_COLUMNS, line: str = "first_line"
+) -> DataFrame:
+    """Add the ``header`` and what is wrong with it.
 
     A file is ``accepted`` if it has no ``missing_columns`` and no ``repeated_columns``.
     """
-    required = F.lit(sorted(RECORD_COLUMNS))
+    required = F.lit(sorted(columns))
     header = F.col("header")
 
     def is_repeated(name: Column) -> Column:
         return F.size(header) - F.size(F.array_remove(header, name)) > 1
 
     suspects = F.when(F.array_distinct(header) == header, F.array()).otherwise(required)
-    names = csv_text.fields_of(F.lower(csv_text.header_of(F.col("content"))))
     return (
-        files.withColumn("header", once(F.transform(names, csv_text.unescaped)))
+        files.withColumn("header", once(header_names(line)))
         .withColumns(
             {
                 "missing_columns": F.array_except(required, header),
@@ -90,68 +58,73 @@ def check_headers(files: DataFrame) -> DataFrame:
     )
 
 
-def rejected_files(files: DataFrame) -> DataFrame:
-    """The files that cannot be loaded, with the columns at fault."""
-    return (
-        check_headers(files)
-        .where(~F.col("accepted"))
-        .select("file_id", "file_name", "missing_columns", "repeated_columns")
+def rejected_files(checked: DataFrame) -> DataFrame:
+    """The files that :func:`check_headers` did not accept, with the columns at fault.
+
+    The ``reason`` is ``faulty_header``, ``no_header`` (also for an empty file or folder), or
+    ``hidden`` for a name that starts with ``_`` or ``.``, as unfinished uploads do.
+    """
+    reason = (
+        F.when(F.col("is_hidden"), "hidden")
+        .when(F.col("first_line") == "", "no_header")
+        .otherwise("faulty_header")
+    )
+    return checked.where(~F.col("accepted")).select(
+        "file_id", "file_name", "missing_columns", "repeated_columns", reason.alias("reason")
     )
 
 
-def report_rejected_files(files: DataFrame, path: str) -> None:
+def report_rejected_files(source: CsvFiles, path: str) -> None:
     """Store :func:`rejected_files` at ``path`` as JSON lines, and warn if there are any."""
     seen = Observation()
-    rejected = rejected_files(files).observe(seen, F.count("*").alias("files"))
-    rejected.write.json(path, mode="overwrite")
+    rejected = rejected_files(check_headers(source.files))
+    rejected.observe(seen, F.count("*").alias("files")).write.json(path, mode="overwrite")
     if count := seen.get["files"]:
         log.warning("Rejected %d files; %s names them and the columns at fault", count, path)
 
 
-def numbered_lines(files: DataFrame, *carried: Column | str) -> DataFrame:
-    """Every ``line`` of every file with its ``line_number``, ``file_id`` and ``carried`` columns.
+def split_lines(
+    source: CsvFiles, checked: DataFrame, columns: Sequence[str], header_at: Column
+) -> DataFrame:
+    """The non-empty lines after the header of some checked files, ready for :func:`field`.
 
-    In small input, one file can be much of the work and cores can go without any, so its lines are
-    dealt out in chunks before they are parsed. Large input is spread enough and is not shuffled.
+    ``surplus`` is how many more fields a line has than its header.
     """
-    per_file = files.select("file_id", *carried, "content")
-    lines = per_file.select(
-        "*", F.posexplode(csv_text.lines_of(F.col("content"))).alias("index", "line")
-    ).select(*per_file.columns[:-1], (F.col("index") + 1).alias("line_number"), "line")
+    places = F.transform(F.lit(list(columns)), lambda name: F.array_position("header", name) - 1)
+    lines = source.lines(
+        checked,
+        places.cast("array<int>").alias("places"),
+        F.size("header").alias("width"),
+        header_at.alias("header_at"),
+    )
+    return (
+        lines.where((F.col("line_number") > F.col("header_at")) & (F.col("line") != ""))
+        .withColumn("fields", once(csv_text.fields_of(F.col("line"))))
+        .withColumn("surplus", F.size("fields") - F.col("width"))
+    )
 
-    chunk = F.floor(F.col("line_number") / _LINES_PER_CHUNK)
-    return lines.repartition(cores(files), "file_id", chunk) if has_small_input(files) else lines
 
+def field(index: int) -> Column:
+    """One of the ``columns`` of :func:`split_lines` as written; null if file or line lack it."""
+    return F.expr(f"get(fields, places[{index}])")
 
-def parsed_lines(files: DataFrame) -> DataFrame:
-    """The non-empty data lines of the accepted files, each read into the record columns.
 
-    Empty, absent and unreadable fields are null. Each field is also kept as written, and
-    ``surplus`` is how many more fields the line has than its header.
-    """
-    places = [F.array_position("header", name).cast("int") for name in RECORD_COLUMNS]
-    lines = numbered_lines(
-        check_headers(files).where("accepted"),
-        F.array(*places).alias("places"),
-        F.size("header").alias("width"),
-    ).where((F.col("line_number") > 1) & (F.col("line") != ""))
+def parsed_lines(source: CsvFiles, chosen: DataFrame | None = None) -> DataFrame:
+    """The data lines of the accepted files, or of the accepted among some, read into records.
 
-    texts = {
-        _as_written(name): F.expr(f"try_element_at(fields, places[{index}])")
-        for index, name in enumerate(RECORD_COLUMNS)
-    }
+    Empty, absent and unreadable fields are null.
+    """
+    accepted = check_headers(source.files if chosen is None else chosen).where("accepted")
+    texts = {_as_written(name): field(index) for index, name in enumerate(RECORD_COLUMNS)}
     values = {
-        field.name: csv_text.read_as(F.col(_as_written(field.name)), field.dataType)
-        for field in RECORD_SCHEMA
+        column.name: csv_text.read_as(F.col(_as_written(column.name)), column.dataType)
+        for column in RECORD_SCHEMA
     }
-    return (
-        lines.withColumn("fields", once(csv_text.fields_of(F.col("line"))))
-        .withColumns({**texts, "surplus": F.size("fields") - F.col("width")})
-        .withColumns(values)
-    )
+    lines = split_lines(source, accepted, RECORD_COLUMNS, F.lit(1)).withColumns(texts)
+    return lines.withColumns({**values, "line_number": F.col("line_number").cast("int")})
 
 
-def checked_lines(files: DataFrame) -> DataFrame:
+def checked_lines(source: CsvFiles) -> DataFrame:
     """:func:`parsed_lines` with the ``raw_line`` and the ``reason`` why it is malformed, if any.
 
     The reasons are ``too_few_fields``, ``too_many_fields`` and ``unreadable``. The last comes
@@ -169,15 +142,15 @@ def checked_lines(files: DataFrame) -> DataFrame:
         .when(F.size("bad_columns") > 0, "unreadable")
     )
     return (
-        parsed_lines(files)
+        parsed_lines(source)
         .withColumn("bad_columns", F.array_compact(F.array(*unreadable)))
         .withColumns({"raw_line": F.col("line"), "reason": reason})
     )
 
 
-def delivered_records(files: DataFrame) -> DataFrame:
-    """One record per non-empty data line of the accepted files, malformed lines included."""
-    return parsed_lines(files).select("file_id", "line_number", *RECORD_COLUMNS)
+def delivered_records(source: CsvFiles, chosen: DataFrame | None = None) -> DataFrame:
+    """One record per line of :func:`parsed_lines`, malformed lines included."""
+    return parsed_lines(source, chosen).select("file_id", "line_number", *RECORD_COLUMNS)
 
 
 def _as_written(name: str) -> str:

@@ -1,38 +1,32 @@
 """What delivered CSV files look like, to be read before loading them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaxtally.functions import csv_text
 from vaxtally.functions.arrays import once
 from vaxtally.operators.joins import as_lookup
 from vaxtally.schema import RECORD_COLUMNS
-from vaxtally.sources.deliveries import check_headers, content_digest, numbered_lines
+from vaxtally.sources.csv_files import CsvFiles
+from vaxtally.sources.deliveries import check_headers
 from vaxtally.workspace import materialize
 
-# One bit per type that a value can fit, from the narrowest type to the widest.
-_INT, _BIGINT, _DOUBLE, _DATE = 1, 2, 4, 8
-_TYPE_NAMES = {_INT: "int", _BIGINT: "bigint", _DOUBLE: "double", _DATE: "date"}
 
-
-def header_report(files: DataFrame) -> DataFrame:
+def header_report(source: CsvFiles) -> DataFrame:
     """Per file: the faults of its header, its data lines, and the file that it is a ``copy_of``.
 
-    The contents are read once and only their digests are shuffled.
+    Copies are found by their digests, so no content is shuffled for it.
     """
-    lines = csv_text.lines_of(F.coalesce("content", F.lit("")))
     extra = F.array_except("header", F.lit(["", *RECORD_COLUMNS]))
     checked = materialize(
-        check_headers(files).select(
+        check_headers(source.summaries()).select(
             "file_id",
             "accepted",
             "missing_columns",
             "repeated_columns",
             F.sort_array(extra).alias("extra_columns"),
-            F.size(F.filter(lines, lambda line, index: (index > 0) & (line != "")))
-            .cast("long")
-            .alias("data_lines"),
-            content_digest().alias("digest"),
+            "data_lines",
+            "digest",
         ),
         "headers",
     )
@@ -49,46 +43,29 @@ def header_report(files: DataFrame) -> DataFrame:
     )
 
 
-def inferred_types(files: DataFrame) -> DataFrame:
+def inferred_types(source: CsvFiles) -> DataFrame:
     """Per file and header field, the narrowest type that fits all its non-empty values.
 
     The types are ``int``, ``bigint``, ``double``, ``date`` and, failing those or lacking any
     value, ``string``.
     """
-    header = csv_text.header_of(F.col("content"))
+    header = F.col("first_line")
     names = F.transform(csv_text.fields_of(header), csv_text.unescaped)
     # The header line stays in without fields, so that a file without data keeps its columns.
     fields = F.when(F.col("line_number") > 1, csv_text.fields_of(F.col("line")))
     cells = (
-        numbered_lines(files.where(header != "").withColumn("names", once(names)), "names")
+        source.lines(source.files.where(header != "").withColumn("names", once(names)), "names")
         .withColumn("fields", fields)
         .select("file_id", "fields", F.posexplode("names").alias("place", "column_name"))
         .withColumn("value", F.get("fields", F.col("place")))
     )
     narrowest = [
-        F.when(F.col("fitting").bitwiseAND(bit) != 0, name) for bit, name in _TYPE_NAMES.items()
+        F.when(F.col("fitting").bitwiseAND(bit) != 0, data_type.simpleString())
+        for bit, data_type in csv_text.TYPES.items()
     ]
     return (
         cells.groupBy("file_id", (F.col("place") + 1).alias("column_number"), "column_name")
-        .agg(F.bit_and(_fitting_types(F.col("value"))).alias("fitting"))
+        .agg(F.bit_and(csv_text.fitting_types(F.col("value"))).alias("fitting"))
         .withColumn("inferred_type", F.coalesce(*narrowest, F.lit("string")))
         .drop("fitting")
     )
-
-
-def _fitting_types(value: Column) -> Column:
-    """The bits of all types that a value fits; null for no value."""
-    number = (
-        F.when(value.contains("."), _DOUBLE)
-        .when(value.try_cast("int").isNotNull(), _INT | _BIGINT | _DOUBLE)
-        .when(value.try_cast("bigint").isNotNull(), _BIGINT | _DOUBLE)
-        .otherwise(_DOUBLE)
-    )
-    is_date = value.rlike(csv_text.DATE_PATTERN) & value.try_cast("date").isNotNull()
-    sorts_after_digits = value >= ":"
-    return (
-        F.when(sorts_after_digits, 0)
-        .when(value.rlike(csv_text.DECIMAL_PATTERN), number)
-        .when(is_date, _DATE)
-        .when(value != "", 0)
-    )

@@ -1,4 +1,4 @@
-"""Jobs that bring data in. ``source`` is a data folder or a folder of delivered CSV files."""
+"""Jobs that bring data in. ``source`` is a data folder, a CSV file or a folder of CSV files."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from vaxtally.schema import RECORD_COLUMNS
 from vaxtally.sinks.tables import write_with_quarantine
 from vaxtally.sources import deliveries, inspection
-from vaxtally.sources.tables import read_records
+from vaxtally.sources.bulk import read_csv_extract
+from vaxtally.sources.tables import has_table, read_records
 from vaxtally.sources.views import run_sql
 from vaxtally.workspace import output_path
 
@@ -55,7 +56,12 @@ def csv_infer_types(spark: SparkSession, source: str) -> DataFrame:
 
 
 def sql_over_records(
-    spark: SparkSession, data_dir: str, statement: str = SUPPLIER_AGE_REACH_SQL
+    spark: SparkSession, source: str, statement: str = SUPPLIER_AGE_REACH_SQL
 ) -> DataFrame:
-    """Run an analyst's SQL statement, which finds the records under the name ``dataset``."""
-    return run_sql(read_records(spark, data_dir), statement)
+    """Run an analyst's SQL statement, which finds the records under the name ``dataset``.
+
+    If ``source`` is a CSV extract, ``dataset`` has all its columns, with inferred types.
+    """
+    if has_table(spark, source, "vaccinations"):
+        return run_sql(read_records(spark, source), statement)
+    return run_sql(read_csv_extract(spark, source, columns=None, infer_types=True), statement)

@@ -76,6 +76,8 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 0
 ) -> DataFrame:
     """A table as a stream of the files in it, present and future."""
-    # The file source refuses the path of a single file, but takes a pattern that matches it.
-    pattern = re.sub(r"(.)$", r"[\1]", table_path(data_dir, name))
-    return stream_reader(spark, files_per_batch).schema(TABLE_SCHEMAS[name]).parquet(pattern)
+    path = table_path(data_dir, name)
+    if filesystem.is_file(spark, path):
+        # The file source refuses the path of a single file, but takes a pattern that matches it.
+        path = re.sub(r"(.)$", r"[\1]", path)
+    return stream_reader(spark, files_per_batch).schema(TABLE_SCHEMAS[name]).parquet(path)

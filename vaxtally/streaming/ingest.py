@@ -1,15 +1,28 @@
-"""Load delivered CSV files as they arrive."""
+"""Load delivered CSV files as they arrive, in a table or in an inbox folder."""
 
+from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from vaxtally import filesystem
+from vaxtally.operators.joins import as_lookup
 from vaxtally.sinks.versioned import VersionedTable
 from vaxtally.sources import deliveries
+from vaxtally.sources.csv_files import CsvFiles, FolderFiles, StoredFiles, path_of
+from vaxtally.sources.tables import stream_reader
 from vaxtally.streaming.ledger import Ledger
 from vaxtally.streaming.runner import result_table, start
+from vaxtally.workspace import materialize
+
+# Only the names are read from this source, so the size of a file does not matter to it.
+_FILE_NAMES = {
+    "format": "binaryFile",
+    "schema": "path string, modificationTime timestamp, length bigint, content binary",
+    "recursiveFileLookup": True,
+}
 
 
 def rejected_table(spark: SparkSession, folder: str) -> VersionedTable:
@@ -18,24 +31,59 @@ def rejected_table(spark: SparkSession, folder: str) -> VersionedTable:
 
 
 def ingest_deliveries(files: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Append the records of each distinct file content once, whatever its id and name."""
-    spark = files.sparkSession
+    """Append the records of each distinct ``content`` once, whatever its id and name."""
+    return _ingest(files, StoredFiles, folder, every)
+
+
+def ingest_inbox(
+    spark: SparkSession, inbox: str, folder: str, every: str | None = None, files_per_batch: int = 0
+) -> StreamingQuery:
+    """:func:`ingest_deliveries` for all files in and below a folder, of any size.
+
+    The stream only announces their names, and each batch reads its files in parallel blocks. What
+    no reader sees, such as an empty file, is found by listing the inbox with each batch.
+    """
+
+    def names(files: DataFrame) -> DataFrame:
+        return files.select(path_of("_metadata.file_path").alias("path"))
+
+    def open_batch(arrived: DataFrame) -> CsvFiles:
+        session, rejected = arrived.sparkSession, rejected_table(spark, folder)
+        present = filesystem.leaves(session, inbox)
+        unseen = present.subtract(names(session.read.load(inbox, **_FILE_NAMES)))
+        if rejected.exists:
+            unseen = unseen.subtract(rejected.read().select("file_name"))
+        paths = [filesystem.escape_pattern(path) for (path,) in arrived.collect()]
+        return FolderFiles(session, paths, arrived.union(unseen))
+
+    announced = names(stream_reader(spark, files_per_batch).load(inbox, **_FILE_NAMES))
+    return _ingest(announced, open_batch, folder, every)
+
+
+def unread_records(source: CsvFiles, accepted: DataFrame, admitted: DataFrame) -> DataFrame:
+    """The records of the admitted files. The others are usually few, so they are what is joined."""
+    repeats = accepted.select("file_id").join(admitted, "file_id", "left_anti")
+    unread = source.files.join(as_lookup(repeats), "file_id", "left_anti")
+    return deliveries.delivered_records(source, unread)
+
+
+def _ingest(
+    stream: DataFrame, open_batch: Callable[[DataFrame], CsvFiles], folder: str, every: str | None
+) -> StreamingQuery:
+    spark = stream.sparkSession
     contents = Ledger(spark, f"{folder}/contents", key="digest", date_column="first_date")
     records = result_table(spark, folder)
     rejected = rejected_table(spark, folder)
 
-    def handle_batch(arrived: DataFrame, batch: int) -> None:
-        one_of_each = arrived.groupBy(
-            deliveries.content_digest().alias("digest"), _first_date().alias("first_date")
-        ).agg(F.min("file_id").alias("file_id"))
-        unread = arrived.join(contents.admit(one_of_each, batch), "file_id", "left_semi")
-        records.append(deliveries.delivered_records(unread), batch)
-        rejected.append(deliveries.rejected_files(arrived), batch)
-
-    return start(files.select("file_id", "file_name", "content"), handle_batch, folder, every)
+    # Copies share their first date, so it tells where in the ledger to look for one.
+    filed_on = F.coalesce("first_date", F.lit(date(2000, 1, 1))).alias("first_date")
 
+    def handle_batch(arrived: DataFrame, batch: int) -> None:
+        source = open_batch(arrived)
+        checked = materialize(deliveries.check_headers(source.summaries()).drop("content"), "files")
+        accepted = checked.where("accepted")
+        one_of_each = accepted.groupBy("digest", filed_on).agg(F.min("file_id").alias("file_id"))
+        records.append(unread_records(source, accepted, contents.admit(one_of_each, batch)), batch)
+        rejected.append(deliveries.rejected_files(checked), batch)
 
-def _first_date() -> Column:
-    """The first date written in a file. Copies share it, so it tells where to look for one."""
-    written = F.regexp_substr("content", F.lit("20[0-9]{2}-[0-9]{2}-[0-9]{2}"))
-    return F.coalesce(written.try_cast("date"), F.lit(date(2000, 1, 1)))
+    return start(stream, handle_batch, folder, every)

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vaxtally.functions.counts import people
-from vaxtally.sources.deliveries import stream_deliveries
-from vaxtally.sources.tables import read_table, stream_table
+from vaxtally.sources.tables import has_table, read_table, stream_table
 from vaxtally.streaming import ingest, reports, revisions, sites
 from vaxtally.streaming.runner import result_table
 from vaxtally.workspace import output_path
@@ -95,9 +94,13 @@ def stream_csv_ingest(
     ``source`` is a data folder or a folder of CSV files.
     """
     folder = output_path(spark, target, "live_deliveries")
-    files = stream_deliveries(spark, source, files_per_batch)
+    if has_table(spark, source, "vaccination_files"):
+        files = stream_table(spark, source, "vaccination_files", files_per_batch)
+        query = ingest.ingest_deliveries(files, folder)
+    else:
+        query = ingest.ingest_inbox(spark, source, folder, files_per_batch=files_per_batch)
     return (
-        _result(spark, ingest.ingest_deliveries(files, folder), folder)
+        _result(spark, query, folder)
         .groupBy("administration_date", "region")
         .agg(F.count("*").alias("records"), F.sum(people()).alias("people"))
     )

@@ -57,10 +57,7 @@ def _from_state(
 
     # A query keeps the number of partitions that it starts with, and saves each in every batch.
     # A setting that suits the records would mean thousands of files for a few thousand tallies.
-    usual = spark.conf.get(_PARTITIONS)
-    few = min(int(usual), spark.sparkContext.defaultParallelism, _MAX_STATE_PARTITIONS)
-    spark.conf.set(_PARTITIONS, few)
-    try:
-        return start(state, handle_batch, folder, every, output_mode="complete")
-    finally:
-        spark.conf.set(_PARTITIONS, usual)
+    usual = int(spark.conf.get(_PARTITIONS))
+    few = min(usual, spark.sparkContext.defaultParallelism, _MAX_STATE_PARTITIONS)
+    state = move_to(with_settings(spark, {_PARTITIONS: few}), state)
+    return start(state, handle_batch, folder, every, output_mode="complete")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from vaxtally.sinks.versioned import VersionedTable
+from vaxtally.workspace import short_lived_scratch
 
 
 def result_table(
@@ -25,13 +26,18 @@ def start(
     """Hand each batch and its number to ``handle_batch``, which must bear being given one twice.
 
     With an interval such as ``"5 minutes"`` the query runs until it is stopped. Without one, it
-    catches up with the input and ends.
+    catches up with the input and ends. A batch's scratch tables go when it is done.
     """
+
+    def run_batch(rows: DataFrame, batch: int) -> None:
+        with short_lived_scratch(rows.sparkSession):
+            handle_batch(rows, batch)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(**trigger)
-        .foreachBatch(handle_batch)
+        .foreachBatch(run_batch)
         .start()
     )

@@ -6,17 +6,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vaxtally.functions.arrays import array_literal
 from vaxtally.functions.counts import people
 from vaxtally.functions.dates import MICROS_PER_SECOND, SECONDS_PER_DAY, reporting_lag_days, utc_day
 from vaxtally.operators.filters import where_present
+from vaxtally.operators.joins import join_matching_nulls
 from vaxtally.streaming.ledger import Ledger
 from vaxtally.streaming.runner import result_table, start
 from vaxtally.trends.series import SITE_DAY
+from vaxtally.workspace import materialize
 
 # Stored with each session, so that a batch can find the sessions around it.
 SESSION_DAYS = {"started_on": "session_start", "ended_on": "session_end"}
 
+_SESSION_KEY = ["site_id", "session_start"]
+
 
 def daily_totals(
     records: DataFrame,
@@ -27,7 +30,7 @@ def daily_totals(
 ) -> StreamingQuery:
     """Keep totals per site and session date, counting each record once.
 
-    A late record is added to its own day. A batch rewrites only the months that it has records of.
+    A late record is added to its own day. A batch writes only the totals that it changes.
     """
     spark = records.sparkSession
     seen = Ledger(spark, f"{folder}/records", key="record_id", date_column="reported_on")
@@ -44,7 +47,12 @@ def daily_totals(
 
     def handle_batch(arrived: DataFrame, batch: int) -> None:
         fresh = seen.admit(arrived, batch)
-        totals.merge(add_up(fresh), add_up, batch, days=fresh)
+        parts = fresh.select(*SITE_DAY, *measures)
+        if totals.exists:
+            touched = fresh.select(*SITE_DAY).distinct()
+            stored = join_matching_nulls(totals.read_days(fresh), touched, SITE_DAY, "left_semi")
+            parts = parts.unionByName(stored.drop("site_type"))
+        totals.upsert(add_up(parts), SITE_DAY, batch)
 
     contributions = records.select(
         "record_id",
@@ -66,7 +74,7 @@ def upload_sessions(
     """Keep each site's upload sessions: runs of submissions at most ``gap`` apart.
 
     A batch is turned into sessions and merged with the stored ones around it, so a row that
-    arrives late can still join two of them.
+    arrives late can still join two of them. Only the sessions that change are written.
     """
     sessions = result_table(records.sparkSession, folder, date_column="started_on")
     seconds = int(gap.total_seconds())
@@ -76,8 +84,15 @@ def upload_sessions(
         # leaves even the busiest site a few dozen rows per day to be sorted.
         slot = F.floor(F.unix_seconds("session_start") / seconds)
         found = _join_up(_spans(arrived, slot), seconds)
-        days = _days_in_reach(sessions.read(), arrived, seconds) if sessions.exists else None
-        sessions.merge(found, lambda spans: _join_up(spans, seconds), batch, days)
+        if not sessions.exists:
+            sessions.replace(found, batch)
+        elif not sessions.has_batch(batch):
+            found = materialize(found, "found")
+            near = materialize(_in_reach(sessions.read(), found, seconds), "near")
+            merged = materialize(_join_up(near.unionByName(found), seconds), "merged")
+            absorbed = near.join(merged, _SESSION_KEY, "left_anti")
+            changed = merged.subtract(near.select(*merged.columns))
+            sessions.upsert(changed, _SESSION_KEY, batch, removed=absorbed)
 
     submissions = where_present(records, "site_id").select(
         "site_id",
@@ -118,14 +133,20 @@ def _join_up(spans: DataFrame, gap_seconds: int) -> DataFrame:
     return _spans(labelled, F.col("opened_at")).withColumns(days)
 
 
-def _days_in_reach(stored: DataFrame, arrived: DataFrame, gap_seconds: int) -> DataFrame:
-    """The days of a batch, and those on which the stored sessions began that it could touch."""
-    own = arrived.select(utc_day("session_start").alias("started_on"))
-    days = [day for (day,) in own.select(F.unix_date("started_on")).distinct().collect()]
-    if not days:
-        return own
+def _in_reach(stored: DataFrame, found: DataFrame, gap_seconds: int) -> DataFrame:
+    """The stored sessions on or next to the days on which their site has a new one."""
     margin = gap_seconds // SECONDS_PER_DAY + 1
-    first, last = F.unix_date("started_on") - margin, F.unix_date("ended_on") + margin
-    recent = stored.where(F.col("ended_on") >= F.date_from_unix_date(F.lit(min(days) - margin)))
-    touched = recent.where(F.exists(array_literal(days, "int"), lambda d: d.between(first, last)))
-    return own.unionByName(touched.select("started_on"))
+    reach = found.select(
+        F.col("site_id").alias("site"),
+        F.date_sub("started_on", margin).alias("first"),
+        F.date_add("ended_on", margin).alias("last"),
+    ).distinct()
+
+    def overlaps(first: Column, last: Column) -> Column:
+        return (F.col("ended_on") >= first) & (F.col("started_on") <= last)
+
+    # The whole batch's period is a constant, by which the scan can skip files.
+    period = reach.select(F.unix_date(F.min("first")), F.unix_date(F.max("last"))).first()
+    around = stored.where(overlaps(*[F.date_from_unix_date(F.lit(day)) for day in period]))
+    is_near = (F.col("site_id") == F.col("site")) & overlaps(F.col("first"), F.col("last"))
+    return around.join(reach, is_near, "left_semi")

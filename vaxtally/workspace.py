@@ -4,14 +4,20 @@ Intermediate results are kept there instead of on executors, so losing an execut
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from vaxtally import filesystem
+from vaxtally.session import move_to, with_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_short_lived: ContextVar[list[str]] = ContextVar("short_lived")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -28,7 +34,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder. What is written there lasts as long as the JVM."""
-    return f"{filesystem.make_temporary_folder(spark, shared_folder(spark), 'vaxtally')}/{label}"
+    folder = filesystem.make_temporary_folder(spark, shared_folder(spark), "vaxtally")
+    _short_lived.get([]).append(folder)
+    return f"{folder}/{label}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the scratch folders that this thread made within it."""
+    made: list[str] = []
+    token = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in made:
+            filesystem.remove_folder(spark, folder)
 
 
 def output_path(spark: SparkSession, target: str | None, name: str) -> str:
@@ -48,6 +69,16 @@ def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_and_release(rows: DataFrame, label: str = "rows") -> DataFrame:
+    """:func:`materialize`, and free the disk of the shuffles behind it at once.
+
+    Spark would otherwise keep their files until some later garbage collection.
+    """
+    spark = rows.sparkSession
+    tidy = with_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+    return move_to(spark, materialize(move_to(tidy, rows), label))
+
+
 def materialize_and_measure(rows: DataFrame, total: Column, label: str) -> tuple[DataFrame, int]:
     """:func:`materialize`, and a count or sum that is taken during the write; 0 without rows."""
     seen = Observation()
