@@ -27,14 +27,25 @@ from tokenizers import Tokenizer
 
 from vaxtally import filesystem
 from vaxtally.llm import rans
-from vaxtally.llm.batches import MEGABYTE, Memo, concatenate_lists, offsets_of, per_worker, rebatch
+from vaxtally.llm.batches import (
+    MEGABYTE,
+    Memo,
+    byte_view,
+    concatenate_lists,
+    offsets_of,
+    per_worker,
+    rebatch,
+    strings_at,
+)
 from vaxtally.llm.corpus import text_or_empty
-from vaxtally.llm.fingerprints import split_words
+from vaxtally.llm.fingerprints import Words, split_words
 from vaxtally.operators.ranking import sort_evenly
 
 FORMAT = "rans-frames-1"
 FRAME_TEXT_BYTES = 6 * MEGABYTE
 
+_PROBE = "Two  Words, one.\nIt's e.g. 12, x_1... Über\tall."
+
 _FRAME = (
     "shard int, start long, doc_ids array<long>, lengths array<long>, index_crc32 long, "
     "frequencies binary, "
@@ -61,8 +72,9 @@ def write(
 ) -> None:
     """Encode each whole ``text``, append ``end_id``, and store the ids by ascending ``doc_id``.
 
-    ``by_word`` is for tokenizers that drop white space and never merge across it. It gives the
-    same ids several times faster, as each distinct word is encoded once per process.
+    ``by_word`` is for tokenizers that ignore case, drop white space, and keep letters apart from
+    punctuation. It gives the same ids several times faster, as each distinct word is encoded once
+    per process. A tokenizer that shows otherwise on a trial text is refused.
 
     A null or empty text is the end id alone. Null ids come last, rows with one id are ordered by
     a hash of their text, and a repeated row is stored each time. Other columns are ignored. An
@@ -149,16 +161,42 @@ class _Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.memo = Memo(self._encode_each) if by_word else None
+        self.memo = Memo(self._encode_words) if by_word else None
+        if self.encode(pa.array([_PROBE])) != self._encode_whole(pa.array([_PROBE])):
+            raise ValueError("This tokenizer gives other ids word by word; leave by_word off")
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if self.memo is None:
-            return self._encode_each(texts)
-        words = split_words(texts)
+            return self._encode_whole(texts)
+        words = _plain_words(texts)
         return concatenate_lists(self.memo(words.strings), words.offsets)
 
-    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
+    def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
         # One call per text stays on the task's own core; a batch call would start threads.
         encode = self.tokenizer.encode
         encoded = [encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
         return pa.array(encoded, pa.list_(pa.int32()))
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """ASCII letters need no normalising or splitting, so they go straight to the model."""
+        encode, merge = self.tokenizer.encode, self.tokenizer.model.tokenize
+        encoded = [
+            [token.id for token in merge(word.lower())]
+            if word.isascii() and word.isalpha()
+            else encode(word, add_special_tokens=False).ids
+            for word in words.to_numpy(zero_copy_only=False)
+        ]
+        return pa.array(encoded, pa.list_(pa.int32()))
+
+
+def _plain_words(texts: pa.Array) -> Words:
+    """Words with a small first letter and without a full stop or comma, so that fewer differ."""
+    words = split_words(texts)
+    data, bounds = byte_view(words.strings)
+    is_letter = (data | 0x20) - ord("a") < 26
+    cuts = np.zeros(len(data) + 1, bool)
+    cuts[1:-1] = is_letter[:-1] & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    cuts[bounds] = True
+    offsets = np.flatnonzero(cuts)
+    lowered = data | (cuts[:-1] & is_letter).view(np.uint8) * 0x20
+    return Words(strings_at(lowered, offsets), np.searchsorted(offsets, bounds[words.offsets]))
