@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaxtally.functions.arrays import once
 from vaxtally.sources.tables import table_path
 from vaxtally.workspace import materialize_and_count
 
@@ -68,11 +67,18 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def set_aside(rows: DataFrame, *needed: str) -> tuple[DataFrame, list[Column]]:
+    """The ``needed`` columns and, under neutral names, all; and what to select to get all back."""
+    neutral = [f"own_{place}" for place in range(len(rows.columns))]
+    restored = [F.col(name).alias(own) for name, own in zip(neutral, rows.columns)]
+    return rows.select(*needed, "*").toDF(*needed, *neutral), restored
+
+
 def with_fields(rows: DataFrame, result: Column, names: Sequence[str]) -> DataFrame:
     """Compute a struct once per row and add its fields, replacing columns of the same names."""
-    held = unused_name(rows, "_result")
-    fields = {name: F.col(held)[name] for name in names}
-    return rows.withColumn(held, once(result)).withColumns(fields).drop(held)
+    held = [unused_name(rows, f"_{name}") for name in names]
+    computed = rows.select("*", F.inline(F.array(result)).alias(*held))
+    return computed.withColumns(dict(zip(names, map(F.col, held)))).drop(*held)
 
 
 def sized_lookup(rows: DataFrame, row_bytes: int) -> DataFrame:

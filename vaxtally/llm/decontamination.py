@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaxtally.functions.arrays import once
-from vaxtally.llm.corpus import sized_lookup, text_key, text_or_empty, with_text_results
+from vaxtally.llm.corpus import set_aside, sized_lookup, text_key, text_or_empty, with_text_results
 
 TOKEN = r"[\p{L}\p{M}\p{N}]+"
 
@@ -115,8 +115,8 @@ def flag(docs: DataFrame, benchmark: DataFrame, seeding: Seeding = Seeding()) ->
 
 def keep_clean(docs: DataFrame, benchmark: DataFrame, seeding: Seeding = Seeding()) -> DataFrame:
     """The rows that :func:`flag` finds clean, with their own columns unchanged."""
-    wrapped = docs.select("text", F.struct("*").alias("document"))
-    return flag(wrapped, benchmark, seeding).where(~F.col("contaminated")).select("document.*")
+    texts, own_columns = set_aside(docs, "text")
+    return flag(texts, benchmark, seeding).where(~F.col("contaminated")).select(own_columns)
 
 
 def _seeds(texts: DataFrame, owner: Column, seeding: Seeding) -> DataFrame:

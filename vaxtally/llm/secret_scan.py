@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from vaxtally.llm import crf
 from vaxtally.llm.batches import MEGABYTE, annotate, byte_view, offsets_of, per_worker
-from vaxtally.llm.corpus import excerpt, text_or_empty
+from vaxtally.llm.corpus import excerpt, set_aside, text_or_empty
 from vaxtally.llm.secret_examples import Example, make_examples
 from vaxtally.llm.secret_features import N_FEATURES, tokenize
 from vaxtally.operators.ranking import top_k
@@ -107,9 +107,9 @@ def scan(docs: DataFrame, tagger: crf.Field) -> DataFrame:
 
 def redact(docs: DataFrame, tagger: crf.Field) -> DataFrame:
     """The same rows and columns, with each secret value in ``text`` replaced by a placeholder."""
-    scanned = scan(docs.select("text", F.struct("*").alias("document")), tagger)
-    document = F.col("document").withField("text", F.coalesce("redacted", "text"))
-    return scanned.select(document.alias("document")).select("document.*")
+    texts, columns = set_aside(docs, "text")
+    columns[docs.columns.index("text")] = F.coalesce("redacted", "text").alias("text")
+    return scan(texts, tagger).select(columns)
 
 
 def rule_spans(text: str) -> list[Span]:
