@@ -104,7 +104,7 @@ def _deal_into_cells(texts: DataFrame, cell_bytes: int) -> DataFrame:
     """Give each distinct text a ``set_id`` and a ``cell``.
 
     A text's home is the fingerprint of its sketch that most others have too, so a family has few
-    homes. A home that is too heavy for one cell is split evenly over as many as it needs.
+    homes. A home that is too heavy for one cell is split evenly over a run of neighbouring ones.
     """
     weight = F.col("n_bytes").cast("long") + _BYTES_PER_TEXT
     texts, total = materialize_and_measure(texts.distinct(), F.sum(weight), "linkable")
@@ -115,7 +115,7 @@ def _deal_into_cells(texts: DataFrame, cell_bytes: int) -> DataFrame:
 
     part = F.pmod(F.xxhash64("text_key"), F.ceil(F.col("best.load") / cell_bytes))
     cells = exchange.count_groups(texts, total, cell_bytes)
-    cell = F.pmod(F.xxhash64("best.home", part), F.lit(cells))
+    cell = F.pmod(F.hash("best.home") + part, F.lit(cells))
     set_id = F.monotonically_increasing_id()
     return sized_lookup(chosen.select("text_key", set_id.alias("set_id"), cell.alias("cell")), 64)
 
@@ -213,13 +213,21 @@ def _open_visits(postings: DataFrame, labels: DataFrame) -> DataFrame:
     lists = ranked.groupBy("list").agg(F.max("rank").alias("largest"), is_open).where("is_open")
     contested = materialize(ranked.join(sized_lookup(lists, 32), "list"), "contested")
     strays = contested.where(F.col("rank") != F.col("largest"))
-    other_side = (~F.col("is_probe")).alias("is_probe")
-    hosts = contested.select("list", other_side, F.col("cell").alias("host"))
+
+    # A set's lists mostly lead to the same neighbouring cells, so those are merged as bit sets.
+    other_side, street = ~F.col("is_probe"), F.shiftright("cell", 6).alias("street")
+    hosts = contested.groupBy("list", other_side.alias("is_probe"), street).agg(
+        F.expr("bit_or(shiftleft(1L, int(cell % 64)))").alias("doors")
+    )
+    door = F.explode(F.expr("filter(sequence(0, 63), door -> bit_get(doors, door) = 1)"))
     return (
-        strays.join(materialize(hosts.distinct(), "hosts"), ["list", "is_probe"])
-        .where(F.col("host") != F.col("cell"))
-        .select("set_id", F.col("host").alias("cell"))
-        .distinct()
+        strays.join(materialize(hosts, "hosts"), ["list", "is_probe"])
+        .groupBy("set_id", F.col("cell").alias("home"), "street")
+        .agg(F.bit_or("doors").alias("doors"))
+        .withColumn("door", door)
+        .withColumn("cell", 64 * F.col("street") + F.col("door"))
+        .where(F.col("cell") != F.col("home"))
+        .select("set_id", "cell")
     )
 
 
