@@ -46,6 +46,18 @@ def regroup(
     rows: DataFrame, steps: Steps, groups: int, schema: str, fan_out: int = FAN_OUT
 ) -> DataFrame:
     """All results of the steps, for records whose group numbers are below ``groups``."""
+    blocks = scatter(rows, steps, groups, fan_out)
+    return blocks.mapInArrow(lambda arrived: results(arrived, steps), schema)
+
+
+def results(blocks: Batches, steps: Steps) -> Batches:
+    """The results in a task's share of :func:`scatter`. They can feed a further exchange."""
+    for _, settled, content in _arrivals(blocks):
+        yield content if settled else steps.finish(content)
+
+
+def scatter(rows: DataFrame, steps: Steps, groups: int, fan_out: int = FAN_OUT) -> DataFrame:
+    """The packed records, with all blocks of a group side by side in one partition."""
     strides = [1]
     while strides[0] * fan_out < groups:
         strides.insert(0, strides[0] * fan_out)
@@ -73,10 +85,6 @@ def regroup(
 
         return forward
 
-    def arrive(blocks: Batches) -> Batches:
-        for _, settled, content in _arrivals(blocks):
-            yield content if settled else steps.finish(content)
-
     partitions = min(groups, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def shuffled(blocks: DataFrame) -> DataFrame:
@@ -85,7 +93,7 @@ def regroup(
     blocks = rows.mapInArrow(depart, _BLOCKS)
     for stride in strides[1:]:
         blocks = shuffled(blocks).mapInArrow(relay(stride), _BLOCKS)
-    return shuffled(blocks).mapInArrow(arrive, schema)
+    return shuffled(blocks)
 
 
 def _pack(station: int, settled: bool, content: pa.RecordBatch) -> pa.RecordBatch:

@@ -15,6 +15,7 @@ from vaxtally.llm import exchange
 from vaxtally.llm.batches import (
     MEGABYTE,
     annotate,
+    byte_view,
     offsets_of,
     owners_of,
     ranges,
@@ -72,9 +73,25 @@ def count_shared(docs: DataFrame, width: int, text_bytes: int) -> DataFrame:
             )
 
     texts = docs.select(text_or_empty().alias("text"), text_key().alias("text_key"))
-    steps = exchange.Steps(shingles, _settle_shared, lambda records: _settle_shared(records)[1])
-    counted = exchange.regroup(texts, steps, groups, "text_key binary, n_shared long")
-    return counted.groupBy("text_key").agg(F.sum("n_shared").alias("n_shared"))
+    by_shingle = exchange.Steps(shingles, _settle_shared, lambda found: _settle_shared(found)[1])
+
+    # In a large corpus each shingle of a text is in a group of its own, so credits go back packed.
+    def credits(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rebatch(exchange.results(blocks, by_shingle), 8 * MEGABYTE):
+            leading_bits = byte_view(batch["text_key"])[0].view(np.uint32)[::4]
+            yield batch.append_column("group", pa.array((leading_bits % groups).astype(np.int32)))
+
+    by_text = exchange.Steps(
+        credits, lambda found: (_add_up(found, "group"), _add_up(found[:0])), _add_up
+    )
+    blocks = exchange.scatter(texts, by_shingle, groups)
+    return exchange.regroup(blocks, by_text, groups, "text_key binary, n_shared long")
+
+
+def _add_up(credits: pa.RecordBatch, *also_by: str) -> pa.RecordBatch:
+    keys = ["text_key", *also_by]
+    sums = pa.table(credits).group_by(keys, use_threads=False).aggregate([("n_shared", "sum")])
+    return pa.record_batch([column.combine_chunks() for column in sums], [*keys, "n_shared"])
 
 
 def _settle_shared(records: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
