@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from vaxtally.llm import exchange
 from vaxtally.llm.batches import MEGABYTE, rebatch, sorted_groups
 from vaxtally.llm.components import connected_components
-from vaxtally.llm.corpus import sized_lookup, text_key, text_or_empty
+from vaxtally.llm.corpus import set_aside, sized_lookup, text_key, text_or_empty
 from vaxtally.llm.pigeonhole import Signatures, Similarity, fingerprint_sets, linked_groups
 from vaxtally.llm.shared_shingles import count_shared, describe_texts
 from vaxtally.operators.ranking import top_k_per_group
@@ -93,11 +93,12 @@ def keep_one_per_group(docs: DataFrame, similarity: Similarity = Similarity()) -
         row_bytes=96,
     )
 
-    wrapped = docs.select("doc_id", text_key().alias("text_key"), F.struct("*").alias("document"))
-    judged = wrapped.withColumn("identity", identity).join(fates, "identity", "left")
-    repeated = top_k_per_group(judged.where("stays"), ["identity"], [F.to_json("document")], 1)
-    unique = judged.where(F.col("stays").isNull())
-    return unique.select("document.*").union(repeated.select("document.*"))
+    texts, own_columns = set_aside(docs, "doc_id", "text")
+    keyed = texts.withColumn("text_key", text_key()).withColumn("identity", identity)
+    judged = keyed.join(fates, "identity", "left")
+    any_order = [F.to_json(F.struct(*texts.columns[2:]))]
+    repeated = top_k_per_group(judged.where("stays"), ["identity"], any_order, 1)
+    return judged.where(F.isnull("stays")).select(own_columns).union(repeated.select(own_columns))
 
 
 def _deal_into_cells(texts: DataFrame, cell_bytes: int) -> DataFrame:
