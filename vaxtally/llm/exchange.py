@@ -4,6 +4,9 @@ A record per word is too small to be a Spark row: the row would cost several tim
 So a task packs the records that go the same way into one compressed Arrow block, and Spark
 shuffles the blocks. For blocks to stay full, records go at most ``FAN_OUT`` ways at once. With
 more groups than that they take several hops, each of which fixes one digit of the group number.
+
+What a task settles by itself depends on which records meet in one batch. So the rows of each input
+partition must be sorted: a task that is run again after a loss then sends the same blocks.
 """
 
 from collections.abc import Callable, Iterator
@@ -88,7 +91,8 @@ def scatter(rows: DataFrame, steps: Steps, groups: int, fan_out: int = FAN_OUT)
     partitions = min(groups, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def shuffled(blocks: DataFrame) -> DataFrame:
-        return blocks.repartitionById(partitions, "station").sortWithinPartitions("station")
+        gathered = blocks.repartitionById(partitions, "station")
+        return gathered.sortWithinPartitions("station", "block")
 
     blocks = rows.mapInArrow(depart, _BLOCKS)
     for stride in strides[1:]:

@@ -237,7 +237,8 @@ def _verify(
 ) -> DataFrame:
     """Links that connect what each cell finds among its residents and its visitors.
 
-    Visitors are let in a few at a time, so a cell's memory does not depend on their number.
+    Visitors are let in a few at a time, so a cell's memory does not depend on their number. They
+    come in a fixed order, so a task that is repeated returns the same links.
     """
     visitors = (
         residents.withColumnRenamed("cell", "home")
@@ -260,7 +261,7 @@ def _verify(
                 yield _spanning_links(pa.concat_batches([*hosts, party]), similarity)
 
     gathered = _by_cell(seated(residents, 0).union(seated(visitors, 1)))
-    in_order = gathered.sortWithinPartitions("cell", "is_visitor")
+    in_order = gathered.sortWithinPartitions("cell", "is_visitor", "set_id")
     return in_order.mapInArrow(link, "set_id long, linked_to long")
 
 

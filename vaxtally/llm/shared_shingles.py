@@ -84,7 +84,7 @@ def count_shared(docs: DataFrame, width: int, text_bytes: int) -> DataFrame:
     by_text = exchange.Steps(
         credits, lambda found: (_add_up(found, "group"), _add_up(found[:0])), _add_up
     )
-    blocks = exchange.scatter(texts, by_shingle, groups)
+    blocks = exchange.scatter(texts.sortWithinPartitions("text_key"), by_shingle, groups)
     return exchange.regroup(blocks, by_text, groups, "text_key binary, n_shared long")
 
 

@@ -77,7 +77,8 @@ def _repeats(docs: DataFrame, window: int, words_per_group: int) -> DataFrame:
         _drop_copies,
         lambda suffixes: _read_tree(suffixes, window),
     )
-    return exchange.regroup(texts, steps, groups, "rank long, digest long, start int, end int")
+    in_order = texts.sortWithinPartitions("digest", "rank")
+    return exchange.regroup(in_order, steps, groups, "rank long, digest long, start int, end int")
 
 
 def _crowded_prefixes(texts: DataFrame, window: int, above: int) -> tuple[np.ndarray, int]:
