@@ -1,10 +1,10 @@
 """Quality filtering: two counting rules, and a likelihood ratio against trusted documents.
 
-Tokens, which are words and runs of punctuation, and their pairs are hashed into a fixed number of
-buckets. The bucket counts of the trusted documents and of the whole corpus are two multinomials,
-and a document scores the mean logarithm of their ratio over its own tokens and pairs (Xie et al.,
-2023). Text that resembles the trusted documents scores about zero. Everything runs in the JVM, and
-no text is shuffled unless the trusted ids are too many to broadcast.
+Words, pairs of words and runs of punctuation are hashed into a fixed number of buckets. The bucket
+counts of the trusted documents and of the whole corpus are two multinomials, and a document scores
+the mean logarithm of their ratio over its own features (Xie et al., 2023). Text that resembles the
+trusted documents scores about zero. Everything runs in the JVM, and no text is shuffled unless the
+trusted ids are too many to broadcast.
 """
 
 import math
@@ -14,7 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaxtally.functions.arrays import array_literal, once
-from vaxtally.llm.corpus import WORD, sized_lookup, text_or_empty, with_fields, words
+from vaxtally.llm.corpus import (
+    WORD,
+    set_aside,
+    sized_lookup,
+    text_or_empty,
+    unused_name,
+    with_fields,
+    words,
+)
 
 BUCKETS = 2**16
 LEAST_SCORE = -0.5
@@ -22,7 +30,7 @@ LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 
 _REPEAT_WINDOW = 3
-_TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
+_MARKS = r"\p{Punct}+"
 _SYMBOLS = r"[#*$%&|<>]"
 _PSEUDO_COUNT = 2
 
@@ -30,7 +38,7 @@ _PSEUDO_COUNT = 2
 _UNITS_PER_NAT = 1000
 
 
-def fit(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> list[int]:
+def fit(docs: DataFrame, trusted: DataFrame) -> list[int]:
     """The log ratio of each bucket, counted over all of ``docs`` in one pass.
 
     ``trusted`` lists the ``doc_id`` of the documents to resemble; repeats, nulls and unknown ids
@@ -39,18 +47,25 @@ def fit(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> list[int
     """
     listed = trusted.select("doc_id").distinct().withColumn("trusted", F.lit(True))
     marked = docs.select("doc_id", "text").join(sized_lookup(listed, 32), "doc_id", "left")
+
+    text, place, n_words = text_or_empty(), F.col("place"), F.col("n_words")
+    single, before = _bucket(F.col("token")), _bucket(F.col("words")[place - 1])
+    pair = F.when((place > 0) & (place < n_words), _pair_bucket(before, single))
     counts = (
-        marked.select("trusted", once(_features(text_or_empty())).alias("features"))
-        .select("trusted", F.explode("features").alias("feature"))
-        .groupBy(F.pmod("feature", F.lit(buckets)).alias("bucket"))
+        marked.select("trusted", "text", once(words(text)).alias("words"))
+        .withColumn("n_words", F.size("words"))
+        .select("*", F.posexplode(F.concat("words", _marks(text))).alias("place", "token"))
+        .select("trusted", F.stack(F.lit(2), single, pair).alias("bucket"))
+        .where(F.isnotnull("bucket"))
+        .groupBy("bucket")
         .agg(F.count("trusted").alias("target"), F.count("*").alias("raw"))
         .collect()
     )
     share = sum(row.target for row in counts) / max(sum(row.raw for row in counts), 1)
-    log_ratios = [0] * buckets
-    for bucket, target, raw in counts:
+    log_ratios = [0] * BUCKETS
+    for number, target, raw in counts:
         ratio = (target + _PSEUDO_COUNT) / (raw * share + _PSEUDO_COUNT)
-        log_ratios[bucket] = round(_UNITS_PER_NAT * math.log(ratio))
+        log_ratios[number] = round(_UNITS_PER_NAT * math.log(ratio))
     return log_ratios
 
 
@@ -69,45 +84,36 @@ def judge(
     A null text counts as empty, and so fails. Every row is returned, repeated ones too, and
     columns that have the name of a result are replaced.
     """
-    text, weights = text_or_empty(), array_literal(log_ratios, "int")
-
-    def mean_log_ratio(features: Column) -> Column:
-        total = F.aggregate(
-            features,
-            F.lit(0).cast("long"),
-            lambda so_far, feature: so_far + weights[F.pmod(feature, F.lit(len(log_ratios)))],
-        )
-        return total / F.greatest(F.size(features), F.lit(1)) / _UNITS_PER_NAT
-
-    def measures(found: Column) -> Column:
-        return F.struct(
-            F.size(found).cast("long").alias("n_words"),
-            F.length(F.array_join(found, "")).cast("long").alias("word_chars"),
-            _let(_hashes(found), _repeated_words).cast("long").alias("n_repeat_words"),
-            _let(_features(text), mean_log_ratio).alias("log_ratio"),
-        )
-
+    text = text_or_empty()
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    repeated_lines = _let(lines, lambda filled: F.size(filled) - F.size(F.array_distinct(filled)))
-    of_words = _let(words(text), measures)
+    counts = {
+        "n_words": F.size("words"),
+        "word_chars": F.length(F.concat_ws("", "words")),
+        "n_symbols": F.regexp_count(text, F.lit(_SYMBOLS)),
+        "n_dup_lines": _let(lines, lambda own: F.size(own) - F.size(F.array_distinct(own))),
+        "n_repeat_words": _repeated_words(F.col("words"), F.col("suspects")),
+    }
+    weights, zero = array_literal(log_ratios, "long"), F.lit(0).cast("long")
+    total = F.aggregate("features", zero, lambda so_far, bucket: so_far + weights[bucket])
+    measures = F.struct(
+        *(count.cast("long").alias(name) for name, count in counts.items()),
+        (total / F.greatest(F.size("features"), F.lit(1)) / _UNITS_PER_NAT).alias("log_ratio"),
+    )
+
+    (texts, own_columns), held = set_aside(docs, "text"), unused_name(docs, "_measures")
+    rows = _with_arrays(texts).select(*own_columns, measures.alias(held))
+    rows = with_fields(rows, F.col(held), [*counts, "log_ratio"]).drop(held)
     failed = (F.col("n_words") < LEAST_WORDS) | (
         100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")
     )
-    measured = with_fields(docs, of_words, ["n_words", "word_chars", "n_repeat_words", "log_ratio"])
-    return measured.withColumns(
-        {
-            "n_symbols": F.regexp_count(text, F.lit(_SYMBOLS)).cast("long"),
-            "n_dup_lines": repeated_lines.cast("long"),
-            "base_failed": failed,
-            "kept": ~failed & (F.col("log_ratio") >= least_score),
-        }
-    )
+    kept = ~failed & (F.col("log_ratio") >= least_score)
+    return rows.withColumns({"base_failed": failed, "kept": kept})
 
 
 def keep_good(docs: DataFrame, trusted: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
     """The rows that :func:`judge` keeps, with their own columns unchanged."""
-    wrapped = docs.select("text", F.struct("*").alias("document"))
-    return judge(wrapped, fit(docs, trusted), least_score).where("kept").select("document.*")
+    texts, own_columns = set_aside(docs, "text")
+    return judge(texts, fit(docs, trusted), least_score).where("kept").select(own_columns)
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -115,37 +121,70 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _hashes(found: Column) -> Column:
-    return F.transform(found, lambda word: F.xxhash64(word))
+def _marks(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_MARKS), 0)
 
 
-def _shifted(hashes: Column, width: int) -> list[Column]:
-    """Arrays that hold, place by place, the members of each run of ``width`` words."""
-    runs = F.greatest(F.size(hashes) - (width - 1), F.lit(0))
-    return [F.slice(hashes, first, runs) for first in range(1, width + 1)]
+def _bucket(token: Column) -> Column:
+    return F.hash(token).bitwiseAND(BUCKETS - 1)
 
 
-def _features(text: Column) -> Column:
-    def with_pairs(hashes: Column) -> Column:
-        return F.concat(hashes, F.zip_with(*_shifted(hashes, 2), lambda a, b: F.xxhash64(a, b)))
+def _pair_bucket(first: Column, second: Column) -> Column:
+    return first.bitwiseXOR(F.shiftright(second, 1))
 
-    return _let(_hashes(F.regexp_extract_all(text, F.lit(_TOKEN), 0)), with_pairs)
 
+def _with_arrays(texts: DataFrame) -> DataFrame:
+    """Add each text's ``words``, its ``features`` as buckets, and the ``suspects`` for repeats.
 
-def _repeated_words(hashes: Column) -> Column:
-    """Sorting brings equal runs side by side, so a long text costs n log n and not n squared."""
+    A run of three words becomes a number with 32 bits of hash above its place. Sorting brings equal
+    runs side by side, so a long text costs n log n and not n squared. The suspects are the runs
+    that share their hash with a neighbour. Spark interprets whatever is inside a loop, so the loops
+    are kept small and all else is done in steps of its own, which it compiles.
+    """
 
-    def run(first: Column, at: Column) -> Column:
-        rest = (hashes[at + shift] for shift in range(1, _REPEAT_WINDOW))
-        return F.struct(F.xxhash64(first, *rest).alias("hash"), at.alias("at"))
+    def rest(name: str) -> Column:
+        return F.slice(name, 2, F.size(name))
+
+    def run(pair: Column, at: Column) -> Column:
+        of_three = F.shiftleft(F.col("buckets")[at], 16).bitwiseOR(pair)
+        return F.zeroifnull(F.shiftleft(of_three.cast("long"), 32).bitwiseOR(at))
+
+    def if_alike(this: Column, following: Column) -> Column:
+        alike = F.shiftright(this.bitwiseXOR(following), 32) == 0
+        return F.when(alike, F.array(this, following)).otherwise(F.array())
+
+    steps = [
+        ("words", words(text_or_empty())),
+        ("buckets", F.transform("words", _bucket)),
+        ("marks", F.transform(_marks(text_or_empty()), _bucket)),
+        ("later", rest("buckets")),
+        ("pairs", F.transform("later", lambda last, at: _pair_bucket(F.col("buckets")[at], last))),
+        ("features", F.concat("buckets", "pairs", "marks")),
+        ("later", rest("pairs")),
+        ("runs", F.transform("later", run)),
+        ("runs", F.sort_array("runs")),
+        ("later", rest("runs")),
+        ("suspects", F.flatten(F.zip_with("runs", "later", if_alike))),
+    ]
+    for name, array in steps:
+        texts = texts.withColumn(name, once(array))
+    return texts
+
+
+def _repeated_words(found: Column, suspects: Column) -> Column:
+    """The few suspects are sorted again, by their words, to be compared exactly."""
+
+    def spelt(hashed: Column) -> Column:
+        at = hashed.bitwiseAND(2**31 - 1).cast("int")
+        run = F.concat_ws(" ", *(F.get(found, at + shift) for shift in range(_REPEAT_WINDOW)))
+        return F.struct(run.alias("run"), at.alias("at"))
 
     def covered(ordered: Column) -> Column:
         def has_twin(this: Column, i: Column) -> Column:
-            before, after = F.get(ordered, i - 1), F.get(ordered, i + 1)
-            return (this["hash"] == before["hash"]) | (this["hash"] == after["hash"])
+            return this["run"].isin(F.get(ordered, i - 1)["run"], F.get(ordered, i + 1)["run"])
 
         starts = F.filter(ordered, has_twin)["at"]
-        places = F.transform(starts, lambda at: F.sequence(at, at + (_REPEAT_WINDOW - 1)))
+        places = F.transform(starts, lambda at: F.array(*(at + n for n in range(_REPEAT_WINDOW))))
         return F.size(F.array_distinct(F.flatten(places)))
 
-    return _let(F.sort_array(F.transform(_shifted(hashes, _REPEAT_WINDOW)[0], run)), covered)
+    return _let(F.sort_array(F.transform(F.array_distinct(suspects), spelt)), covered)
