@@ -84,6 +84,13 @@ def test_overlaps_ignore_case_and_layout_and_short_items_must_be_whole(spark):
     assert not re.search("Python|Arrow", plan_text(found))
 
 
+def test_few_clean_seeds_get_past_the_sieve(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "_SIEVE_WORDS", 512)
+    seeds = spark.range(50_000).selectExpr("id", "xxhash64(id) AS seed")
+    passed = {row.id for row in decontamination._sifted(seeds, seeds.where("id < 1000")).collect()}
+    assert passed >= set(range(1000)) and len(passed) < 1300
+
+
 def test_masks_that_could_miss_an_overlap_are_refused(spark):
     with pytest.raises(ValueError, match="would miss"):
         decontamination.flag(documents(spark, []), benchmark(spark), decontamination.Seeding(13, 3))

@@ -17,6 +17,8 @@ from vaxtally.llm.corpus import set_aside, sized_lookup, text_key, text_or_empty
 
 TOKEN = r"[\p{L}\p{M}\p{N}]+"
 
+_SIEVE_WORDS = 2**21
+
 
 class Seeding(NamedTuple):
     """An overlap is ``window`` aligned tokens of which at most ``substitutions`` differ."""
@@ -67,7 +69,7 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, seeding: Seeding = Seeding()
         (width - allowed).alias("required"),
     )
     context_bytes = 8 * (seeding.margin() + seeding.window)
-    hits = _seeds(docs, text_key(), seeding).join(
+    hits = _sifted(_seeds(docs, text_key(), seeding), item_seeds).join(
         sized_lookup(item_seeds.distinct(), 64 + context_bytes), "seed"
     )
 
@@ -119,6 +121,19 @@ def keep_clean(docs: DataFrame, benchmark: DataFrame, seeding: Seeding = Seeding
     return flag(texts, benchmark, seeding).where(~F.col("contaminated")).select(own_columns)
 
 
+def _sifted(seeds: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The seeds that pass a Bloom filter of the wanted ones: all of those, and few others.
+
+    The filter has at most ``_SIEVE_WORDS`` rows of 64 bits. So even if a benchmark is too large to
+    broadcast, only a small share of the documents' seeds is shuffled.
+    """
+    word = F.pmod(F.shiftright("seed", 32), F.lit(_SIEVE_WORDS)).alias("word")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(seed >> {6 * n} & 63))" for n in range(4)))
+    sieve = wanted.groupBy(word).agg(F.bit_or(bits).alias("set_bits"))
+    joined = seeds.select("*", word).join(F.broadcast(sieve), "word")
+    return joined.where(F.col("set_bits").bitwiseAND(bits) == bits).select(seeds.columns)
+
+
 def _seeds(texts: DataFrame, owner: Column, seeding: Seeding) -> DataFrame:
     """A row per token position and mask, with the token hashes of all windows around it."""
     margin, position = seeding.margin(), F.col("position")
