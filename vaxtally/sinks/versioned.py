@@ -85,7 +85,7 @@ class VersionedTable:
         return self._with_upserts(self._scan(self._state.folders))
 
     def read_days(self, days: DataFrame, without_batch: int | None = None) -> DataFrame:
-        """The rows on the dates that occur in ``days``, optionally less those one batch appended."""
+        """The rows on the dates that occur in ``days``, optionally less one appended batch."""
         wanted = days.select(F.unix_date(self.date_column), self._month()).distinct().collect()
         months = {month for _, month in wanted}
         folders = [folder for folder in self._state.folders if folder.month in months]
