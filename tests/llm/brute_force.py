@@ -89,11 +89,11 @@ def similar_groups(texts: list[str | None], width: int = 5, percent: int = 75) -
 def benchmark_windows(texts: list[str | None], items: dict[int, str]) -> list[set[tuple]]:
     """Per text, each item and place at which 11 of 13 tokens agree.
 
-    Two changes leave three neighbouring tokens of a window alone, which tells the alignments to try.
+    Two changes leave three neighbouring tokens of a window alone, which gives the alignments.
     """
 
     def tokens(text: str | None) -> list[str]:
-        return re.findall(r"(?:[^\W_]|́)+", (text or "").lower())
+        return re.findall(r"[^\W_]+", (text or "").lower())
 
     of_item, places = {item: tokens(text) for item, text in items.items()}, defaultdict(list)
     for item, theirs in of_item.items():

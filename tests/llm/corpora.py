@@ -62,6 +62,11 @@ def prose(seed: int, n_words: int, vocabulary: int = 3000) -> str:
     return " ".join(str(n).translate(str.maketrans("0123456789", "tonisralue")) for n in numbers)
 
 
+def numbered(stem: str, n_words: int) -> str:
+    """Words that all differ."""
+    return " ".join(f"{stem}{number}" for number in range(n_words))
+
+
 def changed(text: str, *places: int) -> str:
     """A text with other words at some places."""
     return " ".join(f"x{w}" if at in places else w for at, w in enumerate(text.split(" ")))

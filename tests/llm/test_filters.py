@@ -9,7 +9,7 @@ import pytest
 
 from tests.comparison import in_pandas, plan_text
 from tests.llm import brute_force
-from tests.llm.corpora import URLS, changed, documents, prose
+from tests.llm.corpora import URLS, changed, documents, numbered, prose
 from vaxtally.llm import decontamination, quality, urls
 from vaxtally.llm.corpus import read, read_trusted
 
@@ -59,7 +59,7 @@ def test_a_score_at_the_threshold_passes(spark):
 
 
 def test_any_two_substitutions_are_caught_and_three_are_not(spark, either_join):
-    item = " ".join(f"w{n}" for n in range(13))
+    item = numbered("w", 13)
     edits = [*combinations(range(13), 2), *combinations(range(13), 3)]
     docs = documents(spark, [changed(item, *places) for places in edits])
 
@@ -70,7 +70,7 @@ def test_any_two_substitutions_are_caught_and_three_are_not(spark, either_join):
 
 
 def test_overlaps_ignore_case_and_layout_and_short_items_must_be_whole(spark):
-    long, short = (" ".join(f"{mark}{n}" for n in range(k)) for mark, k in [("é", 20), ("s", 8)])
+    long, short = numbered("é", 20), numbered("s", 8)
     texts = [
         f"one two {long.upper().replace(' ', ', ')} three",
         f"one {short}!",
@@ -79,7 +79,8 @@ def test_overlaps_ignore_case_and_layout_and_short_items_must_be_whole(spark):
         long[: long.index(" é12")],
         "too few words here",
     ]
-    found = decontamination.overlaps(documents(spark, texts), benchmark(spark, long, short, texts[5]))
+    items = benchmark(spark, long, short, texts[5])
+    found = decontamination.overlaps(documents(spark, texts), items)
     assert sorted(found.drop("text_key").collect()) == [(0, 2, 22, 8), (1, 1, 9, 1)]
     assert not re.search("Python|Arrow", plan_text(found))
 

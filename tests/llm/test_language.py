@@ -29,7 +29,8 @@ def test_held_out_texts_get_their_language(docs, model, characters, accuracy):
 def test_the_whole_text_decides_and_not_its_beginning(spark, sample_dir, model):
     rows = table_rows(sample_dir)
     english, german = (" ".join(r["text"] for r in rows if r["lang"] == n) for n in ("en", "de"))
-    mixed = language.identify(documents(spark, [english[:50_000] + german[:150_000]]), model).first()
+    docs = documents(spark, [english[:50_000] + german[:150_000]])
+    mixed = language.identify(docs, model).first()
     assert (mixed.lang_pred, mixed.score) == ("de", pytest.approx(0.75, abs=0.05))
 
 
@@ -38,6 +39,11 @@ def test_the_model_ignores_row_order_ids_and_sources(docs, model):
     assert np.array_equal(other.weights, model.weights)
 
 
+def test_a_language_that_is_all_copies_of_one_text_is_still_learnt(spark):
+    copies = spark.range(5000).selectExpr("repeat(chr(97 + id % 2), 9) AS text", "id % 2 AS lang")
+    assert language.fit(copies, examples_per_language=1).languages == ["0", "1"]
+
+
 def test_without_labels_every_text_is_undetermined(spark):
     docs = documents(spark, ["some words"])
     assert language.identify(docs, language.fit(docs)).first()[-2:] == ("und", 0.0)

@@ -45,7 +45,7 @@ def test_each_stage_removes_its_cases_and_leaves_clean_documents(spark, subwords
         (corpus_pipeline.redact_secrets, set()),
     ],
 )
-def test_a_stage_bears_awkward_rows_and_keeps_all_columns(spark, awkward_corpus_dir, stage, dropped):
+def test_a_stage_keeps_all_columns_of_awkward_rows(spark, awkward_corpus_dir, stage, dropped):
     docs = read(spark, awkward_corpus_dir, "documents")
     result = stage(spark, docs, awkward_corpus_dir)
     rows = result.collect()

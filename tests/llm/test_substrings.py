@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm import brute_force
-from tests.llm.corpora import changed, documents, prose
+from tests.llm.corpora import changed, documents, numbered, prose
 from vaxtally.llm import exchange, substrings, suffix_tree
 from vaxtally.llm.fingerprints import split_words
 
@@ -16,7 +16,8 @@ def removed_by_row(result) -> list[set[int]]:
 
 
 @pytest.mark.parametrize(
-    "window, vocabulary, words_per_group", [(1, 9000, 5000), (3, 30, 40), (7, 4, 500), (20, 3, 2000)]
+    "window, vocabulary, words_per_group",
+    [(1, 9000, 5000), (3, 30, 40), (7, 4, 500), (20, 3, 2000)],
 )
 def test_any_window_matches_brute_force(spark, window, vocabulary, words_per_group):
     texts = [prose(seed, seed, vocabulary) for seed in range(150)]
@@ -26,7 +27,7 @@ def test_any_window_matches_brute_force(spark, window, vocabulary, words_per_gro
 
 
 def test_spans_are_maximal_and_the_first_occurrence_stays(spark):
-    passage, short = (" ".join(f"{mark}{n}" for n in range(k)) for mark, k in [("p", 55), ("s", 19)])
+    passage, short = numbered("p", 55), numbered("s", 19)
     texts = [f"{passage} {short}", f"a {passage} b {short} c {passage}", passage]
     rows = substrings.remove_repeats(documents(spark, texts)).orderBy("doc_id").collect()
     assert [list(map(tuple, row.removed)) for row in rows] == [[], [(1, 56), (77, 132)], [(0, 55)]]

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vaxtally.operators.joins import as_lookup
+from vaxtally.operators.ranking import top_k_per_group
 from vaxtally.sources.tables import table_path
 from vaxtally.workspace import materialize_and_count
 
@@ -53,10 +55,23 @@ def is_held_out(folds: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 2, F.lit(False))
 
 
-def excerpt(text: Column, characters: int) -> Column:
-    """A stretch of the text to train on, at a place that the text's own hash picks."""
-    places = F.greatest(F.length(text) - characters, F.lit(0)) + 1
-    return F.substring(text, F.pmod(F.hash(text), places) + 1, characters)
+def sample_excerpts(docs: DataFrame, label: Column, per_label: int, characters: int) -> DataFrame:
+    """A ``text`` excerpt from up to ``per_label`` distinct texts of each ``label``, by ``place``.
+
+    The hash of a text decides whether it is drawn and where it is cut, so row order does not
+    matter. The rows are counted first and thinned to a few times the sample, because otherwise
+    every task would send a whole sample of its own. Rows without a label are left out.
+    """
+    rows = docs.select(label.alias("label"), text_or_empty().alias("text"))
+    text, draw = F.col("text"), F.xxhash64("text")
+    start = F.pmod(F.hash(text), F.greatest(F.length(text) - characters, F.lit(0)) + 1) + 1
+    labels = rows.groupBy("label").agg(F.count("*").alias("rows"), F.min(draw).alias("lowest"))
+    thinned = (
+        rows.join(as_lookup(labels), "label")
+        .where((F.pmod(draw, F.col("rows")) < 4 * per_label) | (draw == F.col("lowest")))
+        .select("label", draw.alias("draw"), F.substring(text, start, characters).alias("text"))
+    )
+    return top_k_per_group(thinned.distinct(), ["label"], ["draw"], per_label).drop("draw")
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaxtally.llm.batches import annotate, byte_view, owners_of, ranges
-from vaxtally.llm.corpus import excerpt, text_or_empty
+from vaxtally.llm.corpus import sample_excerpts, text_or_empty
 from vaxtally.llm.optimizer import Adam
-from vaxtally.operators.ranking import top_k, top_k_per_group
+from vaxtally.operators.ranking import top_k
 
 UNDETERMINED = "und"
 
@@ -47,19 +47,14 @@ def fit(
 ) -> LanguageModel:
     """Train the network on a bounded sample of the ``text`` and ``lang`` columns.
 
-    The sample is one excerpt each from at most ``examples_per_language`` rows of a language and
+    The sample is one excerpt each from at most ``examples_per_language`` texts of a language and
     ``most_examples`` in all, picked by the hash of the text. So the model does not depend on the
     order or partitioning of the rows. Rows without a label or without a letter are not used.
     """
-    text = text_or_empty()
-    candidates = labelled.where(F.col("lang").isNotNull() & _has_letter(text)).select(
-        F.col("lang").cast("string"),
-        F.xxhash64(text).alias("draw"),
-        excerpt(text, excerpt_characters).alias("text"),
-    )
-    balanced = top_k_per_group(candidates, ["lang"], ["draw"], examples_per_language)
-    sample = top_k(balanced, ["place", "lang"], most_examples).collect()
-    return _train(pa.array([row.text for row in sample], pa.string()), [row.lang for row in sample])
+    label = F.when(_has_letter(text_or_empty()), F.col("lang").cast("string"))
+    balanced = sample_excerpts(labelled, label, examples_per_language, excerpt_characters)
+    sample = top_k(balanced, ["place", "label"], most_examples).toArrow()
+    return _train(sample["text"].combine_chunks(), sample["label"].to_pylist())
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 
 from vaxtally.llm import crf
 from vaxtally.llm.batches import MEGABYTE, annotate, byte_view, offsets_of, per_worker
-from vaxtally.llm.corpus import excerpt, set_aside, text_or_empty
+from vaxtally.llm.corpus import sample_excerpts, set_aside, text_or_empty
 from vaxtally.llm.secret_examples import Example, make_examples
 from vaxtally.llm.secret_features import N_FEATURES, tokenize
-from vaxtally.operators.ranking import top_k
 
 # Per kind: its pattern, the group that is the secret value, and the least length of that value.
 RULES = {
@@ -57,18 +56,17 @@ def fit(
     """Train the tagger on made-up secrets, set into one excerpt each of a bounded sample of texts.
 
     The excerpts teach it what is ordinary in this corpus; those in which a rule fires are left
-    out. They are picked by the hash of the text, so the model does not depend on row order.
-    Without any, it learns from built-in sentences alone.
+    out. Up to half come from texts with digits, which are the likeliest to be mistaken. Without
+    any, it learns from built-in sentences alone.
     """
-    text = text_or_empty()
-    around = excerpt(text, excerpt_characters + 2 * _EXCERPT_MARGIN).alias("around")
-    sample = top_k(docs.select(F.xxhash64(text).alias("draw"), around), ["draw"], sampled_texts)
+    has_digit, characters = text_or_empty().rlike("[0-9]"), excerpt_characters + 2 * _EXCERPT_MARGIN
+    drawn = sample_excerpts(docs, has_digit, sampled_texts // 2, characters)
     excerpts = [
-        row.around[max(len(row.around) - excerpt_characters, 0) // 2 :][:excerpt_characters]
-        for row in sample.collect()
-        if not rule_spans(row.around)
+        around[max(len(around) - excerpt_characters, 0) // 2 :][:excerpt_characters]
+        for around in sorted(row.text for row in drawn.collect())
+        if not rule_spans(around)
     ]
-    return fit_examples(make_examples(list(dict.fromkeys(excerpts)), examples))
+    return fit_examples(make_examples(excerpts, examples))
 
 
 def fit_examples(examples: list[Example]) -> crf.Field:
