@@ -2,6 +2,10 @@
 
 They take DataFrames with an integer ``doc_id`` and a ``text``; ``jobs`` wires them to a data
 folder. Nothing else in the library depends on this package.
+
+Every operator works on whole texts however long they are, and gives an empty result with the usual
+columns for an empty table. Its own docstring says what becomes of nulls, ties, repeated rows and
+columns whose names clash.
 """
 
 from vaxtally.operators.arrow import ship_with_tasks

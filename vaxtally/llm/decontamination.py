@@ -98,8 +98,8 @@ def flag(docs: DataFrame, benchmark: DataFrame, seeding: Seeding = Seeding()) ->
     """Add ``contaminated``, and the numbers of overlapping items and windows.
 
     A null or empty text is clean, as is every text if the benchmark is empty. Repeated benchmark
-    rows count once. Every document row is returned, repeated ones too, and columns that have the
-    name of a result are replaced.
+    rows count once. Every document row is returned, repeated ones too, an empty table stays empty,
+    and columns named like a result are replaced.
     """
     found = (
         overlaps(docs, benchmark, seeding)

@@ -62,7 +62,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Null texts and texts without a letter get ``und`` and 0, as do all texts if the model had
     nothing to learn from. A tie goes to the label that sorts first. Every row is kept, repeated
-    ones too, and columns that have the name of a result are replaced.
+    ones too, an empty table stays empty, and columns named like a result are replaced.
     """
     labels = pa.array([*model.languages, UNDETERMINED])
 

@@ -99,7 +99,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
 
     A to Z are lowered first. A null text counts as empty, and scores as an end alone. If nothing
     was learnt from, every token is the one unknown token and ``base_score`` is 0. Other columns
-    of ``docs`` are ignored.
+    of ``docs`` are ignored, and an empty table gives no rows.
 
     Frequent words, and so all crowded keys, are looked up in the task. The rest is joined.
     """

@@ -29,8 +29,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add the ``ids`` of each whole ``text``, and ``round_trip``: whether they decode to it.
 
     A null or empty text has no ids. Of two equally likely paths, the one with the longer last
-    piece wins. Every row is returned, repeated ones too, and columns that have the name of a
-    result are replaced.
+    piece wins. Every row is returned, repeated ones too, an empty table stays empty, and columns
+    named like a result are replaced.
     """
     codec = per_worker(docs.sparkSession, _codec, *vocabulary)
 

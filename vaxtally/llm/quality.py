@@ -81,8 +81,8 @@ def judge(
     - ``log_ratio``: the mean log likelihood ratio, 0 without words.
     - ``kept``: the rules are passed and the ratio is at least ``least_score``; a tie passes.
 
-    A null text counts as empty, and so fails. Every row is returned, repeated ones too, and
-    columns that have the name of a result are replaced.
+    A null text counts as empty, and so fails. Every row is returned, repeated ones too, an empty
+    table stays empty, and columns named like a result are replaced.
     """
     text = text_or_empty()
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))

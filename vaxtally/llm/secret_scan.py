@@ -88,7 +88,7 @@ def scan(docs: DataFrame, tagger: crf.Field) -> DataFrame:
     Findings are ordered by start, and equal starts by kind as in ``RULES``. Those of different
     kinds may overlap; a tagged span is listed unless it lies within a rule's. A null or empty text
     has none, and ``redacted`` is null wherever there are none. Every row is returned, repeated
-    ones too, and columns that have the name of a result are replaced.
+    ones too, an empty table stays empty, and columns named like a result are replaced.
     """
     field = per_worker(docs.sparkSession, crf.Field, *tagger)
 

@@ -108,7 +108,7 @@ def judge(
 
     The host runs from the first ``://`` to ``/``, ``?`` or ``#``, port included, with A to Z
     lowered. Host and path are empty if ``url`` is null or has no ``://``. Every row is returned,
-    repeated ones too, and columns that have the name of a result are replaced.
+    repeated ones too, an empty table stays empty, and columns named like a result are replaced.
     """
     if len(rules) > MOST_RULES:
         raise ValueError(f"Every task holds the rules, so there may be at most {MOST_RULES}")
