@@ -1,8 +1,9 @@
 """From raw documents to token ids that a language model can be trained on.
 
 Each stage takes ``(spark, docs, data_dir)`` and works on all that the stage before it kept. All
-but the last return the columns of ``documents``. The operators that they call say what becomes of
-nulls, ties and repeated rows; an empty table passes through every stage as an empty table.
+but the last return the columns of ``documents``, and any further ones whatever their names. Texts
+are taken whole however long they are, nulls outside ``text`` are passed on, and an empty table
+passes through every stage as an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,22 +22,34 @@ from vaxtally.workspace import output_path
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that are null, short, repetitive or unlike those labelled as good."""
+    """Drop documents that are null, empty, short, repetitive or unlike those labelled as good.
+
+    A score at the threshold passes, and repeated rows share their fate.
+    """
     return quality.keep_good(docs, corpus.read_trusted(spark, data_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, keep the one with the smallest id."""
+    """Of each group of exact and near copies, keep the one with the smallest id, nulls last.
+
+    Of repeated rows one stays. Null and empty texts belong to no group, and all stay.
+    """
     return near_duplicates.keep_one_per_group(docs)
 
 
 def drop_benchmark_overlap(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark. Null and empty texts stay."""
+    """Drop documents that hold a passage of the benchmark.
+
+    Null and empty texts stay, and repeated rows share their fate.
+    """
     return decontamination.keep_clean(docs, corpus.read(spark, data_dir, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace credentials by a placeholder, and keep ``n_chars`` true. Every row stays."""
+    """Replace credentials by a placeholder, and keep ``n_chars`` true.
+
+    Every row stays, repeated ones too. Null and empty texts stay as they are.
+    """
     redacted = secret_scan.redact(docs, secret_scan.fit(docs))
     if "n_chars" not in docs.columns:
         return redacted
@@ -44,7 +57,10 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Give each document its SentencePiece ids in place of its text; none if that is null."""
+    """Give each row its SentencePiece ids in place of its text; none if that is null or empty.
+
+    ``ids``, ``n_ids`` and ``round_trip`` replace any columns of those names.
+    """
     model = vocabulary.load(corpus.tokenizer_file(corpus.PIECE_MODEL))
     encoded = pieces.encode(docs, model).drop("text")
     return encoded.withColumn("n_ids", F.size("ids").cast("long"))
