@@ -39,13 +39,17 @@ def publish_zone_averages(averages: DataFrame, store: DocumentStore) -> None:
 
 
 def publish_peak_doses(first: DataFrame, second: DataFrame, store: DocumentStore) -> DataFrame:
-    """Store both top lists, then the pairs of what was stored. Returns the stored pairs."""
+    """Store both top lists, then the pairs of what was stored. Returns the stored pairs.
+
+    The length of the lists bounds all three, so each is read back as one partition.
+    """
     spark = first.sparkSession
     lists = {"top_first_dose": first, "top_second_dose": second}
     store.replace_each(lists)
-    pairs = peaks.pair_lists(*[store.read(spark, name, top.schema) for name, top in lists.items()])
+    stored = [store.read(spark, name, top.schema).coalesce(1) for name, top in lists.items()]
+    pairs = peaks.pair_lists(*stored)
     store.replace("top_dose_pairs", pairs)
-    return store.read(spark, "top_dose_pairs", pairs.schema)
+    return store.read(spark, "top_dose_pairs", pairs.schema).coalesce(1)
 
 
 def publish_all_reports(records: DataFrame, store: DocumentStore) -> None:
@@ -63,8 +67,8 @@ def publish_all_reports(records: DataFrame, store: DocumentStore) -> None:
         publish_peak_doses(*[peaks.one_list(lists, kind) for kind in peaks.DOSE_KINDS], store)
         store.replace_each(
             {
-                "booster_share": boosters.in_report_order(boosters.from_tallies(tallies)),
-                "supplier_profile": suppliers.in_report_order(suppliers.from_tallies(tallies)),
+                "booster_share": boosters.from_tallies(tallies),
+                "supplier_profile": suppliers.from_tallies(tallies),
             }
         )
     except Exception:
