@@ -26,7 +26,8 @@ SCHEMAS = {
 CLASHING = (
     "Score held_out lang_pred secrets redacted n_words n_removed kept ids start shard count words "
     "group text_key component_id contaminated n_items host path rule verdict document identity "
-    "trusted hashes seed row draw place _result _key _document _repeats _task with.dot"
+    "trusted buckets features suspects seed row draw place label own_0 _result _key _measures "
+    "_score _document _repeats _task with.dot"
 ).split()
 
 URLS = [

@@ -101,7 +101,7 @@ def judge(
     )
 
     (texts, own_columns), held = set_aside(docs, "text"), unused_name(docs, "_measures")
-    rows = _with_arrays(texts).select(*own_columns, measures.alias(held))
+    rows = _with_arrays(texts).withColumn(held, measures).select(*own_columns, held)
     rows = with_fields(rows, F.col(held), [*counts, "log_ratio"]).drop(held)
     failed = (F.col("n_words") < LEAST_WORDS) | (
         100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")
