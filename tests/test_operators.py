@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same, rows_of
+from vaxtally.operators import neighbours
 from vaxtally.operators.chains import chain_ends
 from vaxtally.operators.joins import join_matching_nulls, semi_join
 from vaxtally.operators.neighbours import nearest_neighbours
@@ -145,6 +146,14 @@ def test_neighbours_are_exact_among_clusters_and_piles(spark, count, cell_size):
         assert np.allclose(peers.distance, np.sort(apart)[1:6], rtol=0, atol=1e-6)
 
 
+def test_a_leaf_with_a_sliver_of_a_pile_still_gets_all_its_neighbours():
+    # The one cut falls inside the pile, and leaves two of its members with the other points.
+    vectors = [[0.0]] * 202 + [[1.0 + n] for n in range(198)]
+    points = pa.table({"id": range(400), "vector": vectors, "nudge": np.linspace(0, 1e-9, 400)})
+    one_cell = neighbours._Cells.cut(np.array(vectors), depth=0)
+    assert len(neighbours._answer(neighbours._send_out(one_cell, points, 6), 6)) == 400 * 6
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     folder = shared_folder(spark)
     assert folder == spark.conf.get(SHARED_FOLDER_SETTING, folder)

@@ -126,16 +126,22 @@ def _go_home(cells: _Cells, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
 
 def _send_out(cells: _Cells, residents: pa.Table, k: int) -> pa.Table:
     positions = _positions(residents)
-    in_own_leaf = _search(positions, positions, k)[0].max(axis=1)
-    in_own_cell = _search(positions, positions, k, in_own_leaf)[0].max(axis=1)
+    in_own_cell = _search(positions, positions, k, _reach_in_leaf(positions, k))[0].max(axis=1)
     return _visits(cells, residents, in_own_cell)
 
 
+def _reach_in_leaf(positions: np.ndarray, k: int) -> np.ndarray:
+    return _search(positions, positions, k)[0].max(axis=1)
+
+
 def _answer(visits: pa.Table, k: int) -> pa.Table:
     residents = visits.filter(visits["at_home"])
     if len(residents) == 0:
         return residents.select(["id", "cell", "reach"]).rename_columns(["id", "other", "distance"])
-    _, found = _search(_positions(residents), _positions(visits), k, visits["reach"].to_numpy())
+    # A search skips what is merely tied with its reach, so at home it needs the wider one.
+    positions, reach = _positions(residents), visits["reach"].to_numpy().copy()
+    reach[visits["at_home"].to_numpy()] = _reach_in_leaf(positions, k)
+    _, found = _search(positions, _positions(visits), k, reach)
     asker, other = np.nonzero(found >= 0)[0], found[found >= 0]
     distance = np.linalg.norm(_vectors(visits)[asker] - _vectors(residents)[other], axis=1)
     return pa.table(
