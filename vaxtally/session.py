@@ -1,4 +1,4 @@
-"""Spark sessions. The library works in any session it is given, and never changes its settings."""
+"""Spark sessions. The library works in any session it is given."""
 
 import uuid
 from collections.abc import Mapping
