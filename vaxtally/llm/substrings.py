@@ -22,7 +22,7 @@ from vaxtally.llm import exchange, suffix_tree
 from vaxtally.llm.batches import MEGABYTE, annotate, offsets_of, per_worker, rebatch, run_starts
 from vaxtally.llm.corpus import text_or_empty, unused_name
 from vaxtally.llm.fingerprints import Words, split_words
-from vaxtally.workspace import materialize, materialize_and_measure
+from vaxtally.workspace import materialize_and_measure, materialize_and_release
 
 WINDOW = 20
 WORDS_PER_GROUP = 800_000
@@ -52,7 +52,7 @@ def remove_repeats(
         .agg(F.collect_set(F.struct("start", "end")).alias(found))
     )
     keyed = docs.withColumn(key, F.struct(*_identity()))
-    joined = keyed.join(materialize(per_document, "repeats"), key, "left")
+    joined = keyed.join(materialize_and_release(per_document, "repeats"), key, "left")
     fields = (
         "n_words long, n_removed long, removed array<struct<start long, end long>>, "
         "kept_text string"
