@@ -57,8 +57,8 @@ def components(
     rows, text_bytes = materialize_and_measure(described, F.sum("n_bytes"), "texts")
     shared = materialize(count_shared(docs, similarity.words, text_bytes), "shared")
     may_link = 100 * F.col("n_shared") >= similarity.percent * F.col("n_shingles")
-    linkable = rows.join(shared, "text_key").where(may_link)
-    places = _deal_into_cells(linkable.select("text_key", "n_bytes", "sketch"), cell_bytes)
+    linkable = rows.drop("doc_id").distinct().join(shared, "text_key").where(may_link)
+    places = _deal_into_cells(linkable, cell_bytes)
 
     texts = docs.select(text_key().alias("text_key"), text_or_empty().alias("text"))
     residents = materialize(texts.join(places, "text_key").drop("text_key").distinct(), "cells")
@@ -108,7 +108,7 @@ def _deal_into_cells(texts: DataFrame, cell_bytes: int) -> DataFrame:
     homes. A home that is too heavy for one cell is split evenly over a run of neighbouring ones.
     """
     weight = F.col("n_bytes").cast("long") + _BYTES_PER_TEXT
-    texts, total = materialize_and_measure(texts.distinct(), F.sum(weight), "linkable")
+    texts, total = materialize_and_measure(texts, F.sum(weight), "linkable")
     options = texts.select("text_key", weight.alias("weight"), F.explode("sketch").alias("home"))
     homes = materialize(options.groupBy("home").agg(F.sum("weight").alias("load")), "homes")
     chosen = options.join(homes, "home").groupBy("text_key")
