@@ -20,6 +20,18 @@ MEGABYTE = 1024 * 1024
 
 T = TypeVar("T")
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_transfers(spark: SparkSession) -> None:
+    """Have Spark pass a few megabytes at a time to Python, unless the session has its own limit.
+
+    By default a batch is ten thousand documents, of which both sides hold several copies. The
+    setting stays with the session, as it is read when a result is computed. It changes no result.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * MEGABYTE)
+
 
 def annotate(
     rows: DataFrame,
@@ -32,12 +44,14 @@ def annotate(
 
     The first input is a text or a list, and decides how many rows go into one call.
     """
+    limit_transfers(rows.sparkSession)
     schema = StructType.fromDDL(fields)
     names = schema.names
 
     def run(structs: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in rebatch(map(pa.RecordBatch.from_struct_array, structs), slice_bytes):
             yield pa.StructArray.from_arrays(compute(*batch.columns), names=names)
+        pa.default_memory_pool().release_unused()
 
     arguments = F.struct(*(column.alias(f"input_{i}") for i, column in enumerate(inputs)))
     return with_fields(rows, F.arrow_udf(run, schema)(arguments), names)

@@ -77,6 +77,7 @@ def scatter(rows: DataFrame, steps: Steps, groups: int, fan_out: int = FAN_OUT)
         first = int(scramble(np.array([TaskContext.get().partitionId()]))[0])
         for station, records in enumerate(steps.produce(batches), first):
             yield from send(records, station % groups, strides[0])
+        pa.default_memory_pool().release_unused()
 
     def relay(stride: int) -> Callable[[Batches], Batches]:
         def forward(blocks: Batches) -> Batches:
@@ -125,4 +126,5 @@ def _arrivals(blocks: Batches) -> Iterator[tuple[int, bool, pa.RecordBatch]]:
                     records.append(content)
         if records:
             records = [pa.concat_batches(records)]
+            pa.default_memory_pool().release_unused()
             yield station, False, records.pop()

@@ -27,7 +27,12 @@ from vaxtally.llm.corpus import set_aside, sized_lookup, text_key, text_or_empty
 from vaxtally.llm.pigeonhole import Signatures, Similarity, fingerprint_sets, linked_groups
 from vaxtally.llm.shared_shingles import count_shared, describe_texts
 from vaxtally.operators.ranking import top_k_per_group
-from vaxtally.workspace import materialize, materialize_and_count, materialize_and_measure
+from vaxtally.workspace import (
+    materialize,
+    materialize_and_count,
+    materialize_and_measure,
+    materialize_and_release,
+)
 
 CELL_BYTES = MEGABYTE
 
@@ -55,7 +60,7 @@ def components(
         raise ValueError(f"Not a usable similarity: {similarity}")
     described = describe_texts(docs, similarity.words)
     rows, text_bytes = materialize_and_measure(described, F.sum("n_bytes"), "texts")
-    shared = materialize(count_shared(docs, similarity.words, text_bytes), "shared")
+    shared = materialize_and_release(count_shared(docs, similarity.words, text_bytes), "shared")
     may_link = 100 * F.col("n_shared") >= similarity.percent * F.col("n_shingles")
     linkable = rows.drop("doc_id").distinct().join(shared, "text_key").where(may_link)
     places = _deal_into_cells(linkable, cell_bytes)

@@ -39,7 +39,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         return [ids, pc.equal(codec().decode(ids), texts.cast(pa.binary()))]
 
     fields = "ids array<int>, round_trip boolean"
-    return annotate(docs, [text_or_empty()], run, fields, 4 * MEGABYTE)
+    return annotate(docs, [text_or_empty()], run, fields, 2 * MEGABYTE)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -8,6 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,7 +63,7 @@ def count_shared(docs: DataFrame, width: int, text_bytes: int) -> DataFrame:
     groups = exchange.count_groups(docs, text_bytes, TEXT_BYTES_PER_GROUP)
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rebatch(batches, 6 * MEGABYTE):
+        for batch in rebatch(batches, 3 * MEGABYTE):
             sets = fingerprint_sets(batch["text"], width)
             yield pa.record_batch(
                 {
@@ -73,7 +74,7 @@ def count_shared(docs: DataFrame, width: int, text_bytes: int) -> DataFrame:
             )
 
     texts = docs.select(text_or_empty().alias("text"), text_key().alias("text_key"))
-    by_shingle = exchange.Steps(shingles, _settle_shared, lambda found: _settle_shared(found)[1])
+    by_shingle = exchange.Steps(shingles, _settle_shared, lambda found: _find_shared(found)[0])
 
     # In a large corpus each shingle of a text is in a group of its own, so credits go back packed.
     def credits(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,20 +100,24 @@ def _settle_shared(records: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBa
 
     The record of a shared shingle goes on without a text, to tell the others that have it.
     """
+    credits, goes_on, is_shared = _find_shared(records)
+    onward = records.filter(goes_on)
+    owners = pc.if_else(is_shared[goes_on], None, onward["text_key"])
+    return onward.drop_columns("text_key").append_column("text_key", owners), credits
+
+
+def _find_shared(records: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray]:
+    """The credits; a mark on one record of each shingle; and a mark on those of shared ones."""
     shingles = records["group"].to_numpy().astype(np.int64) << 32 | records["hash"].to_numpy()
     coded = records["text_key"].dictionary_encode()
     order = np.argsort(shingles)
     texts, opens = coded.indices.fill_null(-1).to_numpy()[order], run_starts(shingles[order])
-    runs = np.cumsum(opens) - 1
-    is_shared = np.zeros(np.count_nonzero(opens), bool)
-    is_shared[runs[(run_starts(texts) & ~opens) | (texts < 0)]] = True
+    runs = np.cumsum(opens, dtype=np.int32) - 1
+    has_several = np.zeros(np.count_nonzero(opens), bool)
+    has_several[runs[(run_starts(texts) & ~opens) | (texts < 0)]] = True
 
-    credits = np.bincount(texts[is_shared[runs] & (texts >= 0)], minlength=len(coded.dictionary))
+    credits = np.bincount(texts[has_several[runs] & (texts >= 0)], minlength=len(coded.dictionary))
     credited = {"text_key": coded.dictionary.cast(pa.binary()), "n_shared": credits}
-
-    goes_on, is_anonymous = np.zeros((2, len(order)), bool)
-    goes_on[order[opens]], is_anonymous[order[opens]] = True, is_shared
-    owners = pa.array(coded.indices.fill_null(0).to_numpy()[goes_on], mask=is_anonymous[goes_on])
-    onward = records.select(["group", "hash"]).filter(goes_on)
-    onward = onward.append_column("text_key", coded.dictionary.take(owners))
-    return onward, pa.record_batch(credited).filter(credits > 0)
+    is_first, is_shared = np.zeros((2, len(order)), bool)
+    is_first[order], is_shared[order] = opens, has_several[runs]
+    return pa.record_batch(credited).filter(credits > 0), is_first, is_shared

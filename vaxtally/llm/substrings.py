@@ -19,7 +19,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaxtally.llm import exchange, suffix_tree
-from vaxtally.llm.batches import MEGABYTE, annotate, offsets_of, per_worker, rebatch, run_starts
+from vaxtally.llm.batches import (
+    MEGABYTE,
+    annotate,
+    limit_transfers,
+    offsets_of,
+    per_worker,
+    rebatch,
+    run_starts,
+)
 from vaxtally.llm.corpus import text_or_empty, unused_name
 from vaxtally.llm.fingerprints import Words, split_words
 from vaxtally.workspace import materialize_and_measure, materialize_and_release
@@ -45,6 +53,7 @@ def remove_repeats(
     """
     if window < 1:
         raise ValueError("A window needs at least one word")
+    limit_transfers(docs.sparkSession)
     key, found = unused_name(docs, "_document"), unused_name(docs, "_repeats")
     per_document = (
         _repeats(docs, window, words_per_group)
