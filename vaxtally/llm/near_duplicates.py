@@ -17,7 +17,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaxtally.llm import exchange
@@ -212,22 +212,21 @@ def _open_visits(postings: DataFrame, labels: DataFrame) -> DataFrame:
     ranked = postings.join(sized_lookup(ranks, 32), "set_id", "left")
     ranked = ranked.withColumn("rank", F.coalesce("rank", "set_id"))
 
-    def varies(name: str) -> Column:
-        return F.min(name) != F.max(name)
-
-    is_open = (varies("rank") & varies("is_probe")).alias("is_open")
-    lists = ranked.groupBy("list").agg(F.max("rank").alias("largest"), is_open).where("is_open")
-    contested = materialize(ranked.join(sized_lookup(lists, 32), "list"), "contested")
-    strays = contested.where(F.col("rank") != F.col("largest"))
-
     # A set's lists mostly lead to the same neighbouring cells, so those are merged as bit sets.
-    other_side, street = ~F.col("is_probe"), F.shiftright("cell", 6).alias("street")
-    hosts = contested.groupBy("list", other_side.alias("is_probe"), street).agg(
-        F.expr("bit_or(shiftleft(1L, int(cell % 64)))").alias("doors")
+    sides = ranked.groupBy("list", "is_probe", F.shiftright("cell", 6).alias("street")).agg(
+        F.expr("bit_or(shiftleft(1L, int(cell % 64)))").alias("doors"),
+        F.min("rank").alias("low"),
+        F.max("rank").alias("high"),
     )
+    sides = materialize(sides, "sides")
+    is_open = (F.min("low") < F.max("high")) & (F.min("is_probe") < F.max("is_probe"))
+    lists = sides.groupBy("list").agg(F.max("high").alias("largest"), is_open.alias("is_open"))
+    contested = ranked.join(sized_lookup(lists.where("is_open"), 32), "list")
+    strays = contested.where(F.col("rank") != F.col("largest"))
+    hosts = sides.select("list", (~F.col("is_probe")).alias("is_probe"), "street", "doors")
     door = F.explode(F.expr("filter(sequence(0, 63), door -> bit_get(doors, door) = 1)"))
     return (
-        strays.join(materialize(hosts, "hosts"), ["list", "is_probe"])
+        strays.join(hosts, ["list", "is_probe"])
         .groupBy("set_id", F.col("cell").alias("home"), "street")
         .agg(F.bit_or("doors").alias("doors"))
         .withColumn("door", door)
