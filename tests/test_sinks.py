@@ -1,5 +1,6 @@
 """Document stores and versioned tables."""
 
+import gzip
 import json
 import uuid
 from datetime import date
@@ -15,11 +16,14 @@ from pyspark.sql.datasource import (
     WriterCommitMessage,
 )
 
-from tests.comparison import documents_in, rows_of, stored_rows
+from tests.builders import add_files, record
+from tests.comparison import assert_matches_sql, documents_in, rows_of, stored_rows
 from tests.worked_example import DOCUMENT_COUNTS
+from vaxtally.definitions import sql_definition
 from vaxtally.operators.arrow import ship_with_tasks
 from vaxtally.plans.jobs import document_database_publish
 from vaxtally.sinks.documents import JsonLinesStore, MongoStore
+from vaxtally.sinks.jobs import record_documents_export
 from vaxtally.sinks.versioned import VersionedTable
 
 ship_with_tasks(__name__)
@@ -89,6 +93,28 @@ def test_replace_drops_earlier_documents_and_append_mixes_shapes(spark, tmp_path
     assert set(rows_of(store.read(spark, "things", "a int, b string"))) == {(1, None), (None, "")}
 
 
+def test_a_large_export_is_compressed_and_reads_back_unchanged(spark, tmp_path):
+    names = ["Lazio", None, "", " Forl\u00ec\n"]
+    records = [record(n, region_name=names[n % 4], males=-n) for n in range(100_001)]
+    data_dir = add_files(tmp_path / "data", vaccinations=[*records, records[0]])
+
+    exported = record_documents_export(spark, data_dir, str(tmp_path / "out"))
+
+    assert_matches_sql(exported, sql_definition("sinks/record_documents"), data_dir)
+    stored_bytes = sum(part.stat().st_size for part in (tmp_path / "out/records").glob("part-*"))
+    assert 0 < stored_bytes < 50 * len(records)
+
+
+def test_compressed_files_are_bounded_and_mix_with_plain_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("vaxtally.sinks.documents.DOCUMENTS_PER_FILE", 4)
+    store = JsonLinesStore(str(tmp_path), compressed=True)
+    store.replace("things", spark.range(10, numPartitions=1).toDF("n"))
+    JsonLinesStore(str(tmp_path)).append("things", spark.sql("SELECT 10 AS n"))
+    parts = (tmp_path / "things").glob("*.json.gz")
+    assert sorted(gzip.decompress(part.read_bytes()).count(b"\n") for part in parts) == [2, 4, 4]
+    assert numbers(store.read(spark, "things", "n long")) == list(range(11))
+
+
 @pytest.mark.parametrize("name", ["", ".", "..", "a/b", "*"])
 def test_a_collection_name_cannot_point_at_another_folder(spark, tmp_path, name):
     with pytest.raises(ValueError):

@@ -14,6 +14,9 @@ from pyspark.sql.types import StructType
 
 from vaxtally.workspace import scratch_path
 
+COMPRESS_ABOVE = 100_000
+DOCUMENTS_PER_FILE = 1_000_000
+
 
 class DocumentStore(ABC):
     """A place for collections. One collection may hold documents of several shapes."""
@@ -45,12 +48,22 @@ class DocumentStore(ABC):
 
 @dataclass(frozen=True)
 class JsonLinesStore(DocumentStore):
-    """Each collection is a subfolder of JSON lines. Null fields are written out."""
+    """Each collection is a subfolder of JSON lines. Null fields are written out.
+
+    Every line repeats the field names, so large collections are best written ``compressed``, with
+    gzip. Tasks cannot share such a file, so each holds at most ``DOCUMENTS_PER_FILE`` documents.
+    Both kinds of file are read alike, also within one collection.
+    """
 
     folder: str
+    compressed: bool = False
 
     def write(self, collection: str, documents: DataFrame, mode: str) -> None:
-        documents.write.json(self._path(collection), mode=mode, ignoreNullFields=False)
+        writer = documents.write
+        if self.compressed:
+            writer = writer.options(compression="gzip", maxRecordsPerFile=DOCUMENTS_PER_FILE)
+            writer = writer.option("zlib.compress.level", "BEST_SPEED")
+        writer.json(self._path(collection), mode=mode, ignoreNullFields=False)
 
     def read(self, spark: SparkSession, collection: str, schema: StructType | str) -> DataFrame:
         return spark.read.json(self._path(collection), schema=schema, mode="FAILFAST")
@@ -96,8 +109,11 @@ class MongoStore(DocumentStore):
 Target = DocumentStore | str | None
 
 
-def open_store(spark: SparkSession, target: Target) -> DocumentStore:
-    """The store that a job's ``target`` stands for: itself, a folder, or else scratch space."""
+def open_store(spark: SparkSession, target: Target, documents: int = 0) -> DocumentStore:
+    """The store that a job's ``target`` stands for: itself, a folder, or else scratch space.
+
+    The last two compress their files if a write is to have over ``COMPRESS_ABOVE`` ``documents``.
+    """
     if isinstance(target, DocumentStore):
         return target
-    return JsonLinesStore(target or scratch_path(spark, "collections"))
+    return JsonLinesStore(target or scratch_path(spark, "collections"), documents > COMPRESS_ABOVE)

@@ -1,6 +1,7 @@
 """Exports to document collections. Each returns the documents as they read back.
 
 ``target`` is a document store or a folder; without one, the collections go to scratch space.
+In a folder or in scratch space, a large collection is compressed with gzip.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from vaxtally.functions.labels import zone_of
 from vaxtally.schema import RECORD_COLUMNS
 from vaxtally.sinks.documents import Target, open_store
 from vaxtally.sources.tables import read_records
-from vaxtally.workspace import materialize
+from vaxtally.workspace import materialize_and_count
 
 
 def record_documents_export(spark: SparkSession, data_dir: str, target: Target = None) -> DataFrame:
@@ -20,20 +21,21 @@ def record_documents_export(spark: SparkSession, data_dir: str, target: Target =
     documents = read_records(spark, data_dir).select(
         "record_id", *RECORD_COLUMNS, zone_of().alias("geo_region")
     )
-    store = open_store(spark, target)
-    store.replace("records", materialize(documents))
+    computed, count = materialize_and_count(documents)
+    store = open_store(spark, target, count)
+    store.replace("records", computed)
     return store.read(spark, "records", documents.schema)
 
 
 def site_totals_export(spark: SparkSession, data_dir: str, target: Target = None) -> DataFrame:
     """Replace the collection ``site_totals`` with the records and people of each site."""
-    totals = (
+    totals, count = materialize_and_count(
         read_records(spark, data_dir)
         .groupBy("site_id")
         .agg(F.count("*").alias("records"), F.sum(people()).alias("people"))
     )
-    store = open_store(spark, target)
-    store.replace("site_totals", materialize(totals))
+    store = open_store(spark, target, count)
+    store.replace("site_totals", totals)
     return store.read(spark, "site_totals", totals.schema)
 
 
@@ -41,12 +43,12 @@ def site_totals_by_sex_export(
     spark: SparkSession, data_dir: str, target: Target = None
 ) -> DataFrame:
     """Store each site's males in ``site_totals_by_sex``, then append documents for its females."""
-    totals = materialize(
+    totals, count = materialize_and_count(
         read_records(spark, data_dir)
         .groupBy("site_id")
         .agg(sum_positive("males").alias("males"), sum_positive("females").alias("females"))
     )
-    store = open_store(spark, target)
+    store = open_store(spark, target, count)
     store.replace("site_totals_by_sex", totals.select("site_id", "males"))
     store.append("site_totals_by_sex", totals.select("site_id", "females"))
     return store.read(spark, "site_totals_by_sex", totals.schema)
@@ -55,13 +57,13 @@ def site_totals_by_sex_export(
 def site_doses_export(spark: SparkSession, data_dir: str, target: Target = None) -> DataFrame:
     """Store each site's first and second doses in two collections, from one pass."""
     kinds = {"site_first_doses": "first_dose", "site_second_doses": "second_dose"}
-    totals = materialize(
+    totals, count = materialize_and_count(
         read_records(spark, data_dir)
         .groupBy("site_id")
         .agg(*[sum_positive(kind).alias(name) for name, kind in kinds.items()])
     )
     collections = {name: totals.select("site_id", F.col(name).alias("doses")) for name in kinds}
-    store = open_store(spark, target)
+    store = open_store(spark, target, count)
     store.replace_each(collections)
     first, second = [
         store.read(spark, name, documents.schema).select(F.lit(name).alias("collection"), "*")
