@@ -17,7 +17,7 @@ from vaxtally.operators.neighbours import nearest_neighbours
 from vaxtally.operators.percentiles import exact_percentiles
 from vaxtally.operators.ranking import sort_evenly, top_k_per_group, with_position
 from vaxtally.operators.sequences import number_distinct_rows
-from vaxtally.operators.skew import distinct_in_ranges
+from vaxtally.operators.skew import distinct_in_parts, distinct_in_ranges
 from vaxtally.workspace import SHARED_FOLDER_SETTING, materialize, shared_folder
 
 
@@ -74,6 +74,19 @@ def test_distinct_rows_come_in_ranges_that_do_not_overlap(skewed, configure, cro
     assert len(bounds) > 2 and bounds == sorted(bounds)
 
 
+def test_distinct_rows_are_found_in_bounded_parts(skewed, monkeypatch):
+    monkeypatch.setattr("vaxtally.operators.skew.ROWS_PER_TASK", 2000)
+    found = distinct_in_parts(skewed.union(skewed.where("id < 500")), "id")
+    assert_same(found, skewed)
+    assert max(size for _, size in rows_of(found.groupBy(F.spark_partition_id()).count())) < 2200
+
+
+@pytest.mark.parametrize("crowded_above", [100, 10**6])
+def test_distinct_parts_keep_rows_that_differ_under_a_crowded_or_null_key(skewed, crowded_above):
+    rows = skewed.select("value", "key")
+    assert_same(distinct_in_parts(rows, "key", crowded_above), rows.distinct())
+
+
 @pytest.mark.parametrize("bin_width", [1, 64, 10**6])
 def test_percentiles_are_exact_for_any_bin_width(skewed, bin_width):
     values = {}

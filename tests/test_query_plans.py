@@ -4,9 +4,11 @@ import re
 
 import pytest
 
+from tests.builders import add_files, record
 from tests.comparison import plan_text
 from vaxtally.models.jobs import missing_supplier_imputation
 from vaxtally.quality import jobs as quality
+from vaxtally.records.jobs import distinct_rows
 from vaxtally.reports import jobs as reports
 from vaxtally.sketches import jobs as sketches
 from vaxtally.sources.deliveries import load_deliveries
@@ -75,6 +77,12 @@ def test_lists_by_site_are_cut_down_before_the_shuffle(plan_of):
     assert re.search("WindowGroupLimit.*Partial", before_shuffle)
 
 
+def test_no_input_split_is_held_in_memory_to_drop_copies(spark, tmp_path):
+    data_dir = add_files(tmp_path, vaccinations=[record(1), record(1), record(2)])
+    before_shuffle = plan_text(distinct_rows(spark, data_dir)).rsplit(" Exchange ", 1)[1]
+    assert "Aggregate" not in before_shuffle
+
+
 def test_stored_deliveries_are_parsed_where_they_are_read(plan_of):
     assert not re.search("Exchange|Python|Join", plan_of(csv_load))
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from vaxtally.functions.counts import people, positive
 from vaxtally.functions.dates import month_start
 from vaxtally.operators.joins import as_lookup, join_matching_nulls
+from vaxtally.operators.skew import distinct_in_parts
 from vaxtally.schema import AGE_BANDS, COUNT_COLUMNS, DOSE_COLUMNS
 from vaxtally.workspace import materialize
 
@@ -36,11 +37,12 @@ def record_scores(records: DataFrame, sites: DataFrame) -> DataFrame:
         sum(positive(name) for name in DOSE_COLUMNS).alias("doses"),
         (F.least(*COUNT_COLUMNS) < 0).alias("has_negative"),
     )
-    expectations = _expectations(described.select("record_id", *_CELL, "people").distinct(), sites)
+    sizes = distinct_in_parts(described.select("record_id", *_CELL, "people"), "record_id")
+    expectations = _expectations(sizes, sites)
     departures = _departures()
     largest = F.greatest(*departures)
     return (
-        join_matching_nulls(described.distinct(), expectations, _CELL)
+        join_matching_nulls(distinct_in_parts(described, "record_id"), expectations, _CELL)
         .withColumns(departures)
         .select(
             "record_id",

@@ -1,11 +1,16 @@
 """Set the few crowded keys of a table apart, so that all others can be shuffled as they are."""
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaxtally.workspace import materialize_and_count
 
 ROWS_PER_KEY = 100_000
+ROWS_PER_TASK = 500_000
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 _SIGHTINGS = 50
 
@@ -28,6 +33,40 @@ def split_off_crowded(
     return rows.join(crowded, key, "left_anti"), rows.join(crowded, key, "left_semi")
 
 
+def partitions_for(spark: SparkSession, count: int) -> int:
+    """The session's shuffle partitions, or more if ``count`` rows would overfill their tasks."""
+    return max(int(spark.conf.get(PARTITIONS_SETTING)), math.ceil(count / ROWS_PER_TASK))
+
+
+def reduce_in_parts(
+    rows: DataFrame,
+    key: str,
+    reduce: Callable[[DataFrame], DataFrame],
+    crowded_above: int = ROWS_PER_KEY,
+) -> DataFrame:
+    """Apply ``reduce``, which combines only rows of one ``key``, where most keys have few rows.
+
+    Spark would first reduce within each input split, which holds the whole split in memory and
+    saves next to nothing. Here the rows are counted and shuffled first, to so many tasks that the
+    share of one does not grow with the table. Only crowded keys are reduced before their shuffle.
+    """
+    spark, count = rows.sparkSession, rows.count()
+    ordinary, crowded = rows, None
+    if count > crowded_above:
+        ordinary, crowded = split_off_crowded(rows, key, crowded_above)
+    partitions = partitions_for(spark, count)
+    # Adaptive execution merges small partitions only if no number was asked for.
+    is_usual = partitions == int(spark.conf.get(PARTITIONS_SETTING))
+    parts = ordinary.repartition(key) if is_usual else ordinary.repartition(partitions, key)
+    reduced = reduce(parts.select(*rows.columns))
+    return reduced if crowded is None else reduced.unionByName(reduce(crowded))
+
+
+def distinct_in_parts(rows: DataFrame, key: str, crowded_above: int = ROWS_PER_KEY) -> DataFrame:
+    """The distinct rows of a table in which most rows have a ``key`` of their own."""
+    return reduce_in_parts(rows, key, lambda part: part.distinct(), crowded_above)
+
+
 def distinct_in_ranges(
     rows: DataFrame, leading: str, key: str, crowded_above: int = ROWS_PER_KEY
 ) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaxtally.functions.dates import reporting_lag_days
+from vaxtally.operators.skew import distinct_in_parts
 from vaxtally.schema import AGE_BANDS, COUNT_COLUMNS, DOSE_COLUMNS, RECORD_COLUMNS
 
 REGION_COLUMNS = ("region", "istat_regional_code", "region_name")
@@ -14,7 +15,7 @@ def with_problems(records: DataFrame, register: DataFrame) -> DataFrame:
     registered = register.select(*REGION_COLUMNS, F.lit(True).alias("registered"))
     broken = [F.when(is_broken, name).otherwise("") for name, is_broken in _rules().items()]
     return (
-        records.distinct()
+        distinct_in_parts(records, "record_id")
         .join(registered, list(REGION_COLUMNS), "left")
         .select(*records.columns, F.array_remove(F.array(*broken), "").alias("problems"))
     )

@@ -5,6 +5,7 @@ from datetime import UTC, date, datetime, time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vaxtally.operators.skew import distinct_in_parts
 from vaxtally.records import archive, history, listing
 from vaxtally.records.current import RecordTable
 from vaxtally.records.supplier_totals import SupplierTotals, compare_totals
@@ -15,7 +16,7 @@ from vaxtally.workspace import output_path
 
 def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table without redelivered copies."""
-    return read_records(spark, data_dir).distinct()
+    return distinct_in_parts(read_records(spark, data_dir), "record_id")
 
 
 def distinct_records(spark: SparkSession, data_dir: str) -> DataFrame:

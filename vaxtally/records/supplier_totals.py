@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from vaxtally.functions.aggregates import sum_where
 from vaxtally.functions.counts import people
 from vaxtally.operators.joins import semi_join
+from vaxtally.operators.skew import distinct_in_parts
 from vaxtally.records.versions import (
     VERSION_ORDER,
     first_versions,
@@ -49,7 +50,7 @@ class SupplierTotals:
     def add_records(self, records: DataFrame) -> None:
         """Count the records that have not been seen before."""
         self._post_journal()
-        new = _contributions(first_versions(records)).distinct()
+        new = distinct_in_parts(_contributions(first_versions(records)), "record_id")
         if not self.journal.exists:
             self._note(new.withColumn("enters", F.lit(True)))
             return

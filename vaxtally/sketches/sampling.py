@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vaxtally.operators.joins import as_lookup, join_matching_nulls
 from vaxtally.operators.ranking import top_k_per_group
+from vaxtally.operators.skew import distinct_in_parts
 
 
 def stratified_sample(
@@ -23,7 +24,7 @@ def stratified_sample(
     plus a hundred, and the odds of too few passing it are below 1 in 10^40.
     """
     identified = records.select("record_id", *strata)
-    sizes = as_lookup(identified.distinct().groupBy(*strata).count())
+    sizes = as_lookup(distinct_in_parts(identified, "record_id").groupBy(*strata).count())
     contenders = (
         join_matching_nulls(identified, sizes, strata)
         .withColumn("lot", F.xxhash64(F.lit(seed), "record_id") / 2.0**64 + 0.5)
