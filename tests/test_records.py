@@ -9,11 +9,12 @@ from pyspark.errors import SparkRuntimeException
 
 from tests.awkward import awkward_tables
 from tests.builders import add_files, at, frame, record, upsert, withdrawal
-from tests.comparison import assert_matches_sql, rows_of, stored_rows
+from tests.comparison import assert_matches_sql, plan_text, rows_of, stored_rows
 from vaxtally.definitions import sql_definition
 from vaxtally.records import archive, history, jobs
 from vaxtally.records.current import RecordTable
 from vaxtally.records.supplier_totals import SupplierTotals, compare_totals
+from vaxtally.records.versions import standing_records
 from vaxtally.sources.tables import read_records, read_revisions
 
 JULY, AUGUST = at("2021-07-01"), at("2021-08-01")
@@ -168,3 +169,14 @@ def test_the_ranking_lies_in_its_files_in_order_of_place(spark, sample_dir, tmp_
     places = [place for part in parts for place in pq.read_table(part)["place"].to_pylist()]
     assert len(parts) > 1
     assert places == list(range(1, 60_001))
+
+
+def test_standing_records_are_sorted_only_after_the_shuffle(spark, revisions):
+    records = frame(spark, [record(n, males=n) for n in (1, 1, 2, 3)])
+    changes = revisions(upsert(1, 2, JULY, males=20), withdrawal(2, 3, JULY))
+
+    standing = standing_records(records, changes)
+
+    before_shuffle = plan_text(standing).rsplit(" Exchange ", 1)[1]
+    assert "Sort" not in before_shuffle
+    assert sorted(row.males for row in standing.collect()) == [1, 20]

@@ -8,6 +8,7 @@ first report before any revision, then by revision id.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vaxtally.operators.skew import reduce_in_parts
 from vaxtally.schema import RECORD_COLUMNS
 
 CONTENT_COLUMNS = (*RECORD_COLUMNS, "site_id")
@@ -37,20 +38,18 @@ def revised_versions(revisions: DataFrame) -> DataFrame:
 
 
 def latest(versions: DataFrame, *also_by: str) -> DataFrame:
-    """The last version of each record. Every task reduces its own share before the shuffle."""
+    """The last version of each record, found in parts that are small enough to sort in memory."""
     keys = ["record_id", *also_by]
     version = F.struct(*[name for name in versions.columns if name not in keys])
-    return (
-        versions.groupBy(*keys)
-        .agg(F.max_by(version, _order()).alias("version"))
-        .select(*keys, "version.*")
-    )
+    last = F.max_by(version, _order()).alias("version")
+    reduced = reduce_in_parts(versions, "record_id", lambda part: part.groupBy(*keys).agg(last))
+    return reduced.select(*keys, "version.*")
 
 
 def standing_records(records: DataFrame, revisions: DataFrame) -> DataFrame:
     """The record columns of each record's last version, unless that withdraws it."""
     versions = first_versions(records).unionByName(revised_versions(revisions))
-    return latest(versions).where(~F.col("deleted")).select(*RECORD_COLUMNS)
+    return latest(versions.drop("site_id")).where(~F.col("deleted")).select(*RECORD_COLUMNS)
 
 
 def superseding(incoming: DataFrame, current: DataFrame) -> DataFrame:
