@@ -1,5 +1,6 @@
 """The models, held against brute force or against data that they have not seen."""
 
+import re
 from datetime import date, timedelta
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import frame, record
-from tests.comparison import assert_same, in_pandas, records_in_pandas, rows_of
+from tests.comparison import assert_same, in_pandas, plan_text, records_in_pandas, rows_of
 from vaxtally.models import (
     age_mix,
     case_mix,
@@ -248,6 +249,26 @@ def test_imputation_never_sees_a_held_out_supplier(spark, awkward_dir):
     assert_same(blinded.drop("supplier"), usual.drop("supplier"))
 
 
+def test_imputation_counts_more_records_in_more_tasks(spark, monkeypatch):
+    rows = [record(n, site_id=n % 2, supplier="AB"[n % 2]) for n in range(100)]
+    unnamed = [record(100 + n, site_id=n, supplier=None) for n in range(2)]
+    materialize, plans = imputation.materialize, []
+
+    def watched(summary, label):
+        plans.append(plan_text(summary))
+        return materialize(summary, label)
+
+    monkeypatch.setattr(imputation, "materialize", watched)
+    monkeypatch.setattr("vaxtally.operators.skew.ROWS_PER_TASK", 20)
+
+    found = imputation.impute_suppliers(frame(spark, 2 * [*rows, *unnamed]))
+
+    assert sorted(rows_of(found)) == [(100, None, "A", 51 / 52), (101, None, "B", 51 / 52)]
+    assert set(re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plans[0])) == {"10", "11"}
+    assert "Aggregate" not in plans[0].rsplit(" Exchange ", 1)[1]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_adjusted_share_equals_a_fit_on_single_records(spark, data_dir):
     kept = records_in_pandas(data_dir).query("previous_infection > 0").fillna({"region": "(null)"})
     month = kept.administration_date.astype(str).str[:7]

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from vaxtally.functions.aggregates import heaviest
 from vaxtally.functions.dates import month_start
 from vaxtally.operators.joins import as_lookup, join_matching_nulls
+from vaxtally.operators.skew import PARTITIONS_SETTING, distinct_in_parts, partitions_for
+from vaxtally.session import move_to, with_settings
 from vaxtally.workspace import materialize
 
 # What a record is compared by, from the most telling to the most general. Sites keep to a
@@ -37,9 +39,13 @@ def impute_suppliers(
         F.equal_null("age_range", F.lit("0-12")).alias("child"),
         F.when(held_out, False).otherwise(F.isnotnull("supplier")).alias("training"),
     )
-    usual = materialize(_usual_suppliers(described.where("training").distinct()), "usual")
+    training = distinct_in_parts(described.where("training"), "record_id")
+    # The groups by site grow with the records, and so must the number of tasks that count them.
+    spark = records.sparkSession
+    sized = with_settings(spark, {PARTITIONS_SETTING: partitions_for(spark, records.count())})
+    usual = move_to(spark, materialize(_usual_suppliers(move_to(sized, training)), "usual"))
 
-    wanted = described.where(~F.col("training")).distinct()
+    wanted = distinct_in_parts(described.where(~F.col("training")), "record_id")
     guesses = [f"guess_{number}" for number in range(len(CONTEXTS))]
     for guess, context in zip(guesses, CONTEXTS):
         known = usual.where(_is_for(context) & (F.col("records") >= min_records))
