@@ -6,12 +6,13 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from tests.awkward import awkward_tables
 from tests.builders import add_files, at, frame, record, upsert, withdrawal
 from tests.comparison import assert_matches_sql, plan_text, rows_of, stored_rows
 from vaxtally.definitions import sql_definition
-from vaxtally.records import archive, history, jobs
+from vaxtally.records import archive, history, jobs, listing
 from vaxtally.records.current import RecordTable
 from vaxtally.records.supplier_totals import SupplierTotals, compare_totals
 from vaxtally.records.versions import standing_records
@@ -180,3 +181,51 @@ def test_standing_records_are_sorted_only_after_the_shuffle(spark, revisions):
     before_shuffle = plan_text(standing).rsplit(" Exchange ", 1)[1]
     assert "Sort" not in before_shuffle
     assert sorted(row.males for row in standing.collect()) == [1, 20]
+
+
+def test_distinct_records_take_one_shuffle_into_bounded_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("vaxtally.operators.skew.ROWS_PER_TASK", 200)
+    data_dir = add_files(tmp_path, vaccinations=[record(n, males=n) for n in range(4000)])
+
+    found = jobs.distinct_records(spark, data_dir)
+
+    plan = plan_text(found)
+    assert plan.count(" Exchange ") == 1 and "Aggregate" not in plan
+    assert "Sort" not in plan.split(" Exchange ")[1]
+    sizes = [size for _, size in rows_of(found.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 4000 and max(sizes) < 260
+
+
+@pytest.mark.parametrize("crowded_above", [1, 3, 10**6])
+def test_distinct_records_tell_apart_contents_with_one_hash_or_one_id(spark, crowded_above):
+    # Spark's hash skips nulls, so these two contents share theirs.
+    no_males, no_females = {"males": None, "females": 5}, {"males": 5, "females": None}
+    rows = [
+        *[record(n) for n in (3, 1, 3, None, 2, None)],
+        *[record(n, **no_males) for n in (4, 6)],
+        *[record(n, **no_females) for n in (5, 5)],
+        record(1, supplier="a"),
+        record(None, supplier=None),
+    ]
+
+    found = listing.distinct_records(frame(spark, rows), crowded_above)
+
+    counts = found.select("first_record_id", "supplier", "males", "copies", "submissions")
+    assert rows_of(counts.orderBy("first_record_id", "supplier")) == [
+        (None, None, 4, 1, 1),
+        (1, "A", 4, 6, 4),
+        (1, "a", 4, 1, 1),
+        (4, "A", None, 2, 2),
+        (5, "A", 5, 2, 1),
+    ]
+
+
+def test_a_crowded_content_is_counted_before_its_shuffle(spark, tmp_path):
+    rows = [*[record(n // 2) for n in range(40)], record(20, males=0)]
+    data_dir = add_files(tmp_path, vaccinations=rows)
+
+    found = listing.distinct_records(read_records(spark, data_dir), crowded_above=10)
+
+    above_crowded = plan_text(found).split("LeftSemi")[0]
+    assert "partial_count" in above_crowded.rsplit(" Exchange ", 1)[1]
+    assert_matches_sql(found, sql_definition("records/distinct_records"), data_dir)

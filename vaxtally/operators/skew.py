Count duplicate records with one sort of bounded size

Symptom: distinct_records spilled to disk on large tables, and the memory of its tasks grew with the table.
Evidence: On 6 million rows it filled four hash tables around two full shuffles; the first table held a whole input split to drop 1% of the rows.
Fix: Shuffle once by a hash of the content, to more tasks as the table grows, and count in one sort. Only very frequent contents are still grouped before their shuffle.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 935 -> 512 s, shuffle 6.55 -> 3.78 GB, spill 1.45 -> 0.00 GB, read 0.65 -> 1.16 GB, longest task 42 -> 8 s, peak JVM execution memory of a task 906 -> 201 MB; at 6 GB of input CPU 4434 -> 2077 s, shuffle 38.83 -> 22.76 GB, spill 10.50 -> 0.00 GB, read 3.91 -> 6.97 GB, longest task 43 -> 9 s, peak JVM execution memory of a task 906 -> 805 MB; with hot keys, at 1 GB of input CPU 836 -> 436 s, shuffle 6.50 -> 3.76 GB, spill 1.44 -> 0.00 GB, read 0.64 -> 1.14 GB, longest task 32 -> 6 s, peak JVM execution memory of a task 906 -> 201 MB.

@@ -43,12 +43,14 @@ def reduce_in_parts(
     key: str,
     reduce: Callable[[DataFrame], DataFrame],
     crowded_above: int = ROWS_PER_KEY,
+    reduce_crowded: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Apply ``reduce``, which combines only rows of one ``key``, where most keys have few rows.
 
     Spark would first reduce within each input split, which holds the whole split in memory and
     saves next to nothing. Here the rows are counted and shuffled first, to so many tasks that the
-    share of one does not grow with the table. Only crowded keys are reduced before their shuffle.
+    share of one does not grow with the table. Only crowded keys are reduced before their shuffle,
+    by ``reduce_crowded`` if ``reduce`` needs all rows of a key in one task.
     """
     spark, count = rows.sparkSession, rows.count()
     ordinary, crowded = rows, None
@@ -59,7 +61,7 @@ def reduce_in_parts(
     is_usual = partitions == int(spark.conf.get(PARTITIONS_SETTING))
     parts = ordinary.repartition(key) if is_usual else ordinary.repartition(partitions, key)
     reduced = reduce(parts.select(*rows.columns))
-    return reduced if crowded is None else reduced.unionByName(reduce(crowded))
+    return reduced if crowded is None else reduced.unionByName((reduce_crowded or reduce)(crowded))
 
 
 def distinct_in_parts(rows: DataFrame, key: str, crowded_above: int = ROWS_PER_KEY) -> DataFrame:

@@ -1,26 +1,26 @@
 """Whole-table listings of the records: without duplicates, and in rank order."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaxtally.functions.counts import total_doses
 from vaxtally.operators.ranking import with_position
+from vaxtally.operators.skew import ROWS_PER_KEY, reduce_in_parts
 from vaxtally.records.versions import CONTENT_COLUMNS
 
 
-def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per distinct content, with its ``copies`` (rows) and ``submissions`` (record ids)."""
-    return (
-        records.groupBy(*CONTENT_COLUMNS, "record_id")
-        .agg(F.count("*").alias("copies"))
-        .groupBy(*CONTENT_COLUMNS)
-        .agg(
-            F.min("record_id").alias("first_record_id"),
-            F.sum("copies").alias("copies"),
-            F.count("*").alias("submissions"),
-        )
-        .select("first_record_id", *CONTENT_COLUMNS, "copies", "submissions")
+def distinct_records(records: DataFrame, crowded_above: int = ROWS_PER_KEY) -> DataFrame:
+    """One row per distinct content, with its ``copies`` (rows) and ``submissions`` (record ids).
+
+    A hash of the content brings equal rows together; they are still compared column by column.
+    A content with more than ``crowded_above`` rows is counted by many tasks instead of one.
+    """
+    content_hash = F.hash(*CONTENT_COLUMNS).alias("content_hash")
+    rows = records.select(content_hash, *CONTENT_COLUMNS, "record_id")
+    counted = reduce_in_parts(
+        rows, "content_hash", _count_by_sorting, crowded_above, reduce_crowded=_count_by_grouping
     )
+    return counted.select("first_record_id", *CONTENT_COLUMNS, "copies", "submissions")
 
 
 def ranked_by_doses(records: DataFrame) -> DataFrame:
@@ -30,3 +30,34 @@ def ranked_by_doses(records: DataFrame) -> DataFrame:
     )
     ranking = with_position(rows, [F.desc("total_doses"), "record_id"], "place")
     return ranking.select("place", *rows.columns)
+
+
+def _count_by_sorting(rows: DataFrame) -> DataFrame:
+    """One sort holds each row once, where grouping would keep it in several hash tables.
+
+    With ids descending, the last row of a content has its lowest id and both running counts.
+    """
+    in_turn = Window.partitionBy("content_hash", *CONTENT_COLUMNS).orderBy(
+        F.desc_nulls_first("record_id")
+    )
+    running = rows.select(
+        *CONTENT_COLUMNS,
+        F.col("record_id").alias("first_record_id"),
+        F.row_number().over(in_turn).cast("long").alias("copies"),
+        F.dense_rank().over(in_turn).cast("long").alias("submissions"),
+        F.lead("content_hash").over(in_turn).isNull().alias("is_last"),
+    )
+    return running.where("is_last").drop("is_last")
+
+
+def _count_by_grouping(rows: DataFrame) -> DataFrame:
+    return (
+        rows.groupBy(*CONTENT_COLUMNS, "record_id")
+        .agg(F.count("*").alias("copies"))
+        .groupBy(*CONTENT_COLUMNS)
+        .agg(
+            F.min("record_id").alias("first_record_id"),
+            F.sum("copies").alias("copies"),
+            F.count("*").alias("submissions"),
+        )
+    )
