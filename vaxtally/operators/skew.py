@@ -1,11 +1,16 @@
 """Set the few crowded keys of a table apart, so that all others can be shuffled as they are."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from itertools import accumulate
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
+from vaxtally.operators.joins import join_matching_nulls
 from vaxtally.workspace import materialize_and_count
 
 ROWS_PER_KEY = 100_000
@@ -15,16 +20,30 @@ PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _SIGHTINGS = 50
 
 
+class Census(NamedTuple):
+    """A table's rows per group, its lowest and highest key, and its ordinary and crowded rows.
+
+    Groups come in ascending order, null first. Dates among them are given as by ``unix_date``.
+    """
+
+    sizes: dict
+    key_span: tuple
+    ordinary: DataFrame
+    crowded: DataFrame | None
+
+
 def split_off_crowded(
-    rows: DataFrame, key: str, above: int = ROWS_PER_KEY
+    rows: DataFrame, key: str, above: int = ROWS_PER_KEY, sightings: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary keys, and those of keys with more than about ``above`` rows, if any.
 
     Sizes are estimated from a sample of the key column, which must not be null. Every row is on
-    one of the two sides whatever the sample shows.
+    one of the two sides whatever the sample shows. A caller that reads the keys anyway can draw
+    the sample in that pass, and give the ``count`` of each key in it as ``sightings``.
     """
-    rate = min(1.0, _SIGHTINGS / above)
-    sightings = rows.select(key).sample(rate, seed=0).groupBy(key).count()
+    rate = _sampling_rate(above)
+    if sightings is None:
+        sightings = rows.select(key).sample(rate, seed=0).groupBy(key).count()
     crowded, count = materialize_and_count(
         sightings.where(F.col("count") > above * rate).select(key), "crowded_keys"
     )
@@ -33,6 +52,27 @@ def split_off_crowded(
     return rows.join(crowded, key, "left_anti"), rows.join(crowded, key, "left_semi")
 
 
+def take_census(rows: DataFrame, by: str, key: str, crowded_above: int = ROWS_PER_KEY) -> Census:
+    """Count the rows ``by`` day, month or the like, in the pass that looks for crowded keys."""
+    sighted = F.when(F.rand(seed=0) < _sampling_rate(crowded_above), F.col(key))
+    counts = (
+        rows.select(_group(rows, by).alias("_group"), F.col(key).alias("_key"), sighted.alias(key))
+        .groupingSets([["_group"], [key]], "_group", key)
+        .agg(
+            (F.grouping("_group") == 0).alias("is_group"),
+            F.count("*").alias("count"),
+            F.min("_key").alias("lowest"),
+            F.max("_key").alias("highest"),
+        )
+    )
+    seen = Observation()
+    sizes = F.sort_array(F.collect_list(F.when(F.col("is_group"), F.struct("_group", "count"))))
+    span = F.struct(F.min("lowest"), F.max("highest"))
+    sightings = counts.observe(seen, sizes.alias("sizes"), span.alias("span")).dropna(subset=key)
+    ordinary, crowded = split_off_crowded(rows, key, crowded_above, sightings)
+    return Census(dict(seen.get["sizes"]), tuple(seen.get["span"]), ordinary, crowded)
+
+
 def partitions_for(spark: SparkSession, count: int) -> int:
     """The session's shuffle partitions, or more if ``count`` rows would overfill their tasks."""
     return max(int(spark.conf.get(PARTITIONS_SETTING)), math.ceil(count / ROWS_PER_TASK))
@@ -72,12 +112,54 @@ def distinct_in_parts(rows: DataFrame, key: str, crowded_above: int = ROWS_PER_K
 def distinct_in_ranges(
     rows: DataFrame, leading: str, key: str, crowded_above: int = ROWS_PER_KEY
 ) -> DataFrame:
-    """The distinct rows, in partitions of even size that are ranges of ``leading`` and ``key``.
+    """The distinct rows, in partitions of even and bounded size that are ranges of ``leading``.
 
+    Where one value fills several partitions, its rows are divided among them by ``key``.
     This takes one shuffle where ``distinct`` and a repartition would take two. Only large groups
     of copies are reduced beforehand, as they would otherwise all meet in one task.
     """
-    reduced, crowded = split_off_crowded(rows, key, crowded_above)
+    sizes, _, reduced, crowded = take_census(rows, leading, key, crowded_above)
+    if not sizes:
+        return rows
     if crowded is not None:
-        reduced = reduced.unionByName(crowded.distinct()).select(*rows.columns)
-    return reduced.repartitionByRange(leading, key).distinct()
+        reduced = reduced.unionByName(crowded.distinct())
+    others = [name for name in rows.columns if name not in (leading, key)]
+    ranged = _into_ranges(reduced.select(leading, key, *others), leading, key, sizes)
+    return first_of_each(ranged, ranged.columns).select(*rows.columns)
+
+
+def first_of_each(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``dropDuplicates`` for uncrowded ``keys`` by which the rows are already partitioned.
+
+    Spark would aggregate such rows twice in a row. This takes one sort, or none if they are sorted.
+    """
+    so_far = Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.withColumn("_copy", F.count("*").over(so_far)).where("_copy = 1").drop("_copy")
+
+
+def _into_ranges(rows: DataFrame, leading: str, key: str, sizes: dict) -> DataFrame:
+    """Shuffle the rows by a ``_range`` that follows from the ``sizes`` of the ``leading`` values.
+
+    ``repartitionByRange`` would read all columns of all rows once more to find its bounds.
+    """
+    spark = rows.sparkSession
+    *starts, count = accumulate(sizes.values(), initial=0)
+    spans = pa.table({"_group": list(sizes), "_start": starts, "_size": list(sizes.values())})
+    # Adaptive execution never merges these partitions, so a small table gets just one per core.
+    partitions = max(spark.sparkContext.defaultParallelism, math.ceil(count / ROWS_PER_TASK))
+    place = F.col("_start") + F.pmod(F.xxhash64(key), "_size")
+    grouped = rows.withColumn("_group", _group(rows, leading))
+    return (
+        join_matching_nulls(grouped, F.broadcast(spark.createDataFrame(spans)), ["_group"], "left")
+        .select(*rows.columns, (place / count * partitions).cast("int").alias("_range"))
+        .repartitionById(partitions, "_range")
+    )
+
+
+def _group(rows: DataFrame, name: str) -> Column:
+    """A column in a form that can pass through Python, whose calendar is shorter than Spark's."""
+    return F.unix_date(name) if rows.schema[name].dataType == DateType() else F.col(name)
+
+
+def _sampling_rate(crowded_above: int) -> float:
+    return min(1.0, _SIGHTINGS / crowded_above)

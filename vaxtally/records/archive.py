@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from vaxtally import filesystem
 from vaxtally.functions.counts import people
 from vaxtally.functions.dates import is_one_of, month_start
-from vaxtally.operators.skew import distinct_in_ranges
+from vaxtally.operators.skew import ROWS_PER_KEY, distinct_in_ranges, first_of_each, take_census
 from vaxtally.schema import TABLE_SCHEMAS
 
 ARCHIVE_SCHEMA = TABLE_SCHEMAS["vaccinations"] + ", load_id int, month_start date"
@@ -17,18 +17,22 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ARCHIVE_SCHEMA).parquet(path)
 
 
-def load_into_archive(arrivals: DataFrame, path: str, load_id: int) -> None:
+def load_into_archive(
+    arrivals: DataFrame, path: str, load_id: int, crowded_above: int = ROWS_PER_KEY
+) -> None:
     """Append the arrivals that the archive lacks, each to the month of its session.
 
     Stored files are never rewritten, and a load that is repeated, in whole or after a failure,
-    adds only what is still missing.
+    adds only what is still missing. A record with more than ``crowded_above`` copies is reduced
+    by many tasks instead of one.
     """
     spark = arrivals.sparkSession
     arrivals = arrivals.withColumn("month_start", month_start())
     if filesystem.exists(spark, path):
-        fresh = _not_archived(arrivals, read_archive(spark, path)).hint("rebalance", "month_start")
+        missing = _not_archived(arrivals, read_archive(spark, path), crowded_above)
+        fresh = missing.hint("rebalance", "month_start")
     else:
-        fresh = distinct_in_ranges(arrivals, "month_start", "record_id")
+        fresh = distinct_in_ranges(arrivals, "month_start", "record_id", crowded_above)
     fresh.withColumn("load_id", F.lit(load_id)).write.parquet(
         path, mode="append", partitionBy="month_start"
     )
@@ -43,9 +47,18 @@ def month_summary(archive: DataFrame, since_load: int) -> DataFrame:
     )
 
 
-def _not_archived(arrivals: DataFrame, archive: DataFrame) -> DataFrame:
-    """Copies of a record share its month, so only the ids of the arrivals' months are read."""
-    months = [day for (day,) in arrivals.select(F.unix_date("month_start")).distinct().collect()]
-    archived = archive.where(is_one_of("month_start", months))
-    # Dropping copies by id leaves the rows partitioned as the join needs them.
-    return arrivals.dropDuplicates(["record_id"]).join(archived, "record_id", "left_anti")
+def _not_archived(arrivals: DataFrame, archive: DataFrame, crowded_above: int) -> DataFrame:
+    """Copies of a record share its month, so only the ids of the arrivals' months are read.
+
+    Within those, the scan skips files whose ids all lie below or above those of the arrivals.
+    """
+    census = take_census(arrivals, "month_start", "record_id", crowded_above)
+    archived = archive.where(
+        is_one_of("month_start", census.sizes) & F.col("record_id").between(*census.key_span)
+    )
+    # The join leaves only the new rows, partitioned and sorted as dropping copies needs them.
+    fresh = first_of_each(census.ordinary.join(archived, "record_id", "left_anti"), ["record_id"])
+    if census.crowded is None:
+        return fresh
+    reduced = census.crowded.dropDuplicates(["record_id"])
+    return fresh.unionByName(reduced.join(archived, "record_id", "left_anti"))
