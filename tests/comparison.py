@@ -8,7 +8,9 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def run_in_duckdb(statement: str, data_dir: str) -> pa.Table:
@@ -46,6 +48,18 @@ def plan_text(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a counter that rises whenever one of them is read."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted() -> bool:
+        reads.add(1)
+        return True
+
+    return rows.where(counted.asNondeterministic()()), reads
+
+
 def stored_rows(folder: Path) -> int:
     """The rows in all Parquet files below a folder, whatever version they belong to."""
     return sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))

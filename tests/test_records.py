@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tests.awkward import awkward_tables
 from tests.builders import add_files, at, frame, record, upsert, withdrawal
-from tests.comparison import assert_matches_sql, plan_text, rows_of, stored_rows
+from tests.comparison import assert_matches_sql, counting_reads, plan_text, rows_of, stored_rows
 from vaxtally.definitions import sql_definition
+from vaxtally.functions.dates import month_start
 from vaxtally.records import archive, history, jobs, listing
 from vaxtally.records.current import RecordTable
 from vaxtally.records.supplier_totals import SupplierTotals, compare_totals
@@ -157,6 +158,43 @@ def test_the_archive_only_gains_files_in_months_with_new_records(spark, tmp_path
     assert sorted(rows_of(stored)) == [(0, 1), (1, 1), (2, 1), (3, 2)]
 
 
+def test_each_archive_load_reads_its_arrivals_only_twice(spark, tmp_path):
+    for load_id, ids in enumerate([range(20), range(10, 30), range(10, 30)]):
+        arrivals, reads = counting_reads(frame(spark, [record(n) for n in ids]))
+        archive.load_into_archive(arrivals, str(tmp_path / "archive"), load_id)
+        assert reads.value == 2 * len(ids)
+    assert stored_rows(tmp_path) == 30
+
+
+def test_a_load_looks_only_at_archived_ids_within_its_own_span(spark, tmp_path, configure):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    path = str(tmp_path / "archive")
+    archive.load_into_archive(frame(spark, [record(1), record(5)]), path, 1)
+    arrivals = frame(spark, [record(5), record(9)]).withColumn("month_start", month_start())
+
+    missing = archive._not_archived(arrivals, archive.read_archive(spark, path), 100)
+
+    assert "GreaterThanOrEqual(record_id,5), LessThanOrEqual(record_id,9)" in plan_text(missing)
+    assert rows_of(missing.select("record_id")) == [(9,)]
+
+
+@pytest.mark.parametrize("options", [{}, {"crowded_above": 1}])
+def test_the_archive_takes_empty_loads_null_ids_and_unequal_copies(spark, tmp_path, options):
+    path, undated = str(tmp_path / "archive"), {"administration_date": None, "supplier": None}
+    loads = [
+        [*[record(n, **undated) for n in (1, 1, None, None)], record(1, **undated, males=0)],
+        [],
+        [record(1), record(2), record(2, **undated), record(None), record(None, **undated)],
+        [record(None)],
+    ]
+    for load_id, rows in enumerate(loads, start=1):
+        archive.load_into_archive(frame(spark, rows), path, load_id, **options)
+
+    stored = archive.read_archive(spark, path).select("load_id", "record_id")
+    in_order = rows_of(stored.orderBy(*stored.columns))
+    assert in_order == [(1, None), (1, 1), (1, 1), (3, None), (3, 2), (4, None)]
+
+
 def test_a_daily_archive_run_reports_what_it_added(spark, tmp_path):
     for load_id in (1, 2):
         data_dir = add_files(tmp_path / "data", vaccinations=[record(load_id)])
