@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_same, rows_of
+from tests.comparison import assert_same, counting_reads, rows_of
 from vaxtally.operators import neighbours
 from vaxtally.operators.chains import chain_ends
 from vaxtally.operators.joins import join_matching_nulls, semi_join
@@ -81,6 +81,19 @@ def test_distinct_rows_are_found_in_bounded_parts(skewed, monkeypatch):
     assert max(size for _, size in rows_of(found.groupBy(F.spark_partition_id()).count())) < 2200
 
 
+def test_one_pass_sizes_the_parts_and_looks_for_crowded_keys(spark):
+    rows, reads = counting_reads(spark.range(300, numPartitions=2))
+    found = distinct_in_parts(rows, "id", crowded_above=100)
+    assert reads.value == 300
+    assert_same(found, spark.range(300))
+
+
+@pytest.mark.parametrize("kept", ["false", "id < 0", "key IS NULL"])
+def test_distinct_parts_of_no_rows_or_only_null_keys(skewed, kept):
+    rows = skewed.where(kept).select("value", "key")
+    assert_same(distinct_in_parts(rows, "key", crowded_above=10), rows.distinct())
+
+
 @pytest.mark.parametrize("crowded_above", [100, 10**6])
 def test_distinct_parts_keep_rows_that_differ_under_a_crowded_or_null_key(skewed, crowded_above):
     rows = skewed.select("value", "key")

@@ -5,6 +5,7 @@ import json
 import uuid
 from datetime import date
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -186,6 +187,18 @@ def test_upserts_are_gathered_and_then_folded_in_without_loss(table, rows):
     assert numbers(table.read()) == [0, *range(6, 33)]
 
 
+def test_stored_rows_are_counted_once_and_only_to_weigh_earlier_upserts(table, rows):
+    table.replace(rows(*[(JANUARY, n) for n in range(20)]))
+    scans = []
+    for number in range(20, 23):
+        table = reopened(table)
+        with mock.patch.object(table, "_scan", wraps=table._scan) as scan:
+            table.upsert(rows((None, number)), ["n"])
+        scans.append(scan.call_count)
+    assert scans == [0, 1, 0]
+    assert numbers(table.read()) == list(range(23))
+
+
 def test_old_versions_are_reclaimed_and_strange_folders_only_named(table, rows, tmp_path):
     table.replace(rows((JANUARY, 1), (FEBRUARY, 2)))
     for number in (3, 4):

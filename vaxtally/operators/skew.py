@@ -54,7 +54,7 @@ def split_off_crowded(
 
 def take_census(rows: DataFrame, by: str, key: str, crowded_above: int = ROWS_PER_KEY) -> Census:
     """Count the rows ``by`` day, month or the like, in the pass that looks for crowded keys."""
-    sighted = F.when(F.rand(seed=0) < _sampling_rate(crowded_above), F.col(key))
+    sighted = _sighted(key, crowded_above)
     counts = (
         rows.select(_group(rows, by).alias("_group"), F.col(key).alias("_key"), sighted.alias(key))
         .groupingSets([["_group"], [key]], "_group", key)
@@ -92,11 +92,12 @@ def reduce_in_parts(
     share of one does not grow with the table. Only crowded keys are reduced before their shuffle,
     by ``reduce_crowded`` if ``reduce`` needs all rows of a key in one task.
     """
-    spark, count = rows.sparkSession, rows.count()
-    ordinary, crowded = rows, None
-    if count > crowded_above:
-        ordinary, crowded = split_off_crowded(rows, key, crowded_above)
-    partitions = partitions_for(spark, count)
+    spark, seen = rows.sparkSession, Observation()
+    # Rows outside the sample are counted under null, so the same pass gives the size of the table.
+    counts = rows.select(_sighted(key, crowded_above).alias(key)).groupBy(key).count()
+    sightings = counts.observe(seen, F.sum("count").alias("rows")).dropna(subset=key)
+    ordinary, crowded = split_off_crowded(rows, key, crowded_above, sightings)
+    partitions = partitions_for(spark, seen.get["rows"] or 0)
     # Adaptive execution merges small partitions only if no number was asked for.
     is_usual = partitions == int(spark.conf.get(PARTITIONS_SETTING))
     parts = ordinary.repartition(key) if is_usual else ordinary.repartition(partitions, key)
@@ -161,5 +162,10 @@ def _group(rows: DataFrame, name: str) -> Column:
     return F.unix_date(name) if rows.schema[name].dataType == DateType() else F.col(name)
 
 
+def _sighted(key: str, crowded_above: int) -> Column:
+    """The key in a sample of the rows that is large enough to show crowded keys, else null."""
+    return F.when(F.rand(seed=0) < _sampling_rate(crowded_above), F.col(key))
+
+
 def _sampling_rate(crowded_above: int) -> float:
     return min(1.0, _SIGHTINGS / crowded_above)

@@ -151,7 +151,7 @@ class VersionedTable:
         if not self.exists:
             self.replace(rows, batch)
         elif not self.has_batch(batch):
-            if 4 * self._state.overlay_rows > self._state.base_rows:
+            if self._state.overlays and 4 * self._state.overlay_rows > self._base_rows():
                 self.compact()
             elif len(self._state.overlays) >= compact_at:
                 self._overlay(self._upserts(), key, None, [])
@@ -195,6 +195,12 @@ class VersionedTable:
                     left.append(folder)
         return left
 
+    def _base_rows(self) -> int:
+        """The rows under the overlays, counted when first needed and kept by the next commit."""
+        if not self._state.base_rows:
+            self._state = self._state._replace(base_rows=self._scan(self._state.folders).count())
+        return self._state.base_rows
+
     def _split_by_months(self, rows: DataFrame) -> tuple[list[_Folder], list[_Folder]]:
         """The folders of the months in which ``rows`` would be stored, and the other folders."""
         months = {_UNDATED}
@@ -271,7 +277,6 @@ class VersionedTable:
             key=list(key),
             overlays=[*kept, name],
             overlay_rows=seen.get["rows"] + (state.overlay_rows if kept else 0),
-            base_rows=state.base_rows or self._scan(state.folders).count(),
         )
         self._commit(overlaid, batch)
 
