@@ -1,11 +1,12 @@
 """Stored tables under revisions, repeated loads and failures."""
 
 import random
-from datetime import date
+from datetime import date, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.awkward import awkward_tables
@@ -81,6 +82,40 @@ def test_a_merge_that_stops_leaves_the_table_intact(spark, tmp_path, revisions,
     assert males_by_record(RecordTable(spark, str(tmp_path))) == {1: 8}
 
 
+def test_the_first_records_are_sorted_once_on_their_way_into_the_table(
+    spark, tmp_path, monkeypatch
+):
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting_the_plan(writer, *args, **options):
+        plans.append(plan_text(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_the_plan)
+    rows = [record(n, reported_at=AUGUST - timedelta(days=n)) for n in range(40)]
+
+    RecordTable(spark, str(tmp_path)).add_records(frame(spark, rows * 2))
+
+    assert plans[-1].count(" Sort ") == 1
+    assert stored_rows(tmp_path) == 40
+    for file in tmp_path.rglob("*.parquet"):
+        days = pq.read_table(file)["changed_on"].to_pylist()
+        assert days == sorted(days)
+        assert {f"month={day:%Y%m}" for day in days} == {file.parent.name}
+
+
+def test_the_table_takes_null_ids_unequal_copies_and_no_revisions(spark, tmp_path, revisions):
+    rows = [record(None), record(1), record(1, males=0), record(2, supplier=None, reported_at=None)]
+    table = RecordTable(spark, str(tmp_path))
+    table.add_records(frame(spark, rows * 2))
+
+    table.apply_revisions(revisions())
+    table.apply_revisions(revisions(*[upsert(1, None, JULY, males=8)] * 2))
+
+    stored = table.read().select("record_id", "males").orderBy("record_id", "males")
+    assert rows_of(stored) == [(None, 8), (1, 0), (1, 4), (2, 4)]
+
+
 def test_refreshed_totals_equal_a_recount_despite_a_stop(
     spark, awkward_dir, tmp_path, shuffled_batches, fail_commit
 ):

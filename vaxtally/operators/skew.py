@@ -111,21 +111,28 @@ def distinct_in_parts(rows: DataFrame, key: str, crowded_above: int = ROWS_PER_K
 
 
 def distinct_in_ranges(
-    rows: DataFrame, leading: str, key: str, crowded_above: int = ROWS_PER_KEY
+    rows: DataFrame,
+    leading: str,
+    key: str,
+    crowded_above: int = ROWS_PER_KEY,
+    sort_first: Sequence[str] = (),
 ) -> DataFrame:
     """The distinct rows, in partitions of even and bounded size that are ranges of ``leading``.
 
     Where one value fills several partitions, its rows are divided among them by ``key``.
     This takes one shuffle where ``distinct`` and a repartition would take two. Only large groups
     of copies are reduced beforehand, as they would otherwise all meet in one task.
+
+    Each partition comes sorted by the columns in ``sort_first``, then by ``leading`` and ``key``.
     """
     sizes, _, reduced, crowded = take_census(rows, leading, key, crowded_above)
     if not sizes:
         return rows
     if crowded is not None:
         reduced = reduced.unionByName(crowded.distinct())
-    others = [name for name in rows.columns if name not in (leading, key)]
-    ranged = _into_ranges(reduced.select(leading, key, *others), leading, key, sizes)
+    order = [*sort_first, leading, key]
+    others = [name for name in rows.columns if name not in order]
+    ranged = _into_ranges(reduced.select(*order, *others), leading, key, sizes)
     return first_of_each(ranged, ranged.columns).select(*rows.columns)
 
 

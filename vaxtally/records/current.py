@@ -31,7 +31,11 @@ class RecordTable:
         if self.stored.exists:
             self._merge(versions)
         else:
-            self.stored.load(distinct_in_ranges(versions, "changed_on", "record_id"))
+            # With the month in front, the sort that finds the copies also serves the write.
+            versions = self.stored.with_month(versions)
+            self.stored.load(
+                distinct_in_ranges(versions, "changed_on", "record_id", sort_first=["month"])
+            )
 
     def apply_revisions(self, revisions: DataFrame) -> None:
         """Merge upserts and deletes."""

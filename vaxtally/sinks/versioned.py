@@ -98,9 +98,16 @@ class VersionedTable:
         """The rows that the latest numbered change appended."""
         return self._scan([f for f in self._state.folders if f.batch == self.last_batch])
 
+    def with_month(self, rows: DataFrame) -> DataFrame:
+        """The rows with the ``month`` under which the table would store them."""
+        return rows.withColumn("month", self._month())
+
     def load(self, rows: DataFrame) -> None:
-        """Replace the whole table without a shuffle, by rows already partitioned by date."""
-        self._store(rows.withColumn("month", self._month()), [], None)
+        """Replace the whole table without a shuffle, by rows already partitioned by date.
+
+        Rows from :meth:`with_month` that are sorted by month and date are not sorted again.
+        """
+        self._store(rows if "month" in rows.columns else self.with_month(rows), [], None)
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
         """Put ``rows`` in the place of the whole table."""
@@ -213,7 +220,7 @@ class VersionedTable:
         """Bring the rows of each ``month`` together, in as many tasks as its size calls for."""
         if not self.date_column:
             return rows
-        return rows.withColumn("month", self._month()).hint("rebalance", "month")
+        return self.with_month(rows).hint("rebalance", "month")
 
     def _month(self) -> Column:
         day = self.date_column
